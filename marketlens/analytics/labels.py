@@ -54,7 +54,7 @@ def lineage_groups(market_log: DataFrame) -> DataFrame:
         .selectExpr("id AS coin_id", f"{_comparable('symbol')} AS symbol", f"{_comparable('name')} AS name")
         .distinct()
     )
-    links = with_group_aggregate(held.dropna(), ["symbol", "name"], "first_holder", F.min, "coin_id", spread_by="coin_id")
+    links = with_group_aggregate(held.dropna(), ["symbol", "name"], "first_holder", F.min, "coin_id", "coin_id")
     linked = connected_components(links, "coin_id", "first_holder").withColumnRenamed("node", "coin_id")
     groups = (
         held.select("coin_id")

@@ -55,7 +55,7 @@ def concentration(price_history: DataFrame, top_count: int = 20, share_pct: int
     leaders = (
         _largest_per_day(coins, "cap", top_count)
         .groupBy("price_date")
-        .agg(F.min_by("coin_id", "position").alias("leader_id"), F.max("cap").alias("leader"), F.sum("cap").alias("top"))
+        .agg(F.expr("min_by(coin_id, position) AS leader_id"), F.expr("max(cap) AS leader"), F.expr("sum(cap) AS top"))
     )
     tied_coins_needed = f"{missing} div (cap * 100) + if({missing} % (cap * 100) > 0, 1, 0)"
     return threshold.join(leaders, "price_date").selectExpr(
@@ -113,7 +113,9 @@ def capped_weights(price_history: DataFrame, min_holdings: int = 10) -> DataFram
     coins = _sized_coins(price_history)
     totals = coins.groupBy("price_date").agg(F.sum("cap").alias("total"), F.count("*").alias("coins"))
     largest = _largest_per_day(coins, "cap", min_holdings).selectExpr(
-        "price_date", "position - 1 AS capped", "sum(cap) OVER (PARTITION BY price_date ORDER BY position) - cap AS held"
+        "price_date",
+        "position - 1 AS capped",
+        "sum(cap) OVER (PARTITION BY price_date ORDER BY position) - cap AS held",
     )
     days = (
         largest.join(totals, "price_date")

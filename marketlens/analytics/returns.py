@@ -26,14 +26,15 @@ def with_returns(price_history: DataFrame) -> DataFrame:
         positive_prices(price_history)
         .withColumn("_units", price_units("price_usd"))
         .withColumns({name: F.when(follows, F.lag(source).over(series)) for name, source in sources.items()})
-        .selectExpr("*", "(_units / _previous_units - 1) * 100 AS return_pct", "ln(_units / _previous_units) AS log_return")
-        .drop("_units", "_previous_units")
+        .withColumn("_growth", F.expr("_units / _previous_units"))
+        .selectExpr("*", "(_growth - 1) * 100 AS return_pct", "ln(_growth) AS log_return")
+        .drop("_units", "_previous_units", "_growth")
     )
 
 
 def daily_returns(price_history: DataFrame) -> DataFrame:
     """Only the days that have a return."""
-    return with_returns(price_history).where("previous_price IS NOT NULL")
+    return with_returns(price_history).where("return_pct IS NOT NULL")
 
 
 def last_priced_day(price_history: DataFrame) -> date:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.analytics.returns import daily_returns, positive_prices
-from marketlens.functions.numeric import moving_sum, percent_change, price_units
-from marketlens.models.history import LONG_ROWS, SHORT_ROWS, coin_series
+from marketlens.functions.numeric import percent_change, price_units
+from marketlens.models.history import LONG_ROWS, SHORT_ROWS, SPANS, coin_series
 from marketlens.models.staging import clean_price_history
 from marketlens.operators.asof import carry_forward
-from marketlens.operators.recurrences import with_exponential_averages, with_running_rank
+from marketlens.operators.recurrences import with_exponential_averages, with_moving_sums, with_running_rank
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_PER_SIGMA = 0.6745
@@ -20,7 +20,7 @@ def calendar_frame(first: int, last: int) -> WindowSpec:
 
 
 def fill_gaps(price_history: DataFrame) -> DataFrame:
-    """An unbroken series from each coin's first priced day to its last. A filled day has the last price but no volume."""
+    """An unbroken series from each coin's first priced day to its last. Filled days carry the price but no volume."""
     priced = clean_price_history(price_history).selectExpr(
         "coin_id",
         "price_date AS source_date",
@@ -57,25 +57,29 @@ def trailing_extremes(price_history: DataFrame, days: int = 90) -> DataFrame:
         )
     )
     return extremes.withColumns(
-        {f"is_{days}d_high": F.expr(f"price_usd = {high}"), f"pct_from_{days}d_high": percent_change("price_usd", high, 2)}
+        {
+            f"is_{days}d_high": F.expr(f"price_usd = {high}"),
+            f"pct_from_{days}d_high": percent_change("price_usd", high, 2),
+        }
     )
 
 
 def return_volatility(price_history: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
-    """The sample deviation of daily returns over each span of calendar days, comparable between cheap and dear coins."""
+    """The sample deviation of daily returns over spans of calendar days, comparable between cheap and dear coins."""
     frames = {days: calendar_frame(1 - days, 0) for days in spans}
     return daily_returns(price_history).select(
         "coin_id",
         "price_date",
         "return_pct",
         *(F.count("*").over(frame).alias(f"returns_{days}d") for days, frame in frames.items()),
-        *(F.stddev_samp("return_pct").over(frame).alias(f"return_volatility_{days}d") for days, frame in frames.items()),
+        *(F.stddev("return_pct").over(frame).alias(f"return_volatility_{days}d") for days, frame in frames.items()),
     )
 
 
 def max_drawdown(price_history: DataFrame) -> DataFrame:
-    """Each coin's worst fall from an earlier peak, with the dates of peak, trough and recovery; no dates without a fall."""
-    priced = positive_prices(price_history).withColumn("peak", F.max(F.struct("price_usd", "price_date")).over(coin_series()))
+    """Each coin's worst fall from an earlier peak, with the dates of peak, trough and recovery if it ever fell."""
+    peak_so_far = F.max(F.struct("price_usd", "price_date")).over(coin_series())
+    priced = positive_prices(price_history).withColumn("peak", peak_so_far)
     fall = F.struct(
         (price_units("price_usd") / price_units("peak.price_usd")).alias("left_of_peak"), "price_date", "peak"
     )
@@ -99,13 +103,9 @@ def average_crossovers(price_history: DataFrame, short: int = SHORT_ROWS, long:
     The sides compare exact sums. Days with equal means, or with fewer than ``long`` rows so far, have no side.
     """
     series = coin_series()
-    sums = clean_price_history(price_history).withColumns(
-        {
-            "rows_so_far": F.row_number().over(series),
-            "short_sum": moving_sum("price_usd", series, short),
-            "long_sum": moving_sum("price_usd", series, long),
-        }
-    )
+    numbered = clean_price_history(price_history).withColumn("rows_so_far", F.row_number().over(series))
+    widths = {"short_sum": ("price_usd", short), "long_sum": ("price_usd", long)}
+    sums = with_moving_sums(numbered, "coin_id", "price_date", widths)
     short_side, long_side = f"short_sum * {long:d}", f"long_sum * {short:d}"
     return (
         sums.where(f"rows_so_far >= {long:d} AND {short_side} <> {long_side}")
@@ -123,7 +123,7 @@ def average_crossovers(price_history: DataFrame, short: int = SHORT_ROWS, long:
     )
 
 
-def exponential_averages(price_history: DataFrame, spans: tuple[int, ...] = (SHORT_ROWS, LONG_ROWS)) -> DataFrame:
+def exponential_averages(price_history: DataFrame, spans: tuple[int, ...] = SPANS) -> DataFrame:
     """Exponentially weighted averages of each coin's prices over its whole past, counting rows, not days."""
     prices = clean_price_history(price_history).select("coin_id", "price_date", "price_usd")
     return with_exponential_averages(prices, "coin_id", "price_date", "price_usd", {f"ema_{n}": n for n in spans})
@@ -142,7 +142,8 @@ def return_outliers(
         .selectExpr("*", f"log_return - median(log_return) {coin} AS distance", f"count(*) {coin} AS returns")
         .where(F.col("returns") >= min_returns)
         .selectExpr("*", f"median(abs(distance)) {coin} AS mad")
-        .selectExpr("coin_id", "price_date", "log_return", "mad", f"try_divide({MAD_PER_SIGMA}D * distance, mad) AS score")
+        .withColumn("score", F.expr(f"try_divide({MAD_PER_SIGMA}D * distance, mad)"))
+        .select("coin_id", "price_date", "log_return", "mad", "score")
         .where((F.col("mad") >= min_spread) & (F.abs("score") > threshold))
     )
 

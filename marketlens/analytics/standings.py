@@ -40,4 +40,5 @@ def top_stays(snapshot: DataFrame, top_count: int = 20) -> DataFrame:
 def history_with_rank(price_history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each priced day with the name and rank that the coin had when the day began; nulls if no version was in force."""
     days = staging.clean_price_history(price_history).select("coin_id", "price_date", "price_usd")
-    return join_version_at_midnight(days, snapshot, "coin_id", "price_date", ["coin_name", "market_cap_rank", "valid_from"])
+    wanted = ["coin_name", "market_cap_rank", "valid_from"]
+    return join_version_at_midnight(days, snapshot, "coin_id", "price_date", wanted)

@@ -1,60 +1,59 @@
-"""Money arithmetic. Results are computed and rounded as decimals, half away from zero, and only then become doubles."""
+"""Money arithmetic on decimal SQL expressions. Results are doubles, rounded exactly and half away from zero."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A generous bound on the relative error that a short sequence of double operations collects.
 _DOUBLE_NOISE = 1e-15
 
 
-def rounded(value: Column | str, places: int) -> Column:
+def rounded(value: str, places: int) -> Column:
     """A decimal rounded to ``places``."""
-    return F.round(value, places).cast("double")
+    return F.expr(f"double(round({value}, {places:d}))")
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """A rounded quotient; null for a zero denominator."""
-    return rounded(F.try_divide(numerator, denominator), places)
+def _quotient(numerator: str, denominator: str, places: int, shift: int) -> Column:
+    """The quotient times ``10 ** shift``, rounded to ``places``; null for a zero denominator.
 
+    Dividing decimals is many times slower than dividing doubles, so it is done only where the double lies too close to
+    a half to say which way it rounds.
+    """
+    steps = f"(try_divide(double({numerator}), double({denominator})) * 1e{places + shift})"
+    is_clear = f"abs({steps} - rint({steps})) < 0.5 - abs({steps}) * {_DOUBLE_NOISE}"
+    # Adding zero turns a negative zero into a plain one.
+    quick = f"rint({steps}) / 1e{places} + 0"
+    exact = f"double(round(try_divide({numerator}, {denominator}), {places + shift}) * {10**shift})"
+    return F.expr(f"if({is_clear}, {quick}, {exact})")
 
-def percent(part: Column | str, whole: Column | str, places: int) -> Column:
-    """``part`` in percent of ``whole``; null for a zero whole. Scaling last costs the quotient no places."""
-    return (F.round(F.try_divide(part, whole), places + 2) * 100).cast("double")
 
+def ratio(numerator: str, denominator: str, places: int) -> Column:
+    """A rounded quotient; null for a zero denominator."""
+    return _quotient(numerator, denominator, places, shift=0)
 
-def percent_change(new: Column | str, old: Column | str, places: int) -> Column:
-    """The change from ``old`` to ``new`` in percent; null from zero."""
-    return percent(F.try_subtract(new, old), old, places)
 
+def percent(part: str, whole: str, places: int) -> Column:
+    """``part`` in percent of ``whole``; null for a zero whole."""
+    return _quotient(part, whole, places, shift=2)
 
-def price_units(price: str) -> Column:
-    """A price as a double counting its smallest unit, 1e-12 dollars.
 
-    Whole numbers convert exactly where fractions such as 1.1 do not, so equal price ratios give equal doubles.
-    """
-    return F.expr(f"CAST(CAST({price} * 1000000000000 AS decimal(22,0)) AS double)")
+def percent_change(new: str, old: str, places: int) -> Column:
+    """The change from ``old`` to ``new`` in percent; null from zero."""
+    return percent(f"({new}) - ({old})", old, places)
 
 
-def moving_sum(value: Column | str, series: WindowSpec, rows: int) -> Column:
-    """The exact sum of a decimal over this row and up to ``rows - 1`` before it.
+def rounded_deviation(deviation: str, level: str, places: int) -> Column:
+    """Round a standard deviation that was taken in doubles, of values around ``level``.
 
-    Spark adds up a sliding frame anew for each row; the difference of two running totals costs the same at any width.
+    One that lies exactly halfway, as that of 1.000, 1.005 and 1.010 does, can come out a hair too low. Adding the size
+    of that error makes it round up like a decimal.
     """
-    total = F.sum(value).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return total - F.coalesce(F.lag(total, rows).over(series), F.lit(0))
-
-
-def moving_average(value: Column | str, series: WindowSpec, rows: int, places: int) -> Column:
-    """The mean of the non-null values of this row and up to ``rows - 1`` before it; null if there is none."""
-    return ratio(moving_sum(value, series, rows), moving_sum(F.isnotnull(value).cast("int"), series, rows), places)
+    nudged = f"{deviation} + ({deviation} + abs({level})) * {_DOUBLE_NOISE}"
+    return F.expr(f"rint(({nudged}) * 1e{places:d}) / 1e{places:d}")
 
 
-def moving_deviation(value: Column, series: WindowSpec, rows: int, places: int) -> Column:
-    """The sample deviation of a double over this row and up to ``rows - 1`` before it; null for a single row.
+def price_units(price: str) -> Column:
+    """A price as a double counting its smallest unit, 1e-12 dollars.
 
-    A deviation that lies exactly halfway, as that of 1.000, 1.005 and 1.010 does, can come out a hair too low in
-    doubles. Adding the size of that error makes it round up like a decimal.
+    Whole numbers convert exactly where fractions such as 1.1 do not, so equal price ratios give equal doubles.
     """
-    deviation = F.stddev_samp(value).over(series.rowsBetween(1 - rows, Window.currentRow))
-    nudged = deviation * (1 + _DOUBLE_NOISE) + F.abs(value) * _DOUBLE_NOISE
-    return F.rint(nudged * 10.0**places) / 10.0**places
+    return F.expr(f"double(CAST({price} * 1000000000000 AS decimal(22,0)))")

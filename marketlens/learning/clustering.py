@@ -22,7 +22,9 @@ def with_clusters(
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0)), []
     points = rows.withColumn("_point", array_to_vector(F.col(features)))
-    model = KMeans(k=count, featuresCol="_point", predictionCol=name, maxIter=40, tol=0.005, seed=seed).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    means = KMeans(k=count, featuresCol="_point", predictionCol=name, solver="row", maxIter=20, tol=0.005, seed=seed)
+    model = means.fit(points)
     return model.transform(points).drop("_point"), model.clusterCenters()
 
 

@@ -54,10 +54,10 @@ def sectors(price_history: DataFrame, count: int | None = None, days: int = 120,
     """Group the coins by what is left of their returns once the common market move is taken out.
 
     Every coin that moved and has ``min_days`` returns in the last ``days`` days takes part, gaps or not. The residuals
-    are reduced to their ``count`` strongest directions, which sheds most of each coin's own noise, and clustered there.
-    By default ``count`` grows with the root of the number of coins, as far as the number of days can tell sectors apart.
+    are reduced to their strongest directions, which sheds most of each coin's own noise, and clustered there.
+    By default ``count`` grows with the root of the number of coins, as far as so many days can tell sectors apart.
 
-    ``market_correlation`` says how closely a coin follows the market. ``sector_affinity`` is the cosine between the coin
+    ``market_correlation`` says how closely a coin follows the market. ``sector_affinity`` is the cosine between it
     and its sector's centre in the reduced space; a low value marks a coin that fits no sector well.
     """
     coins = cut_lineage(_tolerant_vectors(price_history, days, min_days))
@@ -66,7 +66,8 @@ def sectors(price_history: DataFrame, count: int | None = None, days: int = 120,
     residuals = cut_lineage(_without_factor(coins, vector_literal(market[:, 0] * math.copysign(1, total or 1))))
 
     count = count or max(2, min(round(math.sqrt(population / 2)), days // 4))
-    axes, _ = principal_axes(residuals, "vector", days, count)
+    # The market has taken the sectors' average with it, so they span one direction fewer than there are sectors.
+    axes, _ = principal_axes(residuals, "vector", days, max(2, count - 1))
     reduced = scaled_to_unit_length(residuals.withColumn("vector", times_matrix("vector", axes)), "vector", "length")
     grouped, centres = with_clusters(cut_lineage(reduced), "vector", count, "sector")
 

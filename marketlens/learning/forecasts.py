@@ -48,8 +48,8 @@ def _linear_score(estimator: LinearRegression | LogisticRegression, training: Da
 def forecast_volatility(price_history: DataFrame, cutoff: date) -> Forecast:
     """Forecast the deviation of each coin's log returns over the coming week.
 
-    The model is a regression, in logarithms, on the size of the coin's moves over the last day, week, month and quarter.
-    It is fitted on the weeks that end before ``cutoff``; without any, last week's volatility is the forecast. The scores
+    The model regresses, in logarithms, on the size of the coin's moves over the last day, week, month and quarter.
+    It is fitted on the weeks that end before ``cutoff``; without any, last week's moves are the forecast. The scores
     are the median absolute errors of the model and of always forecasting the training median.
     """
     typical_moves = {

@@ -12,19 +12,36 @@ from pyspark.sql import functions as F
 
 from marketlens.models import staging
 
+# The amounts of a quote that are compared, by their short names.
+_AMOUNTS = {
+    "price": "price_usd",
+    "high": "high_24h_usd",
+    "low": "low_24h_usd",
+    "change": "price_change_24h_usd",
+    "change_pct": "price_change_pct_24h",
+    "supply": "circulating_supply",
+    "cap": "market_cap_usd",
+    "volume": "volume_24h_usd",
+}
+
 # Each comparison's name, and the two amounts that should roughly agree.
 COMPARISONS = {
-    "price_vs_range": ("price", "sqrt(double(high_24h_usd) * double(low_24h_usd))"),
-    "price_vs_cap": ("price * double(circulating_supply)", "double(market_cap_usd)"),
-    "price_vs_change": ("price", "double(price_usd - price_change_24h_usd) * (1 + double(price_change_pct_24h) / 100)"),
+    "price_vs_range": ("price", "(high + low) / 2"),
+    "price_vs_cap": ("price * supply", "cap"),
+    "price_vs_change": ("price", "(price - change) * (1 + change_pct / 100)"),
     "price_vs_history": ("price", "usual_price"),
-    "cap_vs_history": ("double(market_cap_usd)", "usual_cap"),
-    "volume_vs_history": ("double(volume_24h_usd)", "usual_volume"),
-    "high_vs_low": ("double(high_24h_usd)", "double(low_24h_usd)"),
+    "cap_vs_history": ("cap", "usual_cap"),
+    "volume_vs_history": ("volume", "usual_volume"),
+    "high_vs_low": ("high", "low"),
 }
 
-# A zero against a positive amount counts as this log ratio, and no ratio counts as more.
-_MAX_LOG_RATIO = 10.0
+# No log ratio counts as more than this, which is also what a zero against a positive amount gets.
+_MAX_LOG_RATIO = 10
+
+# Added to both sides, so that two zeros agree and nothing is divided by zero.
+_TINY = 1e-100
+
+_QUOTE = ["coin_id", "extracted_at", "last_updated_at", "price_usd"]
 
 # Feeds round their figures, so differences of this size are never evidence, however exact most quotes are.
 _MIN_SPREAD = 0.02
@@ -42,26 +59,28 @@ class Norm:
 
 
 def compare_quotes(market_log: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Every logged row with the log ratio of each comparison; null where an amount is missing or both are zero."""
+    """Every logged row with the log ratio of each comparison; null where an amount is missing.
+
+    The join is on coin and day, and adaptive execution splits the busy days of a busy coin.
+    """
     quotes = staging.quotes(market_log).selectExpr(
-        "*", "double(price_usd) AS price", "to_date(coalesce(last_updated_at, extracted_at)) AS price_date"
+        *_QUOTE,
+        "to_date(coalesce(last_updated_at, extracted_at)) AS price_date",
+        *(f"double({column}) AS {name}" for name, column in _AMOUNTS.items()),
     )
-    amounts = quotes.join(_usual_values(price_history), ["coin_id", "price_date"], "left").withColumns(
-        {name: F.expr(f"struct({seen} AS seen, {implied} AS implied)") for name, (seen, implied) in COMPARISONS.items()}
+    ratios = quotes.join(_usual_values(price_history), ["coin_id", "price_date"], "left").selectExpr(
+        *_QUOTE, *(f"({a} + {_TINY}) / ({b} + {_TINY}) AS {name}" for name, (a, b) in COMPARISONS.items())
     )
-    ratios = (
-        f"""CASE WHEN isnan({name}.implied) THEN NULL
-                 WHEN {name}.seen > 0 AND {name}.implied > 0
-                 THEN greatest(-{_MAX_LOG_RATIO}D, least({_MAX_LOG_RATIO}D, ln({name}.seen / {name}.implied)))
-                 WHEN ({name}.seen > 0) <> ({name}.implied > 0) THEN if({name}.seen > 0, 1, -1) * {_MAX_LOG_RATIO}D
-            END AS {name}"""
+    limit = _MAX_LOG_RATIO
+    logarithms = (
+        f"CASE WHEN {name} > exp({limit}) THEN {limit} WHEN {name} < exp(-{limit}) THEN -{limit} ELSE ln({name}) END"
         for name in COMPARISONS
     )
-    return amounts.selectExpr("coin_id", "extracted_at", "last_updated_at", "price_usd", *ratios)
+    return ratios.withColumns(dict(zip(COMPARISONS, map(F.expr, logarithms))))
 
 
 def _usual_values(price_history: DataFrame) -> DataFrame:
-    """Each day's measures. Price and cap are the median of three days, so that a spike in the history accuses no quote."""
+    """Each day's measures. Price and cap are medians of three days, so that a spike in the history accuses no quote."""
     around = "OVER (PARTITION BY coin_id ORDER BY price_date RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
 
     def steadied(value: str) -> str:
@@ -76,7 +95,11 @@ def _usual_values(price_history: DataFrame) -> DataFrame:
         f"{positive('market_cap_usd')} AS cap",
         f"{positive('volume_usd')} AS usual_volume",
     ).selectExpr(
-        "coin_id", "price_date", f"{steadied('price')} AS usual_price", f"{steadied('cap')} AS usual_cap", "usual_volume"
+        "coin_id",
+        "price_date",
+        f"{steadied('price')} AS usual_price",
+        f"{steadied('cap')} AS usual_cap",
+        "usual_volume",
     )
 
 
@@ -101,14 +124,11 @@ def score_quotes(compared: DataFrame, norms: Mapping[str, Norm], threshold: floa
     A quote that allows no comparison scores 0. Real markets have heavy tails, hence the high default ``threshold``.
     """
     departures = ", ".join(
-        f"if({name} IS NULL, NULL, struct(abs({name} - {norm.centre!r}D) / {norm.spread!r}D AS score, '{name}' AS name))"
+        f"nvl2({name}, struct(abs({name} - {norm.centre!r}D) / {norm.spread!r}D AS score, '{name}' AS name), NULL)"
         for name, norm in norms.items()
     )
     return compared.withColumn("worst", F.expr(f"array_max(array({departures}))")).selectExpr(
-        "coin_id",
-        "extracted_at",
-        "last_updated_at",
-        "price_usd",
+        *_QUOTE,
         "coalesce(worst.score, 0) AS suspicion_score",
         f"coalesce(worst.score, 0) > {threshold!r} AS is_suspect",
         "worst.name AS main_evidence",

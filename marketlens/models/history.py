@@ -6,11 +6,13 @@ The history has one row per coin and day, so the calendar bounds every window ov
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import moving_average, moving_deviation, percent, percent_change
+from marketlens.functions.numeric import percent, percent_change, ratio, rounded_deviation
+from marketlens.operators.recurrences import with_moving_sums
 from marketlens.tables import HISTORY_MART
 
 SHORT_ROWS = 7
 LONG_ROWS = 30
+SPANS = (SHORT_ROWS, LONG_ROWS)
 
 # What the mart takes from each coin's latest market row.
 COIN_DETAILS = ["coin_id", "coin_symbol", "coin_name", "all_time_high_usd"]
@@ -27,22 +29,34 @@ def rolling_metrics(prices: DataFrame, places: int = 2) -> DataFrame:
     Frames count rows, not days, so they reach across gaps. Volatility is the deviation of the dollar price, not of
     returns. The rank spans the coin's whole history, later days included. Dollar figures have ``places`` decimals.
     """
-    series = coin_series()
-    price = F.col("_price")
-    dearest_first = Window.partitionBy("coin_id").orderBy(F.desc("price_usd"))
-    return prices.withColumn("_price", F.expr("CAST(price_usd AS double)")).select(
+    by_day = "PARTITION BY coin_id ORDER BY price_date"
+    framed = (
+        prices.selectExpr(
+            "*",
+            "double(price_usd) AS level",
+            "int(volume_usd IS NOT NULL) AS has_volume",
+            "bigint(rank() OVER (PARTITION BY coin_id ORDER BY price_usd DESC)) AS price_rank_desc",
+        )
+        .withColumn("previous_price", F.lag("price_usd").over(coin_series()))
+        .selectExpr("*", *(f"stddev_samp(level) OVER ({by_day} ROWS {n - 1} PRECEDING) AS spread_{n}" for n in SPANS))
+    )
+    sums = {
+        **{f"price_sum_{n}": ("price_usd", n) for n in SPANS},
+        **{f"prices_{n}": ("1", n) for n in SPANS},
+        "volume_sum": ("volume_usd", SHORT_ROWS),
+        "volumes": ("has_volume", SHORT_ROWS),
+    }
+    return with_moving_sums(framed, "coin_id", "price_date", sums).select(
         "coin_id",
         "price_date",
         "price_usd",
         "market_cap_usd",
         "volume_usd",
-        percent_change("price_usd", F.lag("price_usd").over(series), 4).alias("daily_return_pct"),
-        moving_average("price_usd", series, SHORT_ROWS, places).alias("price_7d_avg"),
-        moving_average("price_usd", series, LONG_ROWS, places).alias("price_30d_avg"),
-        moving_deviation(price, series, SHORT_ROWS, places).alias("volatility_7d"),
-        moving_deviation(price, series, LONG_ROWS, places).alias("volatility_30d"),
-        moving_average("volume_usd", series, SHORT_ROWS, places).alias("volume_7d_avg"),
-        F.rank().over(dearest_first).cast("bigint").alias("price_rank_desc"),
+        percent_change("price_usd", "previous_price", 4).alias("daily_return_pct"),
+        *(ratio(f"price_sum_{n}", f"prices_{n}", places).alias(f"price_{n}d_avg") for n in SPANS),
+        *(rounded_deviation(f"spread_{n}", "level", places).alias(f"volatility_{n}d") for n in SPANS),
+        ratio("volume_sum", "volumes", places).alias(f"volume_{SHORT_ROWS}d_avg"),
+        "price_rank_desc",
     )
 
 

@@ -36,7 +36,7 @@ def price_analysis(coins: DataFrame, places: int = 2) -> DataFrame:
         "low_24h_usd",
         "price_change_pct_24h",
         "all_time_high_usd",
-        rounded(F.expr("high_24h_usd - low_24h_usd"), places).alias("price_range_24h"),
+        rounded("high_24h_usd - low_24h_usd", places).alias("price_range_24h"),
         percent_change("high_24h_usd", "low_24h_usd", 2).alias("volatility_pct_24h"),
         percent("price_usd", "all_time_high_usd", 2).alias("pct_of_ath"),
         ratio("volume_24h_usd", "market_cap_usd", 4).alias("volume_to_mcap_ratio"),

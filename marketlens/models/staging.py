@@ -59,7 +59,7 @@ def latest_markets(market_log: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS
     Null ids form one coin. A coin that is no longer polled keeps its last row, so ranks can repeat.
     """
     order = greatest_first(*recency_columns(columns))
-    return first_per_group(quotes(market_log), ["coin_id", *per], order).selectExpr(*columns)
+    return first_per_group(quotes(market_log), [*per, "coin_id"], order).selectExpr(*columns)
 
 
 def observations(market_log: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -81,4 +81,5 @@ def medians(rows: DataFrame, group: str, value: str, name: str, sums: Mapping[st
     sums = sums or {}
     holds_middle = "2 * _rows_before <= _rows_total AND 2 * (_rows_before + _rows) >= _rows_total"
     middle = running_totals(rows, group, value, {"_rows": "1", **sums}, locate=holds_middle)
-    return middle.groupBy(group).agg(*(F.max(f"{total}_total").alias(total) for total in sums), F.avg(value).alias(name))
+    totals = [F.max(f"{total}_total").alias(total) for total in sums]
+    return middle.groupBy(group).agg(*totals, F.avg(value).alias(name))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.top import first_per_group, greatest_first
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -19,7 +21,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each change replaces the whole stored row of its key, even with nulls, or is added. Keys must be unique."""
-    untouched = join_null_safe(stored, changes.select(*key), key, "left_anti")
-    return untouched.unionByName(changes.selectExpr(*stored.columns))
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], recency: Sequence[str] = ()) -> DataFrame:
+    """Each change replaces the whole stored row of its key, even with nulls, or is added.
+
+    Of several changes to one key, the greatest by the ``recency`` columns wins. One shuffle settles both.
+    """
+    contenders = stored.selectExpr("*", "false AS _is_change").unionByName(
+        changes.selectExpr("*", "true AS _is_change"), allowMissingColumns=True
+    )
+    return first_per_group(contenders, key, greatest_first("_is_change", *recency)).selectExpr(*stored.columns)

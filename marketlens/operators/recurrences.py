@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 _BLOCK_ROWS = 512
 
 
+def with_moving_sums(rows: DataFrame, key: str, order: str, sums: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Add named sums, each given as an exact number's expression and a count of rows that end at the present one.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running totals costs the same at any width.
+    """
+    series = f"PARTITION BY {key} ORDER BY {order}"
+    totals = {value: f"_total_of_{name}" for name, (value, _) in sums.items()}
+    running = (f"sum({value}) OVER ({series} ROWS UNBOUNDED PRECEDING) AS {total}" for value, total in totals.items())
+    moving = (
+        f"{totals[value]} - coalesce(lag({totals[value]}, {width:d}) OVER ({series}), 0) AS {name}"
+        for name, (value, width) in sums.items()
+    )
+    return rows.selectExpr("*", *running).selectExpr("*", *moving).drop(*totals.values())
+
+
 def with_exponential_averages(rows: DataFrame, key: str, order: str, value: str, spans: Mapping[str, int]) -> DataFrame:
     """Add an exponentially weighted average of ``value`` for each named span of at least 2 rows.
 

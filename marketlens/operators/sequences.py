@@ -31,7 +31,7 @@ def with_neighbours(
     wanted = [(name, source, F.lag, "_first") for name, source in (previous or {}).items()]
     wanted += [(name, source, F.lead, "_last") for name, source in (following or {}).items()]
 
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
+    in_slice = Window.partitionBy("_slice", key).orderBy(time)
     settled = rows.withColumn("_slice", period_number(time, slice_width)).withColumns(
         {
             "_first": F.isnull(F.lag(time).over(in_slice)),
@@ -63,28 +63,32 @@ def collapse_runs(
     that can be applied in stages, such as ``sum`` or ``min``. It gains ``previous``, a struct of the tracked values
     before it, and ``ended_at``, the time of the next run; both are null where there is no such run.
     """
-    combine = combine or {}
-    carried = [column for column in rows.columns if column != key and column not in combine]
-    state = f"struct({', '.join(tracked)})"
-    in_order = f"PARTITION BY {key}, _slice ORDER BY {time}"
+    # The same columns, each time with the more varied one first, which is the only one that Spark sorts by cheaply.
+    in_slice, across_ends = ["_slice", key], [key, "_slice"]
 
-    def merge_adjacent(pieces: DataFrame) -> DataFrame:
-        linked = pieces.withColumns(
-            {
-                "previous": F.expr(f"coalesce(previous, lag({state}) OVER ({in_order}))"),
-                "ended_at": F.expr(f"coalesce(ended_at, lead({time}) OVER ({in_order}))"),
-            }
-        )
-        run = F.expr(f"count_if(NOT previous <=> {state}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
-        runs = linked.withColumn("_run", run).groupBy(key, "_slice", "_run")
-        return runs.agg(
-            F.expr(f"min_by(struct({', '.join(carried)}, previous), {time}) AS _opening"),
-            F.expr(f"max_by(ended_at, {time}) AS ended_at"),
-            *(fold(column).alias(column) for column, fold in combine.items()),
-        ).selectExpr(key, "_slice", "_opening.*", "ended_at", *combine)
+    def over(group: list[str]) -> str:
+        return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {time})"
 
-    single_rows = rows.withColumns(
-        {"_slice": period_number(time, slice_width), "previous": F.lit(None), "ended_at": F.lit(None)}
+    def mark_openings(pieces: DataFrame, group: list[str], previous: str) -> DataFrame:
+        marked = pieces.withColumn("previous", F.expr(previous)).withColumn("_opens", F.expr("NOT previous <=> _state"))
+        if not combine:
+            return marked
+        run = Window.partitionBy(*group, "_run")
+        numbered = marked.withColumn("_run", F.expr(f"count_if(_opens) {over(group)}"))
+        return numbered.withColumns({column: fold(column).over(run) for column, fold in combine.items()})
+
+    sliced = rows.withColumns({"_slice": period_number(time, slice_width), "_state": F.struct(*tracked)})
+    pieces = (
+        mark_openings(sliced, in_slice, f"lag(_state) {over(in_slice)}")
+        .where("_opens")
+        .withColumn("ended_at", F.expr(f"lead({time}) {over(in_slice)}"))
+        .withColumn("_slice", F.expr("if(previous IS NULL OR ended_at IS NULL, NULL, _slice)"))
+    )
+    # A piece that only continues an earlier slice's run matters just for where that run ends.
+    runs = (
+        mark_openings(pieces, across_ends, f"coalesce(previous, lag(_state) {over(across_ends)})")
+        .where("_opens OR ended_at IS NOT NULL")
+        .withColumn("ended_at", F.expr(f"coalesce(ended_at, lead(if(_opens, {time}, ended_at)) {over(across_ends)})"))
+        .where("_opens")
     )
-    at_slice_ends = F.expr("if(previous IS NULL OR ended_at IS NULL, NULL, _slice)")
-    return merge_adjacent(merge_adjacent(single_rows).withColumn("_slice", at_slice_ends)).drop("_slice")
+    return runs.selectExpr(*(f"_state.{c}" if c in tracked else c for c in rows.columns), "previous", "ended_at")

@@ -13,9 +13,9 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def stated_queries() -> dict[str, str]:
-    """The name of each query that has a statement, and the package that it belongs to."""
-    return {name: path.parents[1].name for name, path in _files().items() if not name.startswith("_")}
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return [name for name in _files() if not name.startswith("_")]
 
 
 def statement(name: str) -> str:

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.top import first_per_group, greatest_first
-from marketlens.session import cached
+from marketlens.session import cached, spread
 from marketlens.sources import feeds
 from marketlens.sources.feeds import Feed
-from marketlens.sources.warehouse import Change, Publish, Warehouse
-from marketlens.tables import PRICE_HISTORY, REJECTED_RESPONSES, SEEN_RESPONSES
+from marketlens.sources.warehouse import Change, Warehouse
+from marketlens.tables import PRICE_HISTORY, REJECTED_RESPONSES
 
 logger = logging.getLogger(__name__)
 
@@ -19,31 +18,30 @@ RECORD_RECENCY = ("extracted_at", "record_id")
 POINT_RECENCY = ("extracted_at", "response_id", "position")
 
 
-def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame, publish: Publish | None = None) -> None:
+def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
     """Load the responses that no earlier load has seen, and set those that fail validation aside with a reason.
 
     Markets and whole-market rows are appended to their logs; chart points are upserted into the history, the last point
     of a coin's day winning. The rows, the rejects and the ids of all these responses are published together, so each
     response is loaded wholly and once, wherever a run stops.
     """
-    with cached(feeds.validate(feed, _unseen(warehouse, feed, responses))) as validated:
-        logger.info("Loading %d new %s responses.", validated.count(), feed.name)
+    with cached(feeds.validate(feed, _unseen(warehouse, feed, spread(responses)))) as validated:
+        count = validated.count()
+        logger.info("Loading %d new %s responses.", count, feed.name)
+        if count == 0:
+            warehouse.create(feed.target, REJECTED_RESPONSES)
+            return
         if feed.target is PRICE_HISTORY:
-            loaded = _upsert_history(warehouse, feeds.chart_points(validated), POINT_RECENCY)
+            loaded = warehouse.open(PRICE_HISTORY).upsert(feeds.chart_points(validated), POINT_RECENCY)
         else:
             loaded = Change(feed.target, feeds.log_rows(validated))
         rejects = Change(REJECTED_RESPONSES, feeds.rejected(validated))
-        (publish or warehouse.publish)(loaded, rejects, Change(SEEN_RESPONSES, validated))
+        warehouse.publish(loaded, rejects, Change(feed.seen, validated))
 
 
 def upsert_price_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert flat daily records. The newest record of a coin and day replaces the stored row, whatever that holds."""
-    warehouse.publish(_upsert_history(warehouse, records, RECORD_RECENCY))
-
-
-def _upsert_history(warehouse: Warehouse, rows: DataFrame, recency: tuple[str, ...]) -> Change:
-    winners = first_per_group(rows, PRICE_HISTORY.key, greatest_first(*recency))
-    return warehouse.open(PRICE_HISTORY).upsert(winners)
+    warehouse.publish(warehouse.open(PRICE_HISTORY).upsert(records, RECORD_RECENCY))
 
 
 def _unseen(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame:
@@ -52,10 +50,10 @@ def _unseen(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame
     The first such id is found from the id columns alone. As a filter it lets the scan skip the files of old responses,
     whose bodies would otherwise be read and shuffled by every run.
     """
-    ledger = warehouse.open(SEEN_RESPONSES)
+    ledger = warehouse.open(feed.seen)
     if not ledger.folders:
         return responses
-    seen = ledger.read().where(F.col("feed") == feed.name).select("response_id")
+    seen = ledger.read()
     first_new = responses.join(seen, "response_id", "left_anti").agg(F.min("response_id")).first()[0]
     recent = F.col("response_id") >= F.lit(first_new)
     return responses.where(recent).join(seen.where(recent), "response_id", "left_anti")

@@ -10,10 +10,31 @@ from marketlens.functions.times import as_utc, time_literal
 from marketlens.models.performance import RETENTION_DAYS
 from marketlens.operators.top import greatest_row
 from marketlens.quality.rules import with_broken_rules
+from marketlens.sources.feeds import FEEDS
 from marketlens.sources.warehouse import Change, Stored, Warehouse
-from marketlens.tables import BAD_QUOTES, CLEAN_QUOTES, COMPACT_MARKET_LOG, GLOBAL_LOG, MARKET_LOG, Table
+from marketlens.tables import (
+    BAD_QUOTES,
+    CLEAN_QUOTES,
+    COMPACT_MARKET_LOG,
+    GLOBAL_LOG,
+    HISTORY_MART,
+    LATEST_LOGGED_ROWS,
+    MARKET_LOG,
+    RANK_CHANGE_MART,
+    RANK_SNAPSHOT,
+    REJECTED_RESPONSES,
+    Table,
+)
 
 EXPIRING_LOGS = (MARKET_LOG, GLOBAL_LOG)
+APPENDED_TABLES = (
+    *EXPIRING_LOGS,
+    RANK_SNAPSHOT,
+    HISTORY_MART,
+    RANK_CHANGE_MART,
+    REJECTED_RESPONSES,
+    *(feed.seen for feed in FEEDS),
+)
 
 
 def purge_expired_rows(warehouse: Warehouse, run_at: datetime, retention_days: int = RETENTION_DAYS) -> None:
@@ -22,7 +43,7 @@ def purge_expired_rows(warehouse: Warehouse, run_at: datetime, retention_days: i
     Partitions wholly before the cutoff are dropped unread; only the one that the cutoff divides is rewritten.
     """
     cutoff = as_utc(run_at) - timedelta(days=retention_days)
-    changes = [_expire(warehouse.open(log), cutoff) for log in EXPIRING_LOGS]
+    changes = [_expire(warehouse.open(log), cutoff) for log in (*EXPIRING_LOGS, LATEST_LOGGED_ROWS)]
     warehouse.publish(*(change for change in changes if change.replaces))
 
 

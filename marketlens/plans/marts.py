@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.models import history, performance, ranks, staging
 from marketlens.models.views import Views, publish_views
 from marketlens.operators.merge import join_null_safe, upsert
+from marketlens.plans.latest_rows import condensed_log
 from marketlens.sources.warehouse import Change, Stored, Warehouse
 from marketlens.tables import (
     DAILY_PERFORMANCE,
@@ -22,13 +23,12 @@ from marketlens.tables import (
     PRICE_HISTORY,
     RANK_CHANGE_MART,
     RANK_SNAPSHOT,
-    RAW_TABLES,
 )
 
 
 def stored_views(warehouse: Warehouse) -> Views:
     """Publish the five views over the raw tables as they are stored now."""
-    return publish_views(*map(warehouse.read, RAW_TABLES))
+    return publish_views(condensed_log(warehouse), warehouse.read(GLOBAL_LOG), warehouse.read(PRICE_HISTORY))
 
 
 def build_marts(warehouse: Warehouse, views: Views, full_refresh: bool = False) -> None:
@@ -52,37 +52,30 @@ def rebuild_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataF
     return warehouse.open(HISTORY_MART).replace(history.price_history(metrics, coins))
 
 
-def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFrame) -> Change:
+def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFrame) -> Change | None:
     """Merge the days after the mart's newest date; an empty mart takes all. These keys are new, so it is an append.
 
     Stored rows are never revisited: they keep their ranks and flags, and corrections or a new coin's past do not reach
     them. An added row's distance from the high is measured among the added rows. See ``repair_price_history``.
     """
-    added = metrics.where(_after_newest(warehouse.open(HISTORY_MART), "price_date"))
-    return Change(HISTORY_MART, history.price_history(added, coins))
+    mark = _newest(warehouse.open(HISTORY_MART), "price_date")
+    if mark is None:
+        return rebuild_price_history(warehouse, metrics, coins)
+    added = metrics.where(F.col("price_date") > mark)
+    # Most runs see no new day. Finding that out needs no metrics, so it spares them a shuffle of the whole history.
+    return None if added.isEmpty() else Change(HISTORY_MART, history.price_history(added, coins))
 
 
-def repair_price_history(warehouse: Warehouse, coins: DataFrame, affected: DataFrame | None = None) -> Change:
-    """Rebuild all mart rows of the coins whose ``coin_id`` is in ``affected``, which inserts, updates and deletes.
-
-    Without ``affected``, these are the coins in whose days or measures the mart and the raw history differ.
-    """
+def repair_price_history(warehouse: Warehouse, coins: DataFrame, affected: DataFrame) -> Change:
+    """Rebuild all mart rows of the coins whose ``coin_id`` is in ``affected``, which inserts, updates and deletes."""
     mart = warehouse.open(HISTORY_MART)
     stored = mart.read()
     prices = staging.clean_price_history(warehouse.read(PRICE_HISTORY))
-    ids = (_differing_days(stored, prices) if affected is None else affected).select("coin_id").distinct()
+    ids = affected.select("coin_id").distinct()
     rebuilt = history.price_history(history.rolling_metrics(prices.join(ids, "coin_id", "left_semi")), coins)
     return mart.replace(stored.join(ids, "coin_id", "left_anti").unionByName(rebuilt))
 
 
-def _differing_days(mart: DataFrame, prices: DataFrame) -> DataFrame:
-    def measures(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*HISTORY_MART.key, f"struct(price_usd, market_cap_usd, volume_usd) AS {name}")
-
-    paired = measures(mart, "stored").join(measures(prices, "raw"), list(HISTORY_MART.key), "full")
-    return paired.where("NOT stored <=> raw")
-
-
 def rebuild_rank_changes(warehouse: Warehouse, snapshot: DataFrame) -> Change:
     """Replace the rank-change mart."""
     return warehouse.open(RANK_CHANGE_MART).replace(ranks.rank_changes(snapshot))
@@ -94,32 +87,37 @@ def extend_rank_changes(warehouse: Warehouse, snapshot: DataFrame) -> Change:
     Closed moves are neither read nor rewritten, and of a coin's older versions only the last rank is shuffled.
     """
     mart = warehouse.open(RANK_CHANGE_MART)
-    if not mart.folders:
+    mark = _newest(mart, "changed_at")
+    if mark is None:
         return rebuild_rank_changes(warehouse, snapshot)
-    is_new = _after_newest(mart, "changed_at", compared="valid_from")
+
+    is_new = F.col("valid_from") > mark
     predecessors = (
         snapshot.where(~is_new)
         .groupBy("coin_id")
-        .agg(F.max_by("market_cap_rank", "valid_from").alias("market_cap_rank"), F.max("valid_from").alias("valid_from"))
+        .agg(F.expr("max_by(market_cap_rank, valid_from) AS market_cap_rank"), F.expr("max(valid_from) AS valid_from"))
     )
     new = ranks.with_previous_rank(snapshot.where(is_new).unionByName(predecessors, allowMissingColumns=True))
 
     current_part = mart.only(lambda partition: partition == OPEN)
     stored = current_part.read()
     held = stored.where("is_current").selectExpr("coin_id", "changed_at AS valid_from", "previous_rank")
-    revisited = join_null_safe(snapshot, held, RANK_SNAPSHOT.key, "inner")
+    open_at_mark = snapshot.where(F.isnull("valid_to") | (F.col("valid_to") >= mark))
+    revisited = join_null_safe(open_at_mark, held, RANK_SNAPSHOT.key, "inner")
 
     moves = ranks.describe_moves(new.where(is_new).unionByName(revisited))
     return current_part.replace(upsert(stored, moves, RANK_CHANGE_MART.key))
 
 
-def _after_newest(mart: Stored, column: str, compared: str | None = None) -> Column:
-    """True for values after the mart's greatest ``column``, or for all if it is empty. A literal reaches the scan."""
+def _newest(mart: Stored, column: str) -> Column | None:
+    """The mart's greatest ``column`` as a literal, which a scan can skip files by; None if the mart is empty."""
     newest = mart.read().selectExpr(f"CAST(max({column}) AS string)").first()[0] if mart.folders else None
-    return F.lit(True) if newest is None else F.col(compared or column) > F.lit(newest).cast(mart.table.types[column])
+    return None if newest is None else F.lit(newest).cast(mart.table.types[column])
 
 
-def backfill_daily_performance(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> None:
+def backfill_daily_performance(
+    warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+) -> None:
     """Store each day's end-of-day performance, replacing only those days. The range defaults to the market log's."""
     market_log = warehouse.read(MARKET_LOG)
     if first_day is None or last_day is None:

@@ -14,7 +14,7 @@ from marketlens.models.views import ALL_VIEWS
 from marketlens.plans import loads, maintenance, marts, snapshots, summaries
 from marketlens.plans.refresh import refresh
 from marketlens.plans.workspace import workspace
-from marketlens.session import cached
+from marketlens.session import cached, spread
 from marketlens.sources import feeds
 from marketlens.sources.folder import read_table
 from marketlens.sources.warehouse import Warehouse
@@ -91,7 +91,7 @@ def load_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price point of every sound chart response, with its cap and volume aligned."""
-    validated = feeds.validate(feeds.CHART, read_table(spark, data_dir, feeds.CHART.landing))
+    validated = feeds.validate(feeds.CHART, spread(read_table(spark, data_dir, feeds.CHART.landing)))
     return feeds.chart_points(validated).drop("extracted_at")
 
 
@@ -141,7 +141,8 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     published = {view.name: spark.table(view.name) for view in ALL_VIEWS}
     sizes = summaries.table_sizes(published | {mart.name: warehouse.read(mart) for mart in MARTS})
     materialized = F.when(F.col("table_name").isin(*published), "view").otherwise("table")
-    return sizes.select(F.expr("table_name AS model_name"), materialized.alias("materialized"), "row_count", "coin_count")
+    models = sizes.withColumn("materialized", materialized)
+    return models.selectExpr("table_name AS model_name", "materialized", "row_count", "coin_count")
 
 
 def build_coin_performance(spark: SparkSession, data_dir: str) -> DataFrame:

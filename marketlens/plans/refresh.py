@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from marketlens.functions.times import as_utc
+from marketlens.plans.latest_rows import remember_latest_rows
 from marketlens.plans.loads import load_feed
 from marketlens.plans.maintenance import purge_expired_rows
 from marketlens.plans.marts import build_marts, stored_views
@@ -21,14 +22,14 @@ from marketlens.tables import RAW_TABLES
 
 logger = logging.getLogger(__name__)
 
-STAGES = (*(f"load_{feed.name}" for feed in FEEDS), "purge", "snapshot", "marts")
+STAGES = (*(f"load_{feed.name}" for feed in FEEDS), "purge", "latest_rows", "snapshot", "marts")
 
 _JOB = "refresh"
 
 
 @dataclass(frozen=True)
 class _Run:
-    """Runs stages in order, remembering in the warehouse the last one that this run time has finished."""
+    """Runs stages in order, remembering in the warehouse which of them this run time has finished."""
 
     warehouse: Warehouse
     run_at: datetime
@@ -40,8 +41,10 @@ class _Run:
         if name in finished or STAGES.index(name) > STAGES.index(self.last_stage):
             return
         logger.info("Run of %s: %s.", self.run_at, name)
-        job(self.warehouse, *arguments)
-        self.warehouse.publish(progress={_JOB: {"run_at": self.run_at.isoformat(), "finished": [*finished, name]}})
+        step = self.warehouse.for_step(_JOB, {"run_at": self.run_at.isoformat(), "finished": [*finished, name]})
+        job(step, *arguments)
+        # This records a stage that found nothing to change; any other is recorded together with its changes.
+        step.publish()
 
 
 def refresh(
@@ -50,8 +53,9 @@ def refresh(
     """Bring the warehouse up to date with the responses in ``landing_dir`` and return the verdict of its tests.
 
     It works on an empty folder too. A stage that breaks raises, so later ones do not run. Calling again with the same
-    ``run_at`` resumes behind the last finished stage; a stage that is repeated changes nothing twice. Failed tests undo
-    nothing. With ``stop_after``, one of ``STAGES``, the run ends there and has no verdict.
+    ``run_at`` resumes behind the last finished stage. Failed tests undo nothing.
+
+    With ``stop_after``, one of ``STAGES``, the run ends there and has no verdict.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}.")
@@ -62,9 +66,9 @@ def refresh(
     for feed in FEEDS:
         run.stage(f"load_{feed.name}", load_feed, feed, read_table(spark, landing_dir, feed.landing))
     run.stage("purge", purge_expired_rows, run_at)
+    run.stage("latest_rows", remember_latest_rows)
 
     views = stored_views(warehouse)
-    # The snapshot, two marts and the tests all need each coin's latest row, which costs a scan of the whole log.
     with cached(views.coins):
         run.stage("snapshot", advance_snapshot, views.coins, run_at)
         run.stage("marts", build_marts, views)

@@ -26,16 +26,12 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_observations(market_log: DataFrame) -> DataFrame:
-    """Coins loaded more than once at one instant. If the copies conflict, the latest row depends on the tie rule.
-
-    The repeated keys are found from two columns, so only their rows are compared in full.
-    """
-    key = ["id", "extracted_at"]
-    repeated = market_log.where("id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key)
-    variants = market_log.join(repeated, key, "left_semi").groupBy(*market_log.columns).count()
+    """Coins loaded more than once at one instant. If the copies conflict, the latest row depends on the tie rule."""
+    variants = market_log.where("id IS NOT NULL").groupBy(*market_log.columns).count()
     return (
-        variants.groupBy(*key)
+        variants.groupBy("id", "extracted_at")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+        .where("row_count > 1")
         .selectExpr("id AS coin_id", "extracted_at", "row_count", "variants", "variants > 1 AS conflicting")
     )
 

@@ -7,7 +7,7 @@ from marketlens.plans import maintenance, marts
 from marketlens.plans.workspace import workspace
 from marketlens.quality import audits, drift
 from marketlens.quality.suite import check_warehouse
-from marketlens.session import cached
+from marketlens.session import cached, spread
 from marketlens.sources import feeds
 from marketlens.sources.folder import read_table
 from marketlens.sources.warehouse import Change
@@ -39,7 +39,7 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed response that cannot be loaded, and list them with their reasons."""
     warehouse = workspace(spark, data_dir)
-    judged = (feeds.validate(feed, read_table(spark, data_dir, feed.landing)) for feed in feeds.FEEDS)
+    judged = (feeds.validate(feed, spread(read_table(spark, data_dir, feed.landing))) for feed in feeds.FEEDS)
     warehouse.publish(Change(REJECTED_RESPONSES, union_all(map(feeds.rejected, judged))))
     return warehouse.read(REJECTED_RESPONSES).select("feed", "response_id", "extracted_at", "http_status", "reason")
 
@@ -55,7 +55,7 @@ def quarantine_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the markets feed sends, how often and since when."""
-    return drift.key_census(read_table(spark, data_dir, MARKET_PAYLOADS))
+    return drift.key_census(spread(read_table(spark, data_dir, MARKET_PAYLOADS)))
 
 
 def raw_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,5 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of which stored daily prices the waiting records would add, revise or leave as they are."""
-    return audits.price_revisions(read_table(spark, data_dir, PRICE_RECORDS), read_table(spark, data_dir, PRICE_HISTORY))
+    records = read_table(spark, data_dir, PRICE_RECORDS)
+    return audits.price_revisions(records, read_table(spark, data_dir, PRICE_HISTORY))

@@ -1,6 +1,6 @@
 WITH objects AS (
     SELECT extracted_at, unnest(elements) AS object
-    FROM (SELECT extracted_at, try_cast(payload AS JSON)->'$[*]' AS elements FROM market_payloads WHERE http_status = 200)
+    FROM (SELECT *, try_cast(payload AS JSON)->'$[*]' AS elements FROM market_payloads WHERE http_status = 200)
     WHERE list_bool_and([json_type(element) = 'OBJECT' FOR element IN elements])
 )
 SELECT json_key, count(*) AS present,

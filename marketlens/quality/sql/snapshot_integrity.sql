@@ -8,7 +8,8 @@ SELECT *,
             ELSE 'gap' END AS problem
 FROM (
     SELECT coin_id, valid_from, valid_to,
-           if(coin_id IS NULL, NULL, lead(valid_from) OVER (PARTITION BY coin_id ORDER BY valid_from)) AS next_valid_from
+           if(coin_id IS NULL, NULL, lead(valid_from) OVER (PARTITION BY coin_id ORDER BY valid_from))
+               AS next_valid_from
     FROM coin_rank_snapshot
 )
 WHERE problem IS NOT NULL

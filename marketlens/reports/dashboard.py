@@ -1,4 +1,4 @@
-"""Reports over the marts, the snapshot and the newest totals. Every order has tie-breakers, so reports are repeatable."""
+"""Reports over the marts, the snapshot and the newest totals. Every order has tie-breakers, so it is repeatable."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

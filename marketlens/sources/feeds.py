@@ -60,6 +60,11 @@ class Feed:
     target: Table
     read_content: Callable[[DataFrame], DataFrame]
 
+    @property
+    def seen(self) -> Table:
+        """The ids of the responses that a load has either loaded or rejected."""
+        return Table(f"seen_{self.landing.name}", self.landing.pick("response_id"), key=("response_id",))
+
 
 def _all_pairs_hold(sent: str, read: str, condition: str) -> str:
     """True if ``condition`` holds between each element ``sent`` and its counterpart ``read``."""
@@ -113,14 +118,13 @@ def _read_chart(responses: DataFrame) -> DataFrame:
     types = tables.PRICE_HISTORY.types
 
     def entries(series: str, number: int, position: str) -> str:
-        return f"""transform(body.{series}, (point, i) -> struct(
-            CAST(point[0] AS bigint) AS millis, {number} AS series, {position} AS position,
-            CAST(point[1] AS decimal(38,12)) AS value))"""
+        entry = f"struct(bigint(point[0]) AS millis, {number} AS series, {position} AS position)"
+        return f"transform(body.{series}, (point, i) -> {entry})"
 
     def value(column: str, number: int) -> str:
-        nearby = f"slice(entries, i + 2, {number})"
-        match = f"get(filter({nearby}, other -> other.millis = entry.millis AND other.series = {number}), 0)"
-        return f"CAST({match}.value AS {types[column]}) AS {column}"
+        behind_marker = [f"get(entries, i + {step})" for step in range(1, number + 1)]
+        matches = (f"WHEN {e}.series = {number} AND {e}.millis = entry.millis THEN {e}.position" for e in behind_marker)
+        return f"CAST(body.{CHART_SERIES[column]}[CASE {' '.join(matches)} END][1] AS {types[column]}) AS {column}"
 
     sound = " AND ".join(_series_is_sound(series, types[column]) for column, series in CHART_SERIES.items())
     tagged = [entries("prices", 0, "-i"), *(entries(name, n, "i") for n, name in enumerate(CHART_SERIES.values(), 1))]

@@ -18,4 +18,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     """Follow a table as its files arrive. A backlog is worked off in batches of ``files_per_batch``."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default a file would be passed over if it arrived with a modification time more than a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(pattern)

@@ -5,10 +5,11 @@ writes to new folders and then publishes a small listing of the folders that mak
 newest listing and see all of a job's changes or none. Folders that were replaced stay on disk for running readers.
 """
 
+import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -16,12 +17,14 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators.merge import upsert
 from marketlens.sources import files
 from marketlens.tables import Grain, Table
 
 _PARTITION = "part"
+_HOURS_PER_FILE = 4
 _PUBLISHING = threading.Lock()
 
 
@@ -38,10 +41,6 @@ class Change:
     replaces: frozenset[str] = frozenset()
 
 
-# Called with all the changes of one step, like ``Warehouse.publish``.
-Publish = Callable[..., None]
-
-
 @dataclass(frozen=True)
 class Stored:
     """Some or all folders of a table, as they were when it was opened.
@@ -64,6 +63,11 @@ class Stored:
         folders = {folder: part for folder, part in self.folders.items() if part is None or wanted(part)}
         return Stored(self.warehouse, self.table, folders)
 
+    def without(self, folders: Iterable[str]) -> "Stored":
+        """Narrow to the folders other than these."""
+        left_out = set(folders)
+        return Stored(self.warehouse, self.table, {f: part for f, part in self.folders.items() if f not in left_out})
+
     def touched_by(self, rows: DataFrame) -> "Stored":
         """Narrow to the partitions that ``rows`` fall into. One name per day or month is collected."""
         if not any(self.folders.values()):
@@ -75,10 +79,10 @@ class Stored:
         """The change that puts ``rows`` in the place of these folders."""
         return Change(self.table, rows, frozenset(self.folders))
 
-    def upsert(self, rows: DataFrame) -> Change:
+    def upsert(self, rows: DataFrame, recency: Sequence[str] = ()) -> Change:
         """The change that merges ``rows`` on the table's key, which must determine the partition."""
         touched = self.touched_by(rows)
-        return touched.replace(upsert(touched.read(), rows, self.table.key))
+        return touched.replace(upsert(touched.read(), rows, self.table.key, recency))
 
 
 class Warehouse:
@@ -87,6 +91,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._newest: dict | None = None
+        self._step: dict[str, Any] = {}
 
     def path(self, folder: str) -> str:
         """The URI of a listed folder. Own folders are listed relative to the root, so a warehouse can be moved."""
@@ -113,6 +119,12 @@ class Warehouse:
         """What ``job`` last published as its progress, or None."""
         return self._listing()["progress"].get(job)
 
+    def for_step(self, job: str, progress: Any) -> "Warehouse":
+        """This warehouse, for a step of ``job`` that publishes once: doing so also records the step's ``progress``."""
+        step = copy.copy(self)
+        step._step = {job: progress}
+        return step
+
     def create(self, *tables: Table, adopting: Mapping[Table, str] | None = None) -> None:
         """Create the tables that are absent: empty, or starting from existing Parquet files that are only ever read."""
 
@@ -123,8 +135,9 @@ class Warehouse:
 
         self._update(add_absent)
 
-    def publish(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
+    def publish(self, *prepared: Change | None, progress: Mapping[str, Any] | None = None) -> None:
         """Write all changes side by side, then make them visible at once, together with a job's ``progress``."""
+        changes = [change for change in prepared if change is not None]
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
         written = [write.result() for write in writes]
@@ -136,7 +149,7 @@ class Warehouse:
                     raise ConcurrentChange(f"{change.table.name} changed while this job was rewriting it.")
                 kept = {folder: part for folder, part in entry["folders"].items() if folder not in change.replaces}
                 entry["folders"] = kept | added
-            listing["progress"].update(progress or {})
+            listing["progress"] |= {**self._step, **(progress or {})}
 
         self._update(swap_folders)
 
@@ -165,29 +178,37 @@ class Warehouse:
             return {folder: None}
         rows = rows.withColumn(_PARTITION, table.partition())
         if table.grain is Grain.DAY:
-            # Otherwise every task writes a small file for every day. Rebalancing also splits a very large day.
-            rows = rows.hint("rebalance", _PARTITION)
+            # Otherwise every task writes a small file for every day. Spark splits any share that is too large.
+            share = F.expr(f"hour({table.partitioned_by}) div {_HOURS_PER_FILE}")
+            rows = rows.withColumn("_share", share).hint("rebalance", _PARTITION, "_share").drop("_share")
         rows.sortWithinPartitions(_PARTITION, *table.key).write.partitionBy(_PARTITION).parquet(self.path(folder))
         return {child: child.rpartition("=")[2] for child in self._subfolders(folder) if f"/{_PARTITION}=" in child}
 
+    def _listing_path(self, number: int) -> str:
+        return self.path(f"listings/{number:012d}.json")
+
     def _listing(self) -> dict:
-        newest = files.last_match(self.spark, self.path("listings/*.json"))
-        if newest is None:
-            return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, self.path(f"listings/{newest}")))
+        """The newest listing. Listings never change, so the one in hand is good until the next number appears."""
+        listing = self._newest
+        if listing is None or files.exists(self.spark, self._listing_path(listing["number"] + 1)):
+            name = files.last_match(self.spark, self.path("listings/*.json"))
+            if name is None:
+                return {"number": 0, "tables": {}, "progress": {}}
+            listing = self._newest = json.loads(files.read_text(self.spark, self.path(f"listings/{name}")))
+        return listing
 
     def _update(self, edit: Callable[[dict], None]) -> None:
         """Publish the next listing, starting over if another application took its number first."""
         with _PUBLISHING:
             while True:
-                listing = self._listing()
-                before = json.dumps(listing)
+                current = self._listing()
+                listing = copy.deepcopy(current)
                 edit(listing)
-                if json.dumps(listing) == before:
+                if listing == current:
                     return
                 listing["number"] += 1
-                path = self.path(f"listings/{listing['number']:012d}.json")
-                if files.create_text(self.spark, path, json.dumps(listing, indent=1)):
+                if files.create_text(self.spark, self._listing_path(listing["number"]), json.dumps(listing, indent=1)):
+                    self._newest = listing
                     return
 
 

@@ -1,5 +1,5 @@
 """Continuous counterparts of the batch jobs.
 
-No row is dropped for being late, so a watermark could never clear a state store. Wherever state grows with the data, the
+No row is dropped for being late, so no watermark can clear a state store. Wherever state grows with the data, the
 stored table is therefore the state, and a batch reads and rewrites only the partitions that it touches.
 """

@@ -3,13 +3,16 @@
 Versions are stamped with load times, not run times, so a warehouse uses either this stream or the batch snapshot.
 """
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.models import ranks, staging
 from marketlens.session import cached
-from marketlens.sources.warehouse import Change, Publish, Stored, Warehouse
+from marketlens.sources.warehouse import Change, Stored, Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import RANK_CHANGE_MART, RANK_SNAPSHOT, Grain, Table
 
@@ -21,53 +24,58 @@ OBSERVATIONS = Table(
 
 def capture_rank_changes(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the snapshot and the rank-change mart as a rebuild from all rows so far would leave them."""
+    rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select(*OBSERVATIONS.columns)
+    return start_stream(rows, warehouse, "change_capture", _capture, every)
+
 
-    def advance(batch: DataFrame, publish: Publish) -> None:
-        if warehouse.open(RANK_SNAPSHOT).folders:
-            _replay_from_earliest_row(warehouse, batch, publish)
-            return
+def _capture(warehouse: Warehouse, batch: DataFrame) -> None:
+    if not warehouse.open(RANK_SNAPSHOT).folders:
         with cached(ranks.versions_from_log(batch)) as versions:
             moves = Change(RANK_CHANGE_MART, ranks.describe_moves(versions))
-            publish(Change(OBSERVATIONS, batch), Change(RANK_SNAPSHOT, versions), moves)
-
-    rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select(*OBSERVATIONS.columns)
-    return start_stream(rows, warehouse, "change_capture", advance, every)
+            warehouse.publish(Change(OBSERVATIONS, batch), Change(RANK_SNAPSHOT, versions), moves)
+        return
+    if not warehouse.has(OBSERVATIONS):
+        raise RuntimeError("This warehouse's snapshot comes from batch runs, which the stream cannot continue.")
+    with cached(batch.groupBy(F.expr("coin_id AS replayed")).agg(F.expr("min(extracted_at) AS replay_from"))) as starts:
+        first_day = starts.agg(F.to_date(F.min("replay_from"))).first()[0]
+        if first_day is not None:
+            _Replay(warehouse, starts, first_day).apply(batch)
 
 
-def _replay_from_earliest_row(warehouse: Warehouse, batch: DataFrame, publish: Publish) -> None:
-    """Redo each coin's versions from its earliest row in the batch, starting from the version in force before it.
+@dataclass(frozen=True)
+class _Replay:
+    """Redoes each coin's versions from its earliest row in a batch, starting from the version in force before that.
 
-    For rows that arrive in order, that reads the newest day of observations and rewrites only the open versions.
+    For rows that arrive in order, this reads the newest day of observations and rewrites only the open versions.
     """
-    with cached(batch.groupBy("coin_id").agg(F.min("extracted_at").alias("replay_from"))) as starts:
-        earliest = starts.agg(F.min("replay_from")).first()[0]
-        if earliest is None:
-            publish()
-            return
-
-        def since_earliest(table: Table) -> Stored:
-            return warehouse.open(table).only(lambda partition: partition >= table.partition_at(earliest))
-
-        def reached(stored: Stored, how: str = "inner") -> DataFrame:
-            """Join rows to their coin's start if their partition time, for a version its end, is not before it."""
-            time = stored.table.partitioned_by
-            condition = F.expr(f"coin_id = started_coin AND coalesce({time} >= replay_from, true)")
-            return stored.read().join(starts.withColumnRenamed("coin_id", "started_coin"), condition, how)
-
-        def redo(table: Table, rows: DataFrame) -> Change:
-            recent = since_earliest(table)
-            touched = recent.touched_by(reached(recent))
-            return touched.replace(reached(touched, "left_anti").unionByName(rows.select(*table.columns)))
-
-        seeds = reached(since_earliest(RANK_SNAPSHOT)).where("valid_from < replay_from")
-        rows = reached(since_earliest(OBSERVATIONS)).select(*OBSERVATIONS.columns).union(batch)
+
+    warehouse: Warehouse
+    starts: DataFrame
+    first_day: date
+
+    def apply(self, batch: DataFrame) -> None:
+        seeds = self._reached(self._recent(RANK_SNAPSHOT)).where("valid_from < replay_from")
+        rows = self._reached(self._recent(OBSERVATIONS)).select(*OBSERVATIONS.columns).union(batch)
         observed = staging.observations(rows, ranks.RECORDED)
         versions = ranks.versions_of(observed.union(seeds.select(*observed.columns)))
 
         # The version before a seed is not replayed, but the seed's stored move still knows its rank.
-        seed_moves = reached(since_earliest(RANK_CHANGE_MART)).where("changed_at < replay_from")
+        seed_moves = self._reached(self._recent(RANK_CHANGE_MART)).where("changed_at < replay_from")
         known = seed_moves.selectExpr("coin_id", "changed_at AS valid_from", "previous_rank AS known_rank")
         linked = versions.join(known, list(RANK_SNAPSHOT.key), "left")
         with cached(linked.withColumn("previous_rank", F.coalesce("previous_rank", "known_rank"))) as replayed:
-            moves = redo(RANK_CHANGE_MART, ranks.describe_moves(replayed))
-            publish(Change(OBSERVATIONS, batch), redo(RANK_SNAPSHOT, replayed), moves)
+            moves = self._redo(RANK_CHANGE_MART, ranks.describe_moves(replayed))
+            self.warehouse.publish(Change(OBSERVATIONS, batch), self._redo(RANK_SNAPSHOT, replayed), moves)
+
+    def _recent(self, table: Table) -> Stored:
+        return self.warehouse.open(table).only(lambda partition: partition >= table.partition_at(self.first_day))
+
+    def _reached(self, stored: Stored, how: str = "inner") -> DataFrame:
+        """Join rows to their coin's start unless their partition time, which for a version is its end, lies before."""
+        condition = F.expr(f"coin_id = replayed AND coalesce({stored.table.partitioned_by} >= replay_from, true)")
+        return stored.read().join(self.starts, condition, how)
+
+    def _redo(self, table: Table, rows: DataFrame) -> Change:
+        recent = self._recent(table)
+        touched = recent.touched_by(self._reached(recent))
+        return touched.replace(self._reached(touched, "left_anti").unionByName(rows.select(*table.columns)))

@@ -8,7 +8,7 @@ from marketlens.operators.top import first_per_group, greatest_first
 from marketlens.plans.loads import RECORD_RECENCY, load_feed
 from marketlens.session import cached
 from marketlens.sources.feeds import Feed
-from marketlens.sources.warehouse import Publish, Warehouse
+from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import PRICE_HISTORY, PRICE_RECORDS, Table
 
@@ -21,22 +21,22 @@ APPLIED_RECORDS = Table(
 )
 
 
-def ingest_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_feed(warehouse: Warehouse, responses: DataFrame, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Run a feed's batch load on each batch of arriving responses. The two share their record of seen responses."""
 
-    def load(batch: DataFrame, publish: Publish) -> None:
-        load_feed(warehouse, feed, batch, publish)
+    def load(step: Warehouse, batch: DataFrame) -> None:
+        load_feed(step, feed, batch)
 
     return start_stream(responses, warehouse, f"ingest_{feed.name}", load, every)
 
 
 def upsert_prices(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the price history at the newest record of each coin and day, in whatever order the records arrive."""
+    return start_stream(records, warehouse, "upsert_prices", _upsert_newer_records, every)
 
-    def upsert(batch: DataFrame, publish: Publish) -> None:
-        applied = warehouse.open(APPLIED_RECORDS).touched_by(batch)
-        contenders = applied.read().unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        with cached(first_per_group(contenders, PRICE_HISTORY.key, greatest_first(*RECORD_RECENCY, "is_new"))) as winners:
-            publish(applied.replace(winners), warehouse.open(PRICE_HISTORY).upsert(winners.where("is_new")))
 
-    return start_stream(records, warehouse, "upsert_prices", upsert, every)
+def _upsert_newer_records(warehouse: Warehouse, batch: DataFrame) -> None:
+    applied = warehouse.open(APPLIED_RECORDS).touched_by(batch)
+    contenders = applied.read().unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    with cached(first_per_group(contenders, PRICE_HISTORY.key, greatest_first(*RECORD_RECENCY, "is_new"))) as winners:
+        warehouse.publish(applied.replace(winners), warehouse.open(PRICE_HISTORY).upsert(winners.where("is_new")))

@@ -9,13 +9,11 @@ from marketlens.models import ranks, staging
 from marketlens.models.performance import dominance
 from marketlens.operators.top import first_per_group, greatest_first, greatest_row
 from marketlens.session import cached
-from marketlens.sources.warehouse import Change, Publish, Warehouse
+from marketlens.sources.warehouse import Change, Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import AMOUNT, GLOBAL_LOG, PRICE, TIME, Grain, Table
 
-LIVE_MARKETS = Table(
-    "live_markets", {**staging.quote_types(ranks.RECORDED), "rows_seen": "bigint"}, key=("coin_id",)
-)
+LIVE_MARKETS = Table("live_markets", {**staging.quote_types(ranks.RECORDED), "rows_seen": "bigint"}, key=("coin_id",))
 DISTINCT_QUOTES = Table(
     "distinct_quotes",
     {"coin_id": "string", "quoted_at": TIME, "price_usd": PRICE},
@@ -23,6 +21,7 @@ DISTINCT_QUOTES = Table(
     partitioned_by="quoted_at",
     grain=Grain.DAY,
 )
+NEWEST_QUOTES = Table("newest_quotes", DISTINCT_QUOTES.types, key=("coin_id",))
 HOURLY_CANDLES = Table(
     "hourly_candles",
     {
@@ -37,12 +36,13 @@ HOURLY_CANDLES = Table(
     partitioned_by="hour_start",
     grain=Grain.DAY,
 )
+_POLLED_COIN = staging.quote_types(["market_cap_usd"])
 POLL_TOTALS = Table("poll_totals", {"poll_at": TIME, **GLOBAL_LOG.types}, key=("poll_at",))
 POLL_SHARES = Table(
     "poll_shares",
     {
         "poll_at": TIME,
-        **staging.quote_types(["market_cap_usd"]),
+        **_POLLED_COIN,
         "has_total": "boolean",
         "total_market_cap_usd": AMOUNT,
         "dominance_pct": "double",
@@ -55,46 +55,38 @@ POLL_SHARES = Table(
 
 def track_latest_markets(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's latest price, cap and rank. An older row that arrives late is counted but replaces nothing."""
-    recency = staging.recency_columns(ranks.RECORDED)
+    rows = staging.quotes(market_log).withColumn("rows_seen", F.expr("1L")).select(*LIVE_MARKETS.columns)
+    return start_stream(rows, warehouse, LIVE_MARKETS.name, _merge_latest_rows, every)
 
-    def advance(batch: DataFrame, publish: Publish) -> None:
-        stored = warehouse.open(LIVE_MARKETS)
-        coins = stored.read().unionByName(batch).groupBy("coin_id")
-        latest = coins.agg(greatest_row(recency).alias("latest"), F.sum("rows_seen").alias("rows_seen"))
-        publish(stored.replace(latest.select("coin_id", "latest.*", "rows_seen")))
 
-    rows = staging.quotes(market_log).selectExpr("coin_id", *recency, "1L AS rows_seen")
-    return start_stream(rows, warehouse, LIVE_MARKETS.name, advance, every)
+def _merge_latest_rows(warehouse: Warehouse, batch: DataFrame) -> None:
+    stored = warehouse.open(LIVE_MARKETS)
+    latest = greatest_row(staging.recency_columns(ranks.RECORDED)).alias("latest")
+    coins = stored.read().unionByName(batch).groupBy("coin_id").agg(latest, F.sum("rows_seen").alias("rows_seen"))
+    warehouse.publish(stored.replace(coins.select("coin_id", "latest.*", "rows_seen")))
 
 
 def emit_distinct_quotes(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each source quote once, however much later it is loaded again. Only its own day is searched for it."""
+    """Append each source quote once, however much later it is loaded again."""
+    quotes = market_log.selectExpr("id AS coin_id", "last_updated AS quoted_at", "current_price AS price_usd").dropna()
+    return start_stream(quotes, warehouse, DISTINCT_QUOTES.name, _append_new_quotes, every)
 
-    def append_new(batch: DataFrame, publish: Publish) -> None:
-        known = warehouse.open(DISTINCT_QUOTES).touched_by(batch).read()
-        publish(Change(DISTINCT_QUOTES, batch.distinct().join(known, list(DISTINCT_QUOTES.key), "left_anti")))
 
-    quotes = market_log.selectExpr("id AS coin_id", "last_updated AS quoted_at", "current_price AS price_usd").dropna()
-    return start_stream(quotes, warehouse, DISTINCT_QUOTES.name, append_new, every)
+def _append_new_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Search only a quote's own day for it.
 
+    Stale coins would have every batch search days long past, so repeats of each coin's newest quote are dropped first.
+    """
+    key = list(DISTINCT_QUOTES.key)
+    newest = warehouse.open(NEWEST_QUOTES)
+    with cached(batch.distinct().join(newest.read(), key, "left_anti")) as candidates:
+        known = warehouse.open(DISTINCT_QUOTES).touched_by(candidates).read()
+        advanced = first_per_group(newest.read().union(candidates), NEWEST_QUOTES.key, greatest_first(*key))
+        warehouse.publish(Change(DISTINCT_QUOTES, candidates.join(known, key, "left_anti")), newest.replace(advanced))
 
-def maintain_hourly_candles(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep open, high, low and close per coin and hour of loading. Each row is a candle to merge with the stored one."""
-
-    def merge(batch: DataFrame, publish: Publish) -> None:
-        stored = warehouse.open(HOURLY_CANDLES).touched_by(batch)
-        hours = stored.read().unionByName(batch).groupBy(*HOURLY_CANDLES.key)
-        candles = hours.agg(
-            F.expr("min(struct(opened_at, open_price)).open_price AS open_price"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max(struct(closed_at, close_price)).close_price AS close_price"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("min(opened_at) AS opened_at"),
-            F.expr("max(closed_at) AS closed_at"),
-        )
-        publish(stored.replace(candles))
 
+def maintain_hourly_candles(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep open, high, low and close per coin and hour of loading. Each row is a candle, merged with the stored one."""
     priced = market_log.where("id IS NOT NULL AND current_price > 0")
     single_row_candles = priced.withColumn("hour_start", period_start("extracted_at", 60)).selectExpr(
         "id AS coin_id",
@@ -104,7 +96,22 @@ def maintain_hourly_candles(warehouse: Warehouse, market_log: DataFrame, every:
         "extracted_at AS opened_at",
         "extracted_at AS closed_at",
     )
-    return start_stream(single_row_candles, warehouse, HOURLY_CANDLES.name, merge, every)
+    return start_stream(single_row_candles, warehouse, HOURLY_CANDLES.name, _merge_candles, every)
+
+
+def _merge_candles(warehouse: Warehouse, batch: DataFrame) -> None:
+    stored = warehouse.open(HOURLY_CANDLES).touched_by(batch)
+    hours = stored.read().unionByName(batch).groupBy("hour_start", "coin_id")
+    candles = hours.agg(
+        F.expr("min(struct(opened_at, open_price)).open_price AS open_price"),
+        F.expr("max(high_price) AS high_price"),
+        F.expr("min(low_price) AS low_price"),
+        F.expr("max(struct(closed_at, close_price)).close_price AS close_price"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("min(opened_at) AS opened_at"),
+        F.expr("max(closed_at) AS closed_at"),
+    )
+    warehouse.publish(stored.replace(candles))
 
 
 def maintain_dominance(
@@ -115,25 +122,24 @@ def maintain_dominance(
     Spark's own join of two streams can only append, so it could not revise a share when a later row of a poll arrives.
     Both streams therefore feed one query, which stores each side's latest rows and joins the days that a batch touches.
     """
-    recency = staging.recency_columns(["market_cap_usd"])
-    coin_columns = ["poll_at", "coin_id", *recency]
-
-    def revise(batch: DataFrame, publish: Publish) -> None:
-        stored_totals = warehouse.open(POLL_TOTALS)
-        stored_shares = warehouse.open(POLL_SHARES).touched_by(batch)
-        arrived_totals = batch.where("coin_id IS NULL").select(*POLL_TOTALS.columns)
-        arrived_coins = batch.where("coin_id IS NOT NULL").select(*coin_columns)
-        contenders = stored_shares.read().select(*coin_columns).union(arrived_coins)
-        coins = first_per_group(contenders, POLL_SHARES.key, greatest_first(*recency))
-        with cached(staging.latest_global_per(stored_totals.read().union(arrived_totals), "poll_at")) as totals:
-            # One row per half hour.
-            known = F.broadcast(totals.selectExpr("poll_at", "total_market_cap_usd", "true AS has_total"))
-            shares = coins.join(known, "poll_at", "left").fillna({"has_total": False})
-            publish(stored_totals.replace(totals), stored_shares.replace(shares.withColumn("dominance_pct", dominance())))
-
-    coin_rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select("coin_id", *recency)
+    coin_rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select(*_POLLED_COIN)
     both = coin_rows.unionByName(global_log, allowMissingColumns=True).withColumn("poll_at", poll_start())
-    return start_stream(both, warehouse, POLL_SHARES.name, revise, every)
+    return start_stream(both, warehouse, POLL_SHARES.name, _revise_shares, every)
+
+
+def _revise_shares(warehouse: Warehouse, batch: DataFrame) -> None:
+    stored_shares = warehouse.open(POLL_SHARES).touched_by(batch)
+    arrived_coins = batch.where("coin_id IS NOT NULL").select("poll_at", *_POLLED_COIN)
+    contenders = stored_shares.read().select(*arrived_coins.columns).union(arrived_coins)
+    coins = staging.latest_markets(contenders, contenders.columns, per=["poll_at"])
+
+    stored_totals = warehouse.open(POLL_TOTALS)
+    arrived_totals = batch.where("coin_id IS NULL").select(*POLL_TOTALS.columns)
+    with cached(staging.latest_global_per(stored_totals.read().union(arrived_totals), "poll_at")) as totals:
+        # One row per half hour.
+        known = F.broadcast(totals.selectExpr("poll_at", "total_market_cap_usd", "true AS has_total"))
+        shares = coins.join(known, "poll_at", "left").fillna(False).withColumn("dominance_pct", dominance())
+        warehouse.publish(stored_totals.replace(totals), stored_shares.replace(shares))
 
 
 def read_dominance(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.times import POLL_MINUTES
 from marketlens.session import cached
-from marketlens.sources.warehouse import Publish, Warehouse
+from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import TIME, Table
 
@@ -36,12 +36,12 @@ def count_nulls_per_poll(market_log: DataFrame) -> DataFrame:
 def watch_polls(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every poll's counts, and one alert per failing poll.
 
-    The state is one small row per half hour whatever the volume, so Spark's state store can hold it without a watermark.
+    The state is one small row per half hour whatever the volume, so Spark's state store needs no watermark for it.
     """
+    return start_stream(count_nulls_per_poll(market_log), warehouse, POLL_HEALTH.name, _store_counts, every)
 
-    def store(batch: DataFrame, publish: Publish) -> None:
-        with cached(batch) as revised:
-            alerts = warehouse.open(POLL_ALERTS).upsert(revised.where("NOT passed"))
-            publish(warehouse.open(POLL_HEALTH).upsert(revised), alerts)
 
-    return start_stream(count_nulls_per_poll(market_log), warehouse, POLL_HEALTH.name, store, every)
+def _store_counts(warehouse: Warehouse, batch: DataFrame) -> None:
+    with cached(batch) as revised:
+        alerts = warehouse.open(POLL_ALERTS).upsert(revised.where("NOT passed"))
+        warehouse.publish(warehouse.open(POLL_HEALTH).upsert(revised), alerts)

@@ -11,7 +11,7 @@ from marketlens.tables import GLOBAL_LOG, MARKET_LOG, PRICE_HISTORY, PRICE_RECOR
 
 def _ingest(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = workspace(spark, data_dir)
-    ingest.ingest_feed(warehouse, feed, stream_table(spark, data_dir, feed.landing)).awaitTermination()
+    ingest.ingest_feed(warehouse, stream_table(spark, data_dir, feed.landing), feed).awaitTermination()
     return warehouse.open(feed.target).read()
 
 

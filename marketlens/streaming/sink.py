@@ -1,25 +1,24 @@
 """Run a stream into a warehouse, applying each batch exactly once."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.sources.warehouse import Publish, Warehouse
+from marketlens.sources.warehouse import Warehouse
 
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame, Publish], None],
+    apply_batch: Callable[[Warehouse, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start the stream ``name``: it polls at the interval ``every``, or without one ends when it has caught up.
 
-    ``apply_batch`` gets a batch and a function to call once with all resulting changes. They are published together with
-    the batch's number, so a batch that Spark repeats after a stop is recognised and skipped.
+    ``apply_batch`` must publish all of a batch's changes at once. The batch's number is published with them, so a batch
+    that Spark repeats after a stop is recognised and skipped.
     """
     job = f"streams/{name}"
 
@@ -29,7 +28,7 @@ def start_stream(
         if done["checkpoint"] != checkpoint:
             raise RuntimeError(f"The checkpoint of {name} was replaced, so it is unknown which rows are applied.")
         if number > done["batch"]:
-            apply_batch(batch, partial(warehouse.publish, progress={job: {"checkpoint": checkpoint, "batch": number}}))
+            apply_batch(warehouse.for_step(job, {"checkpoint": checkpoint, "batch": number}), batch)
         else:
             # A stateful stream saves its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -199,9 +199,9 @@ RANK_CHANGE_MART = Table(
 
 MARTS = (PERFORMANCE_MART, HISTORY_MART, RANK_CHANGE_MART)
 
-# Bookkeeping of the loads and checks.
+# Bookkeeping of the runs.
 
-SEEN_RESPONSES = Table("seen_responses", {"feed": "string", "response_id": "bigint"}, key=("feed", "response_id"))
+LATEST_LOGGED_ROWS = Table("latest_logged_rows", MARKET_LOG.types, key=("id",))
 REJECTED_RESPONSES = Table(
     "rejected_responses", {"feed": "string", **CHART_PAYLOADS.types, "reason": "string"}, key=("feed", "response_id")
 )

@@ -44,8 +44,8 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path) -> None:
+def assert_matches_sql(got: pa.Table, sql: str, data_dir: Path) -> None:
     """The same column names, types and rows as ``sql`` gives over the folder."""
-    got, wanted = actual.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    wanted = connect(data_dir).sql(sql).to_arrow_table()
     assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert_same_rows(got, wanted)

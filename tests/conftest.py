@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }
