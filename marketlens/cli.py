@@ -14,7 +14,7 @@ from marketlens.plans import loads, maintenance, marts, snapshots
 from marketlens.plans.refresh import STAGES, refresh
 from marketlens.quality.suite import Verdict, check_warehouse
 from marketlens.reports.stored import REPORTS, stored_report
-from marketlens.session import cached, create_session
+from marketlens.session import cached, create_session, single_machine_settings
 from marketlens.sources import files
 from marketlens.sources.folder import read_table, table_path
 from marketlens.sources.warehouse import Warehouse
@@ -66,9 +66,7 @@ def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build the three marts from the stored tables."""
-    views = marts.stored_views(warehouse)
-    with cached(views.coins):
-        marts.build_marts(warehouse, views, options.full_refresh)
+    marts.build_models(warehouse, options.full_refresh)
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -88,11 +86,11 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> Verdict:
 
 
 def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge the small folders that appends leave, and print the folders that no table uses any more."""
+    """Merge the small folders that appends leave, and print the paths that are no longer used."""
     for table in maintenance.APPENDED_TABLES:
         maintenance.consolidate(warehouse, table)
-    for folder in warehouse.unused_folders():
-        print(folder)
+    for path in warehouse.unused_paths():
+        print(path)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -130,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "write all rows to this new Parquet folder instead of printing the first"},
     }
     parser = argparse.ArgumentParser(prog="marketlens", epilog=f"Exit status {CHECKS_FAILED} means failed data tests.")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores, not on the cluster")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *flags: str, names: Sequence[str] = ()) -> None:
@@ -160,7 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or create_session()
+    settings = single_machine_settings(options.cores) if options.cores else {}
+    spark = SparkSession.getActiveSession() or create_session(settings=settings)
 
     result = options.run(Warehouse(spark, options.warehouse) if options.warehouse else spark, options)
     if isinstance(result, DataFrame):

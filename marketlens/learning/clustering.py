@@ -1,5 +1,7 @@
 """K-means over an array column, and the segmentation of coins by movement, size and turnover."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,19 +15,27 @@ PROFILE_FEATURES = ("mean_move", "log_cap", "log_turnover")
 
 
 def with_clusters(
-    rows: DataFrame, features: str, count: int, name: str, seed: int = 1
+    rows: DataFrame, features: str, count: int, name: str, good_enough: float = math.inf, attempts: int = 4
 ) -> tuple[DataFrame, list[np.ndarray]]:
     """Add each row's cluster number as ``name`` and return the centres too. ``rows`` is read several times.
 
-    There are fewer than ``count`` clusters only if there are fewer distinct points.
+    An unlucky start can end in a poor grouping. So while the mean squared distance to the centres exceeds
+    ``good_enough``, other starts are tried and the best is kept. There are fewer than ``count`` clusters only if there
+    are fewer distinct points.
     """
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0)), []
     points = rows.withColumn("_point", array_to_vector(F.col(features)))
     # The block solver fails when there are fewer distinct points than clusters.
-    means = KMeans(k=count, featuresCol="_point", predictionCol=name, solver="row", maxIter=20, tol=0.005, seed=seed)
-    model = means.fit(points)
-    return model.transform(points).drop("_point"), model.clusterCenters()
+    means = KMeans(k=count, featuresCol="_point", predictionCol=name, solver="row", tol=0.005)
+    models = []
+    for seed in range(1, attempts + 1):
+        models.append(means.setSeed(seed).fit(points))
+        summary = models[-1].summary
+        if math.isinf(good_enough) or summary.trainingCost <= good_enough * sum(summary.clusterSizes):
+            break
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("_point"), best.clusterCenters()
 
 
 def coin_profiles(price_history: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -51,5 +61,7 @@ def cluster_profiles(price_history: DataFrame, count: int = 4) -> DataFrame:
         (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(PROFILE_FEATURES, scales)
     ]
-    clustered, _ = with_clusters(profiles.withColumn("features", F.array(*standardized)), "features", count, "cluster")
+    points = profiles.withColumn("features", F.array(*standardized))
+    half_the_variance = len(PROFILE_FEATURES) / 2
+    clustered, _ = with_clusters(points, "features", count, "cluster", good_enough=half_the_variance)
     return clustered.drop("features")

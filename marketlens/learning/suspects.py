@@ -35,8 +35,8 @@ COMPARISONS = {
     "high_vs_low": ("high", "low"),
 }
 
-# No log ratio counts as more than this, which is also what a zero against a positive amount gets.
-_MAX_LOG_RATIO = 10
+# Beyond about twentyfold, a figure is simply wrong. A zero against a positive amount counts as that much.
+_MAX_LOG_RATIO = 3
 
 # Added to both sides, so that two zeros agree and nothing is divided by zero.
 _TINY = 1e-100
@@ -118,18 +118,22 @@ def learn_norms(compared: DataFrame) -> dict[str, Norm]:
     return norms
 
 
-def score_quotes(compared: DataFrame, norms: Mapping[str, Norm], threshold: float = 15.0) -> DataFrame:
-    """Give each quote its greatest departure from a norm, in spreads, and the name of that comparison.
+def score_quotes(compared: DataFrame, norms: Mapping[str, Norm], threshold: float = 25.0) -> DataFrame:
+    """Give each quote its distance from the norms, in spreads, and the name of the comparison that departs most.
 
-    A quote that allows no comparison scores 0. Real markets have heavy tails, hence the high default ``threshold``.
+    A wrong price upsets several comparisons, so it outscores a wrong volume or low. A quote that allows no comparison
+    scores 0. Real markets have heavy tails, hence the high default ``threshold``.
     """
-    departures = ", ".join(
-        f"nvl2({name}, struct(abs({name} - {norm.centre!r}D) / {norm.spread!r}D AS score, '{name}' AS name), NULL)"
-        for name, norm in norms.items()
-    )
-    return compared.withColumn("worst", F.expr(f"array_max(array({departures}))")).selectExpr(
-        *_QUOTE,
-        "coalesce(worst.score, 0) AS suspicion_score",
-        f"coalesce(worst.score, 0) > {threshold!r} AS is_suspect",
-        "worst.name AS main_evidence",
+    departures = {name: F.abs(F.col(name) - norm.centre) / norm.spread for name, norm in norms.items()}
+    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in norms)
+    names = " ".join(f"WHEN {name} THEN '{name}'" for name in norms)
+    return (
+        compared.withColumns(departures)
+        .selectExpr("*", f"sqrt({squares}) AS suspicion_score", f"greatest({', '.join(norms)}) AS largest")
+        .selectExpr(
+            *_QUOTE,
+            "suspicion_score",
+            f"suspicion_score > {threshold!r} AS is_suspect",
+            f"CASE largest {names} END AS main_evidence",
+        )
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.groups import salt
 
-# A band is about 0.1% wide. The offset exceeds the logarithm of any double, which keeps the two signs apart.
-_BANDS_PER_LOG_UNIT = 1024
+# A band is about 0.4% wide. The offset exceeds the logarithm of any double, which keeps the two signs apart.
+_BANDS_PER_LOG_UNIT = 256
 _LOG_OFFSET = 800
 
 

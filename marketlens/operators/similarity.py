@@ -17,7 +17,7 @@ from marketlens.session import cut_lineage
 
 # Comparing two vectors costs far less than shuffling one, so buckets of a few hundred beat more and finer bands.
 BUCKET_SIZE = 256
-TILE_SIZE = 4096
+TILE_SIZE = 2048
 
 
 def banding(vectors: int, threshold: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.session import cached, spread
 from marketlens.sources import feeds
 from marketlens.sources.feeds import Feed
-from marketlens.sources.warehouse import Change, Warehouse
+from marketlens.sources.warehouse import Change, Stored, Warehouse
 from marketlens.tables import PRICE_HISTORY, REJECTED_RESPONSES
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,8 @@ def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
     of a coin's day winning. The rows, the rejects and the ids of all these responses are published together, so each
     response is loaded wholly and once, wherever a run stops.
     """
-    with cached(feeds.validate(feed, _unseen(warehouse, feed, spread(responses)))) as validated:
+    ledger = warehouse.open(feed.seen)
+    with cached(feeds.validate(feed, _unseen(spread(responses), ledger))) as validated:
         count = validated.count()
         logger.info("Loading %d new %s responses.", count, feed.name)
         if count == 0:
@@ -36,7 +37,7 @@ def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
         else:
             loaded = Change(feed.target, feeds.log_rows(validated))
         rejects = Change(REJECTED_RESPONSES, feeds.rejected(validated))
-        warehouse.publish(loaded, rejects, Change(feed.seen, validated))
+        warehouse.publish(loaded, rejects, ledger.append(validated))
 
 
 def upsert_price_records(warehouse: Warehouse, records: DataFrame) -> None:
@@ -44,13 +45,12 @@ def upsert_price_records(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.publish(warehouse.open(PRICE_HISTORY).upsert(records, RECORD_RECENCY))
 
 
-def _unseen(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> DataFrame:
+def _unseen(responses: DataFrame, ledger: Stored) -> DataFrame:
     """The responses whose id no load has recorded.
 
     The first such id is found from the id columns alone. As a filter it lets the scan skip the files of old responses,
     whose bodies would otherwise be read and shuffled by every run.
     """
-    ledger = warehouse.open(feed.seen)
     if not ledger.folders:
         return responses
     seen = ledger.read()

@@ -52,7 +52,7 @@ def _expire(log: Stored, cutoff: datetime) -> Change:
     expiring = log.only(lambda partition: partition <= last_expired)
     divided = expiring.only(lambda partition: partition == log.table.partition_at(cutoff))
     stays = F.isnull("extracted_at") | (F.col("extracted_at") >= time_literal(cutoff))
-    return expiring.replace(divided.read().where(stays))
+    return expiring.rewrite(divided.read().where(stays))
 
 
 def distinct_quotes(market_log: DataFrame) -> DataFrame:
@@ -93,4 +93,4 @@ def consolidate(warehouse: Warehouse, table: Table, max_folders: int = 64) -> No
     folders = Counter(stored.folders.values())
     if max(folders.values(), default=0) > max_folders:
         scattered = stored.only(lambda partition: folders[partition] > max_folders)
-        warehouse.publish(scattered.replace(scattered.read()))
+        warehouse.publish(scattered.rewrite(scattered.read()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.models import history, performance, ranks, staging
 from marketlens.models.views import Views, publish_views
 from marketlens.operators.merge import join_null_safe, upsert
-from marketlens.plans.latest_rows import condensed_log
+from marketlens.plans.latest_rows import condensed_log, remember_latest_rows
 from marketlens.sources.warehouse import Change, Stored, Warehouse
 from marketlens.tables import (
     DAILY_PERFORMANCE,
@@ -31,6 +31,14 @@ def stored_views(warehouse: Warehouse) -> Views:
     return publish_views(condensed_log(warehouse), warehouse.read(GLOBAL_LOG), warehouse.read(PRICE_HISTORY))
 
 
+def build_models(warehouse: Warehouse, full_refresh: bool = False) -> Views:
+    """The transform run on its own: publish the five views over the stored tables and build the three marts."""
+    remember_latest_rows(warehouse)
+    views = stored_views(warehouse)
+    build_marts(warehouse, views, full_refresh)
+    return views
+
+
 def build_marts(warehouse: Warehouse, views: Views, full_refresh: bool = False) -> None:
     """Rebuild the performance mart and extend the other two, or with ``full_refresh`` rebuild all three."""
     history_step = rebuild_price_history if full_refresh else extend_price_history
@@ -58,12 +66,13 @@ def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFr
     Stored rows are never revisited: they keep their ranks and flags, and corrections or a new coin's past do not reach
     them. An added row's distance from the high is measured among the added rows. See ``repair_price_history``.
     """
-    mark = _newest(warehouse.open(HISTORY_MART), "price_date")
+    mart = warehouse.open(HISTORY_MART)
+    mark = _newest(mart, "price_date")
     if mark is None:
         return rebuild_price_history(warehouse, metrics, coins)
     added = metrics.where(F.col("price_date") > mark)
     # Most runs see no new day. Finding that out needs no metrics, so it spares them a shuffle of the whole history.
-    return None if added.isEmpty() else Change(HISTORY_MART, history.price_history(added, coins))
+    return None if added.isEmpty() else mart.append(history.price_history(added, coins))
 
 
 def repair_price_history(warehouse: Warehouse, coins: DataFrame, affected: DataFrame) -> Change:

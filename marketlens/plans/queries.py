@@ -135,9 +135,7 @@ def backfill_rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five views and write the three marts, without loading anything, and report each model's size."""
     warehouse = workspace(spark, data_dir, *RAW_TABLES, RANK_SNAPSHOT)
-    views = marts.stored_views(warehouse)
-    with cached(views.coins):
-        marts.build_marts(warehouse, views)
+    marts.build_models(warehouse)
     published = {view.name: spark.table(view.name) for view in ALL_VIEWS}
     sizes = summaries.table_sizes(published | {mart.name: warehouse.read(mart) for mart in MARTS})
     materialized = F.when(F.col("table_name").isin(*published), "view").otherwise("table")

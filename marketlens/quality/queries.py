@@ -7,7 +7,7 @@ from marketlens.plans import maintenance, marts
 from marketlens.plans.workspace import workspace
 from marketlens.quality import audits, drift
 from marketlens.quality.suite import check_warehouse
-from marketlens.session import cached, spread
+from marketlens.session import spread
 from marketlens.sources import feeds
 from marketlens.sources.folder import read_table
 from marketlens.sources.warehouse import Change
@@ -27,10 +27,7 @@ from marketlens.tables import (
 def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Build the six tested models and return the 24 results. Failures are logged, and raised if ``strict``."""
     warehouse = workspace(spark, data_dir, *RAW_TABLES, RANK_SNAPSHOT)
-    views = marts.stored_views(warehouse)
-    with cached(views.coins):
-        marts.build_marts(warehouse, views)
-        verdict = check_warehouse(warehouse, views)
+    verdict = check_warehouse(warehouse, marts.build_models(warehouse))
     if strict:
         verdict.raise_if_failed()
     return warehouse.read(CHECK_RESULTS)

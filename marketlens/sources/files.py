@@ -28,11 +28,17 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that a glob pattern matches, in name order."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().getName() for entry in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in name order, that a glob pattern matches."""
+    """The last of ``matches``, without fetching the others from the JVM one by one."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    entries = system.globStatus(location)
+    return entries[-1].getPath().getName() if entries else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,10 +6,11 @@ newest listing and see all of a job's changes or none. Folders that were replace
 """
 
 import copy
+import dataclasses
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -23,22 +24,33 @@ from marketlens.operators.merge import upsert
 from marketlens.sources import files
 from marketlens.tables import Grain, Table
 
+_LISTINGS = "listings/*.json"
 _PARTITION = "part"
 _HOURS_PER_FILE = 4
 _PUBLISHING = threading.Lock()
 
+# The listing says that a write is complete, so Spark need not leave a marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class ConcurrentChange(RuntimeError):
-    """Another job replaced the same rows first. Nothing was published, so the job can simply run again."""
+    """Another job changed the same table first. Nothing was published, so the job can simply run again."""
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the folders that they replace. With none to replace, it is an append."""
+    """Rows to add to a table, and the folders that they replace. With none to replace, it is an append.
+
+    A change that is only right for the table as it was names all of its folders at that time in ``based_on``.
+    """
 
     table: Table
     rows: DataFrame
     replaces: frozenset[str] = frozenset()
+    based_on: frozenset[str] | None = None
+
+    def applies_to(self, folders: Set[str]) -> bool:
+        return self.replaces <= folders and self.based_on in (None, folders)
 
 
 @dataclass(frozen=True)
@@ -51,6 +63,7 @@ class Stored:
     warehouse: "Warehouse"
     table: Table
     folders: Mapping[str, str | None]
+    whole_table: frozenset[str]
 
     def read(self) -> DataFrame:
         spark = self.warehouse.spark
@@ -61,12 +74,12 @@ class Stored:
     def only(self, wanted: Callable[[str], bool]) -> "Stored":
         """Narrow to the folders that can hold rows of the wanted partitions."""
         folders = {folder: part for folder, part in self.folders.items() if part is None or wanted(part)}
-        return Stored(self.warehouse, self.table, folders)
+        return dataclasses.replace(self, folders=folders)
 
     def without(self, folders: Iterable[str]) -> "Stored":
         """Narrow to the folders other than these."""
         left_out = set(folders)
-        return Stored(self.warehouse, self.table, {f: part for f, part in self.folders.items() if f not in left_out})
+        return dataclasses.replace(self, folders={f: part for f, part in self.folders.items() if f not in left_out})
 
     def touched_by(self, rows: DataFrame) -> "Stored":
         """Narrow to the partitions that ``rows`` fall into. One name per day or month is collected."""
@@ -75,9 +88,17 @@ class Stored:
         touched = {row[0] for row in rows.select(self.table.partition()).distinct().collect()}
         return self.only(lambda partition: partition in touched)
 
+    def append(self, rows: DataFrame) -> Change:
+        """The change that adds ``rows``, which were chosen by what the table lacked."""
+        return Change(self.table, rows, based_on=self.whole_table)
+
     def replace(self, rows: DataFrame) -> Change:
         """The change that puts ``rows`` in the place of these folders."""
-        return Change(self.table, rows, frozenset(self.folders))
+        return Change(self.table, rows, frozenset(self.folders), self.whole_table)
+
+    def rewrite(self, surviving: DataFrame) -> Change:
+        """The change that keeps only the ``surviving`` rows of these folders. Other jobs may append meanwhile."""
+        return Change(self.table, surviving, frozenset(self.folders))
 
     def upsert(self, rows: DataFrame, recency: Sequence[str] = ()) -> Change:
         """The change that merges ``rows`` on the table's key, which must determine the partition."""
@@ -106,7 +127,7 @@ class Warehouse:
         entry = self._listing()["tables"].get(table.name, _new_entry(table))
         if entry["schema"] != table.schema:
             raise TypeError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.schema}).")
-        return Stored(self, table, entry["folders"])
+        return Stored(self, table, entry["folders"], frozenset(entry["folders"]))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
@@ -145,19 +166,19 @@ class Warehouse:
         def swap_folders(listing: dict) -> None:
             for change, added in zip(changes, written):
                 entry = listing["tables"].setdefault(change.table.name, _new_entry(change.table))
-                if not change.replaces <= entry["folders"].keys():
-                    raise ConcurrentChange(f"{change.table.name} changed while this job was rewriting it.")
+                if not change.applies_to(set(entry["folders"])):
+                    raise ConcurrentChange(f"{change.table.name} changed while this job was working on it.")
                 kept = {folder: part for folder, part in entry["folders"].items() if folder not in change.replaces}
                 entry["folders"] = kept | added
             listing["progress"] |= {**self._step, **(progress or {})}
 
         self._update(swap_folders)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of stopped writes. They can be removed while no job or reader is running."""
+    def unused_paths(self) -> list[str]:
+        """Replaced folders, stopped writes and older listings. They can be removed while nothing is running."""
         used = {folder for entry in self._listing()["tables"].values() for folder in entry["folders"]}
         parents = {folder.rpartition("/")[0] for folder in used}
-        unused = []
+        unused = [self.path(f"listings/{name}") for name in files.matches(self.spark, self.path(_LISTINGS))[:-1]]
         for table in files.subfolders(self.spark, self.path("tables")):
             for write in self._subfolders(f"tables/{table}"):
                 candidates = self._subfolders(write) if write in parents else [write]
@@ -174,14 +195,15 @@ class Warehouse:
             raise TypeError(f"Rows of {rows.dtypes} do not match {table.name} ({table.schema}).")
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
         if table.partitioned_by is None:
-            rows.write.parquet(self.path(folder))
+            rows.write.options(**_NO_MARKER).parquet(self.path(folder))
             return {folder: None}
         rows = rows.withColumn(_PARTITION, table.partition())
         if table.grain is Grain.DAY:
             # Otherwise every task writes a small file for every day. Spark splits any share that is too large.
             share = F.expr(f"hour({table.partitioned_by}) div {_HOURS_PER_FILE}")
             rows = rows.withColumn("_share", share).hint("rebalance", _PARTITION, "_share").drop("_share")
-        rows.sortWithinPartitions(_PARTITION, *table.key).write.partitionBy(_PARTITION).parquet(self.path(folder))
+        writer = rows.sortWithinPartitions(_PARTITION, *table.key).write.options(**_NO_MARKER)
+        writer.partitionBy(_PARTITION).parquet(self.path(folder))
         return {child: child.rpartition("=")[2] for child in self._subfolders(folder) if f"/{_PARTITION}=" in child}
 
     def _listing_path(self, number: int) -> str:
@@ -191,7 +213,7 @@ class Warehouse:
         """The newest listing. Listings never change, so the one in hand is good until the next number appears."""
         listing = self._newest
         if listing is None or files.exists(self.spark, self._listing_path(listing["number"] + 1)):
-            name = files.last_match(self.spark, self.path("listings/*.json"))
+            name = files.last_match(self.spark, self.path(_LISTINGS))
             if name is None:
                 return {"number": 0, "tables": {}, "progress": {}}
             listing = self._newest = json.loads(files.read_text(self.spark, self.path(f"listings/{name}")))

@@ -4,12 +4,13 @@ Versions are stamped with load times, not run times, so a warehouse uses either
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.functions.times import time_literal
 from marketlens.models import ranks, staging
 from marketlens.session import cached
 from marketlens.sources.warehouse import Change, Stored, Warehouse
@@ -37,21 +38,21 @@ def _capture(warehouse: Warehouse, batch: DataFrame) -> None:
     if not warehouse.has(OBSERVATIONS):
         raise RuntimeError("This warehouse's snapshot comes from batch runs, which the stream cannot continue.")
     with cached(batch.groupBy(F.expr("coin_id AS replayed")).agg(F.expr("min(extracted_at) AS replay_from"))) as starts:
-        first_day = starts.agg(F.to_date(F.min("replay_from"))).first()[0]
-        if first_day is not None:
-            _Replay(warehouse, starts, first_day).apply(batch)
+        earliest = starts.agg(F.min("replay_from")).first()[0]
+        if earliest is not None:
+            _Replay(warehouse, starts, earliest).apply(batch)
 
 
 @dataclass(frozen=True)
 class _Replay:
     """Redoes each coin's versions from its earliest row in a batch, starting from the version in force before that.
 
-    For rows that arrive in order, this reads the newest day of observations and rewrites only the open versions.
+    For rows that arrive in order, this reads no stored observations and rewrites only the open versions.
     """
 
     warehouse: Warehouse
     starts: DataFrame
-    first_day: date
+    earliest: datetime
 
     def apply(self, batch: DataFrame) -> None:
         seeds = self._reached(self._recent(RANK_SNAPSHOT)).where("valid_from < replay_from")
@@ -68,14 +69,22 @@ class _Replay:
             self.warehouse.publish(Change(OBSERVATIONS, batch), self._redo(RANK_SNAPSHOT, replayed), moves)
 
     def _recent(self, table: Table) -> Stored:
-        return self.warehouse.open(table).only(lambda partition: partition >= table.partition_at(self.first_day))
+        return self.warehouse.open(table).only(lambda partition: partition >= table.partition_at(self.earliest))
 
-    def _reached(self, stored: Stored, how: str = "inner") -> DataFrame:
-        """Join rows to their coin's start unless their partition time, which for a version is its end, lies before."""
-        condition = F.expr(f"coin_id = replayed AND coalesce({stored.table.partitioned_by} >= replay_from, true)")
-        return stored.read().join(self.starts, condition, how)
+    def _is_reached(self, table: Table) -> Column:
+        """Matches a row to its coin's start unless its partition time, which for a version is its end, lies before.
+
+        The comparison with the batch's earliest time follows from the other, but lets the scan skip files.
+        """
+        time = F.col(table.partitioned_by)
+        not_before = (time >= time_literal(self.earliest)) & (time >= F.col("replay_from"))
+        return F.expr("coin_id = replayed") & (time.isNull() | not_before)
+
+    def _reached(self, stored: Stored) -> DataFrame:
+        return stored.read().join(self.starts, self._is_reached(stored.table))
 
     def _redo(self, table: Table, rows: DataFrame) -> Change:
         recent = self._recent(table)
         touched = recent.touched_by(self._reached(recent))
-        return touched.replace(self._reached(touched, "left_anti").unionByName(rows.select(*table.columns)))
+        kept = touched.read().join(self.starts, self._is_reached(table), "left_anti")
+        return touched.replace(kept.unionByName(rows.select(*table.columns)))

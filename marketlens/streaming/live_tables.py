@@ -9,7 +9,7 @@ from marketlens.models import ranks, staging
 from marketlens.models.performance import dominance
 from marketlens.operators.top import first_per_group, greatest_first, greatest_row
 from marketlens.session import cached
-from marketlens.sources.warehouse import Change, Warehouse
+from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import AMOUNT, GLOBAL_LOG, PRICE, TIME, Grain, Table
 
@@ -80,9 +80,9 @@ def _append_new_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
     key = list(DISTINCT_QUOTES.key)
     newest = warehouse.open(NEWEST_QUOTES)
     with cached(batch.distinct().join(newest.read(), key, "left_anti")) as candidates:
-        known = warehouse.open(DISTINCT_QUOTES).touched_by(candidates).read()
+        known = warehouse.open(DISTINCT_QUOTES).touched_by(candidates)
         advanced = first_per_group(newest.read().union(candidates), NEWEST_QUOTES.key, greatest_first(*key))
-        warehouse.publish(Change(DISTINCT_QUOTES, candidates.join(known, key, "left_anti")), newest.replace(advanced))
+        warehouse.publish(known.append(candidates.join(known.read(), key, "left_anti")), newest.replace(advanced))
 
 
 def maintain_hourly_candles(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -6,11 +6,11 @@ from marketlens.plans.workspace import workspace
 from marketlens.sources import feeds
 from marketlens.sources.folder import stream_table
 from marketlens.streaming import change_capture, ingest, live_tables, poll_health
-from marketlens.tables import GLOBAL_LOG, MARKET_LOG, PRICE_HISTORY, PRICE_RECORDS, RANK_CHANGE_MART
+from marketlens.tables import GLOBAL_LOG, MARKET_LOG, PRICE_HISTORY, PRICE_RECORDS, RANK_CHANGE_MART, Table
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    warehouse = workspace(spark, data_dir)
+def _ingest(spark: SparkSession, data_dir: str, feed: feeds.Feed, *stored: Table) -> DataFrame:
+    warehouse = workspace(spark, data_dir, *stored)
     ingest.ingest_feed(warehouse, stream_table(spark, data_dir, feed.landing), feed).awaitTermination()
     return warehouse.open(feed.target).read()
 
@@ -25,6 +25,11 @@ def stream_global_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, feeds.GLOBAL)
 
 
+def stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history after the stream of chart responses is upserted. As between batch loads, a later batch wins."""
+    return _ingest(spark, data_dir, feeds.CHART, PRICE_HISTORY)
+
+
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after the stream of daily records is upserted."""
     warehouse = workspace(spark, data_dir, PRICE_HISTORY)

@@ -5,18 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.session import create_session
+from marketlens.session import create_session, single_machine_settings
 from marketlens.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        **single_machine_settings(cores=8),
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = create_session("marketlens-tests", settings)

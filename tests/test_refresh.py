@@ -122,5 +122,5 @@ def test_single_commands_on_an_adopted_folder(spark, warehouse, tmp_path, capsys
     assert warehouse.read(tables.RANK_CHANGE_MART).count() == 2
 
     run("tidy")
-    assert capsys.readouterr().out.split() == warehouse.unused_folders() != []
+    assert capsys.readouterr().out.split() == warehouse.unused_paths() != []
     assert main(["query", "latest_markets", "--data", data]) == 0 and "Aco" in capsys.readouterr().out

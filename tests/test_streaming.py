@@ -88,7 +88,7 @@ def test_late_rows_split_merge_and_replace_stored_versions(warehouse, tmp_path):
         return quote(coin, at(days=days), market_cap_rank=rank)
 
     batches = {
-        "start": [seen(0, 1), seen(40, 2), seen(80, 2), seen(120, 3), *(seen(n, n, "b") for n in (0, 1, 50))],
+        "start": [seen(0, 1), seen(40, 2), seen(80, 2), seen(120, 3), *(seen(n, n, "b") for n in (0, 1, 50, 115))],
         "in order": [seen(130, 3), seen(140, 4), seen(140, 1, "c")],
         "between two equal observations": [seen(60, None)],
         "winning the tie of an opening row": [seen(120, 4)],

@@ -64,8 +64,9 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
 
     assert_same_rows(stored_prices(warehouse), [("a", day(30), 1), ("a", day(31), None), ("a", day(32), 4)])
     assert before["2024-01"] in warehouse.open(PRICE_HISTORY).folders
-    assert warehouse.unused_folders() == [warehouse.path(before["2024-02"])]
-    assert Path(urlparse(warehouse.unused_folders()[0]).path).exists()
+    old_listing, replaced = warehouse.unused_paths()
+    assert old_listing.endswith("01.json") and replaced == warehouse.path(before["2024-02"])
+    assert Path(urlparse(replaced).path).exists()
 
 
 def test_adopted_files_are_replaced_but_never_touched(spark, warehouse, tmp_path):
@@ -76,17 +77,22 @@ def test_adopted_files_are_replaced_but_never_touched(spark, warehouse, tmp_path
 
     assert_same_rows(stored_prices(warehouse), [("a", day(30), 1), ("a", day(31), 5)])
     assert {path: path.read_bytes() for path in source.iterdir()} == contents
-    assert warehouse.unused_folders() == []
+    assert all("/listings/" in path for path in warehouse.unused_paths())
 
 
-def test_an_append_survives_a_concurrent_rewrite_but_two_rewrites_conflict(spark, warehouse):
-    warehouse.publish(Change(PRICE_HISTORY, history(spark, "a", [1])))
-    first, second = (warehouse.open(PRICE_HISTORY).replace(history(spark, "a", [price])) for price in (2, 3))
-    warehouse.publish(Change(PRICE_HISTORY, history(spark, "b", [9])))
-    warehouse.publish(first)
+def test_changes_prepared_from_an_outdated_table_conflict_unless_they_commute(spark, warehouse):
+    warehouse.publish(Change(PRICE_HISTORY, history(spark, "a", [1, 2])))
+    opened = warehouse.open(PRICE_HISTORY)
+    Warehouse(spark, warehouse.root).publish(Change(PRICE_HISTORY, history(spark, "b", [9])))
+
+    thinned = opened.rewrite(opened.read().where("price_usd = 2"))
+    for outdated in (opened.append(history(spark, "b", [8])), opened.upsert(history(spark, "b", [7]))):
+        with pytest.raises(ConcurrentChange):
+            warehouse.publish(outdated)
+    warehouse.publish(thinned)
     with pytest.raises(ConcurrentChange):
-        warehouse.publish(second)
-    assert_same_rows(stored_prices(warehouse), [("a", day(0), 2), ("b", day(0), 9)])
+        warehouse.publish(thinned)
+    assert_same_rows(stored_prices(warehouse), [("a", day(1), 2), ("b", day(0), 9)])
 
 
 def test_rows_or_declarations_of_another_schema_are_refused(spark, warehouse):
