@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import price_units
-from marketlens.models.history import coin_series
+from marketlens.models.history import coin_days
 
 
 def positive_prices(price_history: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def with_returns(price_history: DataFrame) -> DataFrame:
 
     The returns are ``return_pct`` and ``log_return``.
     """
-    series = coin_series()
+    series = coin_days()
     follows = F.lag("price_date").over(series) == F.date_sub("price_date", 1)
     sources = {"previous_price": "price_usd", "previous_cap": "market_cap_usd", "_previous_units": "_units"}
     return (

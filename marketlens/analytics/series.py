@@ -1,11 +1,11 @@
 """Measures of each coin's own daily series. Each needs one shuffle by coin, and the calendar bounds a coin's rows."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.analytics.returns import daily_returns, positive_prices
 from marketlens.functions.numeric import percent_change, price_units
-from marketlens.models.history import LONG_ROWS, SHORT_ROWS, SPANS, coin_series
+from marketlens.models.history import LONG_ROWS, SHORT_ROWS, SPANS, coin_days, over_days
 from marketlens.models.staging import clean_price_history
 from marketlens.operators.asof import carry_forward
 from marketlens.operators.recurrences import with_exponential_averages, with_moving_sums, with_running_rank
@@ -14,11 +14,6 @@ from marketlens.operators.recurrences import with_exponential_averages, with_mov
 MAD_PER_SIGMA = 0.6745
 
 
-def calendar_frame(first: int, last: int) -> WindowSpec:
-    """A coin's rows dated from ``first`` to ``last`` days after the present row; negative days lie before it."""
-    return Window.partitionBy("coin_id").orderBy(F.unix_date("price_date")).rangeBetween(first, last)
-
-
 def fill_gaps(price_history: DataFrame) -> DataFrame:
     """An unbroken series from each coin's first priced day to its last. Filled days carry the price but no volume."""
     priced = clean_price_history(price_history).selectExpr(
@@ -42,18 +37,18 @@ def trailing_extremes(price_history: DataFrame, days: int = 90) -> DataFrame:
     """The true high and low of the ``days`` calendar days up to each priced day, free of the mart's hindsight."""
     # Spark goes through the whole frame for every row, so it is given an integer to compare, not a decimal and a date.
     standing = F.row_number().over(Window.partitionBy("coin_id").orderBy("price_usd", "price_date"))
-    frame = calendar_frame(1 - days, 0)
+    frame = over_days(1 - days, 0)
     high, low = f"high_{days}d", f"low_{days}d"
     extremes = (
         clean_price_history(price_history)
         .withColumn("standing", standing)
-        .select(
+        .selectExpr(
             "coin_id",
             "price_date",
             "price_usd",
-            F.max_by("price_usd", "standing").over(frame).alias(high),
-            F.min_by("price_usd", "standing").over(frame).alias(low),
-            F.max_by("price_date", "standing").over(frame).alias("high_date"),
+            f"max_by(price_usd, standing) {frame} AS {high}",
+            f"min_by(price_usd, standing) {frame} AS {low}",
+            f"max_by(price_date, standing) {frame} AS high_date",
         )
     )
     return extremes.withColumns(
@@ -66,19 +61,18 @@ def trailing_extremes(price_history: DataFrame, days: int = 90) -> DataFrame:
 
 def return_volatility(price_history: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """The sample deviation of daily returns over spans of calendar days, comparable between cheap and dear coins."""
-    frames = {days: calendar_frame(1 - days, 0) for days in spans}
-    return daily_returns(price_history).select(
+    return daily_returns(price_history).selectExpr(
         "coin_id",
         "price_date",
         "return_pct",
-        *(F.count("*").over(frame).alias(f"returns_{days}d") for days, frame in frames.items()),
-        *(F.stddev("return_pct").over(frame).alias(f"return_volatility_{days}d") for days, frame in frames.items()),
+        *(f"count(*) {over_days(1 - days, 0)} AS returns_{days}d" for days in spans),
+        *(f"stddev_samp(return_pct) {over_days(1 - days, 0)} AS return_volatility_{days}d" for days in spans),
     )
 
 
 def max_drawdown(price_history: DataFrame) -> DataFrame:
     """Each coin's worst fall from an earlier peak, with the dates of peak, trough and recovery if it ever fell."""
-    peak_so_far = F.max(F.struct("price_usd", "price_date")).over(coin_series())
+    peak_so_far = F.max(F.struct("price_usd", "price_date")).over(coin_days())
     priced = positive_prices(price_history).withColumn("peak", peak_so_far)
     fall = F.struct(
         (price_units("price_usd") / price_units("peak.price_usd")).alias("left_of_peak"), "price_date", "peak"
@@ -102,7 +96,7 @@ def average_crossovers(price_history: DataFrame, short: int = SHORT_ROWS, long:
 
     The sides compare exact sums. Days with equal means, or with fewer than ``long`` rows so far, have no side.
     """
-    series = coin_series()
+    series = coin_days()
     numbered = clean_price_history(price_history).withColumn("rows_so_far", F.row_number().over(series))
     widths = {"short_sum": ("price_usd", short), "long_sum": ("price_usd", long)}
     sums = with_moving_sums(numbered, "coin_id", "price_date", widths)

@@ -45,3 +45,8 @@ def fits(variant: str, value: str, column_type: str) -> str:
     """True if ``variant`` is an explicit null, or is of the right JSON kind and was converted to ``value``."""
     comparison = "=" if column_type in _TEXT_TYPES else "<>"
     return f"(is_variant_null({variant}) OR {value} IS NOT NULL AND schema_of_variant({variant}) {comparison} 'STRING')"
+
+
+def all_elements_fit(variants: str, values: str, condition: str) -> str:
+    """True if ``condition`` holds between each element of ``variants``, named ``sent``, and its value ``read``."""
+    return f"forall(zip_with({variants}, {values}, (sent, read) -> {condition}), holds -> holds)"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.analytics.returns import daily_returns
+from marketlens.models.history import over_days
 from marketlens.session import cut_lineage
 
 logger = logging.getLogger(__name__)
@@ -32,12 +33,6 @@ class Forecast:
     scores: dict[str, float | None]
 
 
-def _days(first: int, last: int) -> str:
-    """The window over a coin's rows dated from ``first`` to ``last`` days after the present row."""
-    start, end = (f"{-days} PRECEDING" if days <= 0 else f"{days} FOLLOWING" for days in (first, last))
-    return f"OVER (PARTITION BY coin_id ORDER BY price_date RANGE BETWEEN {start} AND {end})"
-
-
 def _linear_score(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: list[str]) -> Column:
     """Fit a linear model to ``label`` and return its score as a plain expression."""
     model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
@@ -54,17 +49,17 @@ def forecast_volatility(price_history: DataFrame, cutoff: date) -> Forecast:
     """
     typical_moves = {
         "day": "abs(log_return)",
-        "week": f"avg(abs(log_return)) {_days(-6, 0)}",
-        "month": f"pow(avg(sqrt(abs(log_return))) {_days(-29, 0)}, 2)",
-        "quarter": f"pow(avg(sqrt(abs(log_return))) {_days(-89, 0)}, 2)",
+        "week": f"avg(abs(log_return)) {over_days(-6, 0)}",
+        "month": f"pow(avg(sqrt(abs(log_return))) {over_days(-29, 0)}, 2)",
+        "quarter": f"pow(avg(sqrt(abs(log_return))) {over_days(-89, 0)}, 2)",
     }
     examples = cut_lineage(
         daily_returns(price_history)
         .selectExpr(
             "coin_id",
             "price_date",
-            f"count(*) {_days(1 - WEEK, WEEK)} = {2 * WEEK} AS complete",
-            f"stddev_samp(log_return) {_days(1, WEEK)} AS actual_volatility",
+            f"count(*) {over_days(1 - WEEK, WEEK)} = {2 * WEEK} AS complete",
+            f"stddev_samp(log_return) {over_days(1, WEEK)} AS actual_volatility",
             *(f"ln({move} + {_FLOOR}) AS {name}" for name, move in typical_moves.items()),
         )
         .where("complete")
@@ -98,13 +93,13 @@ def predict_direction(price_history: DataFrame, cutoff: date) -> Forecast:
     """
 
     def past_move(days_ago: int) -> str:
-        move = f"first(log_return) {_days(-days_ago, -days_ago)}"
-        return f"coalesce(tanh(try_divide({move}, 2 * avg(abs(log_return)) {_days(-14, -1)})), 0)"
+        move = f"first(log_return) {over_days(-days_ago, -days_ago)}"
+        return f"coalesce(tanh(try_divide({move}, 2 * avg(abs(log_return)) {over_days(-14, -1)})), 0)"
 
     features = {
         "yesterday": past_move(1),
         "day_before": past_move(2),
-        "stillness": f"avg(if(log_return = 0, 1, 0)) {_days(-3, -1)}",
+        "stillness": f"avg(if(log_return = 0, 1, 0)) {over_days(-3, -1)}",
     }
     examples = cut_lineage(
         daily_returns(price_history)
@@ -112,7 +107,7 @@ def predict_direction(price_history: DataFrame, cutoff: date) -> Forecast:
             "coin_id",
             "price_date",
             "price_usd > previous_price AS went_up",
-            f"count(*) {_days(-1, -1)} = 1 AS complete",
+            f"count(*) {over_days(-1, -1)} = 1 AS complete",
             *(f"{feature} AS {name}" for name, feature in features.items()),
         )
         .where("complete")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.models import staging
+from marketlens.models.history import over_days
 
 # The amounts of a quote that are compared, by their short names.
 _AMOUNTS = {
@@ -81,7 +82,7 @@ def compare_quotes(market_log: DataFrame, price_history: DataFrame) -> DataFrame
 
 def _usual_values(price_history: DataFrame) -> DataFrame:
     """Each day's measures. Price and cap are medians of three days, so that a spike in the history accuses no quote."""
-    around = "OVER (PARTITION BY coin_id ORDER BY price_date RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    around = over_days(-1, 1)
 
     def steadied(value: str) -> str:
         middle = f"sum({value}) {around} - min({value}) {around} - max({value}) {around}"

@@ -18,11 +18,17 @@ SPANS = (SHORT_ROWS, LONG_ROWS)
 COIN_DETAILS = ["coin_id", "coin_symbol", "coin_name", "all_time_high_usd"]
 
 
-def coin_series() -> WindowSpec:
+def coin_days() -> WindowSpec:
     """A coin's rows in date order."""
     return Window.partitionBy("coin_id").orderBy("price_date")
 
 
+def over_days(first: int, last: int) -> str:
+    """The SQL window over a coin's rows dated from ``first`` to ``last`` days after the present row's date."""
+    start, end = (f"{-days} PRECEDING" if days <= 0 else f"{days} FOLLOWING" for days in (first, last))
+    return f"OVER (PARTITION BY coin_id ORDER BY price_date RANGE BETWEEN {start} AND {end})"
+
+
 def rolling_metrics(prices: DataFrame, places: int = 2) -> DataFrame:
     """Return, moving averages and deviations, and price rank for every priced day.
 
@@ -37,7 +43,7 @@ def rolling_metrics(prices: DataFrame, places: int = 2) -> DataFrame:
             "int(volume_usd IS NOT NULL) AS has_volume",
             "bigint(rank() OVER (PARTITION BY coin_id ORDER BY price_usd DESC)) AS price_rank_desc",
         )
-        .withColumn("previous_price", F.lag("price_usd").over(coin_series()))
+        .withColumn("previous_price", F.lag("price_usd").over(coin_days()))
         .selectExpr("*", *(f"stddev_samp(level) OVER ({by_day} ROWS {n - 1} PRECEDING) AS spread_{n}" for n in SPANS))
     )
     sums = {

@@ -29,6 +29,8 @@ def join_as_of(
         .withColumn("_reading_slice", F.explode(slices))
         .withColumn("_superseded", F.lead(reading_time).over(in_slice))
         .where(F.isnull("_superseded") | (period_number("_superseded", slice_width) >= F.col("_reading_slice")))
+        # Spark splits a crowded slice of the join only if this side is not already partitioned by slice.
+        .hint("rebalance")
     )
     in_force = (period_number(event_time, slice_width) == F.col("_reading_slice")) & F.expr(
         f"{event_time} BETWEEN {reading_time} AND _expires AND (_superseded IS NULL OR {event_time} < _superseded)"

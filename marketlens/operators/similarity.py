@@ -6,10 +6,11 @@ the task, so only true pairs ever become rows. A crowded bucket is cut into tile
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketlens.operators.groups import with_group_aggregate
@@ -43,42 +44,46 @@ def similar_pairs(
     count = vectors.count()
     bands, planes = banding(count, threshold, miss_rate, bucket_size)
     normals = np.random.default_rng(seed).standard_normal((bands, width, planes))
-    members = vectors.withColumn("buckets", _buckets("vector", normals)).selectExpr(
-        "*", "posexplode_outer(buckets) AS (band, bucket)"
-    )
+    members = vectors.select("*", F.posexplode_outer(_buckets("vector", normals)).alias("band", "bucket"))
     if count > tile_size:
         members = with_group_aggregate(members, ["band", "bucket"], "crowd", F.sum, F.lit(1), spread_by="key")
     else:
         members = members.withColumn("crowd", F.lit(count))
 
-    # A bucket is cut into blocks, and each pair of blocks is one tile.
-    tiles = (
+    pairs = _tiles(members, tile_size).applyInArrow(_comparer(normals, threshold), "a string, b string, cosine double")
+    return pairs.selectExpr("least(a, b) AS first", "greatest(a, b) AS second", "least(cosine, 1D) AS cosine")
+
+
+def _tiles(members: DataFrame, tile_size: int) -> GroupedData:
+    """Cut each bucket into blocks of about ``tile_size`` members. Each pair of blocks is one tile."""
+    return (
         members.withColumn("blocks", F.expr(f"ceil(crowd / {tile_size})"))
         .selectExpr("*", "pmod(xxhash64(key), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(
-            *("key", "vector", "buckets", "band", "bucket", "block"),
-            *("least(block, other) AS low_block", "greatest(block, other) AS high_block"),
-        )
+        .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+        .drop("crowd", "blocks", "other")
+        .groupBy("band", "bucket", "low_block", "high_block")
     )
 
+
+def _comparer(normals: np.ndarray, threshold: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The function that finds a tile's pairs. A pair is left to the first band it meets in, so none comes twice."""
+
     def compare(tile_key: tuple, tile: pa.Table) -> pa.Table:
         band, _, low_block, high_block = (part.as_py() for part in tile_key)
-        points = tile["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, bands)
+        points = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
         cosines = points[low] @ points[high].T
         close = cosines >= threshold
         i, j = np.nonzero(np.triu(close, 1) if low_block == high_block else close)
-        # A pair belongs to the first band in which it meets, which saves a shuffle to remove repeats.
-        for earlier in range(band):
-            unmet = buckets[low[i], earlier] != buckets[high[j], earlier]
+        for earlier in normals[:band]:
+            if len(i) == 0:
+                break
+            buckets = (points @ earlier > 0) @ (1 << np.arange(earlier.shape[1]))
+            unmet = buckets[low[i]] != buckets[high[j]]
             i, j = i[unmet], j[unmet]
         return pa.table({"a": tile["key"].take(low[i]), "b": tile["key"].take(high[j]), "cosine": cosines[i, j]})
 
-    pairs = tiles.groupBy("band", "bucket", "low_block", "high_block").applyInArrow(
-        compare, "a string, b string, cosine double"
-    )
-    return pairs.selectExpr("least(a, b) AS first", "greatest(a, b) AS second", "least(cosine, 1D) AS cosine")
+    return compare
 
 
 def _buckets(vector: str, normals: np.ndarray) -> Column:

@@ -1,6 +1,6 @@
 """Validate and flatten the landed responses of the three JSON feeds.
 
-All work happens inside the response's own row, so a load needs no shuffle and runs unchanged on a stream.
+All work happens inside the response's own row, so it needs no shuffle and runs unchanged on a stream.
 """
 
 from collections.abc import Callable
@@ -10,43 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import tables
-from marketlens.functions.json_values import converted, fits, wire_type, with_document
+from marketlens.functions.json_values import with_document
 from marketlens.functions.times import from_epoch_millis
+from marketlens.sources import chart_feed, global_feed, markets_feed
 from marketlens.tables import Table
 
 HTTP_OK = 200
 
-# The key of each market log column in an element of the markets feed.
-MARKET_KEYS = {column: column for column in tables.MARKET_LOG.columns if column != "extracted_at"} | {
-    "price_change_pct_24h": "price_change_percentage_24h"
-}
-
-# The whole-market feed's layout, and the path of each global log column in it.
-GLOBAL_LAYOUT = f"""struct<data: struct<
-    active_cryptocurrencies: {wire_type("int")},
-    total_market_cap: struct<usd: {tables.AMOUNT}>,
-    total_volume: struct<usd: {tables.AMOUNT}>,
-    market_cap_percentage: struct<btc: {tables.PRICE}, eth: {tables.PRICE}>,
-    market_cap_change_percentage_24h_usd: {tables.PRICE}>>"""
-GLOBAL_PATHS = {
-    "active_cryptocurrencies": "data.active_cryptocurrencies",
-    "total_market_cap_usd": "data.total_market_cap.usd",
-    "total_volume_usd": "data.total_volume.usd",
-    "btc_dominance": "data.market_cap_percentage.btc",
-    "eth_dominance": "data.market_cap_percentage.eth",
-    "market_cap_change_pct_24h": "data.market_cap_change_percentage_24h_usd",
-}
-
-# The chart feed's layout, and the series of [epoch milliseconds, value] pairs behind each history column.
-CHART_LAYOUT = """struct<
-    prices: array<array<decimal(38,12)>>,
-    market_caps: array<array<decimal(38,4)>>,
-    total_volumes: array<array<decimal(38,4)>>>"""
-CHART_SERIES = {"price_usd": "prices", "market_cap_usd": "market_caps", "volume_usd": "total_volumes"}
-
-# The years 1 to 9999 in epoch milliseconds.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -66,85 +36,9 @@ class Feed:
         return Table(f"seen_{self.landing.name}", self.landing.pick("response_id"), key=("response_id",))
 
 
-def _all_pairs_hold(sent: str, read: str, condition: str) -> str:
-    """True if ``condition`` holds between each element ``sent`` and its counterpart ``read``."""
-    return f"forall(zip_with({sent}, {read}, (sent, read) -> {condition}), holds -> holds)"
-
-
-def _read_markets(responses: DataFrame) -> DataFrame:
-    types = tables.MARKET_LOG.types
-    layout = ", ".join(f"{key}: {wire_type(types[column])}" for column, key in MARKET_KEYS.items())
-    record = ", ".join(f"{converted(f'coin.{key}', types[column])} AS {column}" for column, key in MARKET_KEYS.items())
-    variants = ", ".join(f"{key}: variant" for key in MARKET_KEYS.values())
-    sound = _all_pairs_hold(
-        f"try_variant_get(document, '$', 'array<struct<{variants}>>')",
-        "records",
-        " AND ".join(fits(f"sent.{key}", f"read.{column}", types[column]) for column, key in MARKET_KEYS.items()),
-    )
-    records = f"transform(from_json(payload, 'array<struct<{layout}>>'), coin -> struct({record}))"
-    return responses.withColumn("records", F.expr(records)).withColumn("sound", F.expr(sound))
-
-
-def _read_global(responses: DataFrame) -> DataFrame:
-    types = tables.GLOBAL_LOG.types
-    values = {column: converted(f"body.{path}", types[column]) for column, path in GLOBAL_PATHS.items()}
-    record = ", ".join(f"{value} AS {column}" for column, value in values.items())
-    sound = " AND ".join(
-        fits(f"try_variant_get(document, '$.{path}')", values[column], types[column])
-        for column, path in GLOBAL_PATHS.items()
-    )
-    parsed = responses.withColumn("body", F.from_json("payload", GLOBAL_LAYOUT))
-    return parsed.selectExpr("*", f"array(struct({record})) AS records", f"{sound} AS sound")
-
-
-def _series_is_sound(series: str, value_type: str) -> str:
-    return _all_pairs_hold(
-        f"try_variant_get(document, '$.{series}', 'array<array<variant>>')",
-        f"body.{series}",
-        f"""if(size(sent) = 2 AND size(read) = 2,
-               read[0] BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI}
-               AND {fits("sent[0]", "read[0]", "bigint")}
-               AND {fits("sent[1]", converted("read[1]", value_type), value_type)},
-               false)""",
-    )
-
-
-def _read_chart(responses: DataFrame) -> DataFrame:
-    """Line the three series up by sorting all their points together, which stays fast however long they are.
-
-    Each price also leaves a marker (series 0) that sorts in front of its timestamp's values. Keeping only the last
-    entry per timestamp and series leaves the last value and, because markers count backwards, the first position.
-    """
-    types = tables.PRICE_HISTORY.types
-
-    def entries(series: str, number: int, position: str) -> str:
-        entry = f"struct(bigint(point[0]) AS millis, {number} AS series, {position} AS position)"
-        return f"transform(body.{series}, (point, i) -> {entry})"
-
-    def value(column: str, number: int) -> str:
-        behind_marker = [f"get(entries, i + {step})" for step in range(1, number + 1)]
-        matches = (f"WHEN {e}.series = {number} AND {e}.millis = entry.millis THEN {e}.position" for e in behind_marker)
-        return f"CAST(body.{CHART_SERIES[column]}[CASE {' '.join(matches)} END][1] AS {types[column]}) AS {column}"
-
-    sound = " AND ".join(_series_is_sound(series, types[column]) for column, series in CHART_SERIES.items())
-    tagged = [entries("prices", 0, "-i"), *(entries(name, n, "i") for n, name in enumerate(CHART_SERIES.values(), 1))]
-    last_of_kind = """filter(entries, (entry, i) ->
-        NOT (get(entries, i + 1).millis <=> entry.millis AND get(entries, i + 1).series <=> entry.series))"""
-    values = ", ".join(value(column, number) for number, column in enumerate(CHART_SERIES, 1))
-    records = f"""sort_array(array_compact(transform(entries, (entry, i) ->
-        if(entry.series = 0, struct(-entry.position AS sent_as, entry.millis AS millis, {values}), NULL))))"""
-    return (
-        responses.withColumn("body", F.from_json("payload", CHART_LAYOUT))
-        .withColumn("sound", F.expr(sound))
-        .withColumn("entries", F.expr(f"if(sound, sort_array(concat({', '.join(tagged)})), NULL)"))
-        .withColumn("entries", F.expr(last_of_kind))
-        .withColumn("records", F.expr(records))
-    )
-
-
-MARKETS = Feed("markets", tables.MARKET_PAYLOADS, tables.MARKET_LOG, _read_markets)
-GLOBAL = Feed("global", tables.GLOBAL_PAYLOADS, tables.GLOBAL_LOG, _read_global)
-CHART = Feed("chart", tables.CHART_PAYLOADS, tables.PRICE_HISTORY, _read_chart)
+MARKETS = Feed("markets", tables.MARKET_PAYLOADS, tables.MARKET_LOG, markets_feed.read_content)
+GLOBAL = Feed("global", tables.GLOBAL_PAYLOADS, tables.GLOBAL_LOG, global_feed.read_content)
+CHART = Feed("chart", tables.CHART_PAYLOADS, tables.PRICE_HISTORY, chart_feed.read_content)
 FEEDS = (MARKETS, GLOBAL, CHART)
 
 
@@ -199,6 +93,6 @@ def chart_points(validated: DataFrame) -> DataFrame:
         "coin_id",
         point_at.alias("point_at"),
         F.to_date(point_at).alias("price_date"),
-        *(f"point.{column}" for column in CHART_SERIES),
+        *(f"point.{column}" for column in chart_feed.SERIES),
         "extracted_at",
     )

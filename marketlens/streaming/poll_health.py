@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.times import POLL_MINUTES
-from marketlens.session import cached
+from marketlens.session import cached, setting
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.sink import start_stream
 from marketlens.tables import TIME, Table
@@ -18,6 +18,9 @@ NULL_COUNTERS = {
     "null_ranks": "market_cap_rank",
 }
 
+# Each task sends only its totals per poll, and every state partition costs a file per batch.
+_STATE_PARTITIONS = 4
+
 _COUNTS = {"poll_at": TIME, "row_count": "bigint", **dict.fromkeys(NULL_COUNTERS, "bigint")}
 POLL_HEALTH = Table("poll_health", {**_COUNTS, "passed": "boolean"}, key=("poll_at",))
 POLL_ALERTS = Table("poll_alerts", _COUNTS, key=("poll_at",))
@@ -38,7 +41,8 @@ def watch_polls(warehouse: Warehouse, market_log: DataFrame, every: str | None =
 
     The state is one small row per half hour whatever the volume, so Spark's state store needs no watermark for it.
     """
-    return start_stream(count_nulls_per_poll(market_log), warehouse, POLL_HEALTH.name, _store_counts, every)
+    with setting(market_log.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_stream(count_nulls_per_poll(market_log), warehouse, POLL_HEALTH.name, _store_counts, every)
 
 
 def _store_counts(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.feeds import MARKET_KEYS
+from marketlens.sources import markets_feed
 from marketlens.tables import Table
 
 _ARROW_TYPES = {
@@ -94,7 +94,7 @@ def response(number: int, body: object, status: int | None = 200, fetched: datet
 def market_element(coin: str | None, rank: int | None = 1, price: object = 2.5, **keys: object) -> dict:
     """A sound element of a markets response."""
     named = {"id": coin, "symbol": "sym", "name": f"Coin {coin}", "market_cap": 1000}
-    return dict.fromkeys(MARKET_KEYS.values()) | named | {"current_price": price, "market_cap_rank": rank} | keys
+    return dict.fromkeys(markets_feed.KEYS.values()) | named | {"current_price": price, "market_cap_rank": rank} | keys
 
 
 def global_body(total: object = 4000, **keys: object) -> dict:

@@ -135,7 +135,7 @@ def test_chart_points_align_on_the_millisecond(spark):
         volumes=[[millis(1, 750), 7], [millis(0), 5], [millis(2), 9]],
     )
     points = feeds.chart_points(validated(spark, feeds.CHART, [body]))
-    assert tuples(points.select("position", "price_date", *feeds.CHART_SERIES)) == [
+    assert tuples(points.select("position", "price_date", "price_usd", "market_cap_usd", "volume_usd")) == [
         (1, day(0), 1, 10, 5),
         (2, day(1), 2, 20, None),
         (3, day(1), 3, None, 7),

@@ -1,5 +1,6 @@
 """The batch jobs over several runs of one warehouse."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from marketlens.models import history, ranks, staging
 from marketlens.models.ranks import DOWN, UNCHANGED, UP
 from marketlens.plans import latest_rows, loads, maintenance, marts, snapshots
+from marketlens.quality.audits import snapshot_faults
 from marketlens.reports.dashboard import move_summary
 from marketlens.sources import feeds
 from marketlens.sources.warehouse import Change
@@ -128,6 +130,20 @@ def test_snapshot_runs_and_incremental_rank_changes(spark, warehouse):
     assert tuples(move_summary(mart)) == [(3, 1, 0)]
 
 
+def test_a_run_at_every_load_equals_the_rebuilt_snapshot(spark, warehouse):
+    rng = random.Random(0)
+    for run in range(5):
+        polled = rng.sample(range(30), 20)
+        state = {"market_cap_rank": [None, 1, 1], "current_price": [None, 2, 2, 2], "name": ["x", "y"]}
+        log = [quote(str(coin), at(run), **{c: rng.choice(pool) for c, pool in state.items()}) for coin in polled]
+        append(warehouse, MARKET_LOG, log)
+        snapshots.advance_snapshot(warehouse, staging.latest_markets(warehouse.read(MARKET_LOG)), at(run))
+    stepwise = warehouse.read(RANK_SNAPSHOT)
+    snapshots.rebuild_snapshot(warehouse)
+    assert_same_rows(stepwise, warehouse.read(RANK_SNAPSHOT))
+    assert snapshot_faults(stepwise).isEmpty()
+
+
 def test_the_incremental_history_skips_the_past_until_it_is_repaired(spark, warehouse):
     def extend():
         views = marts.stored_views(warehouse)
