@@ -11,6 +11,7 @@ from marketlens.analytics.returns import daily_returns, last_priced_day, positiv
 from marketlens.functions.numeric import percent_change
 from marketlens.operators.distribution import medians, running_totals, with_rank
 from marketlens.operators.top import top_per_group
+from marketlens.session import cut_lineage
 
 
 def _sized_coins(price_history: DataFrame) -> DataFrame:
@@ -31,12 +32,11 @@ def top_movers(price_history: DataFrame, count: int = 5) -> DataFrame:
 
 def breadth(price_history: DataFrame) -> DataFrame:
     """How many coins rose, fell and stood still each day, their exact median return, and the advance-decline line."""
-    counts = {
-        "advancers": "if(price_usd > previous_price, 1, 0)",
-        "decliners": "if(price_usd < previous_price, 1, 0)",
-        "unchanged": "if(price_usd = previous_price, 1, 0)",
-    }
-    days = medians(daily_returns(price_history), "price_date", "return_pct", "median_return_pct", counts)
+    moves = cut_lineage(
+        daily_returns(price_history).selectExpr("price_date", "return_pct", "sign(price_usd - previous_price) AS move")
+    )
+    counts = {"advancers": "int(move > 0)", "decliners": "int(move < 0)", "unchanged": "int(move = 0)"}
+    days = medians(moves, "price_date", "return_pct", "median_return_pct", counts)
     return days.selectExpr("*", "sum(advancers - decliners) OVER (ORDER BY price_date) AS advance_decline_line")
 
 
@@ -85,7 +85,7 @@ def monthly_performance(price_history: DataFrame) -> DataFrame:
         )
         .withColumn("return_pct", percent_change("close_price", "open_price", 4))
     )
-    return with_rank(bars, "month_start", "return_pct", "return_rank", spread_by="coin_id")
+    return with_rank(cut_lineage(bars), "month_start", "return_pct", "return_rank", spread_by="coin_id")
 
 
 def cap_weighted_index(price_history: DataFrame, members: int = 20) -> DataFrame:

@@ -69,7 +69,10 @@ def running_totals(
 
 
 def with_rank(rows: DataFrame, group: str, value: str, name: str, spread_by: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of the group's rows with a greater ``value``. Tied rows are joined in shares."""
+    """Add ``name``: 1 plus the number of the group's rows with a greater ``value``.
+
+    Tied rows get their rank in shares, so no task takes them all. ``rows`` is read three times.
+    """
     salted = rows.withColumn("_salt", salt(spread_by))
     steps = running_totals(salted, group, value, {"_rows": "1"}, descending=True, split_by=["_salt"])
     ranks = steps.selectExpr(group, value, "_salt", f"_rows_before + 1 AS {name}")
@@ -77,7 +80,7 @@ def with_rank(rows: DataFrame, group: str, value: str, name: str, spread_by: str
 
 
 def medians(rows: DataFrame, group: str, value: str, name: str, sums: Mapping[str, str] | None = None) -> DataFrame:
-    """Each group's exact median of ``value`` as ``name``, and any named ``sums`` taken in the same pass."""
+    """Each group's exact median of ``value`` as ``name``, and any named ``sums``. ``rows`` is read twice."""
     sums = sums or {}
     holds_middle = "2 * _rows_before <= _rows_total AND 2 * (_rows_before + _rows) >= _rows_total"
     middle = running_totals(rows, group, value, {"_rows": "1", **sums}, locate=holds_middle)

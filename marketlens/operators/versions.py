@@ -75,4 +75,6 @@ def join_version_at_midnight(
         .withColumns({"_from": F.greatest("_from", "_first_asked"), "_to": F.least("_to", "_last_asked")})
         .withColumn(day, F.expr("explode(if(_from <= _to, sequence(_from, _to), NULL))"))
     )
-    return days.join(first_per_group(by_day, [key, day], newest).select(key, day, *columns), [key, day], "left")
+    in_force = first_per_group(by_day, [key, day], newest).select(key, day, *columns)
+    # Spark's size estimate ignores the spreading over days, so it must not be trusted to choose a broadcast.
+    return days.join(in_force.hint("merge"), [key, day], "left")

@@ -7,14 +7,14 @@ sorted into one index, where the entries of a timestamp lie side by side.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.json_values import all_elements_fit, converted, fits
 from marketlens.tables import PRICE_HISTORY
 
-# The feed's layout, and the series behind each history column.
+# The feed's layout, and the series behind each history column. Spark fills ``unreadable`` if a value is no number.
 LAYOUT = """struct<
     prices: array<array<decimal(38,12)>>,
     market_caps: array<array<decimal(38,4)>>,
-    total_volumes: array<array<decimal(38,4)>>>"""
+    total_volumes: array<array<decimal(38,4)>>,
+    unreadable: string>"""
 SERIES = {"price_usd": "prices", "market_cap_usd": "market_caps", "volume_usd": "total_volumes"}
 
 # The years 1 to 9999 in epoch milliseconds.
@@ -27,8 +27,8 @@ _MARKER = 0
 def read_content(responses: DataFrame) -> DataFrame:
     """Add one record per distinct price timestamp. A repeated timestamp keeps its first position and its last value."""
     return (
-        responses.withColumn("body", F.from_json("payload", LAYOUT))
-        .withColumn("sound", F.expr(" AND ".join(map(_series_is_sound, SERIES))))
+        responses.withColumn("body", F.from_json("payload", LAYOUT, {"columnNameOfCorruptRecord": "unreadable"}))
+        .withColumn("sound", F.expr(" AND ".join(["body.unreadable IS NULL", *map(_series_is_sound, SERIES)])))
         .withColumn("index", F.expr(f"if(sound, {_sorted_index()}, NULL)"))
         .withColumn("index", F.expr(_last_per_timestamp_and_series()))
         .withColumn("records", F.expr(_record_per_marker()))
@@ -36,14 +36,12 @@ def read_content(responses: DataFrame) -> DataFrame:
 
 
 def _series_is_sound(column: str) -> str:
-    kind = PRICE_HISTORY.types[column]
-    time_fits = f"read[0] BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI} AND {fits('sent[0]', 'read[0]', 'bigint')}"
-    value_fits = fits("sent[1]", converted("read[1]", kind), kind)
-    return all_elements_fit(
-        f"try_variant_get(document, '$.{SERIES[column]}', 'array<array<variant>>')",
-        f"body.{SERIES[column]}",
-        f"if(size(sent) = 2 AND size(read) = 2, {time_fits} AND {value_fits}, false)",
-    )
+    """``from_json`` would take a number in quotes too, so the series as it was sent must hold no text."""
+    holds_text = f"""contains(to_json(try_variant_get(document, '$.{SERIES[column]}')), '"')"""
+    time_fits = f"point[0] BETWEEN {_FIRST_MILLI} AND {_LAST_MILLI}"
+    value_fits = f"(point[1] IS NULL OR try_cast(point[1] AS {PRICE_HISTORY.types[column]}) IS NOT NULL)"
+    is_pair = f"if(size(point) = 2, {time_fits} AND {value_fits}, false)"
+    return f"NOT {holds_text} AND forall(body.{SERIES[column]}, point -> {is_pair})"
 
 
 def _sorted_index() -> str:

@@ -118,11 +118,12 @@ def test_chart_reasons(spark):
         spark,
         feeds.CHART,
         {
-            None: [chart(), chart([[0, None]]), chart([[-1, 1]], [[5, 1e17]]) | {"note": "extra"}],
+            None: [chart(), chart([[0, None]]), chart([[-1, 1]], [[5, 1e17]]) | {"unreadable": "extra"}],
             "bad_content": [
                 *({"prices": [], "market_caps": []}, chart(caps=None), chart(volumes={}), [chart()]),
                 *(chart([point]) for point in ([], [0], [0, 1, 2], 5, None, [None, 1], ["0", 1], [0, "1"], [0, 1e10])),
                 *(chart([[1e20, 1]]), chart(caps=[[0, 1e18]]), chart(volumes=[[0, 1], [1]])),
+                *(chart(caps=[[0, 1], [1, value]]) for value in (1e40, True, [1], {})),
             ],
         },
     )
