@@ -16,7 +16,7 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def tracked_universe(market_log: DataFrame, count: int = 20) -> DataFrame:
-    """The largest coins by market cap at every poll, each judged by its latest row in that poll."""
+    """The largest coins by market cap at every poll, each measured by its latest row in that poll."""
     polled = market_log.where("id IS NOT NULL").withColumn("poll_at", poll_start())
     coins = staging.latest_markets(polled, ["poll_at", "coin_id", "market_cap_usd", "market_cap_rank"], per=["poll_at"])
     largest = top_per_group(

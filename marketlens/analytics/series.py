@@ -128,7 +128,7 @@ def return_outliers(
 ) -> DataFrame:
     """Days whose log return lies more than ``threshold`` robust deviations from the coin's own median.
 
-    Coins with few returns, or whose median absolute deviation is below ``min_spread``, are not judged.
+    Coins with few returns, or whose median absolute deviation is below ``min_spread``, are not scored.
     """
     coin = "OVER (PARTITION BY coin_id)"
     return (

@@ -1,4 +1,7 @@
-"""Remember each coin's latest logged row, so that a run reads the newest loads and not all 90 days of the log."""
+"""Remember each coin's latest logged row, so that a run reads the newest loads and not all 90 days of the log.
+
+This holds because rows leave the log only through the purge, which expires the remembered rows in the same step.
+"""
 
 from pyspark.sql import DataFrame
 

@@ -80,10 +80,10 @@ def compact_market_log(warehouse: Warehouse) -> None:
 
 def screen_quotes(warehouse: Warehouse) -> None:
     """Split the market log into a clean table and a quarantine table that names each row's broken rules."""
-    judged = with_broken_rules(warehouse.read(MARKET_LOG))
+    checked = with_broken_rules(warehouse.read(MARKET_LOG))
     warehouse.publish(
-        warehouse.open(CLEAN_QUOTES).replace(judged.where("reasons = ''")),
-        warehouse.open(BAD_QUOTES).replace(judged.where("reasons <> ''")),
+        warehouse.open(CLEAN_QUOTES).replace(checked.where("reasons = ''")),
+        warehouse.open(BAD_QUOTES).replace(checked.where("reasons <> ''")),
     )
 
 

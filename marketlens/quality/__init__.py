@@ -1 +1 @@
-"""Data tests and audits: the suite that judges each run, and checks of the raw layer, the feeds and the snapshot."""
+"""Data tests and audits: the suite that ends each run, and checks of the raw layer, the feeds and the snapshot."""

@@ -36,8 +36,8 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed response that cannot be loaded, and list them with their reasons."""
     warehouse = workspace(spark, data_dir)
-    judged = (feeds.validate(feed, spread(read_table(spark, data_dir, feed.landing))) for feed in feeds.FEEDS)
-    warehouse.publish(Change(REJECTED_RESPONSES, union_all(map(feeds.rejected, judged))))
+    checked = (feeds.validate(feed, spread(read_table(spark, data_dir, feed.landing))) for feed in feeds.FEEDS)
+    warehouse.publish(Change(REJECTED_RESPONSES, union_all(map(feeds.rejected, checked))))
     return warehouse.read(REJECTED_RESPONSES).select("feed", "response_id", "extracted_at", "http_status", "reason")
 
 

@@ -1,4 +1,4 @@
-"""The 24 tests that judge every run, on the three staging views and the three marts."""
+"""The 24 tests that end every run, on the three staging views and the three marts."""
 
 import logging
 from dataclasses import dataclass

@@ -43,7 +43,7 @@ FEEDS = (MARKETS, GLOBAL, CHART)
 
 
 def validate(feed: Feed, responses: DataFrame) -> DataFrame:
-    """Judge each response as a whole: it gets either its ``records``, or a ``reason`` and keeps its ``payload``.
+    """Check each response as a whole: it gets either its ``records``, or a ``reason`` and keeps its ``payload``.
 
     The reason is ``http_error`` for any status but 200, ``malformed_json`` unless the body is one complete JSON value,
     and ``bad_content`` for a wrong shape, a missing key or a value that does not fit its column. Extra keys, explicit
@@ -52,8 +52,8 @@ def validate(feed: Feed, responses: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN NOT http_status <=> {HTTP_OK} THEN 'http_error'
                       WHEN document IS NULL THEN 'malformed_json'
                       WHEN sound IS NOT TRUE THEN 'bad_content' END"""
-    judged = feed.read_content(with_document(responses, "payload", "document")).withColumn("reason", F.expr(reason))
-    return judged.selectExpr(
+    checked = feed.read_content(with_document(responses, "payload", "document")).withColumn("reason", F.expr(reason))
+    return checked.selectExpr(
         f"'{feed.name}' AS feed",
         "response_id",
         "coin_id" if "coin_id" in feed.landing.types else "CAST(NULL AS string) AS coin_id",

@@ -70,12 +70,12 @@ def test_a_bad_status_rejects_even_a_sound_body_and_keeps_it(spark):
     page = json.dumps([market_element("a")])
     landed = [response(1, page, 429), response(2, None, None), response(3, page)]
     responses = frame(spark, feeds.MARKETS.landing, landed)
-    judged = feeds.validate(feeds.MARKETS, responses)
+    checked = feeds.validate(feeds.MARKETS, responses)
     assert_same_rows(
-        feeds.rejected(judged),
+        feeds.rejected(checked),
         [("markets", 1, None, at(1), 429, page, "http_error"), ("markets", 2, None, at(2), None, None, "http_error")],
     )
-    assert tuples(feeds.log_rows(judged).select("id", "extracted_at")) == [("a", at(3))]
+    assert tuples(feeds.log_rows(checked).select("id", "extracted_at")) == [("a", at(3))]
 
 
 def test_market_values_are_read_exactly(spark):

@@ -31,7 +31,7 @@ def results(spark, folders, request):
         return QUERIES[name](spark.newSession(), str(folders[tables])).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
