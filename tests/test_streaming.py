@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from marketlens import tables
 from marketlens.plain_sql import statement
+from marketlens.plans.loads import load_feed
 from marketlens.sources import files
+from marketlens.sources.feeds import CHART
 from marketlens.sources.folder import table_path
+from marketlens.sources.warehouse import Change
 from marketlens.streaming import live_tables, poll_health
 from marketlens.streaming.catalog import STREAMS, follow_folder
 from tests.comparing import assert_same_rows, connect
 from tests.odd_tables import write_odd_tables
-from tests.rows import at, land, market_element, quote, response
+from tests.rows import at, frame, land, market_element, millis, quote, response, version
 
 # For each stream, the tables that it keeps and the SQL that their rows must equal.
 EXPECTED = {
@@ -128,6 +131,22 @@ def test_a_live_table_can_follow_the_responses_themselves(warehouse, tmp_path):
     assert_same_rows(warehouse.read(live_tables.LIVE_MARKETS).select("price_usd", "rows_seen"), [(2, 2)])
 
 
+def test_a_stream_skips_the_responses_that_a_batch_load_has_seen(spark, warehouse, tmp_path):
+    def chart(number: int, price: int) -> dict:
+        return response(number, {"prices": [[millis(0), price]], "market_caps": [], "total_volumes": []}, coin_id="a")
+
+    load_feed(warehouse, CHART, frame(spark, CHART.landing, [chart(1, 10)]))
+    for landed in (chart(2, 20), chart(1, 10)):
+        catch_up(warehouse, "ingest_chart", land(tmp_path, CHART.landing, [landed]))
+        assert_same_rows(warehouse.read(tables.PRICE_HISTORY).select("price_usd"), [(20,)])
+
+
+def test_the_stream_refuses_to_continue_a_snapshot_of_batch_runs(spark, warehouse, tmp_path):
+    warehouse.publish(Change(tables.RANK_SNAPSHOT, frame(spark, tables.RANK_SNAPSHOT, [version("a", 1, at())])))
+    with pytest.raises(StreamingQueryException, match="batch runs"):
+        catch_up(warehouse, "change_capture", land(tmp_path, tables.MARKET_LOG, [quote("a", at(5))]))
+
+
 def test_a_replaced_checkpoint_is_refused(warehouse, tmp_path):
     warehouse.publish(progress={"streams/live_markets": {"checkpoint": "an earlier one", "batch": 0}})
     with pytest.raises(StreamingQueryException, match="was replaced"):

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.session import new_work_folder, shared_folder
+from marketlens.session import cut_lineage, new_work_folder, setting, shared_folder
 from marketlens.sources.folder import table_path
 from marketlens.sources.warehouse import Change, ConcurrentChange, Warehouse
 from marketlens.tables import GLOBAL_LOG, OPEN, PRICE_HISTORY, RANK_SNAPSHOT
@@ -114,6 +114,21 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_cut_lineage_leaves_only_a_scan_of_the_shared_folder(spark):
+    stored = cut_lineage(spark.range(5))
+    assert stored.inputFiles()
+    assert all(urlparse(shared_folder(spark)).path in path for path in stored.inputFiles()) and stored.count() == 5
+
+
+def test_a_setting_is_restored_after_a_failure(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with pytest.raises(OSError), setting(spark, name, "3"):
+        assert spark.conf.get(name) == "3"
+        raise OSError
+    assert spark.conf.get(name) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
