@@ -7,31 +7,36 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 
+Fold = Callable[[Column | str], Column]
+
 
 def salt(spread_by: str) -> Column:
     """One of ``SALTS`` shares of a group. It is a hash, so a retried task assigns the same shares."""
     return F.expr(f"pmod(hash({spread_by}), {SALTS})")
 
 
-def with_group_aggregate(
-    rows: DataFrame,
-    group: Sequence[str],
-    name: str,
-    fold: Callable[[Column | str], Column],
-    value: Column | str,
-    spread_by: str,
+def with_group_aggregates(
+    rows: DataFrame, group: Sequence[str], spread_by: str, **aggregates: tuple[Fold, Column | str]
 ) -> DataFrame:
-    """Add ``fold(value)`` over each row's group as ``name``; null where the group is null.
+    """Add each ``name=(fold, value)`` over the row's group; null where the group is null.
 
     Unlike a window over the group, this splits a group by the hash of ``spread_by`` and lets only the partial results
-    meet. So ``fold`` must be applicable in stages, as ``min`` and ``sum`` are.
+    meet. So a fold must be applicable in stages, as ``min`` and ``sum`` are.
     """
     salted = rows.withColumn("_salt", salt(spread_by))
-    partial = salted.groupBy(*group, "_salt").agg(fold(value).alias(name))
-    whole = partial.withColumn(name, fold(name).over(Window.partitionBy(*group)))
+    partial = salted.groupBy(*group, "_salt").agg(*(fold(of).alias(name) for name, (fold, of) in aggregates.items()))
+    shares = Window.partitionBy(*group)
+    whole = partial.withColumns({name: fold(name).over(shares) for name, (fold, _) in aggregates.items()})
     return salted.join(whole, [*group, "_salt"], "left").drop("_salt")
 
 
+def with_group_aggregate(
+    rows: DataFrame, group: Sequence[str], name: str, fold: Fold, value: Column | str, spread_by: str
+) -> DataFrame:
+    """``with_group_aggregates`` for a single aggregate."""
+    return with_group_aggregates(rows, group, spread_by, **{name: (fold, value)})
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of ``single``, which has at most one row, to every row. If it has none, no rows are left."""
     context = single.selectExpr("struct(*)").scalar()

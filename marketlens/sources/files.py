@@ -50,15 +50,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a file appear whole, by renaming a draft. False if ``path`` is already taken."""
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file that did not exist before."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear whole, by renaming a draft. False if ``path`` is already taken."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    create_bytes(spark, draft.toString(), text.encode())
     if not system.exists(location) and system.rename(draft, location):
         return True
     system.delete(draft, False)
