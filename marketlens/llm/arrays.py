@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``start, start + 1, ..., start + count - 1`` for each start in turn."""
@@ -14,6 +17,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def words_at(data: np.ndarray, dtype: str, padding: int) -> np.ndarray:
+    """The 8-byte integer that starts at each byte of ``data``, and at each of ``padding`` zero bytes after it."""
+    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
+    return np.ndarray(len(data) + padding, dtype, padded, strides=1)
+
+
+def mixed(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    """One step of a 64-bit hash: ``state`` after taking in the unsigned ``values``."""
+    state = (state ^ values) * GOLDEN_RATIO
+    return state ^ (state >> 32)
+
+
 class DisjointSets:
     """Connectivity among ``size`` nodes. Any number of links is reduced to at most one per node."""
 

@@ -11,15 +11,20 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def document_key(id_column: str, text_column: str) -> Column:
-    """A never-null struct that is equal for rows with the same ``id`` and text. It sorts by id, nulls last.
+def row_key(id_column: str, *content: Column | str) -> Column:
+    """A never-null struct that is equal for rows with the same ``id`` and content. It sorts by id, nulls last.
 
     It depends on the row alone, so a task that is run again gives the same keys.
     """
-    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(F.coalesce(text_column, F.lit(""))))
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(*content))
     return key.cast("struct<anonymous: boolean, id: bigint, variant: bigint>")
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """The ``row_key`` of a document."""
+    return row_key(id_column, F.coalesce(text_column, F.lit("")))
+
+
 def scratch_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().int}"

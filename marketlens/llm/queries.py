@@ -1,21 +1,34 @@
 """Each operator on its whole table in a folder of ``<table>.parquet`` files, with the settings of a production run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import packing
+from marketlens.llm.embedding_dedup import mark_embedding_duplicates
 from marketlens.llm.exact_dedup import mark_exact_duplicates
+from marketlens.llm.licenses import scan_licenses
 from marketlens.llm.line_dedup import remove_repeated_units
+from marketlens.llm.sentence_pieces import round_trip
 from marketlens.llm.simhash import mark_near_duplicates
-from marketlens.llm.tables import DOCUMENTS
-from marketlens.llm.tokens import vocabulary_path
-from marketlens.session import spread
+from marketlens.llm.suffix_dedup import remove_repeated_passages
+from marketlens.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from marketlens.llm.tokens import TOKEN, vocabulary_path
+from marketlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from marketlens.llm.warc_reader import read_warc
+from marketlens.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_warc
+from marketlens.session import new_work_folder, spread
 from marketlens.sources.folder import read_table
 
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The pages have no time of capture. A fixed one makes their archives repeatable.
+CAPTURED_AT = datetime(2024, 4, 15)
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -27,6 +40,19 @@ FROM documents
 WINDOW equal_texts AS (PARTITION BY coalesce(text, ''))
 """
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+           payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS revisits
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN revisits THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN revisits THEN first_id END AS refers_to
+FROM payloads
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
@@ -43,12 +69,79 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and the passages that declare them."""
+    return scan_licenses(_documents(spark, data_dir)).select("doc_id", "licenses", "matches")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and its class of them."""
+    marked = mark_embedding_duplicates(read_table(spark, data_dir, EMBEDDINGS))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, with a digest of what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and describe each from the record that is read back.
+
+    A response is measured on its payload. A revisit has none, but states the length and digest of the one it stands for.
+    """
+    folder = f"{new_work_folder(spark)}/archives"
+    write_warc(read_table(spark, data_dir, PAGES), folder, CAPTURED_AT)
+    headers, revisits = F.col("headers"), F.col("record_type") == "revisit"
+    stated_bytes = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1).cast("long")
+    stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
+    return read_warc(spark, folder).select(
+        headers[PAGE_ID.lower()].cast("long").alias("page_id"),
+        F.when(revisits, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(revisits, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        headers[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and its class of near copies."""
     marked = mark_near_duplicates(_documents(spark, data_dir), shingle_words=SHINGLE_WORDS, radius=MAX_DIFFERING_BITS)
     return marked.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept")
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
+    return round_trip(_documents(spark, data_dir), vocabulary_path(PIECE_MODEL)).select(
+        "doc_id",
+        F.expr(f"length(ids) div {TOKEN.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def held_out() -> Column:
+    """Whether a document is among the third whose labels are kept from training."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def train_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the folder's labelled documents give, without those that are held out."""
+    return fit_toxicity(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, LABELS).where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the decision, and whether its label was held out."""
+    scored = score_toxicity(_documents(spark, data_dir), train_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the one of them that stays."""
     digested = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
