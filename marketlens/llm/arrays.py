@@ -5,6 +5,8 @@ import numpy as np
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+_HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``start, start + 1, ..., start + count - 1`` for each start in turn."""
@@ -29,6 +31,18 @@ def mixed(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     return state ^ (state >> 32)
 
 
+def minimizers(values: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` unsigned 64-bit values, the index of the first whose hash is least.
+
+    See Schleimer, Wilkerson and Aiken, "Winnowing", 2003. The choice depends on the window alone, so equal windows
+    choose alike, and neighbouring windows mostly choose the same index.
+    """
+    keys, reach = values * GOLDEN_RATIO & _HIGH_HALF | np.arange(len(values), dtype=np.uint64), 1
+    while step := min(reach, width - reach):
+        keys, reach = np.minimum(keys[:-step], keys[step:]), reach + step
+    return keys.astype(np.int32)
+
+
 class DisjointSets:
     """Connectivity among ``size`` nodes. Any number of links is reduced to at most one per node."""
 

@@ -1,17 +1,15 @@
 """A group of documents as one byte array, and the anchors that bring equal substrings of different groups together.
 
-Anchors are the minimizers of Schleimer, Wilkerson and Aiken, "Winnowing", 2003. A window's anchor is the shorter
-substring that starts where a hash is least. It depends on the window's bytes alone, so equal windows have equal anchors,
-and neighbouring windows mostly share theirs.
+A window's anchor is the shorter substring that starts at its minimizer, so equal windows have equal anchors, and
+neighbouring windows mostly share theirs.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from marketlens.llm.arrays import GOLDEN_RATIO, mixed, ranges, run_starts, words_at
+from marketlens.llm.arrays import minimizers, mixed, ranges, run_starts, words_at
 
 _NO_ID = np.iinfo(np.int64).max
-_HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 _WINDOWS_PER_STEP = 1 << 15
 
 
@@ -59,17 +57,9 @@ class Chunk:
         words, anchors = words_at(self.data, "<u8", padding=choices), np.empty(len(self.data), np.int32)
         for start in range(0, len(anchors), _WINDOWS_PER_STEP):
             stop = min(start + _WINDOWS_PER_STEP, len(anchors))
-            places = np.arange(start, stop + choices - 1, dtype=np.uint64)
-            anchors[start:stop] = _sliding_min(words[start : stop + choices - 1] * GOLDEN_RATIO & _HIGH_HALF | places, choices)
+            anchors[start:stop] = start + minimizers(words[start : stop + choices - 1], choices)
         too_late = np.minimum(np.diff(self.borders), window - 1)
         anchors[ranges(self.borders[1:] - too_late, too_late)] = -1
         starts = run_starts(anchors)
         counts, inside = np.diff(starts, append=len(anchors)), anchors[starts] >= 0
         return starts[inside], counts[inside], self.hashes(anchors[starts[inside]], window - choices + 1)
-
-
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while step := min(reach, width - reach):
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
-    return values

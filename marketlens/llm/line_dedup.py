@@ -1,20 +1,28 @@
 """Substring deduplication by hashing lines or paragraphs.
 
-Only digests and offsets are grouped across the corpus. The texts move once, to meet the list of their repeats.
+Units are normalised and hashed, their digests are grouped across the corpus, and all but the earliest occurrence of each
+are cut. Only digests and offsets are grouped. The texts move once, to meet the list of their repeats.
+
+A passage that is pasted into the middle of a line gives that line a digest of its own. So stretches of words are units
+too. The words themselves decide where stretches start, so every copy of a passage has the same ones.
 """
 
 import re
 import unicodedata
+import zlib
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import minimizers
 from marketlens.llm.batches import row_function, split_rows
 from marketlens.llm.documents import attach, document_key, scratch_name, text_bytes
-from marketlens.operators.groups import with_group_aggregate
+from marketlens.llm.naming import crowded_values
 from marketlens.session import cut_lineage
 
 # What ends a unit. Blank lines belong to the unit before them.
@@ -23,7 +31,8 @@ UNIT_ENDS = {
     "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
 }
 
-_SPANS = "array<struct<start: long, end: long, first_id: long, first_start: long>>"
+_WORD_AND_SPACE = re.compile(r"\S++\s*+")
+_SPANS = "array<struct<start: int, end: int, first_id: long, first_start: int>>"
 
 
 def remove_repeated_units(
@@ -32,33 +41,35 @@ def remove_repeated_units(
     text_column: str = "text",
     unit: str = "line",
     min_chars: int = 50,
+    stretch_words: int | None = 25,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Every row, with each line or paragraph that has an earlier occurrence cut from its text.
+    """Every row, with each line or paragraph, and each stretch, that has an earlier occurrence cut from its text.
 
     Units are compared in their ``normal_form``. Occurrences are ordered by ``rank`` if one is given, then by id (nulls
     last in both), then by position, so a repeat within one document goes too. Short lines recur by chance, so adjacent
     repeats are only cut if together they have ``min_chars`` characters; 0 cuts them all. Blank units are never cut.
 
-    ``removed`` lists the cut units by their ``start`` and ``end`` in characters of the original text, line ends
-    included, and where each first occurred (``first_id``, ``first_start``). ``n_removed`` counts their characters.
-    Input columns with these two names are replaced.
+    Any repeated passage of twice ``stretch_words`` words is cut, wherever it stands, except for fewer than
+    ``stretch_words`` words at either end. With None, only whole lines or paragraphs are compared.
+
+    ``removed`` lists the cuts by their ``start`` and ``end`` in characters of the original text, and where the first
+    unit of each occurred first (``first_id``, ``first_start``). ``n_removed`` counts their characters. Input columns
+    with these two names are replaced.
 
     A text that loses nothing stays as it is, null included; one that loses everything becomes empty. Rows that repeat
     both id and text are one document and get the same result. Different texts under one id are ordered by a hash.
     An empty table gives no rows.
     """
     key, found = document_key(id_column, text_column), scratch_name()
-    rank = F.lit(0) if rank is None else rank
-    priority = F.struct(rank.isNull().alias("unranked"), rank.alias("rank")).alias("priority")
-    split = partial(_units, ends=UNIT_ENDS[unit])
-    fields = "start long, end long, digest binary"
-    units = cut_lineage(split_rows(docs, text_bytes(text_column), [priority, key.alias("key")], split, fields))
+    priority = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
+    carried = [value.alias(name) for name, value in {**priority, "key": key}.items()]
+    split = partial(_digests, ends=UNIT_ENDS[unit], stretch_words=stretch_words)
+    units = cut_lineage(split_rows(docs, text_bytes(text_column), carried, split, "start int, end int, digest binary"))
+    marked = attach(docs, key, _repeats(units, [*priority, "key", "start"]).withColumnRenamed("repeats", found))
 
-    marked = attach(docs, key, _repeats(units).withColumnRenamed("repeats", found))
     cut = row_function(partial(_cut, min_chars=min_chars), f"text string, n_removed long, removed {_SPANS}")
-    touched_text = F.when(F.col(found).isNotNull(), text_bytes(text_column))
-    result = F.col(found)
+    touched_text, result = F.when(F.col(found).isNotNull(), text_bytes(text_column)), F.col(found)
     columns = {
         text_column: F.coalesce(result["text"], text_column),
         "n_removed": result["n_removed"],
@@ -69,37 +80,65 @@ def remove_repeated_units(
 
 def normal_form(text: str) -> str:
     """``text`` in Unicode form NFKC, case-folded, with single spaces between its words and none around them."""
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+    return " ".join(_folded(text).split())
+
 
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
 
-def _units(data: bytes, ends: re.Pattern) -> list[tuple[int, int, bytes]]:
+
+def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[int, int, bytes]]:
     """The start, end and 128-bit digest of each unit that is not blank."""
     text = data.decode(errors="replace")
     borders = [0, *(match.end() for match in ends.finditer(text)), len(text)]
-    forms = ((start, end, normal_form(text[start:end])) for start, end in pairwise(borders))
-    return [(start, end, xxhash.xxh3_128_digest(form.encode())) for start, end, form in forms if form]
-
+    whole = ((start, end, normal_form(text[start:end]).encode()) for start, end in pairwise(borders))
+    units = chain(whole, _stretches(text, stretch_words) if stretch_words else ())
+    return [(start, end, xxhash.xxh3_128_digest(form)) for start, end, form in units if form]
+
+
+def _stretches(text: str, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Stretches of ``size`` words, of which one starts within any ``size`` consecutive words, with their normal forms."""
+    words = text.split()
+    if len(words) < size:
+        return
+    forms = _folded("\n".join(words)).encode().split(b"\n")
+    sums = np.cumulative_sum(np.fromiter(map(zlib.crc32, forms), np.uint64), include_initial=True)
+    offsets = np.cumulative_sum(np.fromiter(map(len, _WORD_AND_SPACE.findall(text)), np.int64), include_initial=True)
+    starts = (offsets + len(text) - offsets[-1]).tolist()
+    for first in dict.fromkeys(minimizers(sums[size:] - sums[:-size], min(size, len(sums) - size)).tolist()):
+        last = first + size - 1
+        yield starts[first], starts[last] + len(words[last]), b" ".join(forms[first : last + 1])
+
+
+def _repeats(units: DataFrame, order: list[str]) -> DataFrame:
+    """For each document ``key``, those of its units that occur earlier by ``order``, in text order.
+
+    One window finds the earliest occurrence of each digest. That of a crowded digest is aggregated beforehand and
+    broadcast, so that its rows can be spread over all tasks.
+    """
+    least = F.min(F.struct(*order))
+    hashed = units.withColumn("hash", F.hash("digest"))
+    crowded = hashed.join(crowded_values(hashed, "hash"), "hash").groupBy("digest").agg(least.alias("known"))
+    share = F.when(F.col("known").isNotNull(), F.hash("key", "start"))
+    earliest = F.coalesce("known", least.over(Window.partitionBy("digest", share)))
+    ranked = units.join(F.broadcast(crowded), "digest", "left").withColumn("earliest", earliest)
 
-def _repeats(units: DataFrame) -> DataFrame:
-    """For each document ``key``, those of its units that occurred earlier, in text order."""
-    occurrence = F.struct("priority", "key", "start")
-    ranked = with_group_aggregate(units, ["digest"], "earliest", F.min, occurrence, spread_by="key, start")
     span = F.expr("struct(start, end, earliest.key.id AS first_id, earliest.start AS first_start)")
     later = ranked.where("key <> earliest.key OR start <> earliest.start")
     return later.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("repeats"))
 
 
 def _cut(data: bytes | None, repeats: list[dict] | None, min_chars: int) -> tuple[str | None, int, list[dict]]:
-    """The remaining text, or None if it is unchanged, the number of characters cut, and the cut units."""
+    """The remaining text, or None if it is unchanged, the number of characters cut, and the cuts."""
     text, runs = (data or b"").decode(errors="replace"), []
     for span in repeats or []:
-        if runs and runs[-1][-1]["end"] == span["start"]:
-            runs[-1].append(span)
+        if runs and span["start"] <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
         else:
-            runs.append([span])
-    runs = [run for run in runs if len(normal_form(text[run[0]["start"] : run[-1]["end"]])) >= min_chars]
-    if not runs:
+            runs.append(span)
+    cuts = [run for run in runs if len(normal_form(text[run["start"] : run["end"]])) >= min_chars]
+    if not cuts:
         return None, 0, []
-    gaps = zip([0, *(run[-1]["end"] for run in runs)], [*(run[0]["start"] for run in runs), len(text)])
+    gaps = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)])
     remaining = "".join(text[start:end] for start, end in gaps)
-    return remaining, len(text) - len(remaining), [span for run in runs for span in run]
+    return remaining, len(text) - len(remaining), cuts

@@ -12,29 +12,35 @@ _BUCKET_BITS = 22
 _RANK_BITS = 32
 NAME_BITS = _BUCKET_BITS + _RANK_BITS
 
+CROWD = 1000
 _CROWDED_VALUES = 512
 _SHARES = 512
 
 
+def crowded_values(rows: DataFrame, column: str, crowd: int = CROWD) -> DataFrame:
+    """The most frequent values of ``column`` with over ``crowd`` rows, and their ``_rows``, ready to be broadcast.
+
+    They are at most ``_CROWDED_VALUES``, and any other value above ``crowd`` holds a smaller share than one in so many.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > crowd)
+    return F.broadcast(counts.orderBy(F.desc("_rows"), column).limit(_CROWDED_VALUES))
+
+
 def with_names(
-    rows: DataFrame, value: Sequence[str], keep: Sequence[str], spread_by: Sequence[str], crowd: int = 1000
+    rows: DataFrame, value: Sequence[str], keep: Sequence[str], spread_by: Sequence[str], crowd: int = CROWD
 ) -> DataFrame:
     """The columns to ``keep`` of every row, with a ``name`` for its ``value`` columns.
 
     A hash deals the values into buckets, but never decides equality: each bucket is sorted and its distinct values are
     numbered. The values are shuffled once.
 
-    The most frequent values with over ``crowd`` rows are dealt into many buckets by ``spread_by``. Each share gets a
-    name of its own at first, and a table of at most ``_CROWDED_VALUES * _SHARES`` rows then makes those names one.
-    Any other value holds under ``1 / _CROWDED_VALUES`` of the rows.
+    The ``crowded_values`` are dealt into many buckets by ``spread_by``. Each share gets a name of its own at first,
+    and a table of at most ``_CROWDED_VALUES * _SHARES`` rows then makes those names one.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*value))
-    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > crowd)
-    crowded = counts.orderBy(F.desc("_rows"), "_hash").limit(_CROWDED_VALUES)
-
     is_crowded = F.col("_rows").isNotNull()
     share = F.when(is_crowded, F.pmod(F.hash(*spread_by), F.lit(_SHARES)))
-    dealt = hashed.join(F.broadcast(crowded), "_hash", "left")
+    dealt = hashed.join(crowded_values(hashed, "_hash", crowd), "_hash", "left")
     dealt = dealt.withColumn("_bucket", F.pmod(F.xxhash64("_hash", share), F.lit(1 << _BUCKET_BITS)))
 
     in_order = Window.partitionBy("_bucket").orderBy(*value)
