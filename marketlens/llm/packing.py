@@ -5,22 +5,19 @@ Language Modeling", 2024. Let N(g) count the open sequences with room for exactl
 the sum of all N(g) squared becomes smallest, which keeps gaps of every size in stock for later pieces to fill exactly.
 """
 
-import os
 from collections import defaultdict
-from collections.abc import Callable
-from functools import lru_cache, partial
-from itertools import product
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketlens.llm.batches import ship_library, split_rows
 from marketlens.llm.documents import attach, scratch_name, text_bytes
-from marketlens.llm.tokens import TOKEN, WordCache, packed, share_vocabulary
+from marketlens.llm.text_encoder import text_encoder
+from marketlens.llm.tokens import TOKEN, packed, share_vocabulary
 from marketlens.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -125,25 +122,3 @@ def _pieces(text: bytes, vocabulary: Broadcast, end: bytes, capacity: int) -> li
     ids = np.frombuffer(text_encoder(vocabulary.value)(text) + end, TOKEN)
     parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
     return [(piece, piece * capacity, len(part), part.tobytes()) for piece, part in enumerate(parts)]
-
-
-@lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
-    """A function from a text to its packed ids under a ``tokenizers`` definition. It lives as long as the worker.
-
-    A tokenizer that drops white space and never joins across it is applied word by word, through a cache.
-    """
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> list[int]:
-        return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
-
-    trials = product([b"Word", b"12", b"?!"], [b" ", b"\t", b"\n", b"\v", b"\f", b"\r", b"  "], [b"word", b"3", b"'s"])
-    if all(encode(left + space + right) == encode(left) + encode(right) for left, space, right in trials):
-        words = WordCache(encode)
-        return lambda text: words.encode(text.split())
-    return lambda text: packed(encode(text))

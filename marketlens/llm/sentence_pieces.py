@@ -7,7 +7,7 @@ batch of results is compared with the ``sentencepiece`` library's, which also no
 
 import re
 from collections import Counter
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -68,7 +68,7 @@ class PieceModel:
         self._byte_ids = [number for number in range(len(library)) if library.is_byte(number)]
         self._begin, self._end = packed([library.bos_id()]), packed([library.eos_id()])
         self._word_pattern = _word_pattern(list(self._ids))
-        self._words = WordCache(self._word_ids)
+        self._words = WordCache(partial(map, self._word_ids))
 
     def encode(self, data: list[bytes]) -> list[bytes]:
         texts = [text.decode(errors="replace") for text in data]

@@ -5,7 +5,8 @@ memory. ``numpy.frombuffer(ids, TOKEN)`` reads it without a copy.
 """
 
 import os
-from collections.abc import Callable, Hashable, Iterable
+import struct
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,8 +19,8 @@ _CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 40
 
 
-def packed(ids: Iterable[int]) -> bytes:
-    return np.asarray(ids, TOKEN).tobytes()
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,23 +40,28 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(bytes(content))
 
 
-class WordCache(dict):
+class WordCache:
     """The packed ids of words, computed on first use. Most words of a corpus are repeats, so this saves most work."""
 
-    def __init__(self, encode_word: Callable[[Hashable], Iterable[int]], capacity: int = _CACHED_WORDS):
-        super().__init__()
-        self._encode_word = encode_word
+    def __init__(self, encode_words: Callable[[list], Iterable[list[int]]], capacity: int = _CACHED_WORDS):
+        self._encode_words = encode_words
         self._capacity = capacity
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = packed(self._encode_word(word))
-        if len(self) >= self._capacity:
+        self._known: dict[str | bytes, bytes] = {}
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def encode(self, words: list[str] | list[bytes]) -> bytes:
+        """The ids of all ``words`` in turn. Those that are new are encoded in one call."""
+        found = list(map(self._known.get, words))
+        gaps = [at for at, ids in enumerate(found) if ids is None]
+        new_words = list({words[at] for at in gaps})
+        new = dict(zip(new_words, map(packed, self._encode_words(new_words))))
+        for at in gaps:
+            found[at] = new[words[at]]
+        self._known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_WORD)
+        if len(self._known) > self._capacity:
             # Frequent words are met early, so it is the newer entries that make room.
-            for _ in range(self._capacity // 4 + 1):
-                self.popitem()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-    def encode(self, words: Iterable[str | bytes]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
+                self._known.popitem()
+        return b"".join(found)

@@ -12,11 +12,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketlens.llm import queries
-from marketlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares, text_encoder
+from marketlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
+from marketlens.llm.text_encoder import text_encoder
 from marketlens.llm.tokens import WordCache, packed, vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
+TRICKY = [*" \t\n\x0b\x0c\r\x1c\x85\xa0'sS.,AIΣİ\u0301\u0307", "J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_path() -> str:
@@ -86,7 +89,7 @@ def test_encoding_equals_the_tokenizer_on_any_text(name):
     tokenizer, encode = Tokenizer.from_file(vocabulary_path(name)), text_encoder(Path(vocabulary_path(name)).read_bytes())
 
     @settings(deadline=None, database=None, max_examples=500)
-    @given(st.text(st.sampled_from(" \t\n\x0b\x0c\r\x1c\x85\xa0's.AΣ́") | st.characters(codec="utf-8")))
+    @given(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))
     def agrees(text):
         assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -94,5 +97,5 @@ def test_encoding_equals_the_tokenizer_on_any_text(name):
 
 
 def test_the_word_cache_stays_bounded():
-    cache = WordCache(lambda word: [int(word)], capacity=8)
-    assert cache.encode(map(str, range(100))) == np.arange(100, dtype="<u4").tobytes() and len(cache) <= 8
+    cache = WordCache(lambda words: [[int(word)] for word in words], capacity=8)
+    assert cache.encode(list(map(str, range(100)))) == np.arange(100, dtype="<u4").tobytes() and len(cache) <= 8
