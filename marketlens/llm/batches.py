@@ -67,8 +67,10 @@ def row_function(compute: Callable, return_type: str) -> Callable[..., Column]:
     return batch_function(lambda *columns: map(compute, *columns), return_type)
 
 
-def split_rows(rows: DataFrame, data: Column, keep: list, split: Callable[[bytes], list[tuple]], fields: str) -> DataFrame:
-    """One row of ``fields`` for each tuple that ``split`` makes of the binary ``data``, after the columns to ``keep``."""
+def split_rows(
+    rows: DataFrame, data: Column, keep: list[Column | str], split: Callable[[bytes], list[tuple]], fields: str
+) -> DataFrame:
+    """The columns to ``keep`` and the ``fields``, once for each tuple that ``split`` makes of the binary ``data``."""
     ship_library(rows.sparkSession)
     part_type = StructType.fromDDL(fields)
     arrow_type, name = to_arrow_type(part_type), scratch_name()
@@ -78,7 +80,8 @@ def split_rows(rows: DataFrame, data: Column, keep: list, split: Callable[[bytes
             for part in slices(batch[name]):
                 made = pa.array([split(value) for value in batch[name][part].to_pylist()], pa.list_(arrow_type))
                 kept = batch[part].drop_columns(name).take(made.value_parent_indices())
-                yield pa.record_batch([*kept.columns, *made.flatten().flatten()], [*kept.schema.names, *part_type.names])
+                columns = [*kept.columns, *made.flatten().flatten()]
+                yield pa.record_batch(columns, [*kept.schema.names, *part_type.names])
 
     narrow = rows.select(*keep, data.alias(name))
     return narrow.mapInArrow(over_slices, StructType([*narrow.schema.fields[:-1], *part_type.fields]))

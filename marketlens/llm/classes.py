@@ -9,7 +9,7 @@ from marketlens.operators.groups import salt, with_group_aggregate
 
 
 def with_parts(rows: DataFrame, group: Sequence[str], spread_by: str, part_rows: int) -> DataFrame:
-    """Split each group into as many ``parts`` as leave about ``part_rows`` rows in each, and give every row its ``part``."""
+    """Split each group into ``parts`` of about ``part_rows`` rows, and give every row its ``part``."""
     sized = with_group_aggregate(rows, group, "_size", F.sum, F.lit(1), spread_by)
     counted = sized.withColumn("parts", F.ceil(F.col("_size") / part_rows))
     return counted.withColumn("part", F.expr(f"pmod(xxhash64({spread_by}), parts)")).drop("_size")

@@ -19,7 +19,7 @@ from marketlens.llm.batches import ship_library
 from marketlens.llm.classes import with_classes, with_parts
 from marketlens.llm.documents import attach, row_key
 from marketlens.llm.naming import with_names
-from marketlens.llm.quantisation import Quantiser, fit_quantiser, unit_vectors
+from marketlens.llm.quantisation import fit_quantiser, unit_vectors
 from marketlens.operators.components import connected_components
 from marketlens.session import cut_lineage
 
@@ -73,7 +73,7 @@ def mark_embedding_duplicates(
 
 
 def _search(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, part_rows: int) -> DataFrame:
-    """Rows of a ``node``, some of its ``n_links`` to the rows of other nodes, and a ``root`` that it is connected to."""
+    """Rows of a ``node``, some of its ``n_links`` to the rows of other nodes, and a ``root`` it is connected to."""
     labels = nodes.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
     count, largest_label, width = labels.agg(F.sum("n"), F.max("n"), F.max("width")).first()
     if not count:
@@ -108,7 +108,8 @@ def _tiles(coded: DataFrame, part_rows: int, n_shards: int) -> DataFrame:
     tiles = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     tile = F.xxhash64(*bucket, "low", "high")
-    return tiles.withColumn("shard", F.when(F.col("parts") > 1, tile).otherwise(F.pmod(tile, n_shards))).drop("other", "parts")
+    shard = F.when(F.col("parts") > 1, tile).otherwise(F.pmod(tile, n_shards))
+    return tiles.withColumn("shard", shard).drop("other", "parts")
 
 
 def _rerank(shard: pa.Table, width: int, min_cosine: float) -> pa.Table:

@@ -78,6 +78,6 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
         "key", "(width + 1) div 2 AS width", "index div 2 AS pair", "index % 2 = 0 AS leads", "name", "repeats"
     )
     return halved.groupBy("key", "width", F.col("pair").alias("index")).agg(
-        F.expr("struct(max(name) FILTER (WHERE leads) AS first, max(name) FILTER (WHERE NOT leads) AS second) AS symbol"),
+        F.expr("struct(max(if(leads, name, NULL)) AS first, max(if(leads, NULL, name)) AS second) AS symbol"),
         F.expr("sum(repeats) FILTER (WHERE leads) AS repeats"),
     )

@@ -2,8 +2,8 @@
 
 See Broder, "On the Resemblance and Containment of Documents", 1997. A notice is a tiny part of its document, so their
 Jaccard similarity says nothing. Texts are therefore cut into overlapping windows of about the notice's size. A window
-that contains the notice has a similarity with it that is bounded below, and the number of bands follows from that bound.
-Nothing is shuffled: the index holds the templates alone and travels with the tasks.
+that contains the notice has a similarity with it that is bounded below, and the number of bands follows from that
+bound. Nothing is shuffled: the index holds the templates alone and travels with the tasks.
 """
 
 import math
@@ -75,7 +75,12 @@ class NoticeScanner:
     """The templates, indexed in classes of similar length so that each class gets windows of its own size."""
 
     def __init__(
-        self, notices: Sequence[tuple[str, str]], shingle_words: int, containment: float, miss_chance: float, band_rows: int
+        self,
+        notices: Sequence[tuple[str, str]],
+        shingle_words: int,
+        containment: float,
+        miss_chance: float,
+        band_rows: int,
     ):
         classes = defaultdict(list)
         for number, (name, wording) in enumerate(notices):
@@ -138,7 +143,7 @@ class _BandIndex:
         return ((document[block], start[block], self._templates[template]) for block, template in sorted(collisions))
 
     def verify(self, text: list[str], start: int, template: _Template) -> list[_Match]:
-        """The match of ``template`` in the window that begins at word ``start``, if the words themselves bear it out."""
+        """The match of ``template`` in the window from word ``start``, if the words themselves bear it out."""
         window = _shingles(text[start : start + 2 * self._stride + self._width - 1], self._width)
         places = {shingle: at for at, shingle in enumerate(window, start) if shingle in template.shingles}
         if len(places) < template.needed:

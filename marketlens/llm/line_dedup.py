@@ -1,7 +1,7 @@
 """Substring deduplication by hashing lines or paragraphs.
 
-Units are normalised and hashed, their digests are grouped across the corpus, and all but the earliest occurrence of each
-are cut. Only digests and offsets are grouped. The texts move once, to meet the list of their repeats.
+Units are normalised and hashed, their digests are grouped across the corpus, and all but the earliest occurrence of
+each are cut. Only digests and offsets are grouped. The texts move once, to meet the list of their repeats.
 
 A passage that is pasted into the middle of a line gives that line a digest of its own. So stretches of words are units
 too. The words themselves decide where stretches start, so every copy of a passage has the same ones.
@@ -97,7 +97,7 @@ def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[t
 
 
 def _stretches(text: str, size: int) -> Iterator[tuple[int, int, bytes]]:
-    """Stretches of ``size`` words, of which one starts within any ``size`` consecutive words, with their normal forms."""
+    """The start, end and normal form of stretches of ``size`` words. One starts among any ``size`` words in a row."""
     words = text.split()
     if len(words) < size:
         return

@@ -1,7 +1,7 @@
 """Binary codes for unit vectors by iterative quantisation, cut into the substrings of a multi-index table.
 
-See Gong and Lazebnik, "Iterative Quantization", 2011, and Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with
-Multi-Index Hashing", 2012.
+See Gong and Lazebnik, "Iterative Quantization", 2011, and Norouzi, Punjani and Fleet, "Fast Search in Hamming Space
+with Multi-Index Hashing", 2012.
 """
 
 import math
@@ -29,7 +29,8 @@ class Quantiser:
 
     def substrings(self, units: np.ndarray) -> np.ndarray:
         """Each code as one integer per table. Codes that differ in fewer bits than there are tables share one."""
-        return self.bits(units).reshape(len(units), self.tables, self.substring_bits) @ (1 << np.arange(self.substring_bits))
+        by_table = self.bits(units).reshape(len(units), self.tables, self.substring_bits)
+        return by_table @ (1 << np.arange(self.substring_bits))
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -39,7 +40,7 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Alternate between the nearest corners of the hypercube and the rotation that brings the points closest to them."""
+    """Alternate between the points' nearest corners of the hypercube and the rotation that brings them closest."""
     rotation, _ = np.linalg.qr(random.standard_normal((points.shape[1],) * 2))
     for _ in range(_ITERATIONS):
         left, _, right = np.linalg.svd(points.T @ np.copysign(1, points @ rotation))
@@ -48,7 +49,7 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 
 def fit_quantiser(sample: np.ndarray, min_cosine: float, recall: float, substring_bits: int) -> Quantiser:
-    """Codes for vectors like the unit vectors in ``sample``, with tables enough to find ``recall`` of the hardest links.
+    """Codes for unit vectors like those in ``sample``, with tables enough to find ``recall`` of the hardest links.
 
     One rotation gives a bit per principal component, so longer codes take several, learned from different starts. The
     tables are counted on trial pairs at exactly ``min_cosine``, and the substrings are shortened if they fall short.

@@ -94,7 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, and describe each from the record that is read back.
 
-    A response is measured on its payload. A revisit has none, but states the length and digest of the one it stands for.
+    A response is measured on its payload. A revisit has none, but states the length and digest of the one it stands
+    for.
     """
     folder = f"{new_work_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, PAGES), folder, CAPTURED_AT)

@@ -38,7 +38,7 @@ class SuffixSorter:
         self._sample_ranks = sample.ranks()
 
     def buckets(self, positions: np.ndarray, bucket_size: int = 1 << 16) -> Iterator[np.ndarray]:
-        """Indices into ``positions`` in suffix order, a bucket at a time. Suffixes that share 8 bytes share a bucket."""
+        """Indices into ``positions`` in suffix order, a bucket at a time. Suffixes with 8 equal bytes stay together."""
         leading = self._words[positions].astype(np.uint64)
         drawn = np.sort(leading[:: max(1, bucket_size // _SAMPLES_PER_SPLITTER)])
         splitters = np.unique(drawn[_SAMPLES_PER_SPLITTER::_SAMPLES_PER_SPLITTER])

@@ -17,7 +17,7 @@ _ACCENTS = [b"\xcc", b"\xcd"]
 
 _TRIALS = [
     b"".join(parts)
-    for parts in product([b"Word", b"12", b"?!"], [b" ", b"\t", b"\n", b"\v", b"\f", b"\r", b"  ", b".", b","], [b"a", b"3", b"'s"])
+    for parts in product([b"Word", b"12", b"?!"], b" |\t|\n|\v|\f|\r|  |.|,".split(b"|"), [b"a", b"3", b"'s"])
 ]
 
 
@@ -47,7 +47,7 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
 
 
 def _plain_words(text: bytes, delicate: list[bytes]) -> list[bytes]:
-    """The words of a text, in few distinct forms: in lower case and apart from stops, unless it holds anything ``delicate``."""
+    """A text's words in few forms: in lower case and apart from stops, unless it holds anything ``delicate``."""
     lowered = text.lower()
     if any(part in lowered for part in delicate):
         return text.split()
@@ -56,7 +56,8 @@ def _plain_words(text: bytes, delicate: list[bytes]) -> list[bytes]:
 
 def _pieces(tokenizer: Tokenizer, texts: list[bytes]) -> list[str]:
     """What the tokenizer's model is given for the texts in turn."""
-    normal = [tokenizer.normalizer.normalize_str(text.decode()) if tokenizer.normalizer else text.decode() for text in texts]
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    normal = [normalise(text.decode()) for text in texts]
     if tokenizer.pre_tokenizer is None:
         return normal
     return [piece for text in normal for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]

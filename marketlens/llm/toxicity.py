@@ -1,7 +1,8 @@
 """A toxicity classifier that is trained not to react to who is mentioned.
 
-Abuse often names the group it is aimed at, so a plain classifier learns that naming a group is toxic. Here each identity
-term in a labelled sentence is swapped for the others of its kind, and any change of score that this causes is penalised.
+Abuse often names the group it is aimed at, so a plain classifier learns that naming a group is toxic. Here each
+identity term in a labelled sentence is swapped for the others of its kind, and any change of score that this causes is
+penalised.
 
 Spark draws the labelled sample, selects features, makes the swaps and scores the corpus. Only the sample's selected
 features and the summed effects of the swaps are collected for the fit.
@@ -56,7 +57,7 @@ _VARIANCE_RANGE = (1e-3, 1e3)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model over the rates of words and stems. A long text scores as its worst passage, so nothing is diluted."""
+    """A linear model over the rates of words and stems. A long text scores as its worst passage."""
 
     weights: dict[str, float]
     bias: float
@@ -89,7 +90,8 @@ def fit_toxicity(
     """Train on at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
     The model has the ``max_features`` words and stems that tell the labels apart best, and the weaker that evidence the
-    more a weight is held to zero. ``fairness`` weighs the mean squared change of logit under a swap against the mean loss.
+    more a weight is held to zero. ``fairness`` weighs the mean squared change of logit under a swap against the mean
+    loss.
 
     Labels with a null id or value, or without a document, are ignored. A text that is labelled several times, under one
     id or many, is one example with the mean label. Without any example every text scores 0.5.
@@ -120,7 +122,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """The unchanged rows for which ``score_toxicity`` predicts 0."""
     return docs.where(model.score(text_column) < threshold)
 
@@ -138,7 +142,8 @@ def _values(found: list[str], wanted: dict) -> dict[str, float]:
 
 def _sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Distinct texts with their labels. The limit bounds what is broadcast, so the corpus is not shuffled."""
-    known = labels.groupBy("id").agg(F.avg("label").alias("label")).join(texts.select("id").distinct(), "id", "left_semi")
+    by_id = labels.groupBy("id").agg(F.avg("label").alias("label"))
+    known = by_id.join(texts.select("id").distinct(), "id", "left_semi")
     drawn = known.orderBy(F.xxhash64("id"), "id").limit(size)
     return cut_lineage(texts.join(F.broadcast(drawn), "id").groupBy("data").agg(F.avg("label").alias("label")))
 
@@ -153,7 +158,7 @@ def _strongest_evidence(sample: DataFrame, count: int) -> dict[str, float]:
         return {}
     counted = row_function(lambda text: _counts(words(text.decode(errors="replace"))), "map<string, int>")
     uses = sample.select("label", F.explode(counted("data")).alias("feature", "n")).groupBy("feature")
-    totals = uses.agg(F.count("*").alias("texts"), F.expr("sum(sqrt(n)) AS uses"), F.expr("sum(label * sqrt(n)) AS toxic"))
+    totals = uses.agg(*map(F.expr, ["count(*) AS texts", "sum(sqrt(n)) AS uses", "sum(label * sqrt(n)) AS toxic"]))
     sides = [(F.col("toxic"), toxic_share), (F.col("uses") - F.col("toxic"), 1 - toxic_share)]
     statistic = 2 * sum(F.zeroifnull(own * F.log(own / (F.col("uses") * share))) for own, share in sides)
     rated = totals.where("texts > 1").select("feature", F.round(statistic, 6).alias("evidence"))
@@ -162,7 +167,8 @@ def _strongest_evidence(sample: DataFrame, count: int) -> dict[str, float]:
 
 def _examples(sample: DataFrame, numbers: dict[str, int], size: int) -> Examples:
     def entries(text: bytes) -> list[tuple[int, float]]:
-        return [(numbers[name], value) for name, value in _values(words(text.decode(errors="replace")), numbers).items()]
+        values = _values(words(text.decode(errors="replace")), numbers)
+        return [(numbers[name], value) for name, value in values.items()]
 
     encode = row_function(entries, "array<struct<feature: int, value: float>>")
     encoded = sample.select(F.xxhash64("data").alias("draw"), "label", encode("data").alias("entries"))

@@ -1,8 +1,8 @@
 """Read WARC archives in parallel byte ranges, with record boundaries verified by their chain.
 
-A task that starts in the middle of a file can search for the bytes that begin a record, but a payload may hold them too,
-even a whole archive. Only the chain tells them apart: each record's length names its successor, and the true records are
-those that can be reached from the start of the file.
+A task that starts in the middle of a file can search for the bytes that begin a record, but a payload may hold them
+too, even a whole archive. Only the chain tells them apart: each record's length names its successor, and the true
+records are those that can be reached from the start of the file.
 
 1. Each split's task finds every candidate and its successor, and follows them to where they leave the split.
 2. Pointer jumping over those exits marks what the file's start reaches, in steps logarithmic in its number of splits.
@@ -105,7 +105,8 @@ def _map_splits(splits: DataFrame, work, schema: str, split_bytes: int, *argumen
 
 def _scan(archive: "_Archive", start: int, end: int) -> list[tuple]:
     """Each candidate of a split with its ``exit``: the last offset that it leads to through the split's candidates."""
-    found = {at: record.successor for at in archive.magic_offsets(start, end) if (record := archive.record_at(at, False))}
+    parsed = ((at, archive.record_at(at, with_block=False)) for at in archive.magic_offsets(start, end))
+    found = {at: record.successor for at, record in parsed if record}
     offsets, successors = np.array(list(found), np.int64), np.array(list(found.values()), np.int64)
     last = np.where(np.isin(successors, offsets), np.searchsorted(offsets, successors), np.arange(len(offsets)))
     while not np.array_equal(further := last[last], last):
@@ -136,7 +137,8 @@ class _Archive(NamedTuple):
 
     def magic_offsets(self, start: int, end: int) -> list[int]:
         self.stream.seek(start)
-        matches = (_GZIP_MEMBER if self.compressed else _VERSION_LINE).finditer(self.stream.read(end - start + _LONGEST_MAGIC))
+        magic = _GZIP_MEMBER if self.compressed else _VERSION_LINE
+        matches = magic.finditer(self.stream.read(end - start + _LONGEST_MAGIC))
         return [start + match.start() for match in matches if start + match.start() < end]
 
     def record_at(self, offset: int, with_block: bool) -> _Record | None:

@@ -40,7 +40,7 @@ def write_warc(
     Only digests are grouped. The pages are not shuffled either, unless over ``broadcast_rows`` of them are revisits.
     """
     html = F.coalesce(html_column, F.lit(""))
-    captures = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), html.alias("html"))
+    captures = pages.select(F.col(id_column).cast("long"), url_column, html).toDF("id", "url", "html")
     captures = captures.withColumns({"digest": F.sha2("html", 256), "size": F.octet_length("html")})
     key = document_key("id", "html")
 

@@ -51,7 +51,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, common
     draw = np.random.default_rng(1)
     units = unit_vectors(draw.standard_normal((2000, 64)) + common_direction)
     vectors = np.vstack([units, turned(units[:1000], 0.9301, draw), turned(units[1000:], 0.9299, draw)])
-    marked = mark_embedding_duplicates(table(spark, [(*row, 0) for row in enumerate(vectors.tolist())]), sample_rows=1500)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    marked = mark_embedding_duplicates(table(spark, rows), sample_rows=1500)
     found = np.array([row.n_links for row in marked.sort("vec_id").collect()])
     true = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum() >= 1900
@@ -59,7 +60,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark, common
 
 def test_odd_rows_and_clashing_columns(spark):
     east, nan, inf = [1.0, 0.0], math.nan, math.inf
-    lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 0.0]]
+    lonely = [*unusable, [1.0, 0.0, 0.0], [-1.0, 0.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(lonely)]
     rows += [(30, east, None), (31, east, None), (32, east, 2), (None, None, None)]
     chain = [(3, east, 1), (3, east, 1), (None, [1e300, 0.0], 1), (4, [0.95, 0.3], 1), (2, [8e-300, 6e-300], 1)]

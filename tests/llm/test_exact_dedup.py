@@ -22,7 +22,8 @@ def by_equality(rows):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.exact_duplicates(spark, sample_dir).toArrow(), queries.EXACT_DUPLICATES_SQL, Path(sample_dir))
+    result = queries.exact_duplicates(spark, sample_dir).toArrow()
+    assert_matches_sql(result, queries.EXACT_DUPLICATES_SQL, Path(sample_dir))
 
 
 def test_prefixes_reorderings_and_block_borders_are_told_apart(spark):
@@ -45,7 +46,8 @@ def test_repeated_rows_of_several_blocks_each_count(spark):
 
 
 def test_dropping_leaves_one_row_per_text(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a"), (3, "a"), (3, "a"), (None, "b"), (None, "b"), (4, None), (2, "")]))
+    rows = [(1, "a"), (3, "a"), (3, "a"), (None, "b"), (None, "b"), (4, None), (2, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(3, "a"), (None, "b"), (4, None)])

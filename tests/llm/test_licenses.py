@@ -42,7 +42,8 @@ def test_passages_at_the_threshold_are_found_and_those_below_it_are_not(n_shingl
     notice, draw = prose(0, n_shingles + 4).split(), random.Random(0)
 
     def hits(n_words):
-        texts = [f"{prose(n, draw.randrange(700))} {' '.join(notice[:n_words])} {prose(-n, 700)}" for n in range(1, 201)]
+        passage = " ".join(notice[:n_words])
+        texts = [f"{prose(n, draw.randrange(700))} {passage} {prose(-n, 700)}" for n in range(1, 201)]
         return sum(map(len, scan(texts, [("made-up", " ".join(notice))])))
 
     assert hits(n_shingles * 4 // 5 + 4) >= 198
@@ -64,7 +65,7 @@ def test_the_bands_keep_their_promise():
 def test_odd_rows_and_clashing_columns(spark):
     licensed = [(None, "İ all RIGHTS, reserved")] * 2 + [(1, f"{prose(1, 300_000)} All rights reserved.")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, ODD_ROWS + licensed)))
-    wanted = [(doc_id, []) for doc_id, _ in ODD_ROWS] + [(row[0], ["LicenseRef-All-Rights-Reserved"]) for row in licensed]
+    wanted = [(row[0], ["LicenseRef-All-Rights-Reserved"] * (row in licensed)) for row in ODD_ROWS + licensed]
     assert_same_rows(scanned.select("doc_id", "licenses"), wanted)
     assert_passes_through(scanned, ["licenses", "matches"])
 

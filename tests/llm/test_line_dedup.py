@@ -41,7 +41,8 @@ def test_the_offsets_of_the_query_lead_back_to_the_originals(spark, sample_dir,
 
 def test_case_spacing_and_unicode_form_do_not_hide_a_repeat(spark):
     disguised = "  " + PASSAGE.upper().replace(" ", " \t").replace("É", "É") + "\r\n"
-    [_, later] = remove_repeated_units(documents(spark, [(1, f"intro\n{PASSAGE}"), (2, f"é\n{disguised}end")])).sort("doc_id").collect()
+    docs = documents(spark, [(1, f"intro\n{PASSAGE}"), (2, f"é\n{disguised}end")])
+    [_, later] = remove_repeated_units(docs).sort("doc_id").collect()
     assert (later.text, [tuple(span) for span in later.removed]) == ("é\nend", [(2, 2 + len(disguised), 1, 6)])
 
 
@@ -54,7 +55,7 @@ def test_short_lines_only_go_as_part_of_a_long_run(spark):
 
 def test_a_long_passage_goes_wherever_in_a_line_it_stands(spark):
     passages = [prose(number, 49).split() for number in range(100)]
-    hosts = [(prose(1000 + number, number % 60) + " ", " " + prose(2000 + number, number % 70)) for number in range(200)]
+    hosts = [(prose(1000 + n, n % 60) + " ", " " + prose(2000 + n, n % 70)) for n in range(200)]
     rows = [(number, " ".join(passages[number % 100]).join(host)) for number, host in enumerate(hosts)]
     for row in remove_repeated_units(documents(spark, rows)).collect():
         (before, after), lost = hosts[row.doc_id], len(rows[row.doc_id][1].split()) - len(row.text.split())
@@ -64,7 +65,8 @@ def test_a_long_passage_goes_wherever_in_a_line_it_stands(spark):
 
 def test_paragraphs_match_however_they_are_wrapped_and_the_rank_decides(spark):
     rows = [(1, f"first\n\n{PASSAGE}\n \nlast"), (2, PASSAGE.replace(" ", "\n", 5)), (3, PASSAGE)]
-    cleaned = remove_repeated_units(documents(spark, rows), unit="paragraph", stretch_words=None, rank=F.expr("-nullif(doc_id, 3)"))
+    rank = F.expr("-nullif(doc_id, 3)")
+    cleaned = remove_repeated_units(documents(spark, rows), unit="paragraph", stretch_words=None, rank=rank)
     assert_same_rows(cleaned.select("doc_id", "text"), [(1, "first\n\nlast"), rows[1], (3, "")])
 
 

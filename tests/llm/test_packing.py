@@ -86,7 +86,8 @@ def test_each_placement_gives_the_least_sum_of_squares():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizer_on_any_text(name):
-    tokenizer, encode = Tokenizer.from_file(vocabulary_path(name)), text_encoder(Path(vocabulary_path(name)).read_bytes())
+    path = vocabulary_path(name)
+    tokenizer, encode = Tokenizer.from_file(path), text_encoder(Path(path).read_bytes())
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))

@@ -14,7 +14,13 @@ PASSAGE, ESSAY = prose(20, 60), prose(21, 5000)
 # Made up for the test: rude and polite texts, copies, a near copy, and two texts that share a passage.
 RUDE = [(number, f"{prose(number + 50, 20)} idiot") for number in range(20)]
 POLITE = [(number, prose(number + 50, 20)) for number in range(20, 80)]
-PLANTED = [(80, ESSAY), (81, ESSAY), (82, f"{ESSAY} more"), (83, f"{prose(22, 200)}\n{PASSAGE}"), (84, f"{PASSAGE}\n{prose(23, 200)}")]
+PLANTED = [
+    (80, ESSAY),
+    (81, ESSAY),
+    (82, f"{ESSAY} more"),
+    (83, f"{prose(22, 200)}\n{PASSAGE}"),
+    (84, f"{PASSAGE}\n{prose(23, 200)}"),
+]
 
 
 def write_folder(spark, folder, rows) -> str:

@@ -49,8 +49,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_dropping_leaves_one_row_per_component(spark):
     text = prose(1, 5000)
-    rows = [(2, text), (2, text), (2, f"{text} more"), (None, f"{text} end"), (5, text.title().replace("É", "é")), (9, "own")]
-    kept = drop_near_duplicates(documents(spark, rows[:4] + rows[5:]))
+    rows = [(2, text), (2, text), (2, f"{text} more"), (None, f"{text} end"), (9, "own")]
+    kept = drop_near_duplicates(documents(spark, rows))
     assert sorted(row.doc_id for row in kept.collect()) == [2, 9]
 
 

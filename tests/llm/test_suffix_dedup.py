@@ -15,6 +15,8 @@ from marketlens.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, with_clashing_columns
 
+REPETITIVE = [b"\x00", b"\xff", b"ab", b"\x00" * 70, b"ab" * 40, b"abc" * 31]
+
 
 def by_all_windows(rows, window):
     texts, least = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
@@ -76,7 +78,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\x00", b"\xff", b"ab", b"\x00" * 70, b"ab" * 40, b"abc" * 31]), min_size=1, max_size=12))
+@given(st.lists(st.sampled_from(REPETITIVE), min_size=1, max_size=12))
 def test_the_buckets_in_turn_are_the_suffix_array(parts):
     text = b"".join(parts)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), bucket_size=64)

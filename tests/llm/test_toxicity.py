@@ -20,7 +20,8 @@ def labels(spark, rows):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = data_root / "sf0.1"
-    scored = queries.toxicity_scores(spark, str(folder)).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", "left")
+    truth = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = queries.toxicity_scores(spark, str(folder)).join(truth, "doc_id", "left")
     rows = scored.collect()
     assert len(rows) == spark.read.parquet(f"{folder}/documents.parquet").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
@@ -39,7 +40,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
 
 def test_swaps_clear_neutral_mentions_and_keep_insults(spark):
     # Sentences made up for the test. One group is named only in abuse, and others only in harmless remarks.
-    insults, places = ["idiots", "morons", "losers", "fools", "clowns"], ["town", "school", "street", "office", "market"]
+    insults = ["idiots", "morons", "losers", "fools", "clowns"]
+    places = ["town", "school", "street", "office", "market"]
     abuse = [f"The immigrants in our {place} are {insult}." for insult, place in product(insults, places)]
     remarks = [
         f"The {group} in our {place} are {trait}."

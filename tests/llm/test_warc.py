@@ -19,10 +19,11 @@ WHEN = datetime(2024, 1, 2, 3, 4, 5)
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\ncontent-length: %d" % len(block)
+    return b"%s\r\n\r\n%s\r\n\r\n" % (head, block)
 
 
-# A whole archive inside a payload, a record that ends just where its host does, and records that are cut off or too long.
+# An archive inside a payload, a record that ends just where its host does, and records that are cut off or too long.
 DECOYS = [
     record(b"inner") * 30,
     record(b"ends with its host")[:-4],
@@ -33,7 +34,8 @@ DECOYS = [
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.archived_pages(spark, sample_dir).toArrow(), queries.ARCHIVED_PAGES_SQL, Path(sample_dir))
+    result = queries.archived_pages(spark, sample_dir).toArrow()
+    assert_matches_sql(result, queries.ARCHIVED_PAGES_SQL, Path(sample_dir))
 
 
 def test_the_query_matches_its_sql_on_odd_pages(spark, tmp_path):
@@ -51,7 +53,8 @@ def test_a_revisit_has_no_payload_and_names_its_response(spark, tmp_path, broadc
     write_warc(with_clashing_columns(pages), folder, WHEN, broadcast_rows=broadcast_rows)
     response, revisit = read_warc(spark, folder).sort("record_type").collect()
     assert (response.target_uri, response.payload) == ("http://example.com/a%20b", html.encode())
-    assert (revisit.target_uri, revisit.payload, revisit.headers["warc-refers-to"]) == ("about:blank", b"", response.record_id)
+    assert (revisit.target_uri, revisit.payload) == ("about:blank", b"")
+    assert revisit.headers["warc-refers-to"] == response.record_id
     assert revisit.headers["warc-payload-digest"] == f"sha256:{hashlib.sha256(html.encode()).hexdigest()}"
     assert revisit.headers["warc-date"] == "2024-01-02T03:04:05Z" and revisit.record_id != response.record_id
 
