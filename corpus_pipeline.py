@@ -38,7 +38,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Cut the lines that occurred earlier, and recount ``n_chars`` where any went. Every row stays, even if emptied."""
     cleaned = remove_repeated_units(docs.select("doc_id", "text", F.struct("*").alias("row")))
     shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to shared storage and read again."""
+    """Apply all stages to the folder's documents. Each result is written to shared storage as Parquet and reread."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir))
