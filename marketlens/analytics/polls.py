@@ -1,14 +1,15 @@
 """What the market log shows within a day. One coin may hold a large share of its rows, so none is grouped whole."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import POLL_MINUTES, poll_start
+from marketlens.functions.times import POLL_MINUTES, as_utc, poll_start
 from marketlens.models import staging
 from marketlens.models.performance import dominance
 from marketlens.operators.asof import join_as_of
+from marketlens.operators.merge import join_null_safe
 from marketlens.operators.top import least_first, top, top_per_group
 
 # Sketches of 2^14 entries count exactly up to that size, and beyond it with a standard error of 0.8%.
@@ -31,6 +32,25 @@ def history_universe(market_log: DataFrame, count: int = 5) -> DataFrame:
     return top(ids, least_first("coin_id"), count).select("position", "coin_id")
 
 
+def history_requests(market_log: DataFrame, price_history: DataFrame, run_at: datetime, days: int = 90) -> DataFrame:
+    """Each logged coin's place in ``history_universe``, and how many of the ``days`` before ``run_at`` lack a price."""
+    today = as_utc(run_at).date()
+    first, last = F.lit(today - timedelta(days=days)), F.lit(today - timedelta(days=1))
+    priced = staging.clean_price_history(price_history).groupBy("coin_id").agg(
+        F.max("price_date").alias("last_price_date"),
+        F.collect_list(F.when(F.col("price_date").between(first, last), F.col("price_date"))).alias("priced_days"),
+    )
+    missing = F.array_except(F.sequence(first, last), F.coalesce("priced_days", F.array()))
+    coins = market_log.selectExpr("id AS coin_id").distinct().join(priced, "coin_id", "left")
+    return join_null_safe(coins, history_universe(market_log), ["coin_id"], "left").select(
+        "coin_id",
+        F.col("position").alias("request_position"),
+        F.size(missing).cast("bigint").alias("missing_days"),
+        F.array_min(missing).alias("first_missing_date"),
+        "last_price_date",
+    )
+
+
 def dominance_history(
     market_log: DataFrame, global_log: DataFrame, tolerance: timedelta = timedelta(minutes=2 * POLL_MINUTES)
 ) -> DataFrame:

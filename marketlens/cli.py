@@ -1,8 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or a person to call."""
 
 import argparse
-import importlib
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -10,31 +8,19 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import tables
-from marketlens.plans import loads, maintenance, marts, snapshots
+from marketlens.catalog import folder_queries
+from marketlens.plans import access, loads, maintenance, marts, snapshots
 from marketlens.plans.refresh import STAGES, refresh
 from marketlens.quality.suite import Verdict, check_warehouse
 from marketlens.reports.stored import REPORTS, stored_report
 from marketlens.session import cached, create_session, single_machine_settings
 from marketlens.sources import files
 from marketlens.sources.folder import read_table, table_path
-from marketlens.sources.warehouse import Warehouse
+from marketlens.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from marketlens.streaming.catalog import STREAMS, follow_folder
 
 CHECKS_FAILED = 3
 
-_QUERY_PACKAGES = ("plans", "models", "reports", "quality", "analytics", "streaming", "learning")
-
-
-def folder_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of a ``queries`` module, by name."""
-    modules = [importlib.import_module(f"marketlens.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Start a warehouse from the raw tables and the snapshot in a folder, without copying them."""
@@ -47,7 +33,9 @@ def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> Verdict | None:
     """Do one whole run: load, purge, snapshot, build and test."""
-    return refresh(warehouse.spark, warehouse.root, options.data, options.run_at, options.stop_after)
+    warehouse.create(*tables.RAW_TABLES)
+    limits = {"stop_after": options.stop_after, "fetched_by": options.fetched_by}
+    return refresh(warehouse.spark, warehouse.root, options.data, options.run_at, **limits)
 
 
 def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -56,12 +44,14 @@ def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _snapshot(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Advance the rank snapshot by one run, or rebuild it from the market log."""
+    """Advance the rank snapshot by one run, rebuild it from the market log, or repair it."""
     if options.rebuild:
         snapshots.rebuild_snapshot(warehouse)
-        return
-    with cached(marts.stored_views(warehouse).coins) as coins:
-        snapshots.advance_snapshot(warehouse, coins, options.run_at)
+    elif options.repair:
+        snapshots.repair_snapshot(warehouse)
+    else:
+        with cached(marts.stored_views(warehouse).coins) as coins:
+            snapshots.advance_snapshot(warehouse, coins, options.run_at)
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -87,8 +77,7 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> Verdict:
 
 def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the small folders that appends leave, and print the paths that are no longer used."""
-    for table in maintenance.APPENDED_TABLES:
-        maintenance.consolidate(warehouse, table)
+    maintenance.consolidate(warehouse, *maintenance.APPENDED_TABLES)
     for path in warehouse.unused_paths():
         print(path)
 
@@ -98,6 +87,16 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return stored_report(warehouse, options.name, options.coin)
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Answer SQL that names the stored tables and the views."""
+    return access.answer_sql(warehouse.spark, warehouse.root, options.statement)
+
+
+def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Run any analysis, audit or model on the stored tables, or plan the history requests of a run."""
+    return access.analyse(warehouse.spark, warehouse.root, options.name, options.run_at)
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Follow the files that arrive in a folder."""
     follow_folder(warehouse, options.name, options.data, options.from_responses, options.every).awaitTermination()
@@ -117,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
             "default": datetime.now(timezone.utc),
             "help": "the run time, in UTC unless it has a zone; by default now",
         },
+        "--fetched-by": {"type": datetime.fromisoformat, "help": "leave responses fetched after this to later runs"},
+        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "the buckets of coins in a new warehouse"},
+        "--repair": {"action": "store_true", "help": "mend left-open and overlapping versions, and their mart"},
+        "statement": {"help": "one Spark SQL query"},
         "--stop-after": {"choices": STAGES, "help": "end the run after this stage"},
         "--rebuild": {"action": "store_true", "help": "replace the snapshot; follow with build --full-refresh"},
         "--full-refresh": {"action": "store_true", "help": "rebuild the incremental marts too"},
@@ -133,22 +136,24 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *flags: str, names: Sequence[str] = ()) -> None:
         subparser = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run, warehouse=None)
+        subparser.set_defaults(run=run, warehouse=None, buckets=DEFAULT_BUCKETS)
         if names:
             subparser.add_argument("name", choices=names, metavar="name", help=f"one of {', '.join(names)}")
         for flag in flags:
             subparser.add_argument(flag, **shared[flag])
 
-    command(_adopt, "--warehouse", "--data")
-    command(_refresh, "--warehouse", "--data", "--run-at", "--stop-after")
+    command(_adopt, "--warehouse", "--data", "--buckets")
+    command(_refresh, "--warehouse", "--data", "--run-at", "--fetched-by", "--stop-after", "--buckets")
     command(_upsert, "--warehouse", "--data")
-    command(_snapshot, "--warehouse", "--run-at", "--rebuild")
+    command(_snapshot, "--warehouse", "--run-at", "--rebuild", "--repair")
     command(_build, "--warehouse", "--full-refresh")
     command(_repair, "--warehouse", "--data")
     command(_backfill, "--warehouse", "--first-day", "--last-day")
     command(_check, "--warehouse")
     command(_tidy, "--warehouse")
     command(_report, "--warehouse", "--coin", "--output", names=list(REPORTS))
+    command(_sql, "statement", "--warehouse", "--output")
+    command(_analyse, "--warehouse", "--run-at", "--output", names=access.analysis_names())
     command(_stream, "--warehouse", "--data", "--from-responses", "--every", names=list(STREAMS))
     command(_query, "--data", "--output", names=sorted(folder_queries()))
     return parser
@@ -162,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = single_machine_settings(options.cores) if options.cores else {}
     spark = SparkSession.getActiveSession() or create_session(settings=settings)
 
-    result = options.run(Warehouse(spark, options.warehouse) if options.warehouse else spark, options)
+    result = options.run(Warehouse(spark, options.warehouse, options.buckets) if options.warehouse else spark, options)
     if isinstance(result, DataFrame):
         if options.output:
             result.write.parquet(options.output)

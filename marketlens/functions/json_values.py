@@ -5,7 +5,7 @@ null or ``"12"`` from ``12``. A variant can, but holds numbers with exponents as
 ``from_json``, and the variant of the same text vouches for them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.tables import TIME
@@ -14,14 +14,18 @@ _TEXT_TYPES = ("string", TIME)
 _WIRE_TYPES = {TIME: "string", "int": "decimal(10,0)"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys win in the session's variants, as it does in ``from_json``. Jobs do this first."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant ``name``: the value of the column ``text``, null unless that is exactly one JSON value.
 
     The parser stops after the first value and would overlook anything behind it. So the text is put in an array in
-    front of its own hash, which is reached only if nothing stands in between. The session is switched to let the last
-    of two equal keys win, as it does in ``from_json``.
+    front of its own hash, which is reached only if nothing stands in between. An object with a repeated key is a value
+    only after ``allow_repeated_keys``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
     sealed = rows.withColumn(name, F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"))
     return sealed.withColumn(

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ def with_clusters(
     if rows.isEmpty():
         return rows.withColumn(name, F.lit(0)), []
     points = rows.withColumn("_point", array_to_vector(F.col(features)))
+    if count == 1:
+        return rows.withColumn(name, F.lit(0)), [points.select(Summarizer.mean(points["_point"])).first()[0].toArray()]
     # The block solver fails when there are fewer distinct points than clusters.
     means = KMeans(k=count, featuresCol="_point", predictionCol=name, solver="row", tol=0.005)
     models = []

@@ -1,23 +1,17 @@
-"""How coins move together: the common market factor, near copies, and sectors.
+"""How coins move together: the common market factor, and near copies.
 
 Each coin becomes a vector of its recent daily log returns, centred and of unit length, so that the dot product of two
 vectors is their correlation. All matrices are days by days; none is coins by coins.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.analytics.returns import last_priced_day, recent_returns
-from marketlens.learning.clustering import with_clusters
 from marketlens.operators.similarity import similar_pairs
-from marketlens.operators.vectors import dot, principal_axes, scaled_to_unit_length, times_matrix, vector_literal
+from marketlens.operators.vectors import dot, principal_axes, scaled_to_unit_length, vector_literal
 from marketlens.session import cut_lineage
 
-# For sectors, a return is cut off at this many times the coin's median move, so that a bad tick cannot decide one.
-_MOVE_LIMIT = 4
-
 
 def complete_vectors(price_history: DataFrame, days: int) -> DataFrame:
     """The ``vector`` of each coin that has a return on all of the last ``days`` days, and not always the same."""
@@ -48,69 +42,3 @@ def correlated_pairs(price_history: DataFrame, days: int = 60, threshold: float
     """Pairs of coins whose returns correlate at least by ``threshold``. A few may be missed; none is false."""
     pairs = similar_pairs(complete_vectors(price_history, days), "coin_id", "vector", days, threshold)
     return pairs.selectExpr("first AS coin_a", "second AS coin_b", "cosine AS correlation")
-
-
-def sectors(price_history: DataFrame, count: int | None = None, days: int = 120, min_days: int = 30) -> DataFrame:
-    """Group the coins by what is left of their returns once the common market move is taken out.
-
-    Every coin that moved and has ``min_days`` returns in the last ``days`` days takes part, gaps or not. The residuals
-    are reduced to their strongest directions, which sheds most of each coin's own noise, and clustered there.
-    By default ``count`` grows with the root of the number of coins, as far as so many days can tell sectors apart.
-
-    ``market_correlation`` says how closely a coin follows the market. ``sector_affinity`` is the cosine between it
-    and its sector's centre in the reduced space; a low value marks a coin that fits no sector well.
-    """
-    coins = cut_lineage(_tolerant_vectors(price_history, days, min_days))
-    market, _ = principal_axes(coins, "vector", days, 1)
-    population, total = coins.agg(F.count("*"), F.sum(dot("vector", vector_literal(market[:, 0])))).first()
-    residuals = cut_lineage(_without_factor(coins, vector_literal(market[:, 0] * math.copysign(1, total or 1))))
-
-    count = count or max(2, min(round(math.sqrt(population / 2)), days // 4))
-    # The market has taken the sectors' average with it, so they span one direction fewer than there are sectors.
-    axes, _ = principal_axes(residuals, "vector", days, max(2, count - 1))
-    reduced = scaled_to_unit_length(residuals.withColumn("vector", times_matrix("vector", axes)), "vector", "length")
-    grouped, centres = with_clusters(cut_lineage(reduced), "vector", count, "sector")
-
-    centre = F.get(F.array(*map(vector_literal, centres)).cast("array<array<double>>"), "sector")
-    affinity = F.try_divide(dot("vector", centre), F.sqrt(dot(centre, centre)))
-    # One row per sector.
-    sizes = F.broadcast(grouped.groupBy("sector").agg(F.count("*").alias("sector_size")))
-    return grouped.join(sizes, "sector").select(
-        "coin_id", "sector", "sector_size", "market_correlation", affinity.alias("sector_affinity")
-    )
-
-
-def _tolerant_vectors(price_history: DataFrame, days: int, min_days: int) -> DataFrame:
-    """Vectors with extreme returns cut off and 0 for a missing day, and ``observed``, which is 1 for the other days."""
-    last_day = last_priced_day(price_history)
-    coin = "OVER (PARTITION BY coin_id)"
-    returns = (
-        recent_returns(price_history, last_day, days)
-        .selectExpr("*", f"{_MOVE_LIMIT} * median(nullif(abs(log_return), 0)) {coin} AS bound")
-        .selectExpr("*", "greatest(-bound, least(bound, log_return)) AS move")
-    )
-    coins = returns.groupBy("coin_id").agg(
-        F.expr(f"map_from_entries(collect_list(struct(datediff(DATE '{last_day}', price_date), move))) AS by_age"),
-        F.expr("avg(move) AS mean"),
-        F.expr(f"count(*) >= {min_days:d} AND min(move) < max(move) AS usable"),
-    )
-    centred = (
-        coins.where("usable")
-        .selectExpr("coin_id", f"transform(sequence(0, {days - 1}), age -> by_age[age] - mean) AS moves")
-        .selectExpr(
-            "coin_id",
-            "transform(moves, move -> coalesce(move, 0)) AS vector",
-            "transform(moves, move -> if(move IS NULL, 0, 1)) AS observed",
-        )
-    )
-    return scaled_to_unit_length(centred, "vector", "length").drop("length")
-
-
-def _without_factor(coins: DataFrame, factor: Column) -> DataFrame:
-    """Regress each vector on ``factor`` over the coin's observed days, and keep the residual at unit length."""
-    seen = coins.withColumn("factor", F.zip_with("observed", factor, lambda observed, value: observed * value))
-    fitted = scaled_to_unit_length(seen, "factor", "length").withColumn("market_correlation", dot("vector", "factor"))
-    residuals = fitted.selectExpr(
-        "coin_id", "market_correlation", "zip_with(vector, factor, (v, f) -> v - market_correlation * f) AS vector"
-    )
-    return scaled_to_unit_length(residuals, "vector", "length").drop("length")

@@ -1,6 +1,5 @@
 """Forecasts of volatility and of price direction, fitted before a cutoff date and scored from it on."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,8 +13,6 @@ from marketlens.analytics.returns import daily_returns
 from marketlens.models.history import over_days
 from marketlens.session import cut_lineage
 
-logger = logging.getLogger(__name__)
-
 WEEK = 7
 
 # Added to a volatility before taking its logarithm, so that a coin that stands still has one.
@@ -81,7 +78,7 @@ def forecast_volatility(price_history: DataFrame, cutoff: date) -> Forecast:
         F.percentile_approx(F.abs(actual - F.col("predicted_volatility")), 0.5).alias("median_error"),
         F.percentile_approx(F.abs(actual - F.lit(baseline)), 0.5).alias("baseline_median_error"),
     )
-    return _report("volatility", predictions, scores)
+    return Forecast(predictions, scores.first().asDict())
 
 
 def predict_direction(price_history: DataFrame, cutoff: date) -> Forecast:
@@ -121,7 +118,7 @@ def predict_direction(price_history: DataFrame, cutoff: date) -> Forecast:
     predictions = examples.where(F.col("price_date") >= cutoff).select(
         "coin_id", "price_date", "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability")
     )
-    return _report("direction", predictions, _probability_scores(predictions))
+    return Forecast(predictions, _probability_scores(predictions).first().asDict())
 
 
 def _probability_scores(predictions: DataFrame) -> DataFrame:
@@ -134,9 +131,3 @@ def _probability_scores(predictions: DataFrame) -> DataFrame:
         "try_divide(sum(ups * downs_beaten), sum(ups) * sum(downs)) AS area_under_roc",
         "try_divide(sum(squared_error), sum(ups + downs)) AS mean_squared_error",
     )
-
-
-def _report(name: str, predictions: DataFrame, scores: DataFrame) -> Forecast:
-    forecast = Forecast(predictions, scores.first().asDict())
-    logger.info("Held-out scores of the %s forecast: %s", name, forecast.scores)
-    return forecast

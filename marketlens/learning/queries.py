@@ -1,13 +1,16 @@
 """Each model over a folder of tables."""
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.learning import clustering, comovement, forecasts, suspects, trend
+from marketlens.learning import clustering, comovement, forecasts, sectors, suspects, trend
+from marketlens.plans.workspace import workspace
 from marketlens.session import cut_lineage
 from marketlens.sources.folder import read_table
-from marketlens.tables import MARKET_LOG, PRICE_HISTORY
+from marketlens.tables import FORECAST_SCORES, MARKET_LOG, PRICE_HISTORY
 
 # The first held-out day. A fixed default keeps the scores comparable between runs.
 DEFAULT_CUTOFF = date(2024, 3, 1)
@@ -30,7 +33,7 @@ def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_coin_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of coins that move together once the common market move is taken out."""
-    return comovement.sectors(read_table(spark, data_dir, PRICE_HISTORY))
+    return sectors.discover_sectors(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def cluster_coin_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +41,27 @@ def cluster_coin_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_profiles(read_table(spark, data_dir, PRICE_HISTORY))
 
 
+def _reported(spark: SparkSession, data_dir: str, name: str, forecast: forecasts.Forecast) -> DataFrame:
+    """The predictions, once their held-out scores are stored, published as the view ``<name>_scores`` and printed."""
+    scores = [F.struct(F.lit(score), F.lit(value).cast("double")) for score, value in forecast.scores.items()]
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*scores))).toDF(*FORECAST_SCORES.columns)
+    warehouse = workspace(spark, data_dir)
+    warehouse.publish(warehouse.open(FORECAST_SCORES).replace(rows))
+    warehouse.read(FORECAST_SCORES).createOrReplaceTempView(f"{name}_scores")
+    print(f"Held-out scores of the {name} forecast: {forecast.scores}", file=sys.stderr)
+    return forecast.predictions
+
+
 def forecast_volatility(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecasts of next week's volatility for the held-out days. Their error is logged beside the baseline's."""
-    return forecasts.forecast_volatility(read_table(spark, data_dir, PRICE_HISTORY), cutoff).predictions
+    """Next week's volatility for the held-out days. ``volatility_scores`` has its error beside the baseline's."""
+    forecast = forecasts.forecast_volatility(read_table(spark, data_dir, PRICE_HISTORY), cutoff)
+    return _reported(spark, data_dir, "volatility", forecast)
 
 
 def predict_price_direction(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The chance of a rise for each coin and held-out day. The scores are logged."""
-    return forecasts.predict_direction(read_table(spark, data_dir, PRICE_HISTORY), cutoff).predictions
+    """The chance of a rise for each coin and held-out day. ``direction_scores`` says how good these chances are."""
+    forecast = forecasts.predict_direction(read_table(spark, data_dir, PRICE_HISTORY), cutoff)
+    return _reported(spark, data_dir, "direction", forecast)
 
 
 def score_suspect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

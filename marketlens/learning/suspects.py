@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.models import staging
 from marketlens.models.history import over_days
+from marketlens.operators.groups import join_salted
 
 # The amounts of a quote that are compared, by their short names.
 _AMOUNTS = {
@@ -62,14 +63,15 @@ class Norm:
 def compare_quotes(market_log: DataFrame, price_history: DataFrame) -> DataFrame:
     """Every logged row with the log ratio of each comparison; null where an amount is missing.
 
-    The join is on coin and day, and adaptive execution splits the busy days of a busy coin.
+    The join is on coin and day, salted by load time because one coin may hold much of a day.
     """
     quotes = staging.quotes(market_log).selectExpr(
         *_QUOTE,
         "to_date(coalesce(last_updated_at, extracted_at)) AS price_date",
         *(f"double({column}) AS {name}" for name, column in _AMOUNTS.items()),
     )
-    ratios = quotes.join(_usual_values(price_history), ["coin_id", "price_date"], "left").selectExpr(
+    beside_history = join_salted(quotes, _usual_values(price_history), ["coin_id", "price_date"], "extracted_at")
+    ratios = beside_history.selectExpr(
         *_QUOTE, *(f"({a} + {_TINY}) / ({b} + {_TINY}) AS {name}" for name, (a, b) in COMPARISONS.items())
     )
     limit = _MAX_LOG_RATIO

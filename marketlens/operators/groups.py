@@ -37,6 +37,16 @@ def with_group_aggregate(
     return with_group_aggregates(rows, group, spread_by, **{name: (fold, value)})
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join to a ``lookup`` with one row per key, in which no task gets more than a share of a key's rows.
+
+    A lookup row is copied only to the shares that its key has rows in, so a rare key costs one copy.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    shares = salted.select(*key, "_salt").distinct().join(lookup, list(key))
+    return salted.join(shares, [*key, "_salt"], "left").drop("_salt")
+
+
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of ``single``, which has at most one row, to every row. If it has none, no rows are left."""
     context = single.selectExpr("struct(*)").scalar()

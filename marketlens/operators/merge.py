@@ -24,9 +24,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], recency: Sequence[str] = ()) -> DataFrame:
     """Each change replaces the whole stored row of its key, even with nulls, or is added.
 
-    Of several changes to one key, the greatest by the ``recency`` columns wins. One shuffle settles both.
+    Of several changes to one key, the greatest by the ``recency`` columns wins. The stored rows only pass an anti-join,
+    so they are neither sorted nor shuffled when Spark finds the changed keys few enough to broadcast.
     """
-    contenders = stored.selectExpr("*", "false AS _is_change").unionByName(
-        changes.selectExpr("*", "true AS _is_change"), allowMissingColumns=True
-    )
-    return first_per_group(contenders, key, greatest_first("_is_change", *recency)).selectExpr(*stored.columns)
+    winners = first_per_group(changes, key, greatest_first(*recency or key)).selectExpr(*stored.columns)
+    return join_null_safe(stored, changes.selectExpr(*key).distinct(), key, "left_anti").unionByName(winners)

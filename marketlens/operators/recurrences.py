@@ -1,8 +1,8 @@
 """Values that depend on all earlier rows of a series, for series that one task can sort, such as one row per day."""
 
-from bisect import bisect_left
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,21 +64,14 @@ def with_exponential_averages(rows: DataFrame, key: str, order: str, value: str,
 def with_running_rank(rows: DataFrame, key: str, order: str, final_rank: str, name: str) -> DataFrame:
     """Add ``name``: the rank that each row had among the key's rows up to it, given its ``final_rank`` among them all.
 
-    No window function ranks within a growing frame, and a self-join would be quadratic. So each series' ranks are
-    passed through a sorted list.
+    No window function ranks within a growing frame, and a self-join would shuffle all pairs of rows. So the ranks of
+    a series are compared with each other in one array operation.
     """
 
     @F.arrow_udf("array<bigint>")
     def ranks_on_arrival(series: pa.Array) -> pa.Array:
-        def replay(ranks: list[int]) -> list[int]:
-            arrived, places = [], []
-            for rank in ranks:
-                place = bisect_left(arrived, rank)
-                arrived.insert(place, rank)
-                places.append(place + 1)
-            return places
-
-        return pa.array([replay(ranks.values.to_numpy().tolist()) for ranks in series], pa.list_(pa.int64()))
+        ranks = (own.values.to_numpy().astype(np.int32) for own in series)
+        return pa.array([1 + np.tril(own[:, None] > own).sum(axis=1) for own in ranks], pa.list_(pa.int64()))
 
     others = [column for column in rows.columns if column not in (key, order)]
     return (

@@ -41,15 +41,10 @@ def similar_pairs(
 ) -> DataFrame:
     """The pairs of text keys ``first`` < ``second`` whose exact ``cosine`` reaches ``threshold``, each once."""
     vectors = cut_lineage(rows.selectExpr(f"{key} AS key", f"{vector} AS vector"))
-    count = vectors.count()
-    bands, planes = banding(count, threshold, miss_rate, bucket_size)
+    bands, planes = banding(vectors.count(), threshold, miss_rate, bucket_size)
     normals = np.random.default_rng(seed).standard_normal((bands, width, planes))
     members = vectors.select("*", F.posexplode_outer(_buckets("vector", normals)).alias("band", "bucket"))
-    if count > tile_size:
-        members = with_group_aggregate(members, ["band", "bucket"], "crowd", F.sum, F.lit(1), spread_by="key")
-    else:
-        members = members.withColumn("crowd", F.lit(count))
-
+    members = with_group_aggregate(members, ["band", "bucket"], "crowd", F.sum, F.lit(1), spread_by="key")
     pairs = _tiles(members, tile_size).applyInArrow(_comparer(normals, threshold), "a string, b string, cosine double")
     return pairs.selectExpr("least(a, b) AS first", "greatest(a, b) AS second", "least(cosine, 1D) AS cosine")
 

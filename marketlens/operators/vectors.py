@@ -34,6 +34,18 @@ def times_matrix(column: Column | str, matrix: np.ndarray) -> Column:
     return multiply(column)
 
 
+def scattered(places: Column | str, values: Column | str, width: int) -> Column:
+    """Arrays of ``width`` that hold each row's ``values`` at its ``places``, counted from 0, and zeros elsewhere."""
+
+    @F.arrow_udf("array<double>")
+    def scatter(columns: pa.Array, entries: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(columns), width))
+        matrix[columns.value_parent_indices().to_numpy(), columns.flatten().to_numpy()] = entries.flatten().to_numpy()
+        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), width).cast(pa.list_(pa.float64()))
+
+    return scatter(places, values)
+
+
 def principal_axes(rows: DataFrame, column: str, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` directions that carry most of the arrays' squared length, as columns, and how much each carries.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import time_literal
 from marketlens.operators.merge import join_null_safe
-from marketlens.operators.sequences import collapse_runs
+from marketlens.operators.sequences import collapse_runs, with_neighbours
 from marketlens.operators.top import first_per_group, greatest_first
 
 
@@ -18,16 +18,17 @@ def advance_versions(
     key: str,
     tracked: Sequence[str],
     run_at: datetime,
-    whole_history: DataFrame | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """``versions`` after one run that sees ``incoming``, the present state with one row per key.
 
     An open version whose tracked values differ from the present ones is closed at ``run_at``, and a key left without an
     open version gets a new one. Null keys, absent keys and keys with a version from ``run_at`` or later are left alone,
-    so repeating a run changes nothing. ``versions`` may be just the open part of ``whole_history``.
+    so repeating a run changes nothing. ``versions`` may be just the open ones, if ``starts`` has a row with the
+    ``valid_from`` of each key's newest version.
     """
     now = time_literal(run_at)
-    ahead = (versions if whole_history is None else whole_history).where(F.col("valid_from") >= now)
+    ahead = (versions if starts is None else starts).where(F.col("valid_from") >= now)
     incoming = incoming.where(F.isnotnull(key)).join(ahead.select(key).distinct(), key, "left_anti")
 
     can_close = f"valid_to IS NULL AND {key} IS NOT NULL"
@@ -45,6 +46,16 @@ def advance_versions(
     return untouched.unionByName(reviewed).unionByName(opened.selectExpr(*versions.columns))
 
 
+def mend_versions(versions: DataFrame, key: str) -> DataFrame:
+    """End each version where its successor starts, if it is open (``repair`` 'closed') or ends later ('shortened').
+
+    Gaps stay, and a key's last version is neither closed nor reopened.
+    """
+    chained = with_neighbours(versions, key, "valid_from", following={"_next": "valid_from"})
+    repair = "CASE WHEN valid_to IS NULL AND _next IS NOT NULL THEN 'closed' WHEN valid_to > _next THEN 'shortened' END"
+    return chained.withColumns({"valid_to": F.least("valid_to", "_next"), "repair": F.expr(repair)}).drop("_next")
+
+
 def versions_from_observations(observations: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """The history that a run at every observation would leave, in one pass.
 

@@ -9,23 +9,19 @@ from marketlens.models import staging
 from marketlens.sources.warehouse import Warehouse
 from marketlens.tables import LATEST_LOGGED_ROWS, MARKET_LOG
 
-# The progress of this job is the list of the log's folders that the remembered rows stand for.
-_JOB = LATEST_LOGGED_ROWS.name
-
 
 def condensed_log(warehouse: Warehouse) -> DataFrame:
     """A part of the market log that is sure to hold each coin's latest row: those remembered, and all logged since."""
-    covered = warehouse.progress(_JOB)
-    if covered is None:
+    if not warehouse.has(LATEST_LOGGED_ROWS):
         return warehouse.read(MARKET_LOG)
-    return warehouse.read(LATEST_LOGGED_ROWS).union(warehouse.open(MARKET_LOG).without(covered).read())
+    return warehouse.read(LATEST_LOGGED_ROWS).union(warehouse.open(MARKET_LOG).unread_by(LATEST_LOGGED_ROWS).read())
 
 
 def remember_latest_rows(warehouse: Warehouse) -> None:
-    """Fold the log's new folders into the remembered rows. A rewritten folder counts as new, which changes nothing."""
+    """Fold the log's new rows into the remembered ones. Folders that were merely rewritten are not read again."""
     log = warehouse.open(MARKET_LOG)
-    unread = log.without(warehouse.progress(_JOB) or [])
-    if unread.folders:
+    unread = log.unread_by(LATEST_LOGGED_ROWS)
+    if unread.entries:
         remembered = warehouse.open(LATEST_LOGGED_ROWS)
         latest = staging.latest_markets(remembered.read().union(unread.read())).toDF(*MARKET_LOG.columns)
-        warehouse.publish(remembered.replace(latest), progress={_JOB: list(log.folders)})
+        warehouse.publish(remembered.replace(latest, covering=log))

@@ -1,10 +1,12 @@
 """Load landed responses and daily records into the raw tables."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.json_values import allow_repeated_keys
 from marketlens.session import cached, spread
 from marketlens.sources import feeds
 from marketlens.sources.feeds import Feed
@@ -18,13 +20,23 @@ RECORD_RECENCY = ("extracted_at", "record_id")
 POINT_RECENCY = ("extracted_at", "response_id", "position")
 
 
-def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
+def _overwrite_days(warehouse: Warehouse, points: DataFrame) -> list[Change]:
+    return [warehouse.open(PRICE_HISTORY).upsert(points, POINT_RECENCY)]
+
+
+def load_feed(
+    warehouse: Warehouse,
+    feed: Feed,
+    responses: DataFrame,
+    merge_points: Callable[[Warehouse, DataFrame], list[Change]] = _overwrite_days,
+) -> None:
     """Load the responses that no earlier load has seen, and set those that fail validation aside with a reason.
 
-    Markets and whole-market rows are appended to their logs; chart points are upserted into the history, the last point
-    of a coin's day winning. The rows, the rejects and the ids of all these responses are published together, so each
-    response is loaded wholly and once, wherever a run stops.
+    Markets and whole-market rows are appended to their logs; chart points go to ``merge_points``, which by
+    default lets the last point of a coin's day replace the stored one. The rows, the rejects and the ids of all these
+    responses are published together, so each response is loaded wholly and once, wherever a run stops.
     """
+    allow_repeated_keys(responses.sparkSession)
     ledger = warehouse.open(feed.seen)
     with cached(feeds.validate(feed, _unseen(spread(responses), ledger))) as validated:
         count = validated.count()
@@ -33,11 +45,11 @@ def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> None:
             warehouse.create(feed.target, REJECTED_RESPONSES)
             return
         if feed.target is PRICE_HISTORY:
-            loaded = warehouse.open(PRICE_HISTORY).upsert(feeds.chart_points(validated), POINT_RECENCY)
+            loaded = merge_points(warehouse, feeds.chart_points(validated))
         else:
-            loaded = Change(feed.target, feeds.log_rows(validated))
+            loaded = [Change(feed.target, feeds.log_rows(validated))]
         rejects = Change(REJECTED_RESPONSES, feeds.rejected(validated))
-        warehouse.publish(loaded, rejects, ledger.append(validated))
+        warehouse.publish(*loaded, rejects, ledger.append(validated))
 
 
 def upsert_price_records(warehouse: Warehouse, records: DataFrame) -> None:
@@ -48,12 +60,13 @@ def upsert_price_records(warehouse: Warehouse, records: DataFrame) -> None:
 def _unseen(responses: DataFrame, ledger: Stored) -> DataFrame:
     """The responses whose id no load has recorded.
 
-    The first such id is found from the id columns alone. As a filter it lets the scan skip the files of old responses,
-    whose bodies would otherwise be read and shuffled by every run.
+    Only the ledger's files within the responses' range of ids are read. The first new id is found from the id columns
+    alone, and as a filter it lets the scan skip the files of old responses with their bodies.
     """
-    if not ledger.folders:
+    if not ledger.entries:
         return responses
-    seen = ledger.read()
+    lowest, highest = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    seen = ledger.read().where(F.col("response_id").between(F.lit(lowest), F.lit(highest)))
     first_new = responses.join(seen, "response_id", "left_anti").agg(F.min("response_id")).first()[0]
     recent = F.col("response_id") >= F.lit(first_new)
     return responses.where(recent).join(seen.where(recent), "response_id", "left_anti")

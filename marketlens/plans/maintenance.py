@@ -1,6 +1,7 @@
 """Keep the stored tables small and sound: retention, compaction and screening."""
 
-from collections import Counter
+from collections import defaultdict
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from marketlens.models.performance import RETENTION_DAYS
 from marketlens.operators.top import greatest_row
 from marketlens.quality.rules import with_broken_rules
 from marketlens.sources.feeds import FEEDS
-from marketlens.sources.warehouse import Change, Stored, Warehouse
+from marketlens.sources.warehouse import Change, ConcurrentChange, Stored, Warehouse
 from marketlens.tables import (
     BAD_QUOTES,
     CLEAN_QUOTES,
@@ -26,6 +27,8 @@ from marketlens.tables import (
     Table,
 )
 
+MAX_FOLDERS = 16
+
 EXPIRING_LOGS = (MARKET_LOG, GLOBAL_LOG)
 APPENDED_TABLES = (
     *EXPIRING_LOGS,
@@ -48,9 +51,8 @@ def purge_expired_rows(warehouse: Warehouse, run_at: datetime, retention_days: i
 
 
 def _expire(log: Stored, cutoff: datetime) -> Change:
-    last_expired = log.table.partition_at(cutoff - timedelta(microseconds=1))
-    expiring = log.only(lambda partition: partition <= last_expired)
-    divided = expiring.only(lambda partition: partition == log.table.partition_at(cutoff))
+    expiring = log.within(last=log.table.period_at(cutoff - timedelta(microseconds=1)))
+    divided = expiring.within(first=log.table.period_at(cutoff))
     stays = F.isnull("extracted_at") | (F.col("extracted_at") >= time_literal(cutoff))
     return expiring.rewrite(divided.read().where(stays))
 
@@ -87,10 +89,24 @@ def screen_quotes(warehouse: Warehouse) -> None:
     )
 
 
-def consolidate(warehouse: Warehouse, table: Table, max_folders: int = 64) -> None:
-    """Rewrite each partition that appends have scattered over more than ``max_folders`` folders. No row changes."""
-    stored = warehouse.open(table)
-    folders = Counter(stored.folders.values())
-    if max(folders.values(), default=0) > max_folders:
-        scattered = stored.only(lambda partition: folders[partition] > max_folders)
-        warehouse.publish(scattered.rewrite(scattered.read()))
+def consolidate(warehouse: Warehouse, *tables: Table, max_folders: int | None = None) -> None:
+    """Merge the small folders that appends leave, where a partition has over ``max_folders``. No row changes.
+
+    Only folders that were merged equally often are merged with each other. So the number of folders, and how often a
+    row is rewritten, both grow with just the logarithm of the number of appends.
+    """
+    changes = []
+    for stored in map(warehouse.open, tables):
+        alike = defaultdict(set)
+        for name, entry in stored.entries.items():
+            alike[entry.merges, entry.partition].add(name)
+        scattered = defaultdict(set)
+        for (merges, _), names in alike.items():
+            if len(names) > (max_folders or MAX_FOLDERS):
+                scattered[merges] |= names
+        for merges, names in scattered.items():
+            part = stored.among(names)
+            changes.append(part.rewrite(part.read().hint("rebalance"), merges + 1))
+    # Another job has just merged or replaced the same folders.
+    with suppress(ConcurrentChange):
+        warehouse.publish(*changes)

@@ -5,27 +5,36 @@ The functions that return a ``Change`` only prepare it, so that several marts ca
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.models import history, performance, ranks, staging
+from marketlens.models import history, performance, staging
 from marketlens.models.views import Views, publish_views
-from marketlens.operators.merge import join_null_safe, upsert
 from marketlens.plans.latest_rows import condensed_log, remember_latest_rows
-from marketlens.sources.warehouse import Change, Stored, Warehouse
+from marketlens.plans.rank_marts import update_rank_changes
+from marketlens.sources.warehouse import Change, Warehouse
 from marketlens.tables import (
     DAILY_PERFORMANCE,
     GLOBAL_LOG,
     HISTORY_MART,
     MARKET_LOG,
-    OPEN,
+    MARTS,
     PERFORMANCE_MART,
     PRICE_HISTORY,
-    RANK_CHANGE_MART,
     RANK_SNAPSHOT,
+    RAW_TABLES,
 )
 
 
+def name_tables(warehouse: Warehouse) -> None:
+    """Let SQL in the session name the raw tables, the snapshot and the marts, as they are stored now."""
+    for table in (*RAW_TABLES, RANK_SNAPSHOT, *MARTS):
+        if warehouse.has(table):
+            warehouse.read(table).createOrReplaceTempView(table.name)
+        else:
+            warehouse.spark.catalog.dropTempView(table.name)
+
+
 def stored_views(warehouse: Warehouse) -> Views:
     """Publish the five views over the raw tables as they are stored now."""
     return publish_views(condensed_log(warehouse), warehouse.read(GLOBAL_LOG), warehouse.read(PRICE_HISTORY))
@@ -42,11 +51,10 @@ def build_models(warehouse: Warehouse, full_refresh: bool = False) -> Views:
 def build_marts(warehouse: Warehouse, views: Views, full_refresh: bool = False) -> None:
     """Rebuild the performance mart and extend the other two, or with ``full_refresh`` rebuild all three."""
     history_step = rebuild_price_history if full_refresh else extend_price_history
-    rank_step = rebuild_rank_changes if full_refresh else extend_rank_changes
     warehouse.publish(
         rebuild_performance(warehouse, views.analysis, views.totals),
         history_step(warehouse, views.metrics, views.coins),
-        rank_step(warehouse, warehouse.open(RANK_SNAPSHOT).read()),
+        *update_rank_changes(warehouse, full_refresh),
     )
 
 
@@ -67,7 +75,8 @@ def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFr
     them. An added row's distance from the high is measured among the added rows. See ``repair_price_history``.
     """
     mart = warehouse.open(HISTORY_MART)
-    mark = _newest(mart, "price_date")
+    newest_month = mart.within(first=max(mart.partitions, default="")[: HISTORY_MART.grain])
+    mark = newest_month.read().agg(F.max("price_date")).first()[0] if mart.entries else None
     if mark is None:
         return rebuild_price_history(warehouse, metrics, coins)
     added = metrics.where(F.col("price_date") > mark)
@@ -76,52 +85,16 @@ def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFr
 
 
 def repair_price_history(warehouse: Warehouse, coins: DataFrame, affected: DataFrame) -> Change:
-    """Rebuild all mart rows of the coins whose ``coin_id`` is in ``affected``, which inserts, updates and deletes."""
-    mart = warehouse.open(HISTORY_MART)
-    stored = mart.read()
-    prices = staging.clean_price_history(warehouse.read(PRICE_HISTORY))
-    ids = affected.select("coin_id").distinct()
-    rebuilt = history.price_history(history.rolling_metrics(prices.join(ids, "coin_id", "left_semi")), coins)
-    return mart.replace(stored.join(ids, "coin_id", "left_anti").unionByName(rebuilt))
-
-
-def rebuild_rank_changes(warehouse: Warehouse, snapshot: DataFrame) -> Change:
-    """Replace the rank-change mart."""
-    return warehouse.open(RANK_CHANGE_MART).replace(ranks.rank_changes(snapshot))
-
-
-def extend_rank_changes(warehouse: Warehouse, snapshot: DataFrame) -> Change:
-    """Merge the moves after the mart's newest one and those it still holds as current; an empty mart takes all.
+    """Rebuild all mart rows of the coins whose ``coin_id`` is in ``affected``, which inserts, updates and deletes.
 
-    Closed moves are neither read nor rewritten, and of a coin's older versions only the last rank is shuffled.
+    Only the buckets of those coins are read and rewritten.
     """
-    mart = warehouse.open(RANK_CHANGE_MART)
-    mark = _newest(mart, "changed_at")
-    if mark is None:
-        return rebuild_rank_changes(warehouse, snapshot)
-
-    is_new = F.col("valid_from") > mark
-    predecessors = (
-        snapshot.where(~is_new)
-        .groupBy("coin_id")
-        .agg(F.expr("max_by(market_cap_rank, valid_from) AS market_cap_rank"), F.expr("max(valid_from) AS valid_from"))
-    )
-    new = ranks.with_previous_rank(snapshot.where(is_new).unionByName(predecessors, allowMissingColumns=True))
-
-    current_part = mart.only(lambda partition: partition == OPEN)
-    stored = current_part.read()
-    held = stored.where("is_current").selectExpr("coin_id", "changed_at AS valid_from", "previous_rank")
-    open_at_mark = snapshot.where(F.isnull("valid_to") | (F.col("valid_to") >= mark))
-    revisited = join_null_safe(open_at_mark, held, RANK_SNAPSHOT.key, "inner")
-
-    moves = ranks.describe_moves(new.where(is_new).unionByName(revisited))
-    return current_part.replace(upsert(stored, moves, RANK_CHANGE_MART.key))
-
-
-def _newest(mart: Stored, column: str) -> Column | None:
-    """The mart's greatest ``column`` as a literal, which a scan can skip files by; None if the mart is empty."""
-    newest = mart.read().selectExpr(f"CAST(max({column}) AS string)").first()[0] if mart.folders else None
-    return None if newest is None else F.lit(newest).cast(mart.table.types[column])
+    ids = affected.select("coin_id").distinct()
+    buckets = {row[0] for row in affected.select(HISTORY_MART.bucket(warehouse.buckets)).distinct().collect()}
+    mart, raw = (warehouse.open(table).in_buckets(buckets) for table in (HISTORY_MART, PRICE_HISTORY))
+    prices = staging.clean_price_history(raw.read()).join(ids, "coin_id", "left_semi")
+    rebuilt = history.price_history(history.rolling_metrics(prices), coins)
+    return mart.replace(mart.read().join(ids, "coin_id", "left_anti").unionByName(rebuilt))
 
 
 def backfill_daily_performance(
@@ -135,6 +108,6 @@ def backfill_daily_performance(
     if first_day is None or last_day is None:
         warehouse.create(DAILY_PERFORMANCE)
         return
-    days = warehouse.open(DAILY_PERFORMANCE).only(lambda day: first_day.isoformat() <= day <= last_day.isoformat())
+    days = warehouse.open(DAILY_PERFORMANCE).within(first_day.isoformat(), last_day.isoformat())
     rows = performance.daily_performance(market_log, warehouse.read(GLOBAL_LOG), first_day, last_day)
     warehouse.publish(days.replace(rows))

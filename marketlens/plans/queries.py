@@ -4,14 +4,16 @@ The folder is only read: a job runs in a throwaway warehouse that starts from th
 are read back from what it stored there.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.json_values import allow_repeated_keys
 from marketlens.models import history, performance, staging
 from marketlens.models.views import ALL_VIEWS
-from marketlens.plans import loads, maintenance, marts, snapshots, summaries
+from marketlens.plans import access, loads, maintenance, marts, rank_marts, snapshots, summaries
 from marketlens.plans.refresh import refresh
 from marketlens.plans.workspace import workspace
 from marketlens.session import cached, spread
@@ -35,6 +37,29 @@ from marketlens.tables import (
 
 # A fixed default keeps these runs repeatable.
 DEFAULT_RUN_TIME = datetime(2024, 4, 15)
+DEFAULT_RUN_TIMES = (
+    datetime(2024, 4, 13, 23),
+    datetime(2024, 4, 14, 1),
+    datetime(2024, 4, 14, 23, 30),
+    DEFAULT_RUN_TIME,
+)
+
+# Each coin's present state, newest day, last real move and first sighting, from the three marts and the snapshot.
+FACT_SHEET = """
+SELECT coin_id, coin_name, price_usd, market_cap_rank, coin_market_dominance_pct,
+       newest_day.*, last_move.*, first_tracked_at
+FROM fct_coin_performance
+LEFT JOIN (
+    SELECT coin_id, max(struct(price_date, price_7d_avg, volatility_7d)) AS newest_day
+    FROM fct_coin_price_history GROUP BY coin_id
+) USING (coin_id)
+LEFT JOIN (
+    SELECT coin_id, max(struct(changed_at, previous_rank, current_rank)) AS last_move
+    FROM fct_coin_rank_changes WHERE positions_moved > 0 GROUP BY coin_id
+) USING (coin_id)
+LEFT JOIN (SELECT coin_id, min(valid_from) AS first_tracked_at FROM coin_rank_snapshot GROUP BY coin_id) USING (coin_id)
+WHERE coin_id IS NOT NULL
+"""
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -68,6 +93,30 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, run_at: datetime
     return summaries.coin_footprint({column: warehouse.read(table) for column, table in counted.items()})
 
 
+def successive_refreshes(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = DEFAULT_RUN_TIMES
+) -> DataFrame:
+    """Do run after run, each with the responses fetched by then and the last with the rest, and sum up each coin."""
+    warehouse = workspace(spark, data_dir, *RAW_TABLES, RANK_SNAPSHOT)
+    for run_at, fetched_by in zip(run_times, [*run_times[:-1], None]):
+        refresh(spark, warehouse.root, data_dir, run_at, fetched_by=fetched_by)
+    return summaries.coin_state(*map(warehouse.read, (MARKET_LOG, RANK_SNAPSHOT, RANK_CHANGE_MART, HISTORY_MART)))
+
+
+def query_warehouse_by_name(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Do one whole run, then ask the warehouse by table name for a fact sheet of each coin."""
+    location = workspace(spark, data_dir, *RAW_TABLES, RANK_SNAPSHOT).root
+    refresh(spark, location, data_dir, run_at)
+    return access.answer_sql(spark, location, FACT_SHEET)
+
+
+def plan_history_requests(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load the markets feed, then find whose history the run requests and how much of it every logged coin lacks."""
+    warehouse = workspace(spark, data_dir, MARKET_LOG, PRICE_HISTORY)
+    loads.load_feed(warehouse, feeds.MARKETS, read_table(spark, data_dir, feeds.MARKETS.landing))
+    return access.analyse(spark, warehouse.root, access.HISTORY_REQUESTS, run_at)
+
+
 def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = workspace(spark, data_dir, feed.target)
     loads.load_feed(warehouse, feed, read_table(spark, data_dir, feed.landing))
@@ -91,6 +140,7 @@ def load_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price point of every sound chart response, with its cap and volume aligned."""
+    allow_repeated_keys(spark)
     validated = feeds.validate(feeds.CHART, spread(read_table(spark, data_dir, feeds.CHART.landing)))
     return feeds.chart_points(validated).drop("extracted_at")
 
@@ -132,6 +182,13 @@ def backfill_rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RANK_SNAPSHOT)
 
 
+def repair_rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's usable versions after those left open or overlapping are mended, with the mart kept in step."""
+    warehouse = workspace(spark, data_dir, RANK_SNAPSHOT)
+    warehouse.publish(rank_marts.rebuild_rank_changes(warehouse, warehouse.read(RANK_SNAPSHOT)))
+    return snapshots.repair_snapshot(warehouse)
+
+
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five views and write the three marts, without loading anything, and report each model's size."""
     warehouse = workspace(spark, data_dir, *RAW_TABLES, RANK_SNAPSHOT)
@@ -190,7 +247,7 @@ def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank-change mart, built in full from the snapshot's versions."""
     warehouse = workspace(spark, data_dir)
-    warehouse.publish(marts.rebuild_rank_changes(warehouse, read_table(spark, data_dir, RANK_SNAPSHOT)))
+    warehouse.publish(rank_marts.rebuild_rank_changes(warehouse, read_table(spark, data_dir, RANK_SNAPSHOT)))
     return warehouse.read(RANK_CHANGE_MART)
 
 

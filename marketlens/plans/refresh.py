@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.functions.times import as_utc
+from marketlens.functions.times import as_utc, time_literal
 from marketlens.plans.latest_rows import remember_latest_rows
 from marketlens.plans.loads import load_feed
-from marketlens.plans.maintenance import purge_expired_rows
-from marketlens.plans.marts import build_marts, stored_views
+from marketlens.plans.maintenance import APPENDED_TABLES, consolidate, purge_expired_rows
+from marketlens.plans.marts import build_marts, name_tables, stored_views
 from marketlens.plans.snapshots import advance_snapshot
 from marketlens.quality.suite import Verdict, check_warehouse
 from marketlens.session import cached
@@ -27,44 +27,48 @@ STAGES = (*(f"load_{feed.name}" for feed in FEEDS), "purge", "latest_rows", "sna
 _JOB = "refresh"
 
 
-@dataclass(frozen=True)
 class _Run:
-    """Runs stages in order, remembering in the warehouse which of them this run time has finished."""
+    """Runs stages in order. Each publishes, with its changes, which stages this run time has finished."""
 
-    warehouse: Warehouse
-    run_at: datetime
-    last_stage: str
+    def __init__(self, warehouse: Warehouse, run_at: datetime, last_stage: str):
+        self.warehouse, self.run_at, self.last_stage = warehouse, as_utc(run_at).isoformat(), last_stage
+        progress = warehouse.progress(_JOB)
+        self.finished = progress["finished"] if progress and progress["run_at"] == self.run_at else []
 
     def stage(self, name: str, job: Callable[..., None], *arguments: object) -> None:
-        progress = self.warehouse.progress(_JOB)
-        finished = progress["finished"] if progress and progress["run_at"] == self.run_at.isoformat() else []
-        if name in finished or STAGES.index(name) > STAGES.index(self.last_stage):
+        if name in self.finished or STAGES.index(name) > STAGES.index(self.last_stage):
             return
         logger.info("Run of %s: %s.", self.run_at, name)
-        step = self.warehouse.for_step(_JOB, {"run_at": self.run_at.isoformat(), "finished": [*finished, name]})
-        job(step, *arguments)
-        # This records a stage that found nothing to change; any other is recorded together with its changes.
-        step.publish()
+        self.finished = [*self.finished, name]
+        job(self.warehouse.for_step(_JOB, {"run_at": self.run_at, "finished": self.finished}), *arguments)
 
 
 def refresh(
-    spark: SparkSession, warehouse_dir: str, landing_dir: str, run_at: datetime, stop_after: str | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    landing_dir: str,
+    run_at: datetime,
+    stop_after: str | None = None,
+    fetched_by: datetime | None = None,
 ) -> Verdict | None:
     """Bring the warehouse up to date with the responses in ``landing_dir`` and return the verdict of its tests.
 
     It works on an empty folder too. A stage that breaks raises, so later ones do not run. Calling again with the same
     ``run_at`` resumes behind the last finished stage. Failed tests undo nothing.
 
-    With ``stop_after``, one of ``STAGES``, the run ends there and has no verdict.
+    With ``stop_after``, one of ``STAGES``, the run ends there and has no verdict. With ``fetched_by``, responses
+    fetched later are left to later runs, which lets missed runs be made up one by one. Afterwards SQL in the session
+    can name the tables and views.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"stop_after must be one of {STAGES}, not {stop_after!r}.")
     warehouse = Warehouse(spark, warehouse_dir)
-    run = _Run(warehouse, as_utc(run_at), stop_after or STAGES[-1])
+    run = _Run(warehouse, run_at, stop_after or STAGES[-1])
 
     warehouse.create(*RAW_TABLES)
+    is_due = F.lit(True) if fetched_by is None else F.col("extracted_at") <= time_literal(fetched_by)
     for feed in FEEDS:
-        run.stage(f"load_{feed.name}", load_feed, feed, read_table(spark, landing_dir, feed.landing))
+        run.stage(f"load_{feed.name}", load_feed, feed, read_table(spark, landing_dir, feed.landing).where(is_due))
     run.stage("purge", purge_expired_rows, run_at)
     run.stage("latest_rows", remember_latest_rows)
 
@@ -72,4 +76,9 @@ def refresh(
     with cached(views.coins):
         run.stage("snapshot", advance_snapshot, views.coins, run_at)
         run.stage("marts", build_marts, views)
-        return None if stop_after else check_warehouse(warehouse, views)
+        if stop_after:
+            return None
+        consolidate(warehouse, *APPENDED_TABLES)
+        verdict = check_warehouse(warehouse, views)
+    name_tables(warehouse)
+    return verdict

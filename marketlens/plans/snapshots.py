@@ -5,25 +5,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from marketlens.models import ranks
-from marketlens.operators.versions import advance_versions
-from marketlens.sources.warehouse import Warehouse
-from marketlens.tables import MARKET_LOG, OPEN, RANK_SNAPSHOT
+from marketlens.operators.versions import advance_versions, mend_versions
+from marketlens.plans.rank_marts import newest_starts, rebuild_rank_changes
+from marketlens.session import cut_lineage
+from marketlens.sources.warehouse import Change, Warehouse
+from marketlens.tables import BAD_VERSIONS, MARKET_LOG, MERGED_VERSIONS, OPEN, RANK_SNAPSHOT
 
 INCOMING_COLUMNS = ["coin_id", *ranks.RECORDED, "extracted_at"]
 
+# A snapshot that is replaced as a whole has nothing to do with the versions remembered of the old one.
+_NOTHING_MERGED = {MERGED_VERSIONS.name: None}
+
 
 def advance_snapshot(warehouse: Warehouse, coins: DataFrame, run_at: datetime) -> None:
     """Advance the snapshot by one run that sees ``coins``, each coin's latest row, which is read twice.
 
-    Only the open versions are rewritten. Versions are stamped with ``run_at``, not with their load time.
+    Only the open versions are read and rewritten. Versions are stamped with ``run_at``, not with their load time.
     """
-    stored = warehouse.open(RANK_SNAPSHOT)
-    still_open = stored.only(lambda partition: partition == OPEN)
+    still_open = warehouse.open(RANK_SNAPSHOT).within(first=OPEN)
     incoming = coins.select(*INCOMING_COLUMNS)
-    advanced = advance_versions(still_open.read(), incoming, "coin_id", ranks.TRACKED, run_at, stored.read())
+    advanced = advance_versions(still_open.read(), incoming, "coin_id", ranks.TRACKED, run_at, newest_starts(warehouse))
     warehouse.publish(still_open.replace(advanced))
 
 
 def rebuild_snapshot(warehouse: Warehouse) -> None:
     """Replace the snapshot with the one that a run at every load of the market log would have left."""
-    warehouse.publish(warehouse.open(RANK_SNAPSHOT).replace(ranks.versions_from_log(warehouse.read(MARKET_LOG))))
+    rebuilt = ranks.versions_from_log(warehouse.read(MARKET_LOG))
+    warehouse.publish(warehouse.open(RANK_SNAPSHOT).replace(rebuilt), progress=_NOTHING_MERGED)
+
+
+def repair_snapshot(warehouse: Warehouse) -> DataFrame:
+    """Mend the versions that were left open or overlap, and return all remaining ones with their ``repair``.
+
+    Versions without a coin or without any duration go to ``bad_versions`` with a reason. The rank-change mart is
+    rebuilt, and the three tables are published together. A second repair changes no row.
+    """
+    stored = warehouse.open(RANK_SNAPSHOT)
+    reason = "CASE WHEN coin_id IS NULL THEN 'null_key' WHEN valid_to <= valid_from THEN 'empty_period' END AS reason"
+    judged = stored.read().selectExpr("*", reason)
+    mended = cut_lineage(mend_versions(judged.where("reason IS NULL").drop("reason"), "coin_id"))
+    set_aside = Change(BAD_VERSIONS, judged.where("reason IS NOT NULL"))
+    mart = rebuild_rank_changes(warehouse, mended)
+    warehouse.publish(stored.replace(mended), set_aside, mart, progress=_NOTHING_MERGED)
+    return mended

@@ -1,6 +1,7 @@
 """What a job left behind, counted from the stored tables."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,26 @@ def coin_footprint(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _rows_per_coin(tables).where("coin_id IS NOT NULL").groupBy("coin_id").agg(*counts)
 
 
+def coin_state(
+    market_log: DataFrame, snapshot: DataFrame, rank_changes: DataFrame, history_mart: DataFrame
+) -> DataFrame:
+    """For each coin in any of the tables, its rows in each, its newest version and its newest day in the mart."""
+    rows = [
+        market_log.selectExpr("id AS coin_id", "true AS log_rows"),
+        snapshot.selectExpr("coin_id", "true AS snapshot_rows", "valid_from"),
+        rank_changes.selectExpr("coin_id", "true AS change_rows", "is_current AS current_changes"),
+        history_mart.selectExpr("coin_id", "true AS mart_days", "is_90d_high AS high_days", "price_date", "price_usd"),
+    ]
+    flags = ("log_rows", "snapshot_rows", "change_rows", "mart_days", "current_changes", "high_days")
+    coins = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).where("coin_id IS NOT NULL")
+    return coins.groupBy("coin_id").agg(
+        *(F.count_if(flag).alias(flag) for flag in flags),
+        F.max("valid_from").alias("last_version_at"),
+        F.max("price_date").alias("price_date"),
+        F.max_by("price_usd", "price_date").alias("price_usd"),
+    )
+
+
 def purge_report(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """For each log and day of loading, the rows that are still stored and the rows that went."""
 

@@ -1,15 +1,27 @@
-"""A throwaway warehouse, for running a job on a plain folder of tables without changing that folder."""
+"""A throwaway warehouse, for running a job on a folder of tables, or on another warehouse, without changing it."""
 
 from pyspark.sql import SparkSession
 
 from marketlens.session import new_work_folder
-from marketlens.sources.folder import table_path
+from marketlens.sources import files
+from marketlens.sources.folder import Source, table_path
 from marketlens.sources.warehouse import Warehouse
 from marketlens.tables import Table
 
+_BYTES_PER_BUCKET = 4 << 30
+_MAX_BUCKETS = 1024
 
-def workspace(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A new warehouse on shared storage that starts with ``tables`` of ``data_dir``. Nothing is copied."""
-    warehouse = Warehouse(spark, new_work_folder(spark))
-    warehouse.create(*tables, adopting={table: table_path(data_dir, table) for table in tables})
+
+def workspace(spark: SparkSession, source: Source, *tables: Table) -> Warehouse:
+    """A new warehouse on shared storage that starts with ``tables`` of ``source``. Nothing is copied.
+
+    It will not grow, so it gets only as many buckets as its source needs now.
+    """
+    if isinstance(source, Warehouse):
+        buckets, adopted = source.buckets, {table: source.open(table) for table in tables}
+    else:
+        buckets = min(files.total_bytes(spark, source) // _BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
+        adopted = {table: table_path(source, table) for table in tables}
+    warehouse = Warehouse(spark, new_work_folder(spark), buckets)
+    warehouse.create(*tables, adopting=adopted)
     return warehouse

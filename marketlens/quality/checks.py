@@ -51,29 +51,36 @@ def accepted_values(column: str, *allowed: object) -> Check:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per check of each named table, with its ``failures`` and whether it ``passed``. An empty table passes."""
-    counted = (
-        union_all(_evidence(name, tables[name], table_checks) for name, table_checks in checks.items())
-        .groupBy(*_IDENTITY, "value")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    failures = f"""sum(CASE check_name WHEN '{NOT_NULL}' THEN occurrences
-                                       WHEN '{UNIQUE}' THEN if(occurrences > 1, 1, 0)
-                                       ELSE if(occurrences > 0, 1, 0) END) AS failures"""
-    return counted.groupBy(*_IDENTITY).agg(F.expr(failures)).selectExpr("*", "failures = 0 AS passed")
+    return judge(gather_evidence(tables, checks), checks)
 
 
-def _evidence(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """An occurrence for each row and check that it concerns, and a blank that keeps a check without any in the result.
+def gather_evidence(
+    tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """A ``value`` and its ``occurrences`` for each row and check that it concerns, with the row's columns to ``keep``.
 
-    The filter reaches a Parquet scan, so for not-null checks it skips the row groups that hold no nulls.
+    The evidence from the parts of a table adds up to that of the whole.
     """
 
-    def entry(check: Check, value: str, occurrences: int) -> Column:
-        return F.expr(f"""struct('{table_name}' AS table_name, '{check.column}' AS column_name,
-            '{check.name}' AS check_name, CAST({value} AS string) AS value, {occurrences} AS occurrences)""")
+    def suspects(table_name: str, rows: DataFrame) -> DataFrame:
+        concerns = [check.concerns() for check in checks[table_name]]
+        found = map(F.when, concerns, (_entry(table_name, check, check.column, 1) for check in checks[table_name]))
+        return rows.where(reduce(or_, concerns)).select(*keep, F.inline(F.array(*found))).where("occurrences = 1")
+
+    return union_all(suspects(name, rows) for name, rows in tables.items())
+
+
+def judge(evidence: DataFrame, checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+    """The result of every check, also of one that has no evidence against it."""
+    blanks = F.array(*(_entry(name, check, "NULL", 0) for name in checks for check in checks[name]))
+    complete = evidence.unionByName(evidence.sparkSession.range(1, numPartitions=1).select(F.inline(blanks)))
+    counted = complete.groupBy(*_IDENTITY, "value").agg(F.sum("occurrences").alias("occurrences"))
+    failures = f"""sum(CASE check_name WHEN '{NOT_NULL}' THEN occurrences
+                                       WHEN '{UNIQUE}' THEN if(occurrences > 1, 1, 0)
+                                       ELSE if(occurrences > 0, 1, 0) END) AS failures"""
+    return counted.groupBy(*_IDENTITY).agg(F.expr(failures)).selectExpr("*", "failures = 0 AS passed")
+
 
-    concerns = [check.concerns() for check in checks]
-    found = [F.when(concern, entry(check, check.column, 1)) for check, concern in zip(checks, concerns)]
-    suspects = rows.where(reduce(or_, concerns)).select(F.inline(F.array(*found))).where("occurrences = 1")
-    blanks = F.array(*(entry(check, "NULL", 0) for check in checks))
-    return suspects.union(rows.sparkSession.range(1, numPartitions=1).select(F.inline(blanks)))
+def _entry(table_name: str, check: Check, value: str, occurrences: int) -> Column:
+    return F.expr(f"""struct('{table_name}' AS table_name, '{check.column}' AS column_name,
+        '{check.name}' AS check_name, CAST({value} AS string) AS value, {occurrences}L AS occurrences)""")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.json_values import allow_repeated_keys
 from marketlens.operators.merge import union_all
 from marketlens.plans import maintenance, marts
 from marketlens.plans.workspace import workspace
@@ -35,6 +36,7 @@ def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed response that cannot be loaded, and list them with their reasons."""
+    allow_repeated_keys(spark)
     warehouse = workspace(spark, data_dir)
     checked = (feeds.validate(feed, spread(read_table(spark, data_dir, feed.landing))) for feed in feeds.FEEDS)
     warehouse.publish(Change(REJECTED_RESPONSES, union_all(map(feeds.rejected, checked))))
@@ -52,6 +54,7 @@ def quarantine_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the markets feed sends, how often and since when."""
+    allow_repeated_keys(spark)
     return drift.key_census(spread(read_table(spark, data_dir, MARKET_PAYLOADS)))
 
 

@@ -3,13 +3,22 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marketlens.models import ranks
 from marketlens.models.views import COINS, PRICES, TOTALS, Views
-from marketlens.quality.checks import accepted_values, not_null, run_checks, unique
-from marketlens.sources.warehouse import Warehouse
-from marketlens.tables import CHECK_RESULTS, HISTORY_MART, MARTS, PERFORMANCE_MART, RANK_CHANGE_MART
+from marketlens.quality.checks import accepted_values, gather_evidence, judge, not_null, unique
+from marketlens.session import cached
+from marketlens.sources.warehouse import Stored, Warehouse
+from marketlens.tables import (
+    CHECK_EVIDENCE,
+    CHECK_RESULTS,
+    HISTORY_MART,
+    PERFORMANCE_MART,
+    PRICE_HISTORY,
+    RANK_CHANGE_MART,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -58,10 +67,29 @@ class Verdict:
 
 
 def check_warehouse(warehouse: Warehouse, views: Views) -> Verdict:
-    """Evaluate every test, store the results as the table ``check_results`` and return the verdict."""
-    tested = {COINS.name: views.coins, TOTALS.name: views.totals, PRICES.name: views.prices}
-    results = run_checks(tested | {mart.name: warehouse.read(mart) for mart in MARTS}, SUITE)
-    warehouse.publish(warehouse.open(CHECK_RESULTS).replace(results))
+    """Evaluate every test, store the results as the table ``check_results`` and return the verdict.
+
+    Folders never change. So of the tables that grow for good, each folder is read once and its evidence is kept.
+    """
+    growing = {PRICES.name: PRICE_HISTORY, HISTORY_MART.name: HISTORY_MART, RANK_CHANGE_MART.name: RANK_CHANGE_MART}
+    stored = {name: warehouse.open(table) for name, table in growing.items()}
+    performance = warehouse.read(PERFORMANCE_MART)
+    present = {COINS.name: views.coins, TOTALS.name: views.totals, PERFORMANCE_MART.name: performance}
+    folders, kept = {folder for table in stored.values() for folder in table.entries}, warehouse.open(CHECK_EVIDENCE)
+    examined = set(warehouse.progress(CHECK_EVIDENCE.name) or [])
+
+    still_valid = kept.read().where(~F.col("found_in").isin(*examined - folders))
+    with cached(still_valid.unionByName(_evidence_by_folder(stored, folders - examined))) as evidence:
+        results = judge(evidence.drop("found_in").unionByName(gather_evidence(present, SUITE)), SUITE)
+        changes = kept.replace(evidence), warehouse.open(CHECK_RESULTS).replace(results)
+        warehouse.publish(*changes, progress={CHECK_EVIDENCE.name: sorted(folders)})
     verdict = Verdict(sorted(warehouse.read(CHECK_RESULTS).collect()))
     logger.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict)
     return verdict
+
+
+def _evidence_by_folder(stored: dict[str, Stored], folders: set[str]) -> DataFrame:
+    tables = {name: table.among(folders).read_by_folder() for name, table in stored.items()}
+    tables[PRICES.name] = PRICES.model(tables[PRICES.name])
+    found = gather_evidence(tables, SUITE, keep=["folder"]).withColumnRenamed("folder", "found_in")
+    return found.groupBy(*CHECK_EVIDENCE.columns[:-1]).agg(F.sum("occurrences").alias("occurrences"))

@@ -58,8 +58,10 @@ def top_coins(performance: DataFrame, count: int = 5) -> DataFrame:
 
 def coin_picker(history: DataFrame) -> DataFrame:
     """Every coin of the price-history mart by name. ``selected_id`` is the coin that picking the name shows."""
-    coins = history.select("coin_name", "coin_id").distinct()
-    picked = with_group_aggregate(coins, ["coin_name"], "selected_id", F.min, "coin_id", spread_by="coin_id")
+    # A struct is never null, so Spark adds no filter to one side of the join below, and computes the coins only once.
+    coins = history.select("coin_name", "coin_id").distinct().withColumn("label", F.struct("coin_name"))
+    firsts = with_group_aggregate(coins, ["label"], "first_id", F.min, "coin_id", spread_by="coin_id")
+    picked = firsts.selectExpr("coin_name", "coin_id", "if(coin_name IS NULL, NULL, first_id) AS selected_id")
     return picked.orderBy(*least_first("coin_name", "coin_id"))
 
 

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly in ``folder``; none if it is absent."""
     system, location = _locate(spark, folder)

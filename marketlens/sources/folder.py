@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.warehouse import Warehouse
 from marketlens.tables import Table
 
+# Where a query finds its tables: the path of a plain folder, or a warehouse in its place.
+Source = str | Warehouse
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    if isinstance(source, Warehouse):
+        return source.read(table)
+    return spark.read.schema(table.schema).parquet(table_path(source, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:

@@ -3,31 +3,29 @@
 Spark cannot overwrite Parquet files that it is reading, and a stop during a write leaves half a table. So a job always
 writes to new folders and then publishes a small listing of the folders that make up each table. Readers follow the
 newest listing and see all of a job's changes or none. Folders that were replaced stay on disk for running readers.
+
+Folders are named ``write=<id>/part=<partition>``, so Spark discovers the partitions and prunes them.
 """
 
 import copy
 import dataclasses
-import json
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence, Set
+from collections.abc import Collection, Mapping, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Any
-from urllib.parse import urlparse
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.merge import upsert
+from marketlens.operators.merge import union_all, upsert
 from marketlens.sources import files
-from marketlens.tables import Grain, Table
+from marketlens.sources.listings import Listings
+from marketlens.tables import BUCKET_MARK, OPEN, PARTITION, Table
 
-_LISTINGS = "listings/*.json"
-_PARTITION = "part"
-_HOURS_PER_FILE = 4
-_PUBLISHING = threading.Lock()
+DEFAULT_BUCKETS = 16
 
 # The listing says that a write is complete, so Spark need not leave a marker file.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -37,17 +35,34 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing was published, so the job can simply run again."""
 
 
+class Folder(NamedTuple):
+    """What a listing says of a folder.
+
+    Without a ``partition`` it may hold rows of any. ``version`` is the number of the listing that brought its newest
+    rows, and ``merges`` how often they have been consolidated. An adopted folder consists of just its ``pinned`` files.
+    """
+
+    partition: str | None
+    version: int
+    merges: int = 0
+    pinned: list[str] | None = None
+
+
 @dataclass(frozen=True)
 class Change:
     """Rows to add to a table, and the folders that they replace. With none to replace, it is an append.
 
-    A change that is only right for the table as it was names all of its folders at that time in ``based_on``.
+    A change that is only right for the table as it was names all of its folders at that time in ``based_on``. One that
+    brings no new rows keeps their ``version``. Its ``progress`` is published with it.
     """
 
     table: Table
     rows: DataFrame
     replaces: frozenset[str] = frozenset()
     based_on: frozenset[str] | None = None
+    version: int | None = None
+    merges: int = 0
+    progress: Mapping[str, Any] = field(default_factory=dict)
 
     def applies_to(self, folders: Set[str]) -> bool:
         return self.replaces <= folders and self.based_on in (None, folders)
@@ -55,50 +70,93 @@ class Change:
 
 @dataclass(frozen=True)
 class Stored:
-    """Some or all folders of a table, as they were when it was opened.
-
-    Each folder is mapped to its partition, or to None if it may hold rows of any partition.
-    """
+    """Some or all folders of a table, as they were when it was opened."""
 
     warehouse: "Warehouse"
     table: Table
-    folders: Mapping[str, str | None]
+    entries: Mapping[str, Folder]
     whole_table: frozenset[str]
 
-    def read(self) -> DataFrame:
-        spark = self.warehouse.spark
-        if not self.folders:
-            return self.table.empty(spark)
-        return spark.read.schema(self.table.schema).parquet(*map(self.warehouse.path, self.folders))
+    @property
+    def folders(self) -> dict[str, str | None]:
+        """Each folder's partition."""
+        return {name: entry.partition for name, entry in self.entries.items()}
 
-    def only(self, wanted: Callable[[str], bool]) -> "Stored":
-        """Narrow to the folders that can hold rows of the wanted partitions."""
-        folders = {folder: part for folder, part in self.folders.items() if part is None or wanted(part)}
-        return dataclasses.replace(self, folders=folders)
+    @property
+    def version(self) -> int:
+        return max((entry.version for entry in self.entries.values()), default=0)
 
-    def without(self, folders: Iterable[str]) -> "Stored":
-        """Narrow to the folders other than these."""
-        left_out = set(folders)
-        return dataclasses.replace(self, folders={f: part for f, part in self.folders.items() if f not in left_out})
+    def read(self) -> DataFrame:
+        return self.read_by_folder().drop("folder")
+
+    def read_by_folder(self) -> DataFrame:
+        """The rows, each with the ``folder`` that holds it."""
+        table = self.table
+        scans = [
+            self._scan(name, entry.pinned, table.schema).selectExpr(*table.columns).withColumn("folder", F.lit(name))
+            for name, entry in self.entries.items()
+            if entry.pinned
+        ]
+        if own := [self.warehouse.path(name) for name, entry in self.entries.items() if entry.pinned is None]:
+            levels = ["write", PARTITION] if table.partitioned_by else ["write"]
+            schema = ", ".join([table.schema, *(f"{level} string" for level in levels)])
+            folder = " || ".join([f"'tables/{table.name}'", *(f"'/{level}=' || {level}" for level in levels)])
+            columns = [f"{table.restated.get(column, column)} AS {column}" for column in table.columns]
+            scans.append(self._scan(self.root, own, schema).selectExpr(*columns, f"{folder} AS folder"))
+        return union_all(scans or [table.empty(self.warehouse.spark).withColumn("folder", F.lit(""))])
+
+    @property
+    def root(self) -> str:
+        return self.warehouse.path(f"tables/{self.table.name}")
+
+    def _scan(self, root: str, paths: list[str], schema: str) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(schema)
+        return (reader if paths == [root] else reader.option("basePath", root)).parquet(*paths)
+
+    def among(self, folders: Collection[str]) -> "Stored":
+        """Narrow to these folders."""
+        entries = {name: entry for name, entry in self.entries.items() if name in folders}
+        return dataclasses.replace(self, entries=entries)
+
+    def within(self, first: str = "", last: str = OPEN) -> "Stored":
+        """Narrow to the folders that can hold rows of the periods from ``first`` to ``last``."""
+        return self._of({part for part in self.partitions if first <= part.partition(BUCKET_MARK)[0] <= last})
 
     def touched_by(self, rows: DataFrame) -> "Stored":
-        """Narrow to the partitions that ``rows`` fall into. One name per day or month is collected."""
-        if not any(self.folders.values()):
+        """Narrow to the partitions that ``rows`` fall into. One name per partition is collected."""
+        if not self.partitions:
             return self
-        touched = {row[0] for row in rows.select(self.table.partition()).distinct().collect()}
-        return self.only(lambda partition: partition in touched)
+        touched = rows.select(self.table.partition(self.warehouse.buckets)).distinct()
+        return self._of({row[0] for row in touched.collect()})
+
+    def in_buckets(self, buckets: Collection[str]) -> "Stored":
+        """Narrow to some buckets, as ``Table.bucket`` names them, in all periods."""
+        return self._of({part for part in self.partitions if part.partition(BUCKET_MARK)[2] in buckets})
+
+    def unread_by(self, summary: Table) -> "Stored":
+        """Narrow to the folders with rows that came after ``summary`` was last replaced as ``covering`` this table."""
+        covered = self.warehouse.progress(summary.name) or 0
+        return self.among({name for name, entry in self.entries.items() if entry.version > covered})
+
+    @property
+    def partitions(self) -> set[str]:
+        return {entry.partition for entry in self.entries.values()} - {None}
+
+    def _of(self, partitions: Set[str]) -> "Stored":
+        return self.among({name for name, part in self.folders.items() if part is None or part in partitions})
 
     def append(self, rows: DataFrame) -> Change:
         """The change that adds ``rows``, which were chosen by what the table lacked."""
         return Change(self.table, rows, based_on=self.whole_table)
 
-    def replace(self, rows: DataFrame) -> Change:
-        """The change that puts ``rows`` in the place of these folders."""
-        return Change(self.table, rows, frozenset(self.folders), self.whole_table)
+    def replace(self, rows: DataFrame, covering: "Stored | None" = None) -> Change:
+        """The change that puts ``rows`` in the place of these folders, perhaps as a summary ``covering`` a table."""
+        progress = {} if covering is None else {self.table.name: covering.version}
+        return Change(self.table, rows, frozenset(self.entries), self.whole_table, progress=progress)
 
-    def rewrite(self, surviving: DataFrame) -> Change:
+    def rewrite(self, surviving: DataFrame, merges: int = 0) -> Change:
         """The change that keeps only the ``surviving`` rows of these folders. Other jobs may append meanwhile."""
-        return Change(self.table, surviving, frozenset(self.folders))
+        return Change(self.table, surviving, frozenset(self.entries), version=self.version, merges=merges)
 
     def upsert(self, rows: DataFrame, recency: Sequence[str] = ()) -> Change:
         """The change that merges ``rows`` on the table's key, which must determine the partition."""
@@ -107,38 +165,47 @@ class Stored:
 
 
 class Warehouse:
-    """The tables under one root folder on shared storage."""
+    """The tables under one root folder on shared storage.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables that change by coin are divided into ``buckets``, and other partitions are written in as many shares. The
+    number is fixed by the first write, so choose it for the size that the warehouse will grow to.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self._newest: dict | None = None
+        self._listings = Listings(spark, self.path("listings"), {"buckets": buckets, "tables": {}, "progress": {}})
         self._step: dict[str, Any] = {}
 
+    @property
+    def buckets(self) -> int:
+        return self._listings.newest()["buckets"]
+
     def path(self, folder: str) -> str:
         """The URI of a listed folder. Own folders are listed relative to the root, so a warehouse can be moved."""
         return folder if urlparse(folder).scheme else f"{self.root}/{folder}"
 
     def has(self, table: Table) -> bool:
-        return table.name in self._listing()["tables"]
+        return table.name in self._listings.newest()["tables"]
 
     def open(self, table: Table) -> Stored:
         """The table's present folders, to read or replace. An absent table has none."""
-        entry = self._listing()["tables"].get(table.name, _new_entry(table))
-        if entry["schema"] != table.schema:
-            raise TypeError(f"{table.name} is stored as ({entry['schema']}) but declared as ({table.schema}).")
-        return Stored(self, table, entry["folders"], frozenset(entry["folders"]))
+        listed = self._listings.newest()["tables"].get(table.name, _new_entry(table))
+        if listed["schema"] != table.schema:
+            raise TypeError(f"{table.name} is stored as ({listed['schema']}) but declared as ({table.schema}).")
+        entries = {name: Folder(*entry) for name, entry in listed["folders"].items()}
+        return Stored(self, table, entries, frozenset(entries))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         stored = self.open(table)
-        if not stored.folders and not self.has(table):
+        if not stored.entries and not self.has(table):
             raise LookupError(f"There is no table {table.name} in {self.root}.")
         return stored.read()
 
     def progress(self, job: str) -> Any:
         """What ``job`` last published as its progress, or None."""
-        return self._listing()["progress"].get(job)
+        return self._listings.newest()["progress"].get(job)
 
     def for_step(self, job: str, progress: Any) -> "Warehouse":
         """This warehouse, for a step of ``job`` that publishes once: doing so also records the step's ``progress``."""
@@ -146,19 +213,26 @@ class Warehouse:
         step._step = {job: progress}
         return step
 
-    def create(self, *tables: Table, adopting: Mapping[Table, str] | None = None) -> None:
-        """Create the tables that are absent: empty, or starting from existing Parquet files that are only ever read."""
+    def create(self, *tables: Table, adopting: Mapping[Table, str | Stored] | None = None) -> None:
+        """Create the tables that are absent: empty, or starting from a Parquet path or another warehouse's table.
+
+        Adopted files are only ever read, and files that are put beside them later do not belong to the table.
+        """
 
         def add_absent(listing: dict) -> None:
-            for table in tables:
-                folders = {files.qualified(self.spark, adopting[table]): None} if table in (adopting or {}) else {}
-                listing["tables"].setdefault(table.name, _new_entry(table) | {"folders": folders})
+            for table in (table for table in tables if table.name not in listing["tables"]):
+                entry = listing["tables"][table.name] = _new_entry(table)
+                if source := (adopting or {}).get(table):
+                    root, pinned = self._present_files(table, source)
+                    entry["folders"][root] = Folder(None, listing["number"], pinned=pinned)
 
-        self._update(add_absent)
+        self._listings.update(add_absent)
 
     def publish(self, *prepared: Change | None, progress: Mapping[str, Any] | None = None) -> None:
         """Write all changes side by side, then make them visible at once, together with a job's ``progress``."""
         changes = [change for change in prepared if change is not None]
+        if not changes and not progress:
+            return
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
         written = [write.result() for write in writes]
@@ -168,19 +242,21 @@ class Warehouse:
                 entry = listing["tables"].setdefault(change.table.name, _new_entry(change.table))
                 if not change.applies_to(set(entry["folders"])):
                     raise ConcurrentChange(f"{change.table.name} changed while this job was working on it.")
-                kept = {folder: part for folder, part in entry["folders"].items() if folder not in change.replaces}
-                entry["folders"] = kept | added
+                kept = {name: folder for name, folder in entry["folders"].items() if name not in change.replaces}
+                version = change.version or listing["number"]
+                entry["folders"] = kept | {name: Folder(part, version, change.merges) for name, part in added.items()}
+                listing["progress"] |= change.progress
             listing["progress"] |= {**self._step, **(progress or {})}
 
-        self._update(swap_folders)
+        self._listings.update(swap_folders)
 
     def unused_paths(self) -> list[str]:
         """Replaced folders, stopped writes and older listings. They can be removed while nothing is running."""
-        used = {folder for entry in self._listing()["tables"].values() for folder in entry["folders"]}
+        used = {folder for entry in self._listings.newest()["tables"].values() for folder in entry["folders"]}
         parents = {folder.rpartition("/")[0] for folder in used}
-        unused = [self.path(f"listings/{name}") for name in files.matches(self.spark, self.path(_LISTINGS))[:-1]]
-        for table in files.subfolders(self.spark, self.path("tables")):
-            for write in self._subfolders(f"tables/{table}"):
+        unused = self._listings.superseded()
+        for table in self._subfolders("tables"):
+            for write in self._subfolders(table):
                 candidates = self._subfolders(write) if write in parents else [write]
                 unused += [self.path(folder) for folder in candidates if folder not in used]
         return unused
@@ -188,50 +264,29 @@ class Warehouse:
     def _subfolders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in files.subfolders(self.spark, self.path(folder))]
 
+    def _present_files(self, table: Table, source: str | Stored) -> tuple[str, list[str]]:
+        """Where a table to adopt lies, and its files."""
+        if isinstance(source, Stored):
+            root, rows = source.root, source.read()
+        else:
+            root, rows = files.qualified(self.spark, source), self.spark.read.schema(table.schema).parquet(source)
+        return root, sorted(unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+
     def _write(self, change: Change) -> dict[str, str | None]:
-        table = change.table
+        table, buckets = change.table, self.buckets
         rows = change.rows.selectExpr(*table.columns)
         if dict(rows.dtypes) != table.types:
             raise TypeError(f"Rows of {rows.dtypes} do not match {table.name} ({table.schema}).")
-        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
+        folder = f"tables/{table.name}/write={uuid.uuid4().hex}"
         if table.partitioned_by is None:
             rows.write.options(**_NO_MARKER).parquet(self.path(folder))
             return {folder: None}
-        rows = rows.withColumn(_PARTITION, table.partition())
-        if table.grain is Grain.DAY:
-            # Otherwise every task writes a small file for every day. Spark splits any share that is too large.
-            share = F.expr(f"hour({table.partitioned_by}) div {_HOURS_PER_FILE}")
-            rows = rows.withColumn("_share", share).hint("rebalance", _PARTITION, "_share").drop("_share")
-        writer = rows.sortWithinPartitions(_PARTITION, *table.key).write.options(**_NO_MARKER)
-        writer.partitionBy(_PARTITION).parquet(self.path(folder))
-        return {child: child.rpartition("=")[2] for child in self._subfolders(folder) if f"/{_PARTITION}=" in child}
-
-    def _listing_path(self, number: int) -> str:
-        return self.path(f"listings/{number:012d}.json")
-
-    def _listing(self) -> dict:
-        """The newest listing. Listings never change, so the one in hand is good until the next number appears."""
-        listing = self._newest
-        if listing is None or files.exists(self.spark, self._listing_path(listing["number"] + 1)):
-            name = files.last_match(self.spark, self.path(_LISTINGS))
-            if name is None:
-                return {"number": 0, "tables": {}, "progress": {}}
-            listing = self._newest = json.loads(files.read_text(self.spark, self.path(f"listings/{name}")))
-        return listing
-
-    def _update(self, edit: Callable[[dict], None]) -> None:
-        """Publish the next listing, starting over if another application took its number first."""
-        with _PUBLISHING:
-            while True:
-                current = self._listing()
-                listing = copy.deepcopy(current)
-                edit(listing)
-                if listing == current:
-                    return
-                listing["number"] += 1
-                if files.create_text(self.spark, self._listing_path(listing["number"]), json.dumps(listing, indent=1)):
-                    self._newest = listing
-                    return
+        # Otherwise every task writes a small file for every partition. Spark splits any share that is still too large.
+        dealt = rows.withColumns({PARTITION: table.partition(buckets), "_share": table.bucket(buckets)})
+        dealt = dealt.hint("rebalance", PARTITION, "_share").drop("_share")
+        writer = dealt.sortWithinPartitions(PARTITION, *table.key).write.options(**_NO_MARKER)
+        writer.partitionBy(PARTITION).parquet(self.path(folder))
+        return {child: child.rpartition("=")[2] for child in self._subfolders(folder) if f"/{PARTITION}=" in child}
 
 
 def _new_entry(table: Table) -> dict:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.functions.json_values import allow_repeated_keys
 from marketlens.sources import feeds
 from marketlens.sources.folder import stream_table
 from marketlens.sources.warehouse import Warehouse
@@ -35,5 +36,7 @@ def follow_folder(
                 return feeds.log_rows(feeds.validate(feed, stream_table(warehouse.spark, data_dir, feed.landing)))
         return stream_table(warehouse.spark, data_dir, table)
 
+    if from_responses:
+        allow_repeated_keys(warehouse.spark)
     start, tables = STREAMS[name]
     return start(warehouse, *map(source, tables), every=every)

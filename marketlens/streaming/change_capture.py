@@ -15,7 +15,7 @@ from marketlens.models import ranks, staging
 from marketlens.session import cached
 from marketlens.sources.warehouse import Change, Stored, Warehouse
 from marketlens.streaming.sink import start_stream
-from marketlens.tables import RANK_CHANGE_MART, RANK_SNAPSHOT, Grain, Table
+from marketlens.tables import OPEN, RANK_CHANGE_MART, RANK_SNAPSHOT, Grain, Table
 
 # A late row can turn an observation that changed nothing into one that opens a version, so all of them are kept.
 OBSERVATIONS = Table(
@@ -26,37 +26,42 @@ OBSERVATIONS = Table(
 def capture_rank_changes(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the snapshot and the rank-change mart as a rebuild from all rows so far would leave them."""
     rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select(*OBSERVATIONS.columns)
-    return start_stream(rows, warehouse, "change_capture", _capture, every)
+    appended = [OBSERVATIONS, RANK_SNAPSHOT, RANK_CHANGE_MART]
+    return start_stream(rows, warehouse, "change_capture", _capture, every, appended)
 
 
 def _capture(warehouse: Warehouse, batch: DataFrame) -> None:
-    if not warehouse.open(RANK_SNAPSHOT).folders:
+    earliest, latest = batch.agg(F.min("extracted_at"), F.max("extracted_at")).first()
+    if earliest is None:
+        return
+    known_until = datetime.fromisoformat(warehouse.progress(OBSERVATIONS.name) or datetime.min.isoformat())
+    observed = Change(OBSERVATIONS, batch, progress={OBSERVATIONS.name: max(latest, known_until).isoformat()})
+    if not warehouse.open(RANK_SNAPSHOT).entries:
         with cached(ranks.versions_from_log(batch)) as versions:
             moves = Change(RANK_CHANGE_MART, ranks.describe_moves(versions))
-            warehouse.publish(Change(OBSERVATIONS, batch), Change(RANK_SNAPSHOT, versions), moves)
+            warehouse.publish(observed, Change(RANK_SNAPSHOT, versions), moves)
         return
     if not warehouse.has(OBSERVATIONS):
         raise RuntimeError("This warehouse's snapshot comes from batch runs, which the stream cannot continue.")
     with cached(batch.groupBy(F.expr("coin_id AS replayed")).agg(F.expr("min(extracted_at) AS replay_from"))) as starts:
-        earliest = starts.agg(F.min("replay_from")).first()[0]
-        if earliest is not None:
-            _Replay(warehouse, starts, earliest).apply(batch)
+        _Replay(warehouse, starts, earliest, in_order=earliest > known_until).apply(observed)
 
 
 @dataclass(frozen=True)
 class _Replay:
     """Redoes each coin's versions from its earliest row in a batch, starting from the version in force before that.
 
-    For rows that arrive in order, this reads no stored observations and rewrites only the open versions.
+    A batch is ``in_order`` if it follows all earlier ones. Then only the open versions are read and rewritten.
     """
 
     warehouse: Warehouse
     starts: DataFrame
     earliest: datetime
+    in_order: bool
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, arrivals: Change) -> None:
         seeds = self._reached(self._recent(RANK_SNAPSHOT)).where("valid_from < replay_from")
-        rows = self._reached(self._recent(OBSERVATIONS)).select(*OBSERVATIONS.columns).union(batch)
+        rows = self._reached(self._recent(OBSERVATIONS)).select(*OBSERVATIONS.columns).union(arrivals.rows)
         observed = staging.observations(rows, ranks.RECORDED)
         versions = ranks.versions_of(observed.union(seeds.select(*observed.columns)))
 
@@ -66,15 +71,15 @@ class _Replay:
         linked = versions.join(known, list(RANK_SNAPSHOT.key), "left")
         with cached(linked.withColumn("previous_rank", F.coalesce("previous_rank", "known_rank"))) as replayed:
             moves = self._redo(RANK_CHANGE_MART, ranks.describe_moves(replayed))
-            self.warehouse.publish(Change(OBSERVATIONS, batch), self._redo(RANK_SNAPSHOT, replayed), moves)
+            self.warehouse.publish(arrivals, self._redo(RANK_SNAPSHOT, replayed), moves)
 
     def _recent(self, table: Table) -> Stored:
-        return self.warehouse.open(table).only(lambda partition: partition >= table.partition_at(self.earliest))
+        return self.warehouse.open(table).within(first=OPEN if self.in_order else table.period_at(self.earliest))
 
     def _is_reached(self, table: Table) -> Column:
         """Matches a row to its coin's start unless its partition time, which for a version is its end, lies before.
 
-        The comparison with the batch's earliest time follows from the other, but lets the scan skip files.
+        The comparison with the batch's earliest time follows from the other, but thins the rows before the join.
         """
         time = F.col(table.partitioned_by)
         not_before = (time >= time_literal(self.earliest)) & (time >= F.col("replay_from"))

@@ -1,42 +1,58 @@
 """Load responses and daily records as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.operators.merge import upsert
 from marketlens.operators.top import first_per_group, greatest_first
-from marketlens.plans.loads import RECORD_RECENCY, load_feed
-from marketlens.session import cached
+from marketlens.plans.loads import POINT_RECENCY, RECORD_RECENCY, load_feed
 from marketlens.sources.feeds import Feed
-from marketlens.sources.warehouse import Warehouse
+from marketlens.sources.warehouse import Change, Warehouse
 from marketlens.streaming.sink import start_stream
-from marketlens.tables import PRICE_HISTORY, PRICE_RECORDS, Table
+from marketlens.tables import PRICE_HISTORY, PRICE_RECORDS, REJECTED_RESPONSES, TIME, Table
+
+
+def _origins(name: str, recency: dict[str, str]) -> Table:
+    """A table of how recent each streamed row of the history is, so that an older one that arrives later can lose."""
+    types = {**PRICE_HISTORY.pick(*PRICE_HISTORY.key), **recency}
+    return Table(name, types, PRICE_HISTORY.key, partitioned_by="price_date", bucketed_by="coin_id")
+
 
-# Which record each streamed row of the history came from, so that an older one that arrives later can lose to it.
-APPLIED_RECORDS = Table(
-    "applied_price_records",
-    PRICE_RECORDS.pick(*PRICE_HISTORY.key, *RECORD_RECENCY),
-    key=PRICE_HISTORY.key,
-    partitioned_by="price_date",
-)
+APPLIED_RECORDS = _origins("applied_price_records", PRICE_RECORDS.pick(*RECORD_RECENCY))
+APPLIED_POINTS = _origins("applied_chart_points", dict(zip(POINT_RECENCY, (TIME, "bigint", "int"))))
 
 
 def ingest_feed(warehouse: Warehouse, responses: DataFrame, feed: Feed, every: str | None = None) -> StreamingQuery:
-    """Run a feed's batch load on each batch of arriving responses. The two share their record of seen responses."""
+    """Run a feed's batch load on each batch of arriving responses. The two share their record of seen responses.
+
+    The newest streamed chart point of a coin's day wins, so neither arrival order nor batch boundaries matter.
+    """
 
     def load(step: Warehouse, batch: DataFrame) -> None:
-        load_feed(step, feed, batch)
+        load_feed(step, feed, batch, merge_points=partial(_apply_newer, APPLIED_POINTS))
 
-    return start_stream(responses, warehouse, f"ingest_{feed.name}", load, every)
+    appended = [feed.target, feed.seen, REJECTED_RESPONSES]
+    return start_stream(responses, warehouse, f"ingest_{feed.name}", load, every, appended)
 
 
 def upsert_prices(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the price history at the newest record of each coin and day, in whatever order the records arrive."""
-    return start_stream(records, warehouse, "upsert_prices", _upsert_newer_records, every)
+
+    def apply(step: Warehouse, batch: DataFrame) -> None:
+        step.publish(*_apply_newer(APPLIED_RECORDS, step, batch))
+
+    return start_stream(records, warehouse, "upsert_prices", apply, every)
 
 
-def _upsert_newer_records(warehouse: Warehouse, batch: DataFrame) -> None:
-    applied = warehouse.open(APPLIED_RECORDS).touched_by(batch)
-    contenders = applied.read().unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    with cached(first_per_group(contenders, PRICE_HISTORY.key, greatest_first(*RECORD_RECENCY, "is_new"))) as winners:
-        warehouse.publish(applied.replace(winners), warehouse.open(PRICE_HISTORY).upsert(winners.where("is_new")))
+def _apply_newer(origins: Table, warehouse: Warehouse, rows: DataFrame) -> list[Change]:
+    """Upsert the rows that beat those applied before. Only the batch's keys are ranked, and its buckets rewritten."""
+    key = list(PRICE_HISTORY.key)
+    recency = [column for column in origins.columns if column not in key]
+    applied, history = (warehouse.open(table).touched_by(rows) for table in (origins, PRICE_HISTORY))
+    rivals = applied.read().join(rows.select(key).distinct(), key, "left_semi")
+    contenders = rivals.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    winners = first_per_group(contenders, key, greatest_first(*recency, "is_new")).where("is_new")
+    return [stored.replace(upsert(stored.read(), winners, key)) for stored in (applied, history)]

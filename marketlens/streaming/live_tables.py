@@ -34,10 +34,10 @@ HOURLY_CANDLES = Table(
     },
     key=("coin_id", "hour_start"),
     partitioned_by="hour_start",
-    grain=Grain.DAY,
+    grain=Grain.HOUR,
 )
 _POLLED_COIN = staging.quote_types(["market_cap_usd"])
-POLL_TOTALS = Table("poll_totals", {"poll_at": TIME, **GLOBAL_LOG.types}, key=("poll_at",))
+POLL_TOTALS = Table("poll_totals", {"poll_at": TIME, **GLOBAL_LOG.types}, key=("poll_at",), partitioned_by="poll_at")
 POLL_SHARES = Table(
     "poll_shares",
     {
@@ -49,7 +49,7 @@ POLL_SHARES = Table(
     },
     key=("coin_id", "poll_at"),
     partitioned_by="poll_at",
-    grain=Grain.DAY,
+    grain=Grain.HOUR,
 )
 
 
@@ -69,7 +69,7 @@ def _merge_latest_rows(warehouse: Warehouse, batch: DataFrame) -> None:
 def emit_distinct_quotes(warehouse: Warehouse, market_log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each source quote once, however much later it is loaded again."""
     quotes = market_log.selectExpr("id AS coin_id", "last_updated AS quoted_at", "current_price AS price_usd").dropna()
-    return start_stream(quotes, warehouse, DISTINCT_QUOTES.name, _append_new_quotes, every)
+    return start_stream(quotes, warehouse, DISTINCT_QUOTES.name, _append_new_quotes, every, [DISTINCT_QUOTES])
 
 
 def _append_new_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -120,7 +120,8 @@ def maintain_dominance(
     """Keep each coin's share of the market per poll, from the poll's latest row of either log; see ``read_dominance``.
 
     Spark's own join of two streams can only append, so it could not revise a share when a later row of a poll arrives.
-    Both streams therefore feed one query, which stores each side's latest rows and joins the days that a batch touches.
+    Both streams therefore feed one query, which stores each side's latest rows and joins the hours that a batch
+    touches.
     """
     coin_rows = staging.quotes(market_log).where("coin_id IS NOT NULL").select(*_POLLED_COIN)
     both = coin_rows.unionByName(global_log, allowMissingColumns=True).withColumn("poll_at", poll_start())
@@ -133,11 +134,13 @@ def _revise_shares(warehouse: Warehouse, batch: DataFrame) -> None:
     contenders = stored_shares.read().select(*arrived_coins.columns).union(arrived_coins)
     coins = staging.latest_markets(contenders, contenders.columns, per=["poll_at"])
 
-    stored_totals = warehouse.open(POLL_TOTALS)
+    stored_totals = warehouse.open(POLL_TOTALS).touched_by(batch)
     arrived_totals = batch.where("coin_id IS NULL").select(*POLL_TOTALS.columns)
     with cached(staging.latest_global_per(stored_totals.read().union(arrived_totals), "poll_at")) as totals:
-        # One row per half hour.
-        known = F.broadcast(totals.selectExpr("poll_at", "total_market_cap_usd", "true AS has_total"))
+        hour = period_start("poll_at", 60).alias("hour")
+        touched = totals.select("*", hour).join(batch.select(hour).distinct(), "hour", "left_semi")
+        # Two rows for each hour of the batch.
+        known = F.broadcast(touched.selectExpr("poll_at", "total_market_cap_usd", "true AS has_total"))
         shares = coins.join(known, "poll_at", "left").fillna(False).withColumn("dominance_pct", dominance())
         warehouse.publish(stored_totals.replace(totals), stored_shares.replace(shares))
 

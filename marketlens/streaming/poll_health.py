@@ -22,8 +22,8 @@ NULL_COUNTERS = {
 _STATE_PARTITIONS = 4
 
 _COUNTS = {"poll_at": TIME, "row_count": "bigint", **dict.fromkeys(NULL_COUNTERS, "bigint")}
-POLL_HEALTH = Table("poll_health", {**_COUNTS, "passed": "boolean"}, key=("poll_at",))
-POLL_ALERTS = Table("poll_alerts", _COUNTS, key=("poll_at",))
+POLL_HEALTH = Table("poll_health", {**_COUNTS, "passed": "boolean"}, key=("poll_at",), partitioned_by="poll_at")
+POLL_ALERTS = Table("poll_alerts", _COUNTS, key=("poll_at",), partitioned_by="poll_at")
 
 
 def count_nulls_per_poll(market_log: DataFrame) -> DataFrame:

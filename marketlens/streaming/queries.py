@@ -26,7 +26,7 @@ def stream_global_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history after the stream of chart responses is upserted. As between batch loads, a later batch wins."""
+    """The price history after the stream of chart responses is upserted, in whatever order they arrive."""
     return _ingest(spark, data_dir, feeds.CHART, PRICE_HISTORY)
 
 

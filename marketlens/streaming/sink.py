@@ -1,11 +1,13 @@
 """Run a stream into a warehouse, applying each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.plans.maintenance import consolidate
 from marketlens.sources.warehouse import Warehouse
+from marketlens.tables import Table
 
 
 def start_stream(
@@ -14,11 +16,12 @@ def start_stream(
     name: str,
     apply_batch: Callable[[Warehouse, DataFrame], None],
     every: str | None = None,
+    appends_to: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start the stream ``name``: it polls at the interval ``every``, or without one ends when it has caught up.
 
     ``apply_batch`` must publish all of a batch's changes at once. The batch's number is published with them, so a batch
-    that Spark repeats after a stop is recognised and skipped.
+    that Spark repeats after a stop is recognised and skipped. The tables that it ``appends_to`` are consolidated.
     """
     job = f"streams/{name}"
 
@@ -29,6 +32,7 @@ def start_stream(
             raise RuntimeError(f"The checkpoint of {name} was replaced, so it is unknown which rows are applied.")
         if number > done["batch"]:
             apply_batch(warehouse.for_step(job, {"checkpoint": checkpoint, "batch": number}), batch)
+            consolidate(warehouse, *appends_to)
         else:
             # A stateful stream saves its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -1,2 +1 @@
--- For responses that arrive in one batch, or in the order in which they were fetched.
 SELECT * FROM $load_chart_feed

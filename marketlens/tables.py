@@ -1,6 +1,6 @@
 """The declared schema, key and folder layout of every table. Nothing is ever inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from enum import IntEnum
 
@@ -16,23 +16,34 @@ TIME = "timestamp_ntz"
 # The partition of rows whose partition column is null. It sorts after every date.
 OPEN = "open"
 
+# The column that names a stored row's partition, and what parts the period from the bucket in such a name.
+PARTITION = "part"
+BUCKET_MARK = "."
+
 
 class Grain(IntEnum):
-    """How much time one partition spans. The value is the length of the ISO date prefix that names it."""
+    """How much time one partition spans. The value is the length of the ISO prefix that names it."""
 
+    HOUR = len("yyyy-mm-ddThh")
     DAY = len("yyyy-mm-dd")
     MONTH = len("yyyy-mm")
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types in order, unique key if it has one, and the time column that partitions it."""
+    """A table's name, column types in order, unique key if it has one, and the time column that partitions it.
+
+    With ``bucketed_by``, each period is divided further by the hash of that column. ``restated`` gives columns as equal
+    expressions of the partition, through which Spark prunes folders for filters on them.
+    """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     partitioned_by: str | None = None
     grain: Grain = Grain.MONTH
+    bucketed_by: str | None = None
+    restated: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -50,12 +61,19 @@ class Table:
         """No rows. The limit tells the optimizer so, which then removes joins and unions with them."""
         return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {c}" for c, kind in self.types.items())).limit(0)
 
-    def partition(self) -> Column:
-        """The name of the partition that each row belongs to."""
-        return F.expr(f"coalesce(left(CAST(to_date({self.partitioned_by}) AS string), {self.grain:d}), '{OPEN}')")
+    def partition(self, buckets: int) -> Column:
+        """The name of the partition that each row belongs to: its period, and in a bucketed table its bucket."""
+        time = self.partitioned_by if self.grain is Grain.HOUR else f"to_date({self.partitioned_by})"
+        period = F.expr(f"coalesce(replace(left(CAST({time} AS string), {self.grain:d}), ' ', 'T'), '{OPEN}')")
+        return F.concat_ws(BUCKET_MARK, period, self.bucket(buckets)) if self.bucketed_by else period
+
+    def bucket(self, buckets: int) -> Column:
+        """The name of each row's bucket among so many: by ``bucketed_by``, or else by its key or all it holds."""
+        hashed = self.bucketed_by or ", ".join(self.key or self.columns)
+        return F.expr(f"CAST(pmod(xxhash64({hashed}), {buckets:d}) AS string)")
 
-    def partition_at(self, moment: date) -> str:
-        """The name of the partition that holds ``moment``. Names sort in time order."""
+    def period_at(self, moment: date) -> str:
+        """The name of the period that holds ``moment``. Names sort in time order."""
         return moment.isoformat()[: self.grain]
 
 
@@ -117,7 +135,15 @@ GLOBAL_LOG = Table(
     },
     partitioned_by="extracted_at",
 )
-PRICE_HISTORY = Table("raw_price_history", _DAILY_PRICE, key=("coin_id", "price_date"), partitioned_by="price_date")
+PRICE_HISTORY = Table(
+    "raw_price_history", _DAILY_PRICE, key=("coin_id", "price_date"), partitioned_by="price_date", bucketed_by="coin_id"
+)
+
+
+def _null_only_if_open(end: str) -> str:
+    """A version's ``end`` in a form from which Spark derives that it is null exactly in the open partition."""
+    return f"if({PARTITION} = '{OPEN}', NULL, coalesce({end}, TIMESTAMP_NTZ '1970-01-01'))"
+
 
 # Versioned tables are partitioned by the end of a version, so a run rewrites the open versions and appends the rest.
 RANK_SNAPSHOT = Table(
@@ -135,6 +161,7 @@ RANK_SNAPSHOT = Table(
     },
     key=("coin_id", "valid_from"),
     partitioned_by="valid_to",
+    restated={"valid_to": _null_only_if_open("valid_to")},
 )
 
 RAW_TABLES = (MARKET_LOG, GLOBAL_LOG, PRICE_HISTORY)
@@ -177,6 +204,7 @@ HISTORY_MART = Table(
     },
     key=("coin_id", "price_date"),
     partitioned_by="price_date",
+    bucketed_by="coin_id",
 )
 RANK_CHANGE_MART = Table(
     "fct_coin_rank_changes",
@@ -195,6 +223,7 @@ RANK_CHANGE_MART = Table(
     },
     key=("coin_id", "changed_at"),
     partitioned_by="valid_until",
+    restated={"valid_until": _null_only_if_open("valid_until"), "is_current": f"{PARTITION} = '{OPEN}'"},
 )
 
 MARTS = (PERFORMANCE_MART, HISTORY_MART, RANK_CHANGE_MART)
@@ -202,6 +231,9 @@ MARTS = (PERFORMANCE_MART, HISTORY_MART, RANK_CHANGE_MART)
 # Bookkeeping of the runs.
 
 LATEST_LOGGED_ROWS = Table("latest_logged_rows", MARKET_LOG.types, key=("id",))
+MERGED_VERSIONS = Table(
+    "merged_versions", RANK_SNAPSHOT.pick("coin_id", "valid_from", "market_cap_rank"), key=("coin_id",)
+)
 REJECTED_RESPONSES = Table(
     "rejected_responses", {"feed": "string", **CHART_PAYLOADS.types, "reason": "string"}, key=("feed", "response_id")
 )
@@ -216,6 +248,11 @@ CHECK_RESULTS = Table(
     },
     key=("table_name", "column_name", "check_name"),
 )
+CHECK_EVIDENCE = Table(
+    "check_evidence",
+    {"found_in": "string", **CHECK_RESULTS.pick(*CHECK_RESULTS.key), "value": "string", "occurrences": "bigint"},
+)
+FORECAST_SCORES = Table("forecast_scores", {"score": "string", "value": "double"}, key=("score",))
 
 # Results of maintenance and backfill jobs.
 
@@ -224,6 +261,7 @@ COMPACT_MARKET_LOG = Table(
 )
 CLEAN_QUOTES = Table("clean_quotes", MARKET_LOG.types)
 BAD_QUOTES = Table("bad_quotes", {**MARKET_LOG.types, "reasons": "string"})
+BAD_VERSIONS = Table("bad_versions", {**RANK_SNAPSHOT.types, "reason": "string"})
 DAILY_PERFORMANCE = Table(
     "daily_performance",
     {

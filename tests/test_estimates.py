@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.analytics import polls
-from marketlens.learning import clustering, comovement, forecasts, suspects
+from marketlens.learning import clustering, comovement, forecasts, queries, sectors, suspects
 from marketlens.learning.queries import DEFAULT_CUTOFF
 from marketlens.sources.folder import read_table
 from marketlens.tables import MARKET_LOG, PRICE_HISTORY
@@ -99,24 +99,43 @@ def test_correlated_pairs_equal_a_comparison_of_all_pairs(sample_history, comple
     assert_same_rows(comovement.correlated_pairs(sample_history), expected)
 
 
-def test_planted_sectors_are_found_under_a_stronger_market_with_gaps_and_bad_ticks(spark):
+@pytest.mark.parametrize("count", [3, 7])
+def test_planted_sectors_are_counted_and_found_under_a_stronger_market_with_gaps_and_bad_ticks(spark, count):
     rng = np.random.default_rng(0)
-    market, themes = rng.normal(0, 0.04, 121), rng.normal(0, 0.02, (4, 121))
+    market, themes = rng.normal(0, 0.04, 250), rng.normal(0, 0.02, (count, 250))
     returns = {
-        f"{theme}-{n}": rng.uniform(0.5, 1.5) * market + themes[theme] + rng.normal(0, 0.015, 121)
-        for theme in range(4)
+        f"{theme}-{n}": rng.uniform(0.5, 1.5) * market + themes[theme] + rng.normal(0, 0.015, 250)
+        for theme in range(count)
         for n in range(12)
     }
     for moves in list(returns.values())[::5]:
         moves[50:52] += [np.log(10), -np.log(10)]
-    history = history_of(spark, returns | {"pegged": np.zeros(121), "young": market[:10]}, gaps=0.05)
+    returns["0-0"] = returns["0-0"][:100]
+    history = history_of(spark, returns | {"pegged": np.zeros(250), "young": market[:10]}, gaps=0.05)
 
-    found = comovement.sectors(history, count=4).collect()
-    assert {row.coin_id for row in found} == returns.keys()
-    assert sorted(Counter((row.coin_id[0], row.sector) for row in found).values()) == [12] * 4
+    rows = sectors.discover_sectors(history).collect()
+    found = [row for row in rows if row.sector is not None]
+    assert {row.coin_id for row in found} == returns.keys() and len(rows) == len(found) + 2
+    assert sorted(Counter((row.coin_id[0], row.sector) for row in found).values()) == [12] * count
     assert all(row.sector_size == 12 and row.market_correlation > 0.3 and row.sector_affinity > 0.7 for row in found)
 
 
+def test_coins_that_share_only_the_market_are_one_sector(spark):
+    rng = np.random.default_rng(0)
+    market = rng.normal(0, 0.04, 200)
+    history = history_of(spark, {str(n): market + rng.normal(0, 0.02, 200) for n in range(150)})
+    assert {row.sector for row in sectors.discover_sectors(history).collect()} == {0}
+
+
+def test_the_forecast_queries_report_their_scores(spark, data_root, capsys):
+    for query in (queries.forecast_volatility, queries.predict_price_direction):
+        query(spark, str(data_root / "sf0.01"))
+    scores = dict(tuples(spark.sql("SELECT * FROM volatility_scores UNION ALL SELECT * FROM direction_scores")))
+    assert scores["median_error"] < scores["baseline_median_error"] and scores["area_under_roc"] > 0.5
+    printed = capsys.readouterr().err
+    assert all(f"'{name}': {value}" in printed for name, value in scores.items())
+
+
 def test_profile_clusters_are_tight_and_settled(sample_history, sample_returns):
     result = clustering.cluster_profiles(sample_history).toArrow().to_pandas().set_index("coin_id")
     assert np.allclose(result.mean_move, sample_returns.abs().mean()[result.index])

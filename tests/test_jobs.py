@@ -7,13 +7,15 @@ import pytest
 
 from marketlens.models import history, ranks, staging
 from marketlens.models.ranks import DOWN, UNCHANGED, UP
-from marketlens.plans import latest_rows, loads, maintenance, marts, snapshots
+from marketlens.plans import latest_rows, loads, maintenance, marts, rank_marts, snapshots
 from marketlens.quality.audits import snapshot_faults
 from marketlens.reports.dashboard import move_summary
 from marketlens.sources import feeds
+from marketlens.sources.folder import table_path
 from marketlens.sources.warehouse import Change
 from marketlens.tables import (
     BAD_QUOTES,
+    BAD_VERSIONS,
     CLEAN_QUOTES,
     COMPACT_MARKET_LOG,
     DAILY_PERFORMANCE,
@@ -29,7 +31,7 @@ from marketlens.tables import (
     REJECTED_RESPONSES,
 )
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import at, day, frame, market_element, millis, prices, quote, response
+from tests.rows import at, day, frame, land, market_element, millis, prices, quote, response, version
 
 
 def append(warehouse, table, rows):
@@ -96,7 +98,12 @@ def test_remembered_latest_rows_follow_appends_and_the_purge(warehouse):
     assert_stands_for_the_log(rows_read=2)
 
 
-def test_snapshot_runs_and_incremental_rank_changes(spark, warehouse):
+def extend_by_the_mark(warehouse):
+    return [rank_marts.extend_rank_changes(warehouse, warehouse.read(RANK_SNAPSHOT))]
+
+
+@pytest.mark.parametrize("merge", [extend_by_the_mark, rank_marts.update_rank_changes])
+def test_snapshot_runs_and_incremental_rank_changes(spark, warehouse, merge):
     runs = {
         at(0): {"a": (1, 10, 100), "b": (2, 5, 50), "c": (3, 1, None)},
         at(150): {"a": (2, 4, 40), "b": (1, 5, 50), "c": (3, 1, None)},
@@ -110,7 +117,7 @@ def test_snapshot_runs_and_incremental_rank_changes(spark, warehouse):
         ]
         for _ in range(2):
             snapshots.advance_snapshot(warehouse, staging.latest_markets(frame(spark, MARKET_LOG, log)), run_at)
-            warehouse.publish(marts.extend_rank_changes(warehouse, warehouse.read(RANK_SNAPSHOT)))
+            warehouse.publish(*merge(warehouse))
         stored = warehouse.open(RANK_SNAPSHOT).folders
         assert closed_folders <= stored.keys()
         closed_folders = {folder for folder, partition in stored.items() if partition != OPEN}
@@ -130,6 +137,52 @@ def test_snapshot_runs_and_incremental_rank_changes(spark, warehouse):
     assert tuples(move_summary(mart)) == [(3, 1, 0)]
 
 
+@pytest.mark.parametrize("merge", [extend_by_the_mark, rank_marts.update_rank_changes])
+def test_a_delayed_run_leaves_no_closed_move_current(spark, warehouse, merge):
+    for minutes, rank_of in [(0, (1, 1)), (30, (2, 2)), (90, (2, 3)), (60, (3, 3)), (120, (4, 3))]:
+        log = [quote(coin, at(), market_cap_rank=rank) for coin, rank in zip("ab", rank_of)]
+        snapshots.advance_snapshot(warehouse, staging.latest_markets(frame(spark, MARKET_LOG, log)), at(minutes))
+        warehouse.publish(*merge(warehouse))
+    rebuilt = ranks.rank_changes(warehouse.read(RANK_SNAPSHOT))
+    assert_same_rows(warehouse.read(RANK_CHANGE_MART).where("is_current"), rebuilt.where("is_current"))
+
+
+def test_the_stored_mart_follows_a_snapshot_whose_newest_versions_are_closed(spark, warehouse):
+    left_open = [version("a", 1, at(0)), version("a", 2, at(10), at(20))]
+    ahead = [version("b", 1, at(0)), version("b", 2, at(500), at(days=-40))]
+    others = [version("c", 7, at(0), at(5)), version(None, 1, at(0)), version(None, 2, at(1))]
+    append(warehouse, RANK_SNAPSHOT, left_open + ahead + others)
+    warehouse.publish(*rank_marts.update_rank_changes(warehouse))
+    log = frame(spark, MARKET_LOG, [quote(coin, at(), market_cap_rank=9) for coin in "abc"])
+    snapshots.advance_snapshot(warehouse, staging.latest_markets(log), at(60))
+    warehouse.publish(*rank_marts.update_rank_changes(warehouse))
+
+    mart = warehouse.read(RANK_CHANGE_MART)
+    assert_same_rows(mart.where("current_rank = 9").select("coin_id", "previous_rank"), [("a", 2), ("c", 7)])
+    assert_same_rows(mart, ranks.rank_changes(warehouse.read(RANK_SNAPSHOT)))
+
+
+def test_a_repair_mends_and_quarantines_once_and_keeps_the_mart_in_step(warehouse):
+    spans = [(0, None), (10, 25), (15, 15), (20, 22), (30, 40)]
+    versions = [version("a", start, at(start), end and at(end)) for start, end in spans]
+    append(warehouse, RANK_SNAPSHOT, [*versions, version(None, 1, at())])
+    ends = [at(10), at(20), at(22), at(40)]
+    for repairs in (["closed", "shortened", None, None], [None] * 4):
+        assert_same_rows(snapshots.repair_snapshot(warehouse).select("valid_to", "repair"), zip(ends, repairs))
+        assert_same_rows(warehouse.read(RANK_SNAPSHOT).select("valid_to"), zip(ends))
+        assert_same_rows(warehouse.read(BAD_VERSIONS).select("reason"), [("null_key",), ("empty_period",)])
+        assert_same_rows(warehouse.read(RANK_CHANGE_MART), ranks.rank_changes(warehouse.read(RANK_SNAPSHOT)))
+
+
+def test_a_file_put_into_an_adopted_folder_reaches_neither_the_table_nor_its_view(warehouse, tmp_path):
+    folder = land(tmp_path / "50% adopted", MARKET_LOG, [quote("a", at(), current_price=1)])
+    warehouse.create(*RAW_TABLES, adopting={MARKET_LOG: table_path(folder, MARKET_LOG)})
+    latest_rows.remember_latest_rows(warehouse)
+    land(tmp_path / "50% adopted", MARKET_LOG, [quote("a", at(5), current_price=2)])
+    assert tuples(warehouse.read(MARKET_LOG).select("current_price")) == [(1,)]
+    assert tuples(marts.stored_views(warehouse).coins.select("price_usd")) == [(1,)]
+
+
 def test_a_run_at_every_load_equals_the_rebuilt_snapshot(spark, warehouse):
     rng = random.Random(0)
     for run in range(5):

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from marketlens.cli import folder_queries
+from marketlens.catalog import folder_queries
+from marketlens.learning.suspects import compare_quotes
+from marketlens.sources.folder import read_table
+from marketlens.tables import MARKET_LOG, PRICE_HISTORY
 
 QUERIES = folder_queries()
 READ_ONLY = [name for name, query in QUERIES.items() if re.search("models|reports|analytics", query.__module__)]
@@ -67,6 +70,19 @@ def test_only_the_columns_that_can_decide_a_name_are_read(plan):
     assert f"ReadSchema: struct<{columns}>" in plan("coins_with_history")
 
 
+def test_the_coins_of_the_picker_are_computed_once(spark, data_root):
+    picker = QUERIES["coins_with_history"](spark, str(data_root / "sf0.001"))
+    picker.collect()
+    final_plan = picker._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2 and "ReusedExchange" in final_plan
+
+
+def test_quotes_meet_their_history_in_salted_shares(spark, data_root):
+    tables = (read_table(spark, str(data_root / "sf0.001"), table) for table in (MARKET_LOG, PRICE_HISTORY))
+    plan = compare_quotes(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[coin_id#\d+, price_date#\d+, _salt", plan)
+
+
 def test_filters_reach_the_scan_through_windows(plan):
     assert "EqualTo(coin_id," in plan("selected_coin_series")
     assert "GreaterThanOrEqual(price_date," in plan("leader_correlations")

@@ -4,7 +4,9 @@ import pytest
 
 from marketlens import tables
 from marketlens.cli import CHECKS_FAILED, main
+from marketlens.models.views import ALL_VIEWS
 from marketlens.plans import refresh as refresh_job
+from marketlens.plans.access import answer_sql
 from marketlens.plans.refresh import refresh
 from marketlens.quality.suite import ChecksFailed
 from marketlens.reports.stored import REPORTS, stored_report
@@ -59,6 +61,38 @@ def test_reports_read_the_stored_marts(after_two_runs):
     assert stored_report(warehouse, "latest_prices", "unknown").isEmpty()
 
 
+def test_sql_names_every_table_and_view_of_a_warehouse(spark, after_two_runs, capsys):
+    warehouse, _ = after_two_runs
+    names = [table.name for table in (*STORED[:7], *ALL_VIEWS)]
+    counts = ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in names)
+    answer = answer_sql(spark.newSession(), warehouse.root, f"SELECT {counts}")
+    assert tuples(answer) == [(4, 2, 3, 3, 2, 3, 1, 2, 1, 3, 2, 3)]
+    assert main(["sql", "SELECT direction FROM fct_coin_rank_changes", "--warehouse", warehouse.root]) == 0
+    assert "UP" in capsys.readouterr().out
+
+
+def test_sql_sees_each_later_refresh(spark, warehouse, tmp_path):
+    for number, rank in [(1, 3), (2, 1)]:
+        refresh(spark, warehouse.root, land_poll(tmp_path, number, rank), at(30 * number))
+        question = "SELECT market_cap_rank FROM fct_coin_performance WHERE coin_id = 'a'"
+        assert tuples(spark.sql(question)) == tuples(answer_sql(spark, warehouse.root, question)) == [(rank,)]
+
+
+def test_analyses_run_on_a_warehouse_and_leave_it_unchanged(spark, after_two_runs, tmp_path):
+    warehouse, _ = after_two_runs
+    before = warehouse.unused_paths()
+
+    def analysed(name: str) -> list[tuple]:
+        options = ["--warehouse", warehouse.root, "--run-at", "2024-01-03T12:00", "--output", str(tmp_path / name)]
+        assert main(["analyse", name, *options]) == 0
+        return sorted(tuples(spark.read.parquet(str(tmp_path / name))))
+
+    assert analysed("history_universe") == [(1, "a"), (2, "b")]
+    assert analysed("history_requests") == [("a", 1, 90, day(-88), None), ("b", 2, 88, day(-88), day(2))]
+    assert [row[-1] for row in analysed("quality_suite")] == [True] * 24
+    assert warehouse.unused_paths() == before
+
+
 def test_a_crash_at_every_step_loses_and_repeats_nothing(spark, warehouse, tmp_path, monkeypatch, after_two_runs):
     landing = land_poll(tmp_path, 1, rank_of_a=3)
     create_text, crashed = files.create_text, set()

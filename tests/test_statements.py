@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from marketlens.cli import folder_queries
+from marketlens.catalog import folder_queries
 from marketlens.plain_sql import stated_queries, statement
 from tests.comparing import assert_matches_sql, connect, tuples
 from tests.odd_tables import INPUT_TABLES, write_odd_tables

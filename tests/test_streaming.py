@@ -11,11 +11,12 @@ from marketlens import tables
 from marketlens.plain_sql import statement
 from marketlens.plans.loads import load_feed
 from marketlens.sources import files
-from marketlens.sources.feeds import CHART
-from marketlens.sources.folder import table_path
+from marketlens.sources.feeds import CHART, MARKETS
+from marketlens.sources.folder import stream_table, table_path
 from marketlens.sources.warehouse import Change
 from marketlens.streaming import live_tables, poll_health
 from marketlens.streaming.catalog import STREAMS, follow_folder
+from marketlens.streaming.ingest import ingest_feed
 from tests.comparing import assert_same_rows, connect
 from tests.odd_tables import write_odd_tables
 from tests.rows import at, frame, land, market_element, millis, quote, response, version
@@ -27,6 +28,7 @@ EXPECTED = {
         tables.REJECTED_RESPONSES: f"FROM ({statement('rejected_responses')}) WHERE feed = 'markets'",
     },
     "ingest_global": {tables.GLOBAL_LOG: statement("stream_global_ingest")},
+    "ingest_chart": {tables.PRICE_HISTORY: statement("load_chart_feed")},
     "upsert_prices": {tables.PRICE_HISTORY: statement("stream_price_upsert")},
     "change_capture": {
         tables.RANK_SNAPSHOT: statement("backfill_rank_snapshot"),
@@ -141,6 +143,38 @@ def test_a_stream_skips_the_responses_that_a_batch_load_has_seen(spark, warehous
         assert_same_rows(warehouse.read(tables.PRICE_HISTORY).select("price_usd"), [(20,)])
 
 
+def test_an_older_chart_response_loses_at_one_file_per_batch(spark, warehouse, tmp_path):
+    for age, number in enumerate((1, 2)):
+        body = {"prices": [[millis(0), 10 * number]], "market_caps": [], "total_volumes": []}
+        seen = set(tmp_path.glob("*.parquet/*"))
+        land(tmp_path, CHART.landing, [response(number, body, coin_id="a")])
+        (landed,) = set(tmp_path.glob("*.parquet/*")) - seen
+        os.utime(landed, (at(-age).timestamp(),) * 2)
+    responses = stream_table(spark, str(tmp_path), CHART.landing, files_per_batch=1)
+    ingest_feed(warehouse, responses, CHART).awaitTermination()
+    assert warehouse.progress("streams/ingest_chart")["batch"] == 1
+    assert_same_rows(warehouse.read(tables.PRICE_HISTORY).select("price_usd"), [(20,)])
+
+
+@pytest.mark.parametrize("table", [live_tables.HOURLY_CANDLES, live_tables.POLL_SHARES], ids=lambda table: table.name)
+def test_a_new_poll_leaves_earlier_hours_untouched(warehouse, tmp_path, table):
+    earlier = set()
+    for minutes in (0, 60):
+        land(tmp_path, tables.GLOBAL_LOG, [{"extracted_at": at(minutes), "total_market_cap_usd": 100}])
+        catch_up(warehouse, table.name, land(tmp_path, tables.MARKET_LOG, [quote("a", at(minutes), current_price=1)]))
+        assert earlier < warehouse.open(table).folders.keys()
+        earlier = set(warehouse.open(table).folders)
+
+
+def test_live_folders_stay_few_over_many_batches(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlens.plans.maintenance.MAX_FOLDERS", 1)
+    for number in range(8):
+        land(tmp_path, MARKETS.landing, [response(number, [market_element("a")])])
+    ingest_feed(warehouse, stream_table(spark, str(tmp_path), MARKETS.landing, 1), MARKETS).awaitTermination()
+    for table in (tables.MARKET_LOG, MARKETS.seen):
+        assert len(warehouse.open(table).folders) <= 3 and warehouse.read(table).count() == 8
+
+
 def test_the_stream_refuses_to_continue_a_snapshot_of_batch_runs(spark, warehouse, tmp_path):
     warehouse.publish(Change(tables.RANK_SNAPSHOT, frame(spark, tables.RANK_SNAPSHOT, [version("a", 1, at())])))
     with pytest.raises(StreamingQueryException, match="batch runs"):

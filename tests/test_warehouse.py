@@ -59,7 +59,7 @@ def test_one_failed_write_publishes_nothing(spark, warehouse):
 
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     warehouse.publish(Change(PRICE_HISTORY, history(spark, "a", [1, 2], first_day=30)))
-    before = {month: folder for folder, month in warehouse.open(PRICE_HISTORY).folders.items()}
+    before = {partition[:7]: folder for folder, partition in warehouse.open(PRICE_HISTORY).folders.items()}
     warehouse.publish(warehouse.open(PRICE_HISTORY).upsert(history(spark, "a", [None, 4], first_day=31)))
 
     assert_same_rows(stored_prices(warehouse), [("a", day(30), 1), ("a", day(31), None), ("a", day(32), 4)])
