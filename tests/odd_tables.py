@@ -24,7 +24,8 @@ _AMOUNTS = [None, 0, "0.0001", 10, 10, 90, "12.345", 250_000_000, 1_350_000_000_
 _RANKS = [None, 1, 1, 2, 20, 21, 500]
 
 
-def write_odd_tables(folder: Path, seed: int) -> None:
+def write_odd_tables(folder: Path, seed: int, unbroken_series: bool = False) -> None:
+    """With ``unbroken_series``, three more coins have a price on every day, and two of them are twins."""
     rng = random.Random(seed)
     pick = rng.choice
     tick = timedelta(microseconds=1)
@@ -50,6 +51,9 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         pool = pick([[None], [1], [1, 2], _PRICES[4:], _PRICES[4:], _PRICES[:3] + _PRICES[4:]])
         days = [number for number in range(pick([0, 0, 60, 103]), 104) if rng.random() < 0.95]
         history += [row(tables.PRICE_HISTORY, coin_id=coin, price_date=day(n), price_usd=pick(pool)) for n in days]
+    for coins in [["twin-1", "twin-2"], ["single"]] if unbroken_series else []:
+        for n, price in enumerate(rng.choices(_PRICES[4:], k=104)):
+            history += [row(tables.PRICE_HISTORY, coin_id=coin, price_date=day(n), price_usd=price) for coin in coins]
     land(folder, tables.PRICE_HISTORY, history)
 
     def record(number: int) -> dict:

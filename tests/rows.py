@@ -25,6 +25,9 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# In minutes, for ``at``.
+MICROSECOND = 1 / 60e6
+
 
 def at(minutes: float = 0, days: int = 0) -> datetime:
     """A time counted from a midnight two hours before New York's clocks skip an hour."""
