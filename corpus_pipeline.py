@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 columns they were given. Nulls, repeated rows and empty tables have the results that the operators state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from marketlens.llm.simhash import drop_near_duplicates
 from marketlens.llm.tables import DOCUMENTS
 from marketlens.llm.tokens import vocabulary_path
 from marketlens.llm.toxicity import drop_toxic
-from marketlens.session import cut_lineage
+from marketlens.session import create_session, cut_lineage
 from marketlens.sources.folder import read_table
 
 
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the pieces")
+    options = parser.parse_args()
+    run(create_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
