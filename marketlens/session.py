@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.json_values import allow_repeated_keys
 from marketlens.sources import files
 
 # These only affect speed and logging: every job gives the same rows in any session.
@@ -34,8 +35,11 @@ def single_machine_settings(cores: int) -> dict[str, str]:
 
 
 def create_session(app_name: str = "marketlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``settings`` adds to them or overrides them."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session that can read the feeds. ``settings`` adds to the recommended ones or overrides them."""
+    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    allow_repeated_keys(spark)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
