@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketlens.models import staging
-from marketlens.operators.sequences import with_neighbours
-from marketlens.operators.versions import versions_from_observations
+from marketlens.operators.versions import versions_from_observations, with_adjacent_versions
 
 # A change in a tracked column opens a version. Names are recorded with it, but open none.
 TRACKED = ["market_cap_rank", "price_usd", "market_cap_usd"]
@@ -29,7 +28,7 @@ def versions_of(observations: DataFrame) -> DataFrame:
 
 def with_previous_rank(snapshot: DataFrame) -> DataFrame:
     """Add the rank of the coin's version before, whether or not the two periods touch. Null ids form one coin."""
-    return with_neighbours(snapshot, "coin_id", "valid_from", previous={"previous_rank": "market_cap_rank"})
+    return with_adjacent_versions(snapshot, "coin_id", previous={"previous_rank": "market_cap_rank"})
 
 
 def describe_moves(versions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Work along each key's rows in time order, without ever sending all rows of a key to one task.
 
 A plain window over the key would. Here a first window sees one time slice of a key and settles every row except those
-at the slice's two ends. A second window sees only those ends, at most two per slice, and stitches the slices together.
+at the slice's two ends. Only those ends, at most two per slice, are shuffled again to stitch the slices together.
 Times must be non-null and unique within a key; null is a key like any other.
 """
 
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import period_number
 
+# One coin can be logged many times a second, but a run gives it one version at most.
 SLICE_WIDTH = timedelta(minutes=1)
+VERSION_SLICE_WIDTH = timedelta(hours=6)
 
 
 def with_neighbours(
@@ -39,14 +41,15 @@ def with_neighbours(
             **{name: shift(source).over(in_slice) for name, source, shift, _ in wanted},
         }
     )
-    across_ends = Window.partitionBy(key, "_slice").orderBy(time, "_last")
-    stitched = settled.withColumn("_slice", F.expr("if(_first OR _last, NULL, _slice)")).withColumns(
+    marked = settled.withColumn("_at_end", F.expr("_first OR _last"))
+    across_ends = Window.partitionBy(key, "_at_end").orderBy(time, "_last")
+    stitched = marked.where("_at_end").withColumns(
         {
             name: F.when(F.col(at_end), shift(source).over(across_ends)).otherwise(F.col(name))
             for name, source, shift, at_end in wanted
         }
     )
-    return stitched.drop("_slice", "_first", "_last")
+    return marked.where("NOT _at_end").unionByName(stitched).drop("_slice", "_first", "_last", "_at_end")
 
 
 def collapse_runs(
@@ -63,8 +66,8 @@ def collapse_runs(
     that can be applied in stages, such as ``sum`` or ``min``. It gains ``previous``, a struct of the tracked values
     before it, and ``ended_at``, the time of the next run; both are null where there is no such run.
     """
-    # The same columns, each time with the more varied one first, which is the only one that Spark sorts by cheaply.
-    in_slice, across_ends = ["_slice", key], [key, "_slice"]
+    # Each time the more varied column comes first, which is the only one that Spark sorts by cheaply.
+    in_slice, across_ends = ["_slice", key], [key, "_at_end"]
 
     def over(group: list[str]) -> str:
         return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {time})"
@@ -82,13 +85,14 @@ def collapse_runs(
         mark_openings(sliced, in_slice, f"lag(_state) {over(in_slice)}")
         .where("_opens")
         .withColumn("ended_at", F.expr(f"lead({time}) {over(in_slice)}"))
-        .withColumn("_slice", F.expr("if(previous IS NULL OR ended_at IS NULL, NULL, _slice)"))
+        .withColumn("_at_end", F.expr("previous IS NULL OR ended_at IS NULL"))
     )
     # A piece that only continues an earlier slice's run matters just for where that run ends.
-    runs = (
-        mark_openings(pieces, across_ends, f"coalesce(previous, lag(_state) {over(across_ends)})")
+    stitched = (
+        mark_openings(pieces.where("_at_end"), across_ends, f"coalesce(previous, lag(_state) {over(across_ends)})")
         .where("_opens OR ended_at IS NOT NULL")
         .withColumn("ended_at", F.expr(f"coalesce(ended_at, lead(if(_opens, {time}, ended_at)) {over(across_ends)})"))
         .where("_opens")
     )
+    runs = pieces.where("NOT _at_end").unionByName(stitched)
     return runs.selectExpr(*(f"_state.{c}" if c in tracked else c for c in rows.columns), "previous", "ended_at")

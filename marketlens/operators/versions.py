@@ -1,6 +1,6 @@
 """Type-2 history: each row is a version of a key, in force from ``valid_from`` until just before ``valid_to``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import time_literal
 from marketlens.operators.merge import join_null_safe
-from marketlens.operators.sequences import collapse_runs, with_neighbours
+from marketlens.operators.sequences import VERSION_SLICE_WIDTH, collapse_runs, with_neighbours
 from marketlens.operators.top import first_per_group, greatest_first
 
 
@@ -46,12 +46,19 @@ def advance_versions(
     return untouched.unionByName(reviewed).unionByName(opened.selectExpr(*versions.columns))
 
 
+def with_adjacent_versions(
+    versions: DataFrame, key: str, previous: Mapping[str, str] | None = None, following: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``with_neighbours`` along each key's versions, whether or not their periods touch."""
+    return with_neighbours(versions, key, "valid_from", previous, following, VERSION_SLICE_WIDTH)
+
+
 def mend_versions(versions: DataFrame, key: str) -> DataFrame:
     """End each version where its successor starts, if it is open (``repair`` 'closed') or ends later ('shortened').
 
     Gaps stay, and a key's last version is neither closed nor reopened.
     """
-    chained = with_neighbours(versions, key, "valid_from", following={"_next": "valid_from"})
+    chained = with_adjacent_versions(versions, key, following={"_next": "valid_from"})
     repair = "CASE WHEN valid_to IS NULL AND _next IS NOT NULL THEN 'closed' WHEN valid_to > _next THEN 'shortened' END"
     return chained.withColumns({"valid_to": F.least("valid_to", "_next"), "repair": F.expr(repair)}).drop("_next")
 

@@ -11,6 +11,7 @@ from marketlens.functions.times import POLL_MINUTES
 from marketlens.operators.groups import with_single_row
 from marketlens.operators.merge import union_all
 from marketlens.operators.sequences import with_neighbours
+from marketlens.operators.versions import with_adjacent_versions
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,7 +63,7 @@ def snapshot_faults(snapshot: DataFrame) -> DataFrame:
                       WHEN valid_to > following THEN 'overlap'
                       WHEN valid_to < following THEN 'gap'
                       WHEN valid_to IS NOT NULL AND following IS NULL THEN 'no_open_version' END"""
-    chained = with_neighbours(snapshot, "coin_id", "valid_from", following={"following": "valid_from"})
+    chained = with_adjacent_versions(snapshot, "coin_id", following={"following": "valid_from"})
     return chained.selectExpr(
         "coin_id",
         "valid_from",

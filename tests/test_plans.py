@@ -1,11 +1,14 @@
 """The physical plans keep the properties that the queries rely on at scale."""
 
 import re
+from functools import partial
+from itertools import count, takewhile
 
 import pytest
 
 from marketlens.catalog import folder_queries
 from marketlens.learning.suspects import compare_quotes
+from marketlens.operators.sequences import collapse_runs, with_neighbours
 from marketlens.sources.folder import read_table
 from marketlens.tables import MARKET_LOG, PRICE_HISTORY
 
@@ -53,7 +56,21 @@ def test_work_per_coin_shuffles_once(plan, name):
 def test_no_window_spans_all_rows_of_a_coin(plan, name):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan(name))
     partitions = [set(re.findall(r"(\w+)#\d+L?(?:,|$)", window)) for window in windows]
-    assert partitions and all(columns & {"_slice", "extracted_at"} for columns in partitions)
+    assert partitions and all(columns & {"_slice", "_at_end", "extracted_at"} for columns in partitions)
+
+
+@pytest.mark.parametrize(
+    "along", [partial(with_neighbours, previous={"before": "id"}), partial(collapse_runs, tracked=["id"])]
+)
+def test_only_the_ends_of_slices_are_shuffled_a_second_time(spark, along):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    each_second = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01') AS time"
+    result = along(session.range(600).selectExpr("id", "id % 2 AS coin", each_second), "coin", "time")
+    assert len(result.collect()) == 600
+    nodes = takewhile(bool, map(result._jdf.queryExecution().executedPlan().apply, count()))
+    shuffles = [node.metrics().apply("shuffleRecordsWritten") for node in nodes if node.nodeName() == "Exchange"]
+    assert sorted(rows.value() for rows in shuffles) == [40, 600]
 
 
 @pytest.mark.parametrize("name", ACROSS_ALL_COINS)
