@@ -13,7 +13,7 @@ from marketlens.llm.line_dedup import remove_repeated_units
 from marketlens.llm.sentence_pieces import round_trip
 from marketlens.llm.simhash import mark_near_duplicates
 from marketlens.llm.suffix_dedup import remove_repeated_passages
-from marketlens.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from marketlens.llm.tables import DOCUMENTS, LABELS, PAGES
 from marketlens.llm.tokens import TOKEN, vocabulary_path
 from marketlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from marketlens.llm.warc_reader import read_warc
@@ -75,8 +75,11 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's number of near copies under its label, and its class of them."""
-    marked = mark_embedding_duplicates(read_table(spark, data_dir, EMBEDDINGS))
+    """Each vector's number of near copies under its label, and its class of them.
+
+    The table is read in its own types, since embeddings come in single or double precision.
+    """
+    marked = mark_embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return marked.select("vec_id", "n_links", "component_id", "kept")
 
 

@@ -5,6 +5,5 @@ from marketlens.tables import Table
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
-LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+LABELS = Table("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
-EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})
