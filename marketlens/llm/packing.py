@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import ship_library, split_rows
 from marketlens.llm.documents import attach, scratch_name, text_bytes
 from marketlens.llm.text_encoder import text_encoder
-from marketlens.llm.tokens import TOKEN, packed, share_vocabulary
+from marketlens.llm.tokens import TOKEN, Vocabulary, packed, share_vocabulary
 from marketlens.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -118,7 +117,7 @@ def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
     return pa.table({"key": pieces["key"], "sequence_id": first_id + sequences, "offset": offsets})
 
 
-def _pieces(text: bytes, vocabulary: Broadcast, end: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
-    ids = np.frombuffer(text_encoder(vocabulary.value)(text) + end, TOKEN)
+def _pieces(text: bytes, vocabulary: Vocabulary, end: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
+    ids = np.frombuffer(text_encoder(vocabulary)(text) + end, TOKEN)
     parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
     return [(piece, piece * capacity, len(part), part.tobytes()) for piece, part in enumerate(parts)]

@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from marketlens.llm.arrays import DisjointSets
 from marketlens.llm.batches import batch_function
 from marketlens.llm.documents import scratch_name, text_bytes
-from marketlens.llm.tokens import TOKEN, WordCache, packed, share_vocabulary
+from marketlens.llm.tokens import TOKEN, Vocabulary, WordCache, packed, share_vocabulary
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -32,14 +32,14 @@ def encode_texts(docs: DataFrame, model_path: str, text_column: str = "text") ->
     job fails if the library disagrees on any text, as it will for a model that is not of the merge type.
     """
     model = share_vocabulary(docs.sparkSession, model_path)
-    encode = batch_function(lambda texts: load_model(model.value).encode(texts), "binary")
+    encode = batch_function(lambda texts: load_model(model).encode(texts), "binary")
     return docs.withColumn("ids", encode(text_bytes(text_column)))
 
 
 def decode_ids(rows: DataFrame, model_path: str, ids_column: str = "ids") -> DataFrame:
     """Every row with the text that its packed ids spell, as ``decoded``. Null ids give the empty text."""
     model = share_vocabulary(rows.sparkSession, model_path)
-    decode = batch_function(lambda sequences: load_model(model.value).decode(sequences), "string")
+    decode = batch_function(lambda sequences: load_model(model).decode(sequences), "string")
     return rows.withColumn("decoded", decode(F.coalesce(ids_column, F.lit(b""))))
 
 
@@ -48,7 +48,7 @@ def round_trip(docs: DataFrame, model_path: str, text_column: str = "text") -> D
     model, both = share_vocabulary(docs.sparkSession, model_path), scratch_name()
 
     def there_and_back(texts: list[bytes]) -> zip:
-        pieces = load_model(model.value)
+        pieces = load_model(model)
         sequences = pieces.encode(texts)
         return zip(sequences, pieces.decode(sequences))
 
@@ -117,9 +117,9 @@ class PieceModel:
 
 
 @lru_cache(maxsize=1)
-def load_model(model: bytes) -> PieceModel:
+def load_model(model: Vocabulary) -> PieceModel:
     """The worker's copy of a model, whose cache of words serves all its tasks."""
-    return PieceModel(model)
+    return PieceModel(model.file.value)
 
 
 def _word_pattern(pieces: list[str]) -> re.Pattern:

@@ -8,7 +8,7 @@ from itertools import product
 
 from tokenizers import Tokenizer
 
-from marketlens.llm.tokens import WordCache
+from marketlens.llm.tokens import Vocabulary, WordCache
 
 _STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
 
@@ -22,7 +22,7 @@ _TRIALS = [
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
+def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its packed ids, without special tokens. Its cache serves all tasks of a worker.
 
     Only a tokenizer that ignores case and white space, and parts letters from stops, is given ``_plain_words``. Any
@@ -30,7 +30,7 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
     """
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer = Tokenizer.from_buffer(vocabulary.file.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 

@@ -4,9 +4,11 @@ A sequence of ids is stored as little-endian unsigned 32-bit integers, the layou
 memory. ``numpy.frombuffer(ids, TOKEN)`` reads it without a copy.
 """
 
+import hashlib
 import os
 import struct
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import Broadcast
@@ -28,7 +30,15 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's broadcast file. It compares by its digest, so a worker can cheaply tell one that it has loaded."""
+
+    digest: bytes
+    file: Broadcast = field(compare=False)
+
+
+def share_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Broadcast a tokenizer's file, so that only the submitting machine needs it. A URI is read through Spark."""
     if "://" in path:
         content = spark.read.format("binaryFile").load(path).first()["content"]
@@ -37,7 +47,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
             content = file.read(_MAX_VOCABULARY_BYTES + 1)
     if len(content) > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} has over {_MAX_VOCABULARY_BYTES} bytes, which is too much for a vocabulary.")
-    return spark.sparkContext.broadcast(bytes(content))
+    return Vocabulary(hashlib.sha256(content).digest(), spark.sparkContext.broadcast(bytes(content)))
 
 
 class WordCache:

@@ -3,7 +3,6 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +13,7 @@ from tokenizers import Tokenizer
 from marketlens.llm import queries
 from marketlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
 from marketlens.llm.text_encoder import text_encoder
-from marketlens.llm.tokens import WordCache, packed, vocabulary_path
+from marketlens.llm.tokens import WordCache, packed, share_vocabulary, vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
@@ -85,9 +84,9 @@ def test_each_placement_gives_the_least_sum_of_squares():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_equals_the_tokenizer_on_any_text(name):
+def test_encoding_equals_the_tokenizer_on_any_text(spark, name):
     path = vocabulary_path(name)
-    tokenizer, encode = Tokenizer.from_file(path), text_encoder(Path(path).read_bytes())
+    tokenizer, encode = Tokenizer.from_file(path), text_encoder(share_vocabulary(spark, path))
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join))

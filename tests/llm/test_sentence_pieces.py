@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm import queries
 from marketlens.llm.sentence_pieces import PieceModel, decode_ids, encode_texts, load_model, round_trip
-from marketlens.llm.tokens import packed, vocabulary_path
+from marketlens.llm.tokens import packed, share_vocabulary, vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, with_clashing_columns
 
@@ -56,8 +56,8 @@ def test_an_empty_table_gives_no_rows(spark, model_path):
     assert round_trip(documents(spark, []), model_path).collect() == []
 
 
-def test_any_text_is_encoded_as_the_library_does(model_path, library):
-    model = load_model(Path(model_path).read_bytes())
+def test_any_text_is_encoded_as_the_library_does(spark, model_path, library):
+    model = load_model(share_vocabulary(spark, model_path))
 
     @settings(deadline=None, database=None, max_examples=1000)
     @given(st.text(st.sampled_from("   ▁\n=-.,'aaethin1") | st.characters(codec="utf-8")))
