@@ -75,8 +75,7 @@ def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFr
     them. An added row's distance from the high is measured among the added rows. See ``repair_price_history``.
     """
     mart = warehouse.open(HISTORY_MART)
-    newest_month = mart.within(first=max(mart.partitions, default="")[: HISTORY_MART.grain])
-    mark = newest_month.read().agg(F.max("price_date")).first()[0] if mart.entries else None
+    mark = mart.newest_period().read().agg(F.max("price_date")).first()[0] if mart.entries else None
     if mark is None:
         return rebuild_price_history(warehouse, metrics, coins)
     added = metrics.where(F.col("price_date") > mark)

@@ -122,6 +122,10 @@ class Stored:
         """Narrow to the folders that can hold rows of the periods from ``first`` to ``last``."""
         return self._of({part for part in self.partitions if first <= part.partition(BUCKET_MARK)[0] <= last})
 
+    def newest_period(self) -> "Stored":
+        """Narrow to the folders that can hold the table's latest time."""
+        return self.within(first=max({part.partition(BUCKET_MARK)[0] for part in self.partitions} - {OPEN}, default=""))
+
     def touched_by(self, rows: DataFrame) -> "Stored":
         """Narrow to the partitions that ``rows`` fall into. One name per partition is collected."""
         if not self.partitions:
