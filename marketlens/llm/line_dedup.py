@@ -8,6 +8,7 @@ too. The words themselves decide where stretches start, so every copy of a passa
 """
 
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import minimizers
 from marketlens.llm.batches import row_function, split_rows
 from marketlens.llm.documents import attach, document_key, scratch_name, text_bytes
-from marketlens.llm.naming import crowded_values
+from marketlens.llm.naming import CROWD, crowded_values
 from marketlens.session import cut_lineage
 
 # What ends a unit. Blank lines belong to the unit before them.
@@ -31,7 +32,11 @@ UNIT_ENDS = {
     "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
 }
 
+_CROWD_SAMPLE = 0.05
 _WORD_AND_SPACE = re.compile(r"\S++\s*+")
+_UNIT = "start int, end int, high long, low int"
+_DIGEST = ["high", "low"]
+_DIGEST_HALVES = struct.Struct("<qi")
 _SPANS = "array<struct<start: int, end: int, first_id: long, first_start: int>>"
 
 
@@ -65,7 +70,7 @@ def remove_repeated_units(
     priority = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
     carried = [value.alias(name) for name, value in {**priority, "key": key}.items()]
     split = partial(_digests, ends=UNIT_ENDS[unit], stretch_words=stretch_words)
-    units = cut_lineage(split_rows(docs, text_bytes(text_column), carried, split, "start int, end int, digest binary"))
+    units = cut_lineage(split_rows(docs, text_bytes(text_column), carried, split, _UNIT))
     marked = attach(docs, key, _repeats(units, [*priority, "key", "start"]).withColumnRenamed("repeats", found))
 
     cut = row_function(partial(_cut, min_chars=min_chars), f"text string, n_removed long, removed {_SPANS}")
@@ -87,13 +92,14 @@ def _folded(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
 
 
-def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[int, int, bytes]]:
-    """The start, end and 128-bit digest of each unit that is not blank."""
+def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[int, int, int, int]]:
+    """The start, end and 96-bit digest of each unit that is not blank."""
     text = data.decode(errors="replace")
     borders = [0, *(match.end() for match in ends.finditer(text)), len(text)]
     whole = ((start, end, normal_form(text[start:end]).encode()) for start, end in pairwise(borders))
     units = chain(whole, _stretches(text, stretch_words) if stretch_words else ())
-    return [(start, end, xxhash.xxh3_128_digest(form)) for start, end, form in units if form]
+    hashed = ((start, end, xxhash.xxh3_128_digest(form)) for start, end, form in units if form)
+    return [(start, end, *_DIGEST_HALVES.unpack_from(digest)) for start, end, digest in hashed]
 
 
 def _stretches(text: str, size: int) -> Iterator[tuple[int, int, bytes]]:
@@ -114,14 +120,15 @@ def _repeats(units: DataFrame, order: list[str]) -> DataFrame:
     """For each document ``key``, those of its units that occur earlier by ``order``, in text order.
 
     One window finds the earliest occurrence of each digest. That of a crowded digest is aggregated beforehand and
-    broadcast, so that its rows can be spread over all tasks.
+    broadcast, so that its rows can be spread over all tasks. Which digests count as crowded affects only the balance,
+    so a sample decides it.
     """
     least = F.min(F.struct(*order))
-    hashed = units.withColumn("hash", F.hash("digest"))
-    crowded = hashed.join(crowded_values(hashed, "hash"), "hash").groupBy("digest").agg(least.alias("known"))
+    frequent = crowded_values(units.sample(_CROWD_SAMPLE, seed=0), "low", round(CROWD * _CROWD_SAMPLE))
+    crowded = units.join(frequent, "low").groupBy(_DIGEST).agg(least.alias("known"))
     share = F.when(F.col("known").isNotNull(), F.hash("key", "start"))
-    earliest = F.coalesce("known", least.over(Window.partitionBy("digest", share)))
-    ranked = units.join(F.broadcast(crowded), "digest", "left").withColumn("earliest", earliest)
+    earliest = F.coalesce("known", least.over(Window.partitionBy(*_DIGEST, share)))
+    ranked = units.join(F.broadcast(crowded), _DIGEST, "left").withColumn("earliest", earliest)
 
     span = F.expr("struct(start, end, earliest.key.id AS first_id, earliest.start AS first_start)")
     later = ranked.where("key <> earliest.key OR start <> earliest.start")
