@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
@@ -24,10 +24,17 @@ def with_group_aggregates(
     meet. So a fold must be applicable in stages, as ``min`` and ``sum`` are.
     """
     salted = rows.withColumn("_salt", salt(spread_by))
+    return salted.join(group_aggregates_by_share(salted, group, **aggregates), [*group, "_salt"], "left").drop("_salt")
+
+
+def group_aggregates_by_share(
+    salted: DataFrame, group: Sequence[str], **aggregates: tuple[Fold, Column | str]
+) -> DataFrame:
+    """One row for each group and each ``_salt`` that it has, with the aggregates of the whole group."""
     partial = salted.groupBy(*group, "_salt").agg(*(fold(of).alias(name) for name, (fold, of) in aggregates.items()))
-    shares = Window.partitionBy(*group)
-    whole = partial.withColumns({name: fold(name).over(shares) for name, (fold, _) in aggregates.items()})
-    return salted.join(whole, [*group, "_salt"], "left").drop("_salt")
+    totals = [fold(name).alias(name) for name, (fold, _) in aggregates.items()]
+    whole = partial.groupBy(*group).agg(F.collect_list("_salt").alias("_salt"), *totals)
+    return whole.withColumn("_salt", F.explode("_salt"))
 
 
 def with_group_aggregate(
