@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.groups import salt, with_group_aggregate
+from marketlens.operators.groups import group_aggregates_by_share, salt, with_group_aggregate
 
 
 def with_parts(rows: DataFrame, group: Sequence[str], spread_by: str, part_rows: int) -> DataFrame:
@@ -21,10 +21,9 @@ def with_classes(members: DataFrame, nodes: DataFrame) -> DataFrame:
     ``nodes`` has a ``component`` for each node that belongs to another's class. Members are counted in salted shares,
     so neither a node with very many members nor a class with very many nodes meets in one task.
     """
-    salted = members.withColumn("_share", salt("key"))
-    shares = salted.groupBy("node", "_share").agg(F.min("key").alias("_least")).join(nodes, "node", "left")
+    salted = members.withColumn("_salt", salt("key"))
+    shares = salted.groupBy("node", "_salt").agg(F.min("key").alias("_least")).join(nodes, "node", "left")
     shares = shares.withColumn("component", F.coalesce("component", "node"))
-    firsts = shares.groupBy("component", "_share").agg(F.min("_least").alias("first"))
-    firsts = firsts.withColumn("first", F.min("first").over(Window.partitionBy("component")))
-    shares = shares.drop("_least").join(firsts, ["component", "_share"])
-    return salted.join(shares, ["node", "_share"]).drop("_share", "component")
+    firsts = group_aggregates_by_share(shares, ["component"], first=(F.min, "_least"))
+    shares = shares.drop("_least").join(firsts, ["component", "_salt"])
+    return salted.join(shares, ["node", "_salt"]).drop("_salt", "component")
