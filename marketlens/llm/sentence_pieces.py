@@ -7,8 +7,7 @@ batch of results is compared with the ``sentencepiece`` library's, which also no
 
 import re
 from collections import Counter
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from marketlens.llm.agenda import LONE_CHARACTER, Merger
 from marketlens.llm.arrays import DisjointSets
 from marketlens.llm.batches import batch_function
 from marketlens.llm.documents import scratch_name, text_bytes
@@ -63,54 +63,38 @@ class PieceModel:
         library = self._library = SentencePieceProcessor(model_proto=model)
         special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
         ordinary = [number for number in range(len(library)) if not any(test(number) for test in special)]
-        self._ids = {library.id_to_piece(number): number for number in ordinary}
-        self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
+        pieces = {library.id_to_piece(number): (number, library.get_score(number)) for number in ordinary}
+        self._merger = Merger(pieces)
         self._byte_ids = [number for number in range(len(library)) if library.is_byte(number)]
         self._begin, self._end = packed([library.bos_id()]), packed([library.eos_id()])
-        self._word_pattern = _word_pattern(list(self._ids))
-        self._words = WordCache(partial(map, self._word_ids))
+        self._word_pattern = _word_pattern(list(pieces))
+        self._words = WordCache(self._word_ids)
 
     def encode(self, data: list[bytes]) -> list[bytes]:
         texts = [text.decode(errors="replace") for text in data]
         words = (self._word_pattern.findall(self._library.normalize(text)) for text in texts)
-        sequences = [self._begin + self._words.encode(each) + self._end for each in words]
-        expected = self._library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
+        sequences = [self._begin + ids + self._end for ids in self._words.encode(words)]
+        expected = self._library.encode_as_numpy(texts, add_bos=True, add_eos=True, num_threads=1)
         for text, ours, theirs in zip(texts, sequences, expected):
-            if ours != packed(theirs):
+            if ours != theirs.astype(TOKEN).tobytes():
                 raise ValueError(f"Merging by score disagrees with the sentencepiece library on {text[:80]!r}.")
         return sequences
 
     def decode(self, sequences: list[bytes]) -> list[str]:
-        return [self._library.decode(np.frombuffer(ids, TOKEN).tolist()) if ids else "" for ids in sequences]
-
-    def merge(self, word: str) -> list[str]:
-        """The symbols left of ``word`` once the agenda is empty."""
-        costs, size = self._costs, len(word)
-        # A symbol is known by its start. Its end is 0 once the symbol before has absorbed it.
-        end_of, previous = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda = [(costs[pair], at, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in costs]
-        heapify(agenda)
-        while agenda:
-            _, start, end = heappop(agenda)
-            middle = end_of[start]
-            if start < middle < end and end_of[middle] == end:
-                end_of[start], end_of[middle] = end, 0
-                if start > 0 and (pair := word[previous[start] : end]) in costs:
-                    heappush(agenda, (costs[pair], previous[start], end))
-                if end < size:
-                    previous[end] = start
-                    if (pair := word[start : end_of[end]]) in costs:
-                        heappush(agenda, (costs[pair], start, end_of[end]))
-        return [word[start:end] for start, end in enumerate(end_of) if end]
-
-    def _word_ids(self, word: str) -> list[int]:
+        return [self._library.decode(np.frombuffer(ids, TOKEN).astype(np.int32)) if ids else "" for ids in sequences]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        merged = self._merger.merge(words)
+        return [symbols if max(symbols) < LONE_CHARACTER else self._spelled_out(symbols) for symbols in merged]
+
+    def _spelled_out(self, symbols: list[int]) -> list[int]:
         """A character outside the vocabulary becomes its bytes, or without byte pieces one unknown id per run."""
         ids = []
-        for symbol in self.merge(word):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
+        for symbol in symbols:
+            if symbol < LONE_CHARACTER:
+                ids.append(symbol)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in symbol.encode()]
+                ids += [self._byte_ids[byte] for byte in chr(symbol - LONE_CHARACTER).encode()]
             elif ids[-1:] != [self._library.unk_id()]:
                 ids.append(self._library.unk_id())
         return ids

@@ -8,7 +8,7 @@ from itertools import product
 
 from tokenizers import Tokenizer
 
-from marketlens.llm.tokens import Vocabulary, WordCache
+from marketlens.llm.tokens import Vocabulary, WordCache, packed
 
 _STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
 
@@ -42,8 +42,8 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
     split, cache = partial(_plain_words, delicate=[*_ACCENTS, *added]), WordCache(encode)
     same_pieces = all(_pieces(tokenizer, split(trial)) == _pieces(tokenizer, [trial]) for trial in _TRIALS)
     if same_pieces and all(token.split() == [token] for token in added):
-        return lambda text: cache.encode(split(text))
-    return lambda text: cache.encode([text])
+        return lambda text: cache.encode([split(text)])[0]
+    return lambda text: packed(encode([text])[0])
 
 
 def _plain_words(text: bytes, delicate: list[bytes]) -> list[bytes]:

@@ -61,17 +61,19 @@ class WordCache:
     def __len__(self) -> int:
         return len(self._known)
 
-    def encode(self, words: list[str] | list[bytes]) -> bytes:
-        """The ids of all ``words`` in turn. Those that are new are encoded in one call."""
-        found = list(map(self._known.get, words))
-        gaps = [at for at, ids in enumerate(found) if ids is None]
-        new_words = list({words[at] for at in gaps})
+    def encode(self, texts: Iterable[list[str] | list[bytes]]) -> list[bytes]:
+        """The ids of each list of words. All words that are new are encoded in one call."""
+        sequences, gaps = [], []
+        for words in texts:
+            sequences.append(found := list(map(self._known.get, words)))
+            gaps += [(found, at, words[at]) for at, ids in enumerate(found) if ids is None]
+        new_words = list({word for _, _, word in gaps})
         new = dict(zip(new_words, map(packed, self._encode_words(new_words))))
-        for at in gaps:
-            found[at] = new[words[at]]
+        for found, at, word in gaps:
+            found[at] = new[word]
         self._known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_WORD)
         if len(self._known) > self._capacity:
             # Frequent words are met early, so it is the newer entries that make room.
             for _ in range(len(self._known) - self._capacity * 3 // 4):
                 self._known.popitem()
-        return b"".join(found)
+        return list(map(b"".join, sequences))

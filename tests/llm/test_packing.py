@@ -98,4 +98,4 @@ def test_encoding_equals_the_tokenizer_on_any_text(spark, name):
 
 def test_the_word_cache_stays_bounded():
     cache = WordCache(lambda words: [[int(word)] for word in words], capacity=8)
-    assert cache.encode(list(map(str, range(100)))) == np.arange(100, dtype="<u4").tobytes() and len(cache) <= 8
+    assert cache.encode([list(map(str, range(100)))]) == [np.arange(100, dtype="<u4").tobytes()] and len(cache) <= 8

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm import queries
-from marketlens.llm.sentence_pieces import PieceModel, decode_ids, encode_texts, load_model, round_trip
-from marketlens.llm.tokens import packed, share_vocabulary, vocabulary_path
+from marketlens.llm.agenda import Merger
+from marketlens.llm.sentence_pieces import PieceModel, decode_ids, encode_texts, round_trip
+from marketlens.llm.tokens import packed, vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, with_clashing_columns
 
@@ -56,8 +57,10 @@ def test_an_empty_table_gives_no_rows(spark, model_path):
     assert round_trip(documents(spark, []), model_path).collect() == []
 
 
-def test_any_text_is_encoded_as_the_library_does(spark, model_path, library):
-    model = load_model(share_vocabulary(spark, model_path))
+@pytest.mark.parametrize("short_word", [0, 1000])
+def test_any_text_is_encoded_as_the_library_does_by_either_agenda(model_path, library, monkeypatch, short_word):
+    monkeypatch.setattr("marketlens.llm.agenda._SHORT_WORD", short_word)
+    model = PieceModel(Path(model_path).read_bytes())
 
     @settings(deadline=None, database=None, max_examples=1000)
     @given(st.text(st.sampled_from("   ▁\n=-.,'aaethin1") | st.characters(codec="utf-8")))
@@ -69,6 +72,6 @@ def test_any_text_is_encoded_as_the_library_does(spark, model_path, library):
 
 def test_a_disagreement_with_the_library_fails_the_batch(model_path, monkeypatch):
     model = PieceModel(Path(model_path).read_bytes())
-    monkeypatch.setattr(model, "merge", list)
+    monkeypatch.setattr(Merger, "merge", lambda self, words: [[len(word)] for word in words])
     with pytest.raises(ValueError, match="disagrees"):
         model.encode([b"unmerged"])
