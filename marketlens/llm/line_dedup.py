@@ -4,26 +4,25 @@ Units are normalised and hashed, their digests are grouped across the corpus, an
 each are cut. Only digests and offsets are grouped. The texts move once, to meet the list of their repeats.
 
 A passage that is pasted into the middle of a line gives that line a digest of its own. So stretches of words are units
-too. The words themselves decide where stretches start, so every copy of a passage has the same ones.
+too. The words themselves decide where stretches start, so every copy of a passage has the same ones. A passage rarely
+ends where a stretch does, so each cut is then widened for as long as its words agree with the earlier occurrence.
 """
 
 import re
 import struct
-import unicodedata
-import zlib
-from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
-import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import minimizers
 from marketlens.llm.batches import row_function, split_rows
 from marketlens.llm.documents import attach, document_key, scratch_name, text_bytes
 from marketlens.llm.naming import CROWD, crowded_values
+from marketlens.llm.stretches import PlacedWords, normal_form
+from marketlens.operators.groups import join_salted
 from marketlens.session import cut_lineage
 
 # What ends a unit. Blank lines belong to the unit before them.
@@ -33,11 +32,18 @@ UNIT_ENDS = {
 }
 
 _CROWD_SAMPLE = 0.05
-_WORD_AND_SPACE = re.compile(r"\S++\s*+")
-_UNIT = "start int, end int, high long, low int"
+_UNIT = "stretch boolean, start int, end int, high long, low int"
 _DIGEST = ["high", "low"]
 _DIGEST_HALVES = struct.Struct("<qi")
 _SPANS = "array<struct<start: int, end: int, first_id: long, first_start: int>>"
+_MARGINS = "array<struct<source_at: int, forwards: boolean, margin: array<struct<digest: binary, edge: int>>>>"
+
+
+class _Span(NamedTuple):
+    start: int
+    end: int
+    first_id: int | None
+    first_start: int
 
 
 def remove_repeated_units(
@@ -55,8 +61,9 @@ def remove_repeated_units(
     last in both), then by position, so a repeat within one document goes too. Short lines recur by chance, so adjacent
     repeats are only cut if together they have ``min_chars`` characters; 0 cuts them all. Blank units are never cut.
 
-    Any repeated passage of twice ``stretch_words`` words is cut, wherever it stands, except for fewer than
-    ``stretch_words`` words at either end. With None, only whole lines or paragraphs are compared.
+    Any repeated passage of twice ``stretch_words`` words is cut from its first word to its last, wherever it stands.
+    Only if a still earlier text holds just a part of it can fewer than ``stretch_words`` words stay at an end. With
+    None, only whole lines or paragraphs are compared.
 
     ``removed`` lists the cuts by their ``start`` and ``end`` in characters of the original text, and where the first
     unit of each occurred first (``first_id``, ``first_start``). ``n_removed`` counts their characters. Input columns
@@ -66,58 +73,47 @@ def remove_repeated_units(
     both id and text are one document and get the same result. Different texts under one id are ordered by a hash.
     An empty table gives no rows.
     """
-    key, found = document_key(id_column, text_column), scratch_name()
+    key, joint, found = document_key(id_column, text_column), scratch_name(), scratch_name()
     priority = {} if rank is None else {"unranked": rank.isNull(), "rank": rank}
     carried = [value.alias(name) for name, value in {**priority, "key": key}.items()]
     split = partial(_digests, ends=UNIT_ENDS[unit], stretch_words=stretch_words)
     units = cut_lineage(split_rows(docs, text_bytes(text_column), carried, split, _UNIT))
-    marked = attach(docs, key, _repeats(units, [*priority, "key", "start"]).withColumnRenamed("repeats", found))
+    runs = cut_lineage(_runs(_later_units(units, [*priority, "key", "start", "end"])))
+
+    # The texts travel apart from the other columns, so that one shuffle serves both the margins and the cuts.
+    texts = docs.select(key.alias("key"), text_bytes(text_column).alias("data"))
+    texts = texts.repartition("key").dropDuplicates(["key"])
+    listed = texts.join(_repeats(runs, texts, stretch_words), "key", "left")
+    others = docs.withColumn(joint, key).withColumn(text_column, F.isnotnull(text_column))
+    marked = attach(others, F.col(joint), listed.select("key", F.struct("data", "repeats").alias(found)))
 
     cut = row_function(partial(_cut, min_chars=min_chars), f"text string, n_removed long, removed {_SPANS}")
-    touched_text, result = F.when(F.col(found).isNotNull(), text_bytes(text_column)), F.col(found)
+    data, repeats, result = F.col(found)["data"], F.col(found)["repeats"], F.col(joint)
     columns = {
-        text_column: F.coalesce(result["text"], text_column),
+        text_column: F.when(F.col(text_column), F.coalesce(result["text"], data.cast("string"))),
         "n_removed": result["n_removed"],
         "removed": result["removed"],
     }
-    return marked.withColumn(found, cut(touched_text, found)).withColumns(columns).drop(found)
-
-
-def normal_form(text: str) -> str:
-    """``text`` in Unicode form NFKC, case-folded, with single spaces between its words and none around them."""
-    return " ".join(_folded(text).split())
-
+    cleaned = marked.withColumn(joint, cut(F.when(repeats.isNotNull(), data), repeats))
+    return cleaned.withColumns(columns).drop(joint, found)
 
-def _folded(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).casefold()
 
-
-def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[int, int, int, int]]:
-    """The start, end and 96-bit digest of each unit that is not blank."""
+def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[bool, int, int, int, int]]:
+    """The kind, start, end and 96-bit digest of each unit that is not blank. A stretch never equals a line."""
     text = data.decode(errors="replace")
     borders = [0, *(match.end() for match in ends.finditer(text)), len(text)]
     whole = ((start, end, normal_form(text[start:end]).encode()) for start, end in pairwise(borders))
-    units = chain(whole, _stretches(text, stretch_words) if stretch_words else ())
-    hashed = ((start, end, xxhash.xxh3_128_digest(form)) for start, end, form in units if form)
-    return [(start, end, *_DIGEST_HALVES.unpack_from(digest)) for start, end, digest in hashed]
-
-
-def _stretches(text: str, size: int) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and normal form of stretches of ``size`` words. One starts among any ``size`` words in a row."""
-    words = text.split()
-    if len(words) < size:
-        return
-    forms = _folded("\n".join(words)).encode().split(b"\n")
-    sums = np.cumulative_sum(np.fromiter(map(zlib.crc32, forms), np.uint64), include_initial=True)
-    offsets = np.cumulative_sum(np.fromiter(map(len, _WORD_AND_SPACE.findall(text)), np.int64), include_initial=True)
-    starts = (offsets + len(text) - offsets[-1]).tolist()
-    for first in dict.fromkeys(minimizers(sums[size:] - sums[:-size], min(size, len(sums) - size)).tolist()):
-        last = first + size - 1
-        yield starts[first], starts[last] + len(words[last]), b" ".join(forms[first : last + 1])
+    stretches = PlacedWords(text).stretches(stretch_words) if stretch_words else ()
+    return [
+        (stretch, start, end, *_DIGEST_HALVES.unpack_from(xxhash.xxh3_128_digest(form, stretch)))
+        for stretch, units in [(False, whole), (True, stretches)]
+        for start, end, form in units
+        if form
+    ]
 
 
-def _repeats(units: DataFrame, order: list[str]) -> DataFrame:
-    """For each document ``key``, those of its units that occur earlier by ``order``, in text order.
+def _later_units(units: DataFrame, order: list[str]) -> DataFrame:
+    """The units that also occur earlier by ``order``, each with the ``earliest`` occurrence.
 
     One window finds the earliest occurrence of each digest. That of a crowded digest is aggregated beforehand and
     broadcast, so that its rows can be spread over all tasks. Which digests count as crowded affects only the balance,
@@ -129,23 +125,70 @@ def _repeats(units: DataFrame, order: list[str]) -> DataFrame:
     share = F.when(F.col("known").isNotNull(), F.hash("key", "start"))
     earliest = F.coalesce("known", least.over(Window.partitionBy(*_DIGEST, share)))
     ranked = units.join(F.broadcast(crowded), _DIGEST, "left").withColumn("earliest", earliest)
+    return ranked.where("key <> earliest.key OR start <> earliest.start")
+
+
+def _runs(later: DataFrame) -> DataFrame:
+    """Merge a document's touching units of one kind. A run's ``head`` and ``tail`` say where they occurred first."""
+    along = Window.partitionBy("key", "stretch").orderBy("start")
+    opens = F.col("start") > F.lag("end", default=-1).over(along)
+    numbered = later.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(along))
+    return numbered.groupBy("key", "stretch", "run").agg(
+        F.expr("min(struct(start AS at, earliest.key AS source, earliest.start AS source_at)) AS head"),
+        F.expr("max(struct(end AS at, earliest.key AS source, earliest.end AS source_at)) AS tail"),
+    )
 
-    span = F.expr("struct(start, end, earliest.key.id AS first_id, earliest.start AS first_start)")
-    later = ranked.where("key <> earliest.key OR start <> earliest.start")
-    return later.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("repeats"))
 
+def _repeats(runs: DataFrame, texts: DataFrame, stretch_words: int | None) -> DataFrame:
+    """Each document's runs, and for each end of a run of stretches an empty one with the source's ``margin`` there.
 
-def _cut(data: bytes | None, repeats: list[dict] | None, min_chars: int) -> tuple[str | None, int, list[dict]]:
+    A margin is read once however many documents repeat the passage, and reaches them in salted shares.
+    """
+    spans = runs.selectExpr("key", "head.*", "tail.at AS end")
+    ends = runs.where("stretch").selectExpr("key", "stack(2, false, head, true, tail) AS (forwards, place)")
+    ends = ends.selectExpr("key", "forwards", "place.*", "place.at AS end")
+
+    places = F.collect_set(F.struct("source_at", "forwards")).alias("places")
+    sources = texts.join(ends.groupBy(F.col("source").alias("key")).agg(places), "key")
+    read = row_function(partial(_margins, size=stretch_words), _MARGINS)
+    margins = sources.select(F.col("key").alias("source"), F.inline_outer(read("data", "places")))
+    ends = join_salted(ends, margins, ["source", "source_at", "forwards"], spread_by="key")
+
+    repeat = F.expr("struct(at, end, source.id AS source_id, source_at, forwards, margin)")
+    both = spans.unionByName(ends, allowMissingColumns=True)
+    return both.groupBy("key").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+
+
+def _margins(data: bytes, places: list[dict], size: int) -> list[dict]:
+    """Each place with the ``size`` words that lie beyond it."""
+    words = PlacedWords(data.decode(errors="replace"))
+    beyond = (words.outwards(place["source_at"], place["forwards"]) for place in places)
+    return [{**place, "margin": list(islice(margin, size))} for place, margin in zip(places, beyond)]
+
+
+def _widened(words: PlacedWords, repeat: dict) -> _Span:
+    """A repeat's span, grown over the neighbouring words that agree with its margin."""
+    span = _Span(repeat["at"], repeat["end"], repeat["source_id"], repeat["source_at"])
+    for earlier, (digest, edge) in zip(repeat["margin"] or [], words.outwards(repeat["at"], repeat["forwards"])):
+        if digest != earlier["digest"]:
+            break
+        span = span._replace(end=edge) if repeat["forwards"] else span._replace(start=edge, first_start=earlier["edge"])
+    return span
+
+
+def _cut(data: bytes | None, repeats: list[dict] | None, min_chars: int) -> tuple[str | None, int, list[_Span]]:
     """The remaining text, or None if it is unchanged, the number of characters cut, and the cuts."""
-    text, runs = (data or b"").decode(errors="replace"), []
-    for span in repeats or []:
-        if runs and span["start"] <= runs[-1]["end"]:
-            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+    if repeats is None:
+        return None, 0, []
+    text, runs = data.decode(errors="replace"), []
+    for span in sorted(map(partial(_widened, PlacedWords(text)), repeats), key=lambda span: span.start):
+        if runs and span.start <= runs[-1].end:
+            runs[-1] = runs[-1]._replace(end=max(runs[-1].end, span.end))
         else:
             runs.append(span)
-    cuts = [run for run in runs if len(normal_form(text[run["start"] : run["end"]])) >= min_chars]
+    cuts = [run for run in runs if len(normal_form(text[run.start : run.end])) >= min_chars]
     if not cuts:
         return None, 0, []
-    gaps = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)])
+    gaps = zip([0, *(cut.end for cut in cuts)], [*(cut.start for cut in cuts), len(text)])
     remaining = "".join(text[start:end] for start, end in gaps)
     return remaining, len(text) - len(remaining), cuts

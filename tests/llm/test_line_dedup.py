@@ -1,9 +1,12 @@
 """Line and paragraph hashing, on cases worked out by hand and against one sequential pass."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from marketlens.llm import queries
-from marketlens.llm.line_dedup import normal_form, remove_repeated_units
+from marketlens.llm.line_dedup import remove_repeated_units
+from marketlens.llm.stretches import normal_form
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, prose, with_clashing_columns
 
@@ -53,14 +56,33 @@ def test_short_lines_only_go_as_part_of_a_long_run(spark):
     assert_same_rows(cleaned, [rows[0], (2, "Yes.\nown\nown too"), (3, f"{PASSAGE}\n\n")])
 
 
-def test_a_long_passage_goes_wherever_in_a_line_it_stands(spark):
-    passages = [prose(number, 49).split() for number in range(100)]
-    hosts = [(prose(1000 + n, n % 60) + " ", " " + prose(2000 + n, n % 70)) for n in range(200)]
-    rows = [(number, " ".join(passages[number % 100]).join(host)) for number, host in enumerate(hosts)]
-    for row in remove_repeated_units(documents(spark, rows)).collect():
-        (before, after), lost = hosts[row.doc_id], len(rows[row.doc_id][1].split()) - len(row.text.split())
-        assert row.text.startswith(before) and row.text.endswith(after)
-        assert lost >= 25 if row.doc_id >= 100 else lost == 0
+def test_a_long_passage_goes_whole_wherever_in_a_line_it_stands(spark):
+    passages = [prose(number, 49 + number % 3 * 20) for number in range(100)]
+    hosts = [(f"{prose(1000 + n, n % 60)} <{n} ", f" {n}> {prose(2000 + n, n % 70)}") for n in range(300)]
+    rows = [(number, passages[number % 100].join(host)) for number, host in enumerate(hosts)]
+    cleaned = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(cleaned, [*rows[:100], *((number, "".join(hosts[number])) for number in range(100, 300))])
+
+
+def test_a_passage_goes_whole_across_lines_at_the_ends_of_a_text_and_within_one(spark):
+    other = prose(11, 70)
+    wrapped = PASSAGE.upper().replace(" ", "\n", 3)
+    rows = [(1, f"a {PASSAGE} b"), (2, f"{wrapped} c"), (3, f"d {PASSAGE}"), (4, f"e {other} f {other} g")]
+    cleaned = remove_repeated_units(documents(spark, rows)).sort("doc_id").collect()
+    assert [row.text for row in cleaned] == [rows[0][1], " c", "d ", f"e {other} f  g"]
+    assert [tuple(span) for span in cleaned[1].removed] == [(0, len(wrapped), 1, 2)]
+
+
+def test_an_indented_line_as_long_as_a_stretch_is_no_repeat_of_itself(spark):
+    rows = [(1, f"  {prose(12, 25)}")]
+    assert_same_rows(remove_repeated_units(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    cleaned = remove_repeated_units(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[key#\d+, data#\d+\]", plan)
 
 
 def test_paragraphs_match_however_they_are_wrapped_and_the_rank_decides(spark):
