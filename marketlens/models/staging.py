@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from marketlens.operators.sequences import first_per_moment
 from marketlens.operators.top import first_per_group, greatest_first
 from marketlens.tables import GLOBAL_LOG, MARKET_LOG
 
@@ -65,7 +66,8 @@ def latest_markets(market_log: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS
 def observations(market_log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per known coin and load time, with ``columns`` of the latest of the rows that share it."""
     identified = quotes(market_log).where("coin_id IS NOT NULL")
-    return latest_markets(identified, ["coin_id", *columns, "extracted_at"], per=["extracted_at"])
+    latest = first_per_moment(identified, "coin_id", "extracted_at", greatest_first(*recency_columns(columns)))
+    return latest.selectExpr("coin_id", *columns, "extracted_at")
 
 
 def latest_global(global_log: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import period_number
 
+_SHARES_PER_SLICE = 256
+
 
 def join_as_of(
     events: DataFrame,
@@ -16,11 +18,14 @@ def join_as_of(
     reading_time: str,
     tolerance: timedelta,
     slice_width: timedelta = timedelta(minutes=5),
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Give each event the latest reading at or before it and at most ``tolerance`` older, else nulls.
 
     Readings need distinct times. Each is copied to the time slices in which it can be the latest, which turns the range
-    lookup into an equi-join on the slice. The events are never sorted, and not shuffled if the readings are small.
+    lookup into an equi-join on the slice. If that makes at most ``broadcast_rows`` copies, they are broadcast and the
+    events stay where they are. Otherwise a hash of each event deals its slice into shares, so that a busy slice does
+    not meet in one task. The rows are the same either way.
     """
     slices = F.sequence(period_number(reading_time, slice_width), period_number("_expires", slice_width))
     in_slice = Window.partitionBy("_reading_slice").orderBy(reading_time)
@@ -29,13 +34,17 @@ def join_as_of(
         .withColumn("_reading_slice", F.explode(slices))
         .withColumn("_superseded", F.lead(reading_time).over(in_slice))
         .where(F.isnull("_superseded") | (period_number("_superseded", slice_width) >= F.col("_reading_slice")))
-        # Spark splits a crowded slice of the join only if this side is not already partitioned by slice.
-        .hint("rebalance")
     )
     in_force = (period_number(event_time, slice_width) == F.col("_reading_slice")) & F.expr(
         f"{event_time} BETWEEN {reading_time} AND _expires AND (_superseded IS NULL OR {event_time} < _superseded)"
     )
-    return events.join(candidates, in_force, "left").drop("_expires", "_reading_slice", "_superseded")
+    if readings.count() * (tolerance // slice_width + 2) <= broadcast_rows:
+        candidates = F.broadcast(candidates)
+    else:
+        shares = F.explode(F.sequence(F.lit(0), F.lit(_SHARES_PER_SLICE - 1)))
+        candidates = candidates.withColumn("_share", shares).hint("merge")
+        in_force &= F.pmod(F.hash(*events.columns), F.lit(_SHARES_PER_SLICE)) == F.col("_share")
+    return events.join(candidates, in_force, "left").drop("_expires", "_reading_slice", "_superseded", "_share")
 
 
 def carry_forward(rows: DataFrame, key: Sequence[str], known_on: str, day: str, until: Column) -> DataFrame:

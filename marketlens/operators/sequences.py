@@ -12,12 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import period_number
+from marketlens.operators.top import first_per_group
 
 # One coin can be logged many times a second, but a run gives it one version at most.
 SLICE_WIDTH = timedelta(minutes=1)
 VERSION_SLICE_WIDTH = timedelta(hours=6)
 
 
+def first_per_moment(
+    rows: DataFrame, key: str, time: str, order: Sequence[Column], slice_width: timedelta = SLICE_WIDTH
+) -> DataFrame:
+    """Of the rows that share a key and a time, the first by ``order``.
+
+    The result is already dealt into time slices, so the first window of the other operators here needs no shuffle.
+    """
+    time_slice = period_number(time, slice_width)
+    sliced = rows.repartition(time_slice, key).withColumn("_slice", time_slice)
+    return first_per_group(sliced, ["_slice", key, time], order).drop("_slice")
+
+
 def with_neighbours(
     rows: DataFrame,
     key: str,

@@ -72,14 +72,14 @@ def test_runs_do_not_depend_on_the_slices(spark, timelines, width):
     assert_same_rows(runs.selectExpr(*columns), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
 @pytest.mark.parametrize("width", SLICE_WIDTHS[1:])
-def test_as_of_join_takes_the_latest_reading_within_the_tolerance(spark, width):
+def test_as_of_join_takes_the_latest_reading_within_the_tolerance(spark, width, broadcast_rows):
     events = [at(half_minutes / 2) for half_minutes in range(500)] + [at(70) + timedelta(microseconds=1)]
     readings = [at(minutes) for minutes in (10, 100, 100.5, 101, 130, 190)]
     tolerance = timedelta(hours=1)
-    joined = join_as_of(
-        plain_frame(spark, zip(events), e=TIME), plain_frame(spark, zip(readings), r=TIME), "e", "r", tolerance, width
-    )
+    frames = plain_frame(spark, zip(events), e=TIME), plain_frame(spark, zip(readings), r=TIME)
+    joined = join_as_of(*frames, "e", "r", tolerance, width, broadcast_rows)
     assert_same_rows(joined, [(e, max((r for r in readings if e - tolerance <= r <= e), default=None)) for e in events])
 
 

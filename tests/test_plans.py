@@ -1,6 +1,7 @@
 """The physical plans keep the properties that the queries rely on at scale."""
 
 import re
+from datetime import timedelta
 from functools import partial
 from itertools import count, takewhile
 
@@ -8,6 +9,7 @@ import pytest
 
 from marketlens.catalog import folder_queries
 from marketlens.learning.suspects import compare_quotes
+from marketlens.operators.asof import join_as_of
 from marketlens.operators.sequences import collapse_runs, with_neighbours
 from marketlens.sources.folder import read_table
 from marketlens.tables import MARKET_LOG, PRICE_HISTORY
@@ -73,6 +75,24 @@ def test_only_the_ends_of_slices_are_shuffled_a_second_time(spark, along):
     assert sorted(rows.value() for rows in shuffles) == [40, 600]
 
 
+@pytest.mark.parametrize("name", ["rank_spells", "coin_label_changes"])
+def test_repeats_are_removed_in_the_shuffle_that_makes_the_slices(spark, data_root, name):
+    runs = QUERIES[name](spark, str(data_root / "sf0.01"))
+    runs.collect()
+    final_plan = runs._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("- Exchange ") == 2 and final_plan.count("FileScan") == 1
+
+
+def test_one_busy_slice_of_an_as_of_join_is_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    events = session.range(8000).selectExpr("id", "TIMESTAMP_NTZ '2024-01-01 00:01:00' AS e")
+    readings = session.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:00' AS r")
+    joined = join_as_of(events, readings, "e", "r", timedelta(hours=1), broadcast_rows=0)
+    per_task = joined.selectExpr("spark_partition_id() AS task", "r").groupBy("task").agg({"r": "count"}).collect()
+    assert sum(matched for _, matched in per_task) == 8000 and max(matched for _, matched in per_task) < 2000
+
+
 @pytest.mark.parametrize("name", ACROSS_ALL_COINS)
 def test_values_of_a_day_are_shuffled_by_band(plan, name):
     assert re.search(r"hashpartitioning\((price_date|month_start)#\d+, _band", plan(name))
