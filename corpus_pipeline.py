@@ -38,9 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the lines that occurred earlier, and recount ``n_chars`` where any went. Every row stays, even if emptied."""
-    cleaned = remove_repeated_units(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
+    others = F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_repeated_units(docs.select("doc_id", "text", others.alias("row")))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")
 
 
