@@ -10,6 +10,9 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.tokens import Vocabulary, WordCache, packed
 
+# A worker keeps its cache through all later stages of a job, so the cache must leave room for them.
+_CACHED_WORDS = 1 << 18
+
 _STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
 
 # The first bytes of the combining accents in UTF-8. Some compose with a small letter but not with its capital.
@@ -39,7 +42,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
     added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    split, cache = partial(_plain_words, delicate=[*_ACCENTS, *added]), WordCache(encode)
+    split, cache = partial(_plain_words, delicate=[*_ACCENTS, *added]), WordCache(encode, _CACHED_WORDS)
     same_pieces = all(_pieces(tokenizer, split(trial)) == _pieces(tokenizer, [trial]) for trial in _TRIALS)
     if same_pieces and all(token.split() == [token] for token in added):
         return lambda text: cache.encode([split(text)])[0]
