@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.batches import ship_library, split_rows
 from marketlens.llm.documents import attach, scratch_name, text_bytes
 from marketlens.llm.text_encoder import text_encoder
-from marketlens.llm.tokens import TOKEN, Vocabulary, packed, share_vocabulary
+from marketlens.llm.tokens import CACHED_WORDS, TOKEN, Vocabulary, packed, share_vocabulary
 from marketlens.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -31,15 +31,18 @@ def cut_pieces(
     capacity: int = SEQUENCE_TOKENS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut only what is longer than ``capacity`` into pieces of that length.
 
     A row per piece has the document's id, the ``piece`` number from 0, the ``start`` among the document's ids, the
     ``length`` and the packed ``ids``. Other input columns are left behind. A null or empty text is the end id alone.
     Every row is a document, whatever its id, so repeated rows give repeated pieces. An empty table gives no rows.
+
+    A worker remembers the ids of up to ``cached_words`` words. That trades memory for time and never changes an id.
     """
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
-    cut = partial(_pieces, vocabulary=vocabulary, end=packed([end_id]), capacity=capacity)
+    cut = partial(_pieces, vocabulary=vocabulary, end=packed([end_id]), capacity=capacity, cached_words=cached_words)
     return split_rows(docs, text_bytes(text_column), [id_column], cut, "piece int, start long, length long, ids binary")
 
 
@@ -117,7 +120,9 @@ def _pack_shard(pieces: pa.Table, capacity: int) -> pa.Table:
     return pa.table({"key": pieces["key"], "sequence_id": first_id + sequences, "offset": offsets})
 
 
-def _pieces(text: bytes, vocabulary: Vocabulary, end: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
-    ids = np.frombuffer(text_encoder(vocabulary)(text) + end, TOKEN)
+def _pieces(
+    text: bytes, vocabulary: Vocabulary, end: bytes, capacity: int, cached_words: int
+) -> list[tuple[int, int, int, bytes]]:
+    ids = np.frombuffer(text_encoder(vocabulary, cached_words)(text) + end, TOKEN)
     parts = (ids[start : start + capacity] for start in range(0, len(ids), capacity))
     return [(piece, piece * capacity, len(part), part.tobytes()) for piece, part in enumerate(parts)]

@@ -8,10 +8,7 @@ from itertools import product
 
 from tokenizers import Tokenizer
 
-from marketlens.llm.tokens import Vocabulary, WordCache, packed
-
-# A worker keeps its cache through all later stages of a job, so the cache must leave room for them.
-_CACHED_WORDS = 1 << 18
+from marketlens.llm.tokens import CACHED_WORDS, Vocabulary, WordCache, packed
 
 _STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
 
@@ -25,7 +22,7 @@ _TRIALS = [
 
 
 @lru_cache(maxsize=1)
-def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
+def text_encoder(vocabulary: Vocabulary, cached_words: int = CACHED_WORDS) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its packed ids, without special tokens. Its cache serves all tasks of a worker.
 
     Only a tokenizer that ignores case and white space, and parts letters from stops, is given ``_plain_words``. Any
@@ -42,7 +39,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
     added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    split, cache = partial(_plain_words, delicate=[*_ACCENTS, *added]), WordCache(encode, _CACHED_WORDS)
+    split, cache = partial(_plain_words, delicate=[*_ACCENTS, *added]), WordCache(encode, cached_words)
     same_pieces = all(_pieces(tokenizer, split(trial)) == _pieces(tokenizer, [trial]) for trial in _TRIALS)
     if same_pieces and all(token.split() == [token] for token in added):
         return lambda text: cache.encode([split(text)])[0]

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 TOKEN = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 40
 
 
@@ -53,7 +53,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 class WordCache:
     """The packed ids of words, computed on first use. Most words of a corpus are repeats, so this saves most work."""
 
-    def __init__(self, encode_words: Callable[[list], Iterable[list[int]]], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode_words: Callable[[list], Iterable[list[int]]], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[str | bytes, bytes] = {}
