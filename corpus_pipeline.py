@@ -20,6 +20,9 @@ from marketlens.llm.toxicity import drop_toxic
 from marketlens.session import create_session, cut_lineage
 from marketlens.sources.folder import read_table
 
+# The same workers serve all stages, so the tokenizer's cache gets less memory than when packing runs alone.
+CACHED_WORDS = 1 << 18
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents in ``data_dir`` rejects. A null text scores as empty."""
@@ -47,7 +50,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a training sequence."""
-    pieces = cut_pieces(docs, vocabulary_path(queries.PACKING_TOKENIZER), queries.END_OF_DOCUMENT)
+    tokenizer = vocabulary_path(queries.PACKING_TOKENIZER)
+    pieces = cut_pieces(docs, tokenizer, queries.END_OF_DOCUMENT, cached_words=CACHED_WORDS)
     placed = pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
