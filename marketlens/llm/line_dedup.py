@@ -32,7 +32,7 @@ UNIT_ENDS = {
 }
 
 _CROWD_SAMPLE = 0.05
-_UNIT = "stretch boolean, start int, end int, high long, low int"
+_UNIT = "stretch boolean, phrase boolean, start int, end int, high long, low int"
 _DIGEST = ["high", "low"]
 _DIGEST_HALVES = struct.Struct("<qi")
 _SPANS = "array<struct<start: int, end: int, first_id: long, first_start: int>>"
@@ -54,12 +54,16 @@ def remove_repeated_units(
     min_chars: int = 50,
     stretch_words: int | None = 25,
     rank: Column | None = None,
+    boilerplate_documents: int = 5,
 ) -> DataFrame:
     """Every row, with each line or paragraph, and each stretch, that has an earlier occurrence cut from its text.
 
     Units are compared in their ``normal_form``. Occurrences are ordered by ``rank`` if one is given, then by id (nulls
-    last in both), then by position, so a repeat within one document goes too. Short lines recur by chance, so adjacent
-    repeats are only cut if together they have ``min_chars`` characters; 0 cuts them all. Blank units are never cut.
+    last in both), then by position, so a repeat within one document goes too. Blank units are never cut.
+
+    A line or paragraph of several words that stands in at least ``boilerplate_documents`` documents is boilerplate, and
+    its later copies are cut however short they are. Rarer lines and single words recur by chance, so they are only cut
+    if together with the adjacent repeats they have ``min_chars`` characters; 0 cuts them all.
 
     Any repeated passage of twice ``stretch_words`` words is cut from its first word to its last, wherever it stands.
     Only if a still earlier text holds just a part of it can fewer than ``stretch_words`` words stay at an end. With
@@ -78,7 +82,7 @@ def remove_repeated_units(
     carried = [value.alias(name) for name, value in {**priority, "key": key}.items()]
     split = partial(_digests, ends=UNIT_ENDS[unit], stretch_words=stretch_words)
     units = cut_lineage(split_rows(docs, text_bytes(text_column), carried, split, _UNIT))
-    runs = cut_lineage(_runs(_later_units(units, [*priority, "key", "start", "end"])))
+    runs = cut_lineage(_runs(_later_units(units, [*priority, "key", "start", "end"], boilerplate_documents)))
 
     # The texts travel apart from the other columns, so that one shuffle serves both the margins and the cuts.
     texts = docs.select(key.alias("key"), text_bytes(text_column).alias("data"))
@@ -98,42 +102,55 @@ def remove_repeated_units(
     return cleaned.withColumns(columns).drop(joint, found)
 
 
-def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[bool, int, int, int, int]]:
-    """The kind, start, end and 96-bit digest of each unit that is not blank. A stretch never equals a line."""
+def _digests(data: bytes, ends: re.Pattern, stretch_words: int | None) -> list[tuple[bool, bool, int, int, int, int]]:
+    """The kind, start, end and 96-bit digest of each unit that is not blank. A stretch never equals a line.
+
+    A phrase is a line or paragraph of more than one word.
+    """
     text = data.decode(errors="replace")
     borders = [0, *(match.end() for match in ends.finditer(text)), len(text)]
     whole = ((start, end, normal_form(text[start:end]).encode()) for start, end in pairwise(borders))
     stretches = PlacedWords(text).stretches(stretch_words) if stretch_words else ()
     return [
-        (stretch, start, end, *_DIGEST_HALVES.unpack_from(xxhash.xxh3_128_digest(form, stretch)))
+        (stretch, not stretch and b" " in form, start, end, *_digest(form, stretch))
         for stretch, units in [(False, whole), (True, stretches)]
         for start, end, form in units
         if form
     ]
 
 
-def _later_units(units: DataFrame, order: list[str]) -> DataFrame:
-    """The units that also occur earlier by ``order``, each with the ``earliest`` occurrence.
+def _digest(form: bytes, stretch: bool) -> tuple[int, int]:
+    return _DIGEST_HALVES.unpack_from(xxhash.xxh3_128_digest(form, stretch))
+
+
+def _later_units(units: DataFrame, order: list[str], boilerplate_documents: int) -> DataFrame:
+    """The units that also occur earlier by ``order``, each with the ``earliest`` occurrence and a ``boilerplate`` flag.
 
-    One window finds the earliest occurrence of each digest. That of a crowded digest is aggregated beforehand and
-    broadcast, so that its rows can be spread over all tasks. Which digests count as crowded affects only the balance,
-    so a sample decides it.
+    One shuffle finds the earliest occurrence of each digest and counts its documents. For a crowded digest both are
+    aggregated beforehand and broadcast, so that its rows can be spread over all tasks. Which digests count as crowded
+    affects only the balance, so a sample decides it.
     """
     least = F.min(F.struct(*order))
     frequent = crowded_values(units.sample(_CROWD_SAMPLE, seed=0), "low", round(CROWD * _CROWD_SAMPLE))
-    crowded = units.join(frequent, "low").groupBy(_DIGEST).agg(least.alias("known"))
+    totals = least.alias("known"), F.count_distinct("key").alias("known_documents")
+    crowded = units.join(frequent, "low").groupBy(_DIGEST).agg(*totals)
     share = F.when(F.col("known").isNotNull(), F.hash("key", "start"))
-    earliest = F.coalesce("known", least.over(Window.partitionBy(*_DIGEST, share)))
-    ranked = units.join(F.broadcast(crowded), _DIGEST, "left").withColumn("earliest", earliest)
+    dealt = units.join(F.broadcast(crowded), _DIGEST, "left").withColumn("share", share)
+
+    alike = Window.partitionBy(*_DIGEST, "share")
+    numbered = dealt.withColumn("document", F.dense_rank().over(alike.orderBy("key")))
+    documents = F.coalesce("known_documents", F.max("document").over(alike))
+    boilerplate = F.col("phrase") & (documents >= boilerplate_documents)
+    ranked = numbered.withColumns({"earliest": F.coalesce("known", least.over(alike)), "boilerplate": boilerplate})
     return ranked.where("key <> earliest.key OR start <> earliest.start")
 
 
 def _runs(later: DataFrame) -> DataFrame:
     """Merge a document's touching units of one kind. A run's ``head`` and ``tail`` say where they occurred first."""
-    along = Window.partitionBy("key", "stretch").orderBy("start")
+    along = Window.partitionBy("key", "stretch", "boilerplate").orderBy("start")
     opens = F.col("start") > F.lag("end", default=-1).over(along)
     numbered = later.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(along))
-    return numbered.groupBy("key", "stretch", "run").agg(
+    return numbered.groupBy("key", "stretch", "boilerplate", "run").agg(
         F.expr("min(struct(start AS at, earliest.key AS source, earliest.start AS source_at)) AS head"),
         F.expr("max(struct(end AS at, earliest.key AS source, earliest.end AS source_at)) AS tail"),
     )
@@ -144,7 +161,7 @@ def _repeats(runs: DataFrame, texts: DataFrame, stretch_words: int | None) -> Da
 
     A margin is read once however many documents repeat the passage, and reaches them in salted shares.
     """
-    spans = runs.selectExpr("key", "head.*", "tail.at AS end")
+    spans = runs.selectExpr("key", "boilerplate", "head.*", "tail.at AS end")
     ends = runs.where("stretch").selectExpr("key", "stack(2, false, head, true, tail) AS (forwards, place)")
     ends = ends.selectExpr("key", "forwards", "place.*", "place.at AS end")
 
@@ -154,7 +171,7 @@ def _repeats(runs: DataFrame, texts: DataFrame, stretch_words: int | None) -> Da
     margins = sources.select(F.col("key").alias("source"), F.inline_outer(read("data", "places")))
     ends = join_salted(ends, margins, ["source", "source_at", "forwards"], spread_by="key")
 
-    repeat = F.expr("struct(at, end, source.id AS source_id, source_at, forwards, margin)")
+    repeat = F.expr("struct(at, end, source.id AS source_id, source_at, forwards, margin, boilerplate)")
     both = spans.unionByName(ends, allowMissingColumns=True)
     return both.groupBy("key").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
 
@@ -176,17 +193,25 @@ def _widened(words: PlacedWords, repeat: dict) -> _Span:
     return span
 
 
-def _cut(data: bytes | None, repeats: list[dict] | None, min_chars: int) -> tuple[str | None, int, list[_Span]]:
-    """The remaining text, or None if it is unchanged, the number of characters cut, and the cuts."""
-    if repeats is None:
-        return None, 0, []
-    text, runs = data.decode(errors="replace"), []
-    for span in sorted(map(partial(_widened, PlacedWords(text)), repeats), key=lambda span: span.start):
+def _merged(spans: list[_Span]) -> list[_Span]:
+    """The spans in order, with those that touch or overlap made one."""
+    runs = []
+    for span in sorted(spans, key=lambda span: span.start):
         if runs and span.start <= runs[-1].end:
             runs[-1] = runs[-1]._replace(end=max(runs[-1].end, span.end))
         else:
             runs.append(span)
-    cuts = [run for run in runs if len(normal_form(text[run.start : run.end])) >= min_chars]
+    return runs
+
+
+def _cut(data: bytes | None, repeats: list[dict] | None, min_chars: int) -> tuple[str | None, int, list[_Span]]:
+    """The remaining text, or None if it is unchanged, the number of characters cut, and the cuts."""
+    if repeats is None:
+        return None, 0, []
+    text = data.decode(errors="replace")
+    spans = list(map(partial(_widened, PlacedWords(text)), repeats))
+    long_runs = [run for run in _merged(spans) if len(normal_form(text[run.start : run.end])) >= min_chars]
+    cuts = _merged(long_runs + [span for span, repeat in zip(spans, repeats) if repeat["boilerplate"]])
     if not cuts:
         return None, 0, []
     gaps = zip([0, *(cut.end for cut in cuts)], [*(cut.start for cut in cuts), len(text)])

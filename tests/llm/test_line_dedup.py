@@ -56,6 +56,24 @@ def test_short_lines_only_go_as_part_of_a_long_run(spark):
     assert_same_rows(cleaned, [rows[0], (2, "Yes.\nown\nown too"), (3, f"{PASSAGE}\n\n")])
 
 
+def test_a_short_line_of_many_documents_goes_and_its_chance_neighbours_stay(spark):
+    footer = "All rights reserved.\n"
+    own = [f"Yes.\n{'Me too.' if number < 4 else 'Not me.'}\n{number}" for number in range(5)]
+    docs = documents(spark, [(number, f"page {number}\n{footer}{own[number]}") for number in range(5)])
+    first, *later = remove_repeated_units(docs).sort("doc_id").collect()
+    assert (first.text, first.removed) == (f"page 0\n{footer}{own[0]}", [])
+    assert [row.text for row in later] == [f"page {number}\n{own[number]}" for number in range(1, 5)]
+    assert [tuple(span) for row in later for span in row.removed] == [(7, 7 + len(footer), 0, 7)] * 4
+
+
+def test_boilerplate_is_counted_by_documents_however_crowded_a_line_is(spark):
+    footed = [(number, f"{number}\nBack to top") for number in range(3000)]
+    refrain = (3000, "".join(f"verse {number}\nLa la\n" for number in range(3000)))
+    repeated = [(3001, "".join(f"reply {number}\nMe too.\n" for number in range(6)))] * 6
+    cleaned = remove_repeated_units(documents(spark, [*footed, refrain, *repeated])).select("doc_id", "text")
+    assert_same_rows(cleaned, [footed[0], *((number, f"{number}\n") for number in range(1, 3000)), refrain, *repeated])
+
+
 def test_a_long_passage_goes_whole_wherever_in_a_line_it_stands(spark):
     passages = [prose(number, 49 + number % 3 * 20) for number in range(100)]
     hosts = [(f"{prose(1000 + n, n % 60)} <{n} ", f" {n}> {prose(2000 + n, n % 70)}") for n in range(300)]
