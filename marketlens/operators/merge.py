@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.top import first_per_group, greatest_first
 
+# So many ids make a broadcast of roughly a hundred megabytes.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
@@ -21,6 +24,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_reach(stored: DataFrame, changes: DataFrame, series: str, time: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that ``changes`` may replace, and all others, for a key that includes ``series`` and ``time``.
+
+    Changes reach from the first to the last time that they have for a series. That is one row per series however many
+    they are, so it is broadcast and the stored rows are not shuffled. With too many series, all count as reached.
+    """
+    spans = changes.groupBy(F.col(series).alias("_series")).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    if spans.count() > MAX_BROADCAST_IDS:
+        return stored, stored.limit(0)
+    reaches = F.expr(f"{series} <=> _series AND ({time} IS NULL OR {time} BETWEEN _first AND _last)")
+    return stored.join(F.broadcast(spans), reaches, "left_semi"), stored.join(F.broadcast(spans), reaches, "left_anti")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], recency: Sequence[str] = ()) -> DataFrame:
     """Each change replaces the whole stored row of its key, even with nulls, or is added.
 

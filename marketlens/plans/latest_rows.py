@@ -4,8 +4,10 @@ This holds because rows leave the log only through the purge, which expires the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.models import staging
+from marketlens.operators.merge import MAX_BROADCAST_IDS
 from marketlens.sources.warehouse import Warehouse
 from marketlens.tables import LATEST_LOGGED_ROWS, MARKET_LOG
 
@@ -23,5 +25,18 @@ def remember_latest_rows(warehouse: Warehouse) -> None:
     unread = log.unread_by(LATEST_LOGGED_ROWS)
     if unread.entries:
         remembered = warehouse.open(LATEST_LOGGED_ROWS)
-        latest = staging.latest_markets(remembered.read().union(unread.read())).toDF(*MARKET_LOG.columns)
+        contenders = remembered.read().union(unread.read()) if remembered.entries else _last_loads(unread.read())
+        latest = staging.latest_markets(contenders).toDF(*MARKET_LOG.columns)
         warehouse.publish(remembered.replace(latest, covering=log))
+
+
+def _last_loads(log: DataFrame) -> DataFrame:
+    """A part of a long log that holds all rows of each coin's last load. A null time counts as the last.
+
+    It is found from two columns. Otherwise every task sorts all its rows and sends on a whole one for each coin.
+    """
+    if log.agg(F.approx_count_distinct("id")).first()[0] > MAX_BROADCAST_IDS:
+        return log
+    last = log.groupBy("id").agg(F.expr("if(any(extracted_at IS NULL), NULL, max(extracted_at)) AS extracted_at"))
+    load = F.xxhash64("id", "extracted_at")
+    return log.where(load.isin(F.broadcast(last.select(load))))

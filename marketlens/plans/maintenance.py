@@ -43,7 +43,8 @@ APPENDED_TABLES = (
 def purge_expired_rows(warehouse: Warehouse, run_at: datetime, retention_days: int = RETENTION_DAYS) -> None:
     """Take the rows loaded more than ``retention_days`` before ``run_at`` out of both logs.
 
-    Partitions wholly before the cutoff are dropped unread; only the one that the cutoff divides is rewritten.
+    Partitions wholly before the cutoff are dropped unread; only the one that the cutoff divides is rewritten. No row is
+    shuffled, so each split of an adopted log leaves one file for each retained day that it holds.
     """
     cutoff = as_utc(run_at) - timedelta(days=retention_days)
     changes = [_expire(warehouse.open(log), cutoff) for log in (*EXPIRING_LOGS, LATEST_LOGGED_ROWS)]
@@ -54,7 +55,7 @@ def _expire(log: Stored, cutoff: datetime) -> Change:
     expiring = log.within(last=log.table.period_at(cutoff - timedelta(microseconds=1)))
     divided = expiring.within(first=log.table.period_at(cutoff))
     stays = F.isnull("extracted_at") | (F.col("extracted_at") >= time_literal(cutoff))
-    return expiring.rewrite(divided.read().where(stays))
+    return expiring.retain(divided.read().where(stays))
 
 
 def distinct_quotes(market_log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.models import history, performance, staging
 from marketlens.models.views import Views, publish_views
+from marketlens.operators.merge import MAX_BROADCAST_IDS
 from marketlens.plans.latest_rows import condensed_log, remember_latest_rows
 from marketlens.plans.rank_marts import update_rank_changes
 from marketlens.sources.warehouse import Change, Warehouse
@@ -78,9 +79,16 @@ def extend_price_history(warehouse: Warehouse, metrics: DataFrame, coins: DataFr
     mark = mart.newest_period().read().agg(F.max("price_date")).first()[0] if mart.entries else None
     if mark is None:
         return rebuild_price_history(warehouse, metrics, coins)
-    added = metrics.where(F.col("price_date") > mark)
-    # Most runs see no new day. Finding that out needs no metrics, so it spares them a shuffle of the whole history.
-    return None if added.isEmpty() else mart.append(history.price_history(added, coins))
+    is_new, coin = F.col("price_date") > mark, F.xxhash64("coin_id")
+    # Finding the coins with a new day needs no metrics, and most runs find none.
+    gaining = metrics.where(is_new).select(coin).distinct()
+    count = gaining.count()
+    if count == 0:
+        return None
+    if count <= MAX_BROADCAST_IDS:
+        # Spark moves this filter below the windows, so other coins are not shuffled. A null id has a hash to match too.
+        metrics = metrics.where(coin.isin(F.broadcast(gaining)))
+    return mart.append(history.price_history(metrics.where(is_new), coins))
 
 
 def repair_price_history(warehouse: Warehouse, coins: DataFrame, affected: DataFrame) -> Change:

@@ -20,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.merge import union_all, upsert
+from marketlens.operators.merge import split_by_reach, union_all, upsert
 from marketlens.sources import files
 from marketlens.sources.listings import Listings
 from marketlens.tables import BUCKET_MARK, OPEN, PARTITION, Table
@@ -28,7 +28,11 @@ from marketlens.tables import BUCKET_MARK, OPEN, PARTITION, Table
 DEFAULT_BUCKETS = 16
 
 # The listing says that a write is complete, so Spark need not leave a marker file.
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "compression": "zstd"}
+
+# Folders are worth merging once they have more files than a few each, plus one for every so many bytes.
+_SPARE_FILES = 4
+_BYTES_PER_FILE = 8 << 20
 
 
 class ConcurrentChange(RuntimeError):
@@ -54,6 +58,9 @@ class Change:
 
     A change that is only right for the table as it was names all of its folders at that time in ``based_on``. One that
     brings no new rows keeps their ``version``. Its ``progress`` is published with it.
+
+    ``rows`` are shuffled to their partitions. Stored rows that are ``carried`` over besides are written by the tasks
+    that read them.
     """
 
     table: Table
@@ -63,6 +70,7 @@ class Change:
     version: int | None = None
     merges: int = 0
     progress: Mapping[str, Any] = field(default_factory=dict)
+    carried: DataFrame | None = None
 
     def applies_to(self, folders: Set[str]) -> bool:
         return self.replaces <= folders and self.based_on in (None, folders)
@@ -162,10 +170,33 @@ class Stored:
         """The change that keeps only the ``surviving`` rows of these folders. Other jobs may append meanwhile."""
         return Change(self.table, surviving, frozenset(self.entries), version=self.version, merges=merges)
 
-    def upsert(self, rows: DataFrame, recency: Sequence[str] = ()) -> Change:
-        """The change that merges ``rows`` on the table's key, which must determine the partition."""
-        touched = self.touched_by(rows)
-        return touched.replace(upsert(touched.read(), rows, self.table.key, recency))
+    def retain(self, surviving: DataFrame) -> Change:
+        """``rewrite`` without a shuffle. Each task that reads rows leaves a file for each partition among them."""
+        return dataclasses.replace(self.rewrite(surviving.limit(0)), carried=surviving)
+
+    def upsert(self, rows: DataFrame, recency: Sequence[str] = (), drawn_from: DataFrame | None = None) -> Change:
+        """The change that merges ``rows`` on the table's key, which must determine the partition.
+
+        In a table of time series, the stored rows that ``rows`` cannot reach skip the merge. They are shuffled only if
+        their files need arranging. If ``rows`` are costly to compute, those they are ``drawn_from`` can give the reach.
+        """
+        candidates = rows if drawn_from is None else drawn_from
+        table, touched = self.table, self.touched_by(candidates)
+        if not touched.entries or not {table.bucketed_by, table.partitioned_by} <= set(table.key):
+            return touched.replace(upsert(touched.read(), rows, table.key, recency))
+        reached, others = split_by_reach(touched.read(), candidates, table.bucketed_by, table.partitioned_by)
+        merged = upsert(reached, rows, table.key, recency)
+        if touched._needs_arranging():
+            return touched.replace(merged.unionByName(others))
+        return dataclasses.replace(touched.replace(merged), carried=others)
+
+    def _needs_arranging(self) -> bool:
+        """Whether a folder is not yet divided into partitions, or the folders have gathered many small files."""
+        if None in self.folders.values():
+            return True
+        surplus = len(self.read().inputFiles()) - _SPARE_FILES * len(self.entries)
+        sizes = (files.total_bytes(self.warehouse.spark, self.warehouse.path(name)) for name in self.entries)
+        return surplus > 0 and surplus * _BYTES_PER_FILE > sum(sizes)
 
 
 class Warehouse:
@@ -278,20 +309,27 @@ class Warehouse:
 
     def _write(self, change: Change) -> dict[str, str | None]:
         table, buckets = change.table, self.buckets
-        rows = change.rows.selectExpr(*table.columns)
-        if dict(rows.dtypes) != table.types:
-            raise TypeError(f"Rows of {rows.dtypes} do not match {table.name} ({table.schema}).")
+        rows = _as_declared(change.rows, table)
+        carried = [] if change.carried is None else [_as_declared(change.carried, table)]
         folder = f"tables/{table.name}/write={uuid.uuid4().hex}"
         if table.partitioned_by is None:
-            rows.write.options(**_NO_MARKER).parquet(self.path(folder))
+            union_all([rows, *carried]).write.options(**_WRITE_OPTIONS).parquet(self.path(folder))
             return {folder: None}
         # Otherwise every task writes a small file for every partition. Spark splits any share that is still too large.
         dealt = rows.withColumns({PARTITION: table.partition(buckets), "_share": table.bucket(buckets)})
         dealt = dealt.hint("rebalance", PARTITION, "_share").drop("_share")
-        writer = dealt.sortWithinPartitions(PARTITION, *table.key).write.options(**_NO_MARKER)
+        placed = union_all([dealt, *(kept.withColumn(PARTITION, table.partition(buckets)) for kept in carried)])
+        writer = placed.sortWithinPartitions(PARTITION, *table.key).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(PARTITION).parquet(self.path(folder))
         return {child: child.rpartition("=")[2] for child in self._subfolders(folder) if f"/{PARTITION}=" in child}
 
 
+def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    rows = rows.selectExpr(*table.columns)
+    if dict(rows.dtypes) != table.types:
+        raise TypeError(f"Rows of {rows.dtypes} do not match {table.name} ({table.schema}).")
+    return rows
+
+
 def _new_entry(table: Table) -> dict:
     return {"schema": table.schema, "folders": {}}

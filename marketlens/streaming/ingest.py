@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.operators.merge import upsert
 from marketlens.operators.top import first_per_group, greatest_first
 from marketlens.plans.loads import POINT_RECENCY, RECORD_RECENCY, load_feed
 from marketlens.sources.feeds import Feed
@@ -51,8 +50,8 @@ def _apply_newer(origins: Table, warehouse: Warehouse, rows: DataFrame) -> list[
     """Upsert the rows that beat those applied before. Only the batch's keys are ranked, and its buckets rewritten."""
     key = list(PRICE_HISTORY.key)
     recency = [column for column in origins.columns if column not in key]
-    applied, history = (warehouse.open(table).touched_by(rows) for table in (origins, PRICE_HISTORY))
+    applied, history = warehouse.open(origins).touched_by(rows), warehouse.open(PRICE_HISTORY)
     rivals = applied.read().join(rows.select(key).distinct(), key, "left_semi")
     contenders = rivals.unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     winners = first_per_group(contenders, key, greatest_first(*recency, "is_new")).where("is_new")
-    return [stored.replace(upsert(stored.read(), winners, key)) for stored in (applied, history)]
+    return [stored.upsert(winners, drawn_from=rows) for stored in (applied, history)]
